@@ -81,18 +81,22 @@ def frequent_queries(
     memory that depends on ``error`` alone. The queries themselves are never shuffled.
     """
     counters, most_reported = math.ceil(3.5 / error), math.ceil(1 / (min_share - error))
+    # Spark cannot combine zero summaries; this row ensures one even when there are no searches.
+    no_query = sessions.sparkSession.sql("select string(null) as query")
     return (
         with_clean_query(sessions)
+        .select("query")
+        .union(no_query)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(query, {counters}) as summary"),
-            F.count("*").alias("searches"),
+            F.count("query").alias("searches"),
         )
         .agg(
             F.expr(f"approx_top_k_combine(summary, {counters}) as summary"),
             F.sum("searches").alias("total_searches"),
         )
         .selectExpr("total_searches", f"inline(approx_top_k_estimate(summary, {most_reported}))")
-        .where(F.col("count") >= F.col("total_searches") * min_share)
+        .where(F.isnotnull("item") & (F.col("count") >= F.col("total_searches") * min_share))
         .selectExpr("item as query", "count as estimated_searches", "total_searches")
     )

@@ -38,6 +38,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert row == wanted_row or _close(row, wanted_row), f"{row} instead of {wanted_row}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text. After an action on ``frame``, it shows what adaptive execution chose."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
