@@ -1,4 +1,7 @@
-"""Rounding rules that Spark's ``round`` and ``bround`` do not give on their own."""
+"""Rounding rules that Spark's ``round`` and ``bround`` do not give on their own.
+
+Operands are column names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ MONEY = "decimal(38,2)"
 
 
 def exact_ratio(
-    numerator: Column,
-    denominator: Column,
+    numerator: str,
+    denominator: str,
     *,
     places: int = 2,
     precision: int = 20,
@@ -23,48 +26,46 @@ def exact_ratio(
     stand-in that ends in exactly 1/4, 2/4 or 3/4 of the last place is rounded instead. Halves
     go away from zero unless ``half_even``.
     """
-    scale = 10**places
-    dividend, divisor = F.abs(numerator).cast(MONEY) * scale, F.abs(denominator)
-    remainder = F.try_mod(dividend, divisor)
-    whole = F.try_divide(dividend - remainder, divisor)
-    quarters = whole * 4 + 2 + F.signum(remainder * 2 - divisor).cast("int")
-    sign = (F.signum(numerator) * F.signum(denominator)).cast("int")
-    rounded = (F.bround if half_even else F.round)(quarters * sign / (4 * scale), places)
+    scale, rule = 10**places, "bround" if half_even else "round"
+    dividend, divisor = f"(cast(abs({numerator}) as {MONEY}) * {scale})", f"abs({denominator})"
+    remainder = f"try_mod({dividend}, {divisor})"
+    whole = f"try_divide({dividend} - {remainder}, {divisor})"
+    quarters = f"({whole} * 4 + 2 + int(sign({remainder} * 2 - {divisor})))"
+    sign = f"int(sign({numerator}) * sign({denominator}))"
+    rounded = F.expr(f"{rule}({quarters} * {sign} / {4 * scale}, {places})")
     return rounded.cast(f"decimal({precision},{places})")
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """``part`` in percent of ``whole``, to two places, halves away from zero."""
-    return exact_ratio(part * 100, whole)
+    return exact_ratio(f"({part}) * 100", whole)
 
 
-def short_percentage(part: Column, whole: Column) -> Column:
+def short_percentage(part: str, whole: str) -> Column:
     """``part`` in percent of ``whole``, to one place, halves to even."""
-    return exact_ratio(part * 100, whole, places=1, precision=4, half_even=True)
+    return exact_ratio(f"({part}) * 100", whole, places=1, precision=4, half_even=True)
 
 
-def round_scaled(value: Column, places: int) -> Column:
+def round_scaled(value: str, places: int) -> Column:
     """Round a double as NumPy does: scale it, round halves to even, scale it back."""
-    return F.rint(value * 10**places) / 10**places
+    return F.expr(f"rint(({value}) * {10**places}) / {10**places}")
 
 
-def round_binary(value: Column, places: int) -> Column:
+def round_binary(value: str, places: int) -> Column:
     """Round a double as Python does, by its exact binary value: 1/40 gives 0.03.
 
     Scaling can land on a half that the value itself just misses. Splitting the value into a
     float and a rest makes both products exact (Dekker, 1971), which shows on which side it is.
     """
     scale = 10**places
-    scaled = value * scale
-    head = value.cast("float").cast("double")
-    lost = (head * scale - scaled) + (value - head) * scale
-    nudge = F.when(F.abs(scaled % 1) == 0.5, F.signum(lost) / 4).otherwise(0.0)
-    return F.rint(scaled + nudge) / scale
+    scaled, head = f"(({value}) * {scale})", f"double(float({value}))"
+    lost = f"({head} * {scale} - {scaled}) + (({value}) - {head}) * {scale}"
+    return F.expr(f"rint({scaled} + if(abs({scaled} % 1) = 0.5d, sign({lost}) / 4, 0d)) / {scale}")
 
 
-def in_units(value: Column, places: int) -> Column:
+def in_units(value: str, places: int) -> Column:
     """A double with ``places`` decimals as a whole number of its last place.
 
     Sums of these are exact, so figures derived from them do not depend on partitioning.
     """
-    return F.rint(value * 10**places).cast("decimal(18,0)")
+    return F.expr(f"cast(bigint(rint(({value}) * {10**places})) as decimal(18,0))")

@@ -23,8 +23,6 @@ _WHITE_SPACE_RANGES = (
     (0x3000, 0x3000),
 )
 WHITE_SPACE = "".join(chr(c) for low, high in _WHITE_SPACE_RANGES for c in range(low, high + 1))
-WORD_PATTERN = f"[^{WHITE_SPACE}]+"
-GAP_PATTERN = f"[{WHITE_SPACE}]+"
 
 
 def stripped(text: Column | str) -> Column:
@@ -33,11 +31,12 @@ def stripped(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    # Java matches this property over ten times faster than a class that lists the same characters.
+    return F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0)
 
 
 def word_count(text: Column | str) -> Column:
-    return F.regexp_count(text, F.lit(WORD_PATTERN))
+    return F.array_size(words(text))
 
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:

@@ -60,20 +60,19 @@ def metric_columns() -> list[Column]:
     Frequency is sessions per started 24 hours between the first and the last one. Loyalty is the
     share of searches that repeat an earlier one.
     """
-    sessions = F.col("sessions")
-    days = F.timestamp_diff("DAY", "first_seen", "last_seen") + 1
+    days = "timestampdiff(day, first_seen, last_seen) + 1"
     unrounded = {
-        "search_frequency": (round_binary, sessions / days),
-        "avg_session_duration": (round_scaled, F.col("mean_duration")),
-        "search_query_complexity": (round_scaled, F.col("words") / sessions),
-        "click_through_rate": (round_binary, F.col("clicks") / sessions),
-        "conversion_rate": (round_binary, F.col("conversions") / sessions),
-        "brand_loyalty_score": (round_binary, 1 - F.col("distinct_queries") / sessions),
+        "search_frequency": (round_binary, f"sessions / ({days})"),
+        "avg_session_duration": (round_scaled, "mean_duration"),
+        "search_query_complexity": (round_scaled, "words / sessions"),
+        "click_through_rate": (round_binary, "clicks / sessions"),
+        "conversion_rate": (round_binary, "conversions / sessions"),
+        "brand_loyalty_score": (round_binary, "1 - distinct_queries / sessions"),
     }
-    price_share = F.col("price_searches") / sessions
+    price_share = F.expr("price_searches / sessions")
     levels = ((price_share > limit, level) for level, limit in SENSITIVITY_THRESHOLDS.items())
     return [
-        sessions,
+        F.col("sessions"),
         *(rule(v, METRIC_PLACES[name]).alias(name) for name, (rule, v) in unrounded.items()),
         first_match(levels, "low").alias("price_sensitivity"),
     ]

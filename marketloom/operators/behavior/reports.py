@@ -24,7 +24,8 @@ ENGAGEMENT_TIERS = {
 def behavior_summary(metrics: DataFrame) -> DataFrame:
     """One row of exact statistics over ``user_metrics``, each user weighing the same."""
     frequency, conversion = _statistics("search_frequency"), _statistics("conversion_rate")
-    return metrics.agg(
+    units = metrics.select(*(in_units(name, n).alias(name) for name, n in METRIC_PLACES.items()))
+    return units.agg(
         F.count("*").alias("total_users"),
         *(value.alias(f"{name}_frequency") for name, value in frequency.items()),
         *(value.alias(f"{name}_conversion") for name, value in conversion.items()),
@@ -92,18 +93,17 @@ def product_clicks_vs_sales(sessions: DataFrame, shop: Shop) -> DataFrame:
 
 
 def _statistics(metric: str) -> dict[str, Column]:
-    """Aggregates of a rounded metric, computed in whole units and rounded half to even.
+    """Aggregates of a metric that is given in whole units, rounded half to even.
 
     Spark's exact median keeps a count per distinct value, and a rounded metric has few of those.
     """
-    places = METRIC_PLACES[metric]
-    units = in_units(F.col(metric), places)
-    count, total = F.count(units), F.sum(units)
+    count, total, squares = f"count({metric})", f"sum({metric})", f"sum({metric} * {metric})"
     in_whole_units = {
         "avg": exact_ratio(total, count, places=0, half_even=True),
-        "min": F.min(units),
-        "max": F.max(units),
-        "median": F.median(units.cast("bigint")),
-        "std": F.try_divide(F.sqrt(count * F.sum(units * units) - total * total), count),
+        "min": F.min(metric),
+        "max": F.max(metric),
+        "median": F.expr(f"median(bigint({metric}))"),
+        "std": F.expr(f"try_divide(sqrt({count} * {squares} - {total} * {total}), {count})"),
     }
-    return {name: F.rint(value) / 10**places for name, value in in_whole_units.items()}
+    scale = 10 ** METRIC_PLACES[metric]
+    return {name: F.rint(value) / scale for name, value in in_whole_units.items()}

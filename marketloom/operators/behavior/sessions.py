@@ -61,7 +61,16 @@ def with_clean_query(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.length(text) >= MIN_QUERY_LENGTH).withColumn("query", F.lower(text))
 
 
+def query_spellings(sessions: DataFrame) -> DataFrame:
+    """``user_queries`` with one row per spelling.
+
+    Whatever sums ``spellings`` anyway can start from these rows, which take one shuffle less.
+    """
+    typed = identified(sessions).select("user_id", "search_query").distinct()
+    return with_clean_query(typed).selectExpr("user_id", "query", "1L as spellings")
+
+
 def user_queries(sessions: DataFrame) -> DataFrame:
     """Each user's cleaned queries, with the number of raw ``spellings`` they typed for each."""
-    typed = identified(sessions).select("user_id", "search_query").distinct()
-    return with_clean_query(typed).groupBy("user_id", "query").agg(F.count("*").alias("spellings"))
+    spellings = query_spellings(sessions).groupBy("user_id", "query")
+    return spellings.agg(F.count("*").alias("spellings"))

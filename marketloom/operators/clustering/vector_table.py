@@ -75,7 +75,7 @@ class VectorTable:
             sums = sums.repartition(count).mapInArrow(merge, "sum binary")
         remaining = [np.frombuffer(row.sum) for row in sums.collect()]
         if not remaining:
-            raise ValueError(f"There is no user with a {self.column} to fit on")
+            raise ValueError(f"Nothing to fit on: no user has any {self.column}")
         return np.sum(remaining, axis=0)
 
     def sample_rows(self, size: int, seed: int) -> DataFrame:

@@ -19,20 +19,16 @@ from marketloom.operators.sales import REPORTING_START, with_order_totals
 from marketloom.sources.tables import Shop
 
 
-def weekly_orders(orders: DataFrame) -> DataFrame:
-    """``orders_count`` per ``store_id`` and ``activity_week``, for a table or a stream."""
-    week = week_start("created_at").alias("activity_week")
-    return orders.groupBy("store_id", week).agg(F.count("*").alias("orders_count"))
-
-
 def store_weeks(shop: Shop) -> DataFrame:
-    """``weekly_orders`` of all time, for the stores that take part."""
-    return weekly_orders(shop.shop_orders).join(shop.located_stores(), "store_id", "left_semi")
+    """``orders_count`` per ``store_id`` and ``activity_week``, over all time."""
+    week = week_start("created_at").alias("activity_week")
+    weeks = shop.orders().groupBy("store_id", week).agg(F.count("*").alias("orders_count"))
+    return shop.with_store(weeks).select(weeks.columns)
 
 
 def store_cohorts(shop: Shop, since: date = REPORTING_START) -> DataFrame:
     """Every store's sign-up month, first order date (null if none) and orders from ``since``."""
-    history = shop.shop_orders.groupBy("store_id").agg(
+    history = shop.orders().groupBy("store_id").agg(
         F.min("created_at").cast("date").alias("first_order_date"),
         F.count_if(F.col("created_at") >= instant(since)).alias("orders_count"),
     )
@@ -47,7 +43,8 @@ def cohort_activity(shop: Shop, since: date = REPORTING_START) -> DataFrame:
     week = F.when(F.col("created_at") >= instant(since), week_start("created_at"))
     store = Window.partitionBy("store_id")
     weeks = (
-        shop.shop_orders.groupBy("store_id", week.alias("activity_week"))
+        shop.orders()
+        .groupBy("store_id", week.alias("activity_week"))
         .agg(F.count("*").alias("orders"), F.min("created_at").cast("date").alias("first_day"))
         .withColumn("first_order_date", F.min("first_day").over(store))
         .withColumn("active_weeks", F.count("activity_week").over(store))
@@ -118,7 +115,7 @@ def cohort_revenue(shop: Shop) -> DataFrame:
     store, cohort = Window.partitionBy("store_id"), Window.partitionBy("cohort_month")
     age = F.months_between("month", "cohort_month").cast("int").alias("month_number")
     cumulative = F.sum("gmv").over(cohort.orderBy("month_number")).alias("cumulative_gmv")
-    per_store = exact_ratio(F.col("cumulative_gmv"), F.col("cohort_size"))
+    per_store = exact_ratio("cumulative_gmv", "cohort_size")
     return (
         with_order_totals(shop.orders(), shop)
         .groupBy("store_id", month_start("created_at").alias("month"))

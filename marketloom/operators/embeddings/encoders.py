@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.joins import lookup_join
-from marketloom.functions.text import GAP_PATTERN, words
+from marketloom.functions.text import WHITE_SPACE, words
 from marketloom.functions.vectors import elementwise, to_lists, to_matrix, unit_rows
 
 # The largest vocabulary that is sent to the tasks: about 50 MB at 64 weights a word.
@@ -45,7 +45,7 @@ class WordVectorModel:
     def count_and_encode(self, sentences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of known words and the vector of each sentence."""
         distinct = sentences.dictionary_encode()
-        tokens = pc.split_pattern_regex(distinct.dictionary, GAP_PATTERN)
+        tokens = pc.split_pattern_regex(distinct.dictionary, f"[{WHITE_SPACE}]+")
         entries = pc.index_in(tokens.flatten(), self.vocabulary)
         owners = pc.list_parent_indices(tokens).filter(entries.is_valid()).to_numpy()
         known, count = entries.drop_null().to_numpy(), len(tokens)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.joins import lookup_join
 from marketloom.operators.orders.documents import ORDER_TYPES
 from marketloom.sources.schemas import SHOP_TABLES
 from marketloom.sources.tables import Shop
@@ -18,6 +19,20 @@ UNIQUE_KEYS = (
     ("order_items", "duplicate_product", ["order_id", "product_id"]),
 )
 
+# For each table, the tables that its ``<name>_id`` columns refer to.
+REFERENCES = {
+    "stores": {"country": "countries"},
+    "products": {"store": "stores"},
+    "shop_orders": {"store": "stores"},
+    "order_items": {"order": "shop_orders", "product": "products"},
+}
+
+# For each table, further rules and the condition under which a row breaks them.
+ROW_RULES = {
+    "shop_orders": {"bad_type": f"order_type not in {tuple(ORDER_TYPES)}"},
+    "order_items": {"foreign_product": "order_store != product_store"},
+}
+
 
 def integrity_violations(shop: Shop) -> DataFrame:
     """One row per table, offending row id and broken rule. Clean tables give no rows."""
@@ -26,65 +41,36 @@ def integrity_violations(shop: Shop) -> DataFrame:
 
 
 def _row_findings(shop: Shop) -> list[DataFrame]:
-    """Nulls, broken references and order rules, in one pass over each table."""
-    countries = shop.countries.selectExpr("id as country_id", "true as has_country").distinct()
-    stores = shop.stores.selectExpr("id as store_id", "true as has_store").distinct()
-    unknown_store = "store_id is not null and has_store is null"
-    lines = shop.order_items.join(_owners(shop.shop_orders, "order"), "order_id", "left")
-    return [
-        _check(shop, "countries", shop.countries),
-        _check(
-            shop,
-            "stores",
-            shop.stores.join(countries, "country_id", "left"),
-            unknown_country="country_id is not null and has_country is null",
-        ),
-        _check(
-            shop,
-            "products",
-            shop.products.join(stores, "store_id", "left"),
-            unknown_store=unknown_store,
-        ),
-        _check(
-            shop,
-            "shop_orders",
-            shop.shop_orders.join(stores, "store_id", "left"),
-            unknown_store=unknown_store,
-            bad_type=f"order_type not in {tuple(ORDER_TYPES)}",
-        ),
-        _check(
-            shop,
-            "order_items",
-            lines.join(_owners(shop.products, "product"), "product_id", "left"),
-            unknown_order="order_id is not null and has_order is null",
-            unknown_product="product_id is not null and has_product is null",
-            foreign_product="order_store != product_store",
-        ),
-    ]
-
-
-def _owners(table: DataFrame, name: str) -> DataFrame:
-    columns = (f"id as {name}_id", f"true as has_{name}", f"store_id as {name}_store")
-    return table.selectExpr(*columns).distinct()
+    """Nulls, broken ``REFERENCES`` and ``ROW_RULES``, in one pass over each table."""
+    findings = []
+    for table in SHOP_TABLES:
+        rows = shop.table(table)
+        broken_if = {"null_value": " or ".join(f"{column} is null" for column in rows.columns)}
+        for name, parent in REFERENCES.get(table, {}).items():
+            rows = lookup_join(rows, _parent_keys(shop.table(parent), name), f"{name}_id", "left")
+            broken_if[f"unknown_{name}"] = f"{name}_id is not null and has_{name} is null"
+        broken_if.update(ROW_RULES.get(table, {}))
+        outcomes = F.array(*(F.when(F.expr(broken), rule) for rule, broken in broken_if.items()))
+        findings.append(
+            rows.where(" or ".join(f"({broken})" for broken in broken_if.values()))
+            .select(F.lit(table), "id", F.explode(outcomes))
+            .toDF("table_name", "row_id", "rule")
+            .where("rule is not null")
+        )
+    return findings
 
 
-def _check(shop: Shop, table: str, rows: DataFrame, **broken_if: str) -> DataFrame:
-    own_columns = getattr(shop, table).columns
-    broken_if["null_value"] = " or ".join(f"{column} is null" for column in own_columns)
-    outcomes = F.array(*(F.when(F.expr(condition), rule) for rule, condition in broken_if.items()))
-    return (
-        rows.where(" or ".join(f"({condition})" for condition in broken_if.values()))
-        .select(F.lit(table), "id", F.explode(outcomes))
-        .toDF("table_name", "row_id", "rule")
-        .where("rule is not null")
-    )
+def _parent_keys(parent: DataFrame, name: str) -> DataFrame:
+    """Ids that are repeated by mistake are merged here, so that they do not multiply their rows."""
+    owner = [f"store_id as {name}_store"] if "store_id" in parent.columns else []
+    return parent.selectExpr(f"id as {name}_id", f"true as has_{name}", *owner).distinct()
 
 
 def _duplicate_findings(shop: Shop) -> list[DataFrame]:
     """Repeats are counted, not windowed, so a value repeated very often is no hot spot."""
     findings = []
     for table, rule, key in (*((t, "duplicate_id", ["id"]) for t in SHOP_TABLES), *UNIQUE_KEYS):
-        rows = getattr(shop, table).dropna(subset=key)
+        rows = shop.table(table).dropna(subset=key)
         repeated = rows.groupBy(*key).count().where("count > 1")
         offenders = repeated if key == ["id"] else rows.join(repeated, key, "left_semi")
         columns = (f"'{table}' as table_name", "id as row_id", f"'{rule}' as rule")

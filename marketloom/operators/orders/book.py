@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from marketloom.operators.sales import with_order_totals
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import INPUT_TABLES, ORDER_DOCUMENT, conform
 from marketloom.sources.tables import Shop
-from marketloom.workspace import materialize, run_together
+from marketloom.workspace import materialize, run_together, with_known_size
 
 ORDER = f"{INPUT_TABLES['shop_orders']}, origin string, request_id bigint"
 DOCUMENT = ORDER_DOCUMENT.replace("order_id bigint,", "order_id bigint, request_id bigint,")
@@ -40,11 +38,12 @@ class OrderBook:
 
     def open_with(self, shop: Shop) -> None:
         """Start from copies of the shop's orders and lines, unless the book already has them."""
-        kept = shop.shop_orders.selectExpr("*", "'kept' as origin", "bigint(null) as request_id")
+        orders, lines = shop.table("shop_orders"), shop.table("order_items")
+        kept = orders.selectExpr("*", "'kept' as origin", "bigint(null) as request_id")
         run_together(
             self.spark,
             lambda: self.orders.create_if_absent(kept),
-            lambda: self.lines.create_if_absent(shop.order_items),
+            lambda: self.lines.create_if_absent(lines),
         )
 
     def take_in(self, requests: DataFrame, shop: Shop) -> None:
@@ -62,7 +61,7 @@ class OrderBook:
 
         ``previous_created_at`` is the time of the version that it would replace.
         """
-        stored = self.orders.read().selectExpr(
+        stored = self.orders.matching(judged.selectExpr("order_id as id")).selectExpr(
             "id as order_id",
             "origin as previous_origin",
             "request_id as previous_request",
@@ -90,15 +89,16 @@ class OrderBook:
         orders, lines = self.orders.read(), self.lines.read()
         if pending is not None:
             new_orders = conform(pending.withColumnRenamed("order_id", "id"), ORDER)
+            new_orders = with_known_size(new_orders)
             orders = orders.join(new_orders, "id", "left_anti").unionByName(new_orders)
-            untouched = lines.join(pending, "order_id", "left_anti")
+            untouched = lines.join(new_orders.selectExpr("id as order_id"), "order_id", "left_anti")
             lines = untouched.unionByName(_lines_of(pending), allowMissingColumns=True)
-        return replace(shop, shop_orders=orders, order_items=lines.where("product_id is not null"))
+        return shop.replacing(shop_orders=orders, order_items=lines.where("product_id is not null"))
 
     def summary(self, shop: Shop) -> DataFrame:
         """Every stored order, with where it came from and its totals."""
         merged = self.as_shop(shop)
-        orders = merged.shop_orders.selectExpr(
+        orders = merged.table("shop_orders").selectExpr(
             "id as order_id", "origin", "request_id", "store_id", "order_type", "created_at"
         )
         return with_order_totals(orders, merged)
@@ -117,4 +117,4 @@ def _lines_of(pending: DataFrame) -> DataFrame:
 
 def _rejections(requests: DataFrame, judged: DataFrame) -> DataFrame:
     reasons = judged.where("not accepted").select("request_id", "reason", "item_position")
-    return requests.join(reasons, "request_id").distinct()
+    return requests.join(with_known_size(reasons), "request_id").distinct()

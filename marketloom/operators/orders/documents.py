@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +33,7 @@ def documents_for(shop: Shop, wanted: DataFrame) -> DataFrame:
 
     ``wanted`` has one row per ``order_id``, with its ``synced_at``. Other columns are kept.
     """
-    lines = shop.order_items.join(wanted, "order_id", "left_semi")
-    return _assemble(replace(shop, order_items=lines), shop.orders().join(wanted, "order_id"))
+    return _assemble(shop.only_orders(wanted), shop.orders().join(wanted, "order_id"))
 
 
 def with_items(summaries: DataFrame, shop: Shop) -> DataFrame:
@@ -58,15 +56,31 @@ def with_search_fields(orders: DataFrame) -> DataFrame:
     )
 
 
-def unnested_items(documents: DataFrame) -> DataFrame:
-    """One row per item of each document, with the document's ``order_id`` and ``country``."""
-    return documents.select("order_id", "country", F.inline("items"))
+def product_sales_in(documents: DataFrame) -> DataFrame:
+    """Revenue, units and orders of each product in each country, from the nested items."""
+    return (
+        documents.select("country", F.inline("items"))
+        .groupBy("country", "product_id")
+        .agg(
+            F.max("product_slug").alias("product_slug"),
+            F.sum("line_total").cast(MONEY).alias("revenue"),
+            F.sum("quantity").alias("units"),
+            F.count("*").alias("orders_count"),
+        )
+    )
 
 
-def document_items(shop: Shop) -> DataFrame:
-    """``unnested_items`` straight from the shop tables, without nesting them first."""
-    orders = shop.orders().join(shop.located_stores(), "store_id")
-    return shop.priced_lines().join(orders, "order_id").select("order_id", "country", *ITEM_FIELDS)
+def product_sales(shop: Shop) -> DataFrame:
+    """``product_sales_in`` the shop's documents, without nesting their lines first."""
+    revenue = F.expr("units * unit_price").cast(MONEY).alias("revenue")
+    return (
+        shop.with_store(shop.orders())
+        .join(shop.lines(), "order_id")
+        .groupBy("country", "product_id")
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("orders_count"))
+        .join(shop.catalog(), "product_id")
+        .select("country", "product_id", "product_slug", revenue, "units", "orders_count")
+    )
 
 
 def _nested_items() -> Column:
@@ -84,5 +98,5 @@ def _assemble(shop: Shop, orders: DataFrame) -> DataFrame:
         )
     )
     # The store is joined to the narrow order rows, so the nested items are shuffled only once.
-    headers = orders.join(shop.located_stores().drop("country_id", "signed_up_at"), "store_id")
+    headers = shop.with_store(orders).drop("country_id", "signed_up_at")
     return with_search_fields(headers.join(contents, "order_id"))

@@ -15,7 +15,7 @@ from marketloom.functions.rounding import MONEY
 from marketloom.functions.rules import first_match
 from marketloom.operators.orders.documents import ITEM_FIELDS, with_search_fields
 from marketloom.session import configure
-from marketloom.sources.tables import Shop
+from marketloom.sources.tables import LINE_TOTAL, Shop
 
 DEFAULT_ORDER_TYPE = 1
 
@@ -28,7 +28,7 @@ REQUEST_RULES = {
     "malformed_body": "malformed_request or malformed_item",
     "missing_store_id": "store_id is null",
     "missing_items": "not has_items",
-    "unknown_store": "store_name is null",
+    "unknown_store": "country is null",
 }
 ITEM_RULES = {
     "missing_item_field": "product_id is null or quantity_type is null",
@@ -52,11 +52,11 @@ def judge_requests(requests: DataFrame, shop: Shop) -> DataFrame:
     distinct = requests.groupBy("request_id", "order_id", "created_at", "body").agg(
         F.count("*").alias("deliveries")
     )
-    headers = _parse_bodies(distinct).join(shop.located_stores(), "store_id", "left")
+    headers = shop.with_store(_parse_bodies(distinct), "left")
     items = (
         _parse_items(headers)
         .join(shop.catalog(), ["product_id", "store_id"], "left")
-        .withColumn("line_total", F.expr("cast(quantity * unit_price as decimal(20,2))"))
+        .withColumn("line_total", F.expr(LINE_TOTAL))
     )
     line = F.when(F.col("line_total").isNotNull(), F.struct(*ITEM_FIELDS, "item_position"))
     judged = items.groupBy(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from marketloom.functions.dates import month_start
 from marketloom.operators.sales import REPORTING_START, monthly_trends
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.tables import Shop
-from marketloom.workspace import materialize
+from marketloom.workspace import with_known_size
 
 MONTH = """
     month date, total_orders bigint, distinct_orders bigint, active_stores bigint,
@@ -35,11 +34,11 @@ class MonthlySalesTable:
     def refresh(self, merged: Shop, pending: DataFrame) -> None:
         """Recompute from ``merged`` the months that the ``pending`` orders enter or leave."""
         times = pending.select(F.explode(F.array("created_at", "previous_created_at")).alias("at"))
-        touched = times.select(month_start("at").alias("month")).dropna().distinct()
-        dated = merged.shop_orders.withColumn("month", month_start("created_at"))
-        orders = materialize(dated.join(touched, "month", "left_semi").drop("month"))
-        lines = merged.order_items.join(orders.selectExpr("id as order_id"), "order_id", "semi")
-        fresh = monthly_trends(replace(merged, shop_orders=orders, order_items=lines), self.since)
+        months = times.select(month_start("at").alias("month")).dropna().distinct()
+        touched = with_known_size(months)
+        dated = merged.orders().withColumn("month", month_start("created_at"))
+        affected = with_known_size(dated.join(touched, "month", "left_semi").select("order_id"))
+        fresh = monthly_trends(merged.only_orders(affected), self.since)
         opening = self.table.read().select("month", "opening_revenue")
         # A month that lost all its lines is stored without figures, which hides it from ``read``.
         self.table.upsert(touched.join(fresh, "month", "left").join(opening, "month", "left"))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.ranking import top, top_per_group, with_row_number
 from marketloom.functions.rounding import MONEY, exact_ratio
+from marketloom.workspace import with_known_size
 
 DEFAULT_HITS = 10
 
-_HIT_COLUMNS = ("order_id", "created_at", "country", "order_type_label", "total_amount")
+HIT_COLUMNS = ("order_id", "created_at", "country", "order_type_label", "total_amount")
 
 
 def order_filter(
@@ -67,9 +68,9 @@ def run_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
         f"coalesce(max_hits, {DEFAULT_HITS}) as max_hits",
     )
     most_hits = searches.agg(F.max("max_hits")).first()[0] or 0
-    keyed = _with_search_keys(documents.select(*_HIT_COLUMNS, F.to_date("created_at").alias("day")))
+    keyed = _with_search_keys(documents.select(*HIT_COLUMNS, F.to_date("created_at").alias("day")))
     search = Window.partitionBy("search_id")
-    days = (
+    days = with_known_size(
         _matches(keyed, searches)
         .groupBy(*searches.columns, "day")
         .count()
@@ -83,14 +84,14 @@ def run_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
         top_per_group(candidates, ["search_id", "day"], max(most_hits, 1), *_newest_first())
         .withColumn("rank_no", F.expr("int(newer + rank_no)"))
         .where("rank_no <= greatest(max_hits, 1)")
-        .withColumn("hit", F.when(F.col("max_hits") > 0, F.struct("rank_no", *_HIT_COLUMNS)))
+        .withColumn("hit", F.when(F.col("max_hits") > 0, F.struct("rank_no", *HIT_COLUMNS)))
         .select("search_id", "total_matches", "hit")
     )
     return searches.join(hits, "search_id", "left").selectExpr(
         "search_id",
         "coalesce(hit.rank_no, 0) as rank_no",
         "coalesce(total_matches, 0) as total_matches",
-        *(f"hit.{column}" for column in _HIT_COLUMNS),
+        *(f"hit.{column}" for column in HIT_COLUMNS),
     )
 
 
@@ -116,7 +117,7 @@ def order_kpis(documents: DataFrame) -> DataFrame:
 
 
 def with_average_order_value(totals: DataFrame) -> DataFrame:
-    mean = exact_ratio(F.col("total_revenue"), F.col("total_orders"), half_even=True)
+    mean = exact_ratio("total_revenue", "total_orders", half_even=True)
     return totals.withColumn("average_order_value", mean)
 
 
@@ -140,13 +141,8 @@ def order_facets(documents: DataFrame, size: int = 10) -> DataFrame:
     return top_per_group(counts, ["facet"], size, F.desc("orders_count"), hour, "bucket")
 
 
-def top_products_by_country(items: DataFrame, size: int = 10) -> DataFrame:
-    """Each country's best-selling products by revenue, from one row per document item."""
-    sales = items.groupBy("country", "product_id", "product_slug").agg(
-        F.sum("line_total").cast(MONEY).alias("revenue"),
-        F.sum("quantity").alias("units"),
-        F.count("*").alias("orders_count"),
-    )
+def top_products_by_country(sales: DataFrame, size: int = 10) -> DataFrame:
+    """Each country's best sellers by revenue, from ``product_sales``."""
     best = top_per_group(sales, ["country"], size, F.desc("revenue"), "product_id")
     return best.select("country", "rank_no", *sales.columns[1:])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from marketloom.operators.orders.documents import documents_for
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import ORDER_DOCUMENT, conform
 from marketloom.sources.tables import Shop
-from marketloom.workspace import materialize
+from marketloom.workspace import materialize, with_known_size
 
 # Why an order has no document, and when that applies. The first reason that applies is given.
 GAP_REASONS = {
@@ -46,7 +48,7 @@ class DocumentTable:
 
         A document gives way only to a later call, so calls may come again or in any order.
         """
-        called = materialize(called_orders(calls))
+        called = with_known_size(called_orders(calls))
         rebuilt = documents_for(shop, called).withColumn("last_called_at", F.col("synced_at"))
         rebuilt = materialize(rebuilt)
         self.table.upsert(self.table.newer(rebuilt, "last_called_at"))
@@ -65,55 +67,53 @@ def called_orders(calls: DataFrame) -> DataFrame:
 
 def sync_status(shop: Shop, documents: DataFrame) -> DataFrame:
     """The numbers of source orders and of documents, and the second in percent of the first."""
-    sources = shop.shop_orders.selectExpr("false as is_document")
+    sources = shop.orders().selectExpr("false as is_document")
     counts = sources.union(documents.selectExpr("true as is_document")).agg(
         F.expr("count_if(not is_document) as source_orders"),
         F.expr("count_if(is_document) as target_documents"),
     )
-    coverage = short_percentage(F.col("target_documents"), F.col("source_orders"))
-    return counts.withColumn("coverage_pct", coverage)
+    return counts.withColumn("coverage_pct", short_percentage("target_documents", "source_orders"))
 
 
 def sync_gaps(shop: Shop, documents: DataFrame) -> DataFrame:
     """The orders without a document, each with one of ``GAP_REASONS`` or ``not_synced``."""
     lines = (
-        shop.order_items.join(shop.catalog(), "product_id", "left")
+        shop.lines()
+        .join(shop.catalog(), "product_id", "left")
         .groupBy("order_id")
         .agg(F.count("unit_price").alias("known_lines"))
     )
-    stores = shop.all_stores().join(shop.named_countries(), "country_id", "left")
+    missing = shop.orders().join(documents, "order_id", "left_anti").join(lines, "order_id", "left")
     rules = ((F.expr(condition), reason) for reason, condition in GAP_REASONS.items())
     return (
-        shop.orders()
-        .join(documents, "order_id", "left_anti")
-        .join(lines, "order_id", "left")
-        .join(stores, "store_id", "left")
+        shop.with_store(missing, "left")
         .withColumn("reason", first_match(rules, "not_synced"))
         .select("order_id", "store_id", "created_at", "reason")
     )
 
 
-def lookup_orders(calls: DataFrame, shop: Shop, documents: DataFrame) -> DataFrame:
-    """Answer each ``get`` call from the documents, else from the shop tables, else not at all."""
-    header_columns = ("order_type", "created_at", "store_id", "store_name", "country")
-    content_columns = ("total_amount", "total_items", "items")
-    header = F.struct(*header_columns)
+def lookup_orders(
+    calls: DataFrame, shop: Shop, documents_of: Callable[[Shop], DataFrame]
+) -> DataFrame:
+    """Answer each ``get`` call from the documents, else from the shop tables, else not at all.
+
+    ``documents_of`` gives the documents. It is passed the shop cut down to the orders asked for,
+    so that it need not build any other.
+    """
+    header = F.struct("order_type", "created_at", "store_id", "store_name", "country")
+    contents = ("total_amount", "total_items", "items")
     asked = calls.where("call_kind = 'get'").select("call_id", "order_id").distinct()
-    stored = documents.select("order_id", header.alias("stored"), *content_columns)
-    current = (
-        shop.orders()
-        .withColumn("created_at", whole_seconds("created_at"))
-        .join(shop.located_stores(), "store_id")
-        .select("order_id", header.alias("current"))
-    )
-    ids = asked.select("order_id").distinct()
-    answers = stored.join(ids, "order_id", "left_semi").join(
-        current.join(ids, "order_id", "left_semi"), "order_id", "full"
+    ids = with_known_size(asked.select("order_id").distinct())
+    shop = shop.only_orders(ids)
+    stored = documents_of(shop).join(ids, "order_id", "left_semi")
+    current = shop.with_store(shop.orders().withColumn("created_at", whole_seconds("created_at")))
+    answers = stored.select("order_id", header.alias("stored"), *contents).join(
+        current.select("order_id", header.alias("current")), "order_id", "full"
     )
     sources = [(F.isnotnull("stored"), "documents"), (F.isnotnull("current"), "tables")]
     return (
         lookup_join(asked, answers, "order_id", "left")
         .withColumn("source", first_match(sources, "not_found"))
         .withColumn("header", F.coalesce("stored", "current"))
-        .select("call_id", "order_id", "source", "header.*", *content_columns)
+        .select("call_id", "order_id", "source", "header.*", *contents)
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import instant, month_label, month_start, week_start
-from marketloom.functions.ranking import over_report, ranked, top
+from marketloom.functions.ranking import ranked, top
 from marketloom.functions.rounding import MONEY, exact_ratio, percentage
 from marketloom.functions.rules import first_match
 from marketloom.sources.tables import Shop
@@ -36,22 +36,24 @@ PRICE_BANDS = (
 
 def product_demand(shop: Shop) -> DataFrame:
     """The number of order ``lines`` and of ``units`` for each product that was ordered."""
-    return shop.order_items.groupBy("product_id").agg(
+    return shop.lines().groupBy("product_id").agg(
         F.expr("count(*) as lines"), F.expr("sum(quantity) as units")
     )
 
 
 def gmv_by_country(shop: Shop) -> DataFrame:
     """GMV per country, and its share of all sales, including those of unknown stores."""
-    by_country = (
+    by_store = (
         product_demand(shop)
         .join(shop.catalog(), "product_id")
         .groupBy("store_id")
         .agg(F.expr("sum(units * unit_price) as gmv"))
-        .join(shop.located_stores(), "store_id", "left")
+    )
+    by_country = (
+        by_store.join(shop.located_stores(), "store_id", "left")
         .groupBy("country_id", F.col("country").alias("country_name"))
         .agg(F.sum("gmv").cast(MONEY).alias("gmv"))
-        .withColumn("percentage", percentage(F.col("gmv"), over_report(F.sum("gmv"))))
+        .withColumn("percentage", percentage("gmv", "sum(gmv) over ()"))
     )
     return ranked(by_country.where("country_id is not null"), F.desc("gmv"), "country_id")
 
@@ -69,7 +71,7 @@ def revenue_by_price_band(
         .agg(
             F.expr("sum(units * unit_price)").cast(MONEY).alias("revenue"),
             F.sum("lines").alias("items_sold"),
-            exact_ratio(F.expr("sum(lines * unit_price)"), F.sum("lines")).alias("avg_price"),
+            exact_ratio("sum(lines * unit_price)", "sum(lines)").alias("avg_price"),
         )
     )
     return ranked(by_category, F.desc("revenue"), "category")
@@ -80,7 +82,7 @@ def store_performance(shop: Shop) -> DataFrame:
     return _per_selling_store(
         shop,
         F.sum("quantity").alias("total_items_sold"),
-        exact_ratio(F.sum("line_total"), F.count("*")).alias("avg_order_value"),
+        exact_ratio("sum(line_total)", "count(*)").alias("avg_order_value"),
         F.count_distinct("product_id").alias("products_count"),
     )
 
@@ -100,8 +102,7 @@ def store_leaderboard(stores: DataFrame, size: int = 5) -> DataFrame:
 def country_summary(shop: Shop) -> DataFrame:
     """GMV, selling stores and orders per country. An order may count in several countries."""
     return (
-        _sold_lines(shop)
-        .join(shop.located_stores(), "store_id")
+        shop.with_store(_sold_lines(shop))
         .groupBy("country_id", F.col("country").alias("country_name"))
         .agg(
             F.sum("line_total").cast(MONEY).alias("gmv"),
@@ -113,7 +114,7 @@ def country_summary(shop: Shop) -> DataFrame:
 
 def country_share(countries: DataFrame) -> DataFrame:
     """Each row of ``country_summary`` as a share of their summed GMV, largest first."""
-    share = percentage(F.col("gmv"), over_report(F.sum("gmv"))).alias("percentage")
+    share = percentage("gmv", "sum(gmv) over ()").alias("percentage")
     shares = countries.select("country_id", "country_name", "gmv", share)
     return ranked(shares, F.desc("gmv"), "country_id")
 
@@ -131,16 +132,15 @@ def monthly_trends(shop: Shop, since: date = REPORTING_START) -> DataFrame:
     ``total_orders`` and ``avg_order_value`` go by lines; ``distinct_orders`` and
     ``revenue_per_order`` are their counterparts by orders.
     """
-    revenue = F.col("revenue")
     return _per_period(shop, month_start("created_at").alias("month"), since).select(
         "month",
         "total_orders",
         "distinct_orders",
         "active_stores",
-        revenue.alias("monthly_revenue"),
+        F.col("revenue").alias("monthly_revenue"),
         "total_items_sold",
-        exact_ratio(revenue, F.col("total_orders")).alias("avg_order_value"),
-        exact_ratio(revenue, F.col("distinct_orders")).alias("revenue_per_order"),
+        exact_ratio("revenue", "total_orders").alias("avg_order_value"),
+        exact_ratio("revenue", "distinct_orders").alias("revenue_per_order"),
     )
 
 
@@ -182,7 +182,7 @@ def _per_selling_store(shop: Shop, *measures: Column) -> DataFrame:
             *measures,
         )
     )
-    return shop.located_stores().select("store_id", "store_name", "country").join(sales, "store_id")
+    return shop.with_store(sales).select("store_id", "store_name", "country", *sales.columns[1:])
 
 
 def _order_sums(shop: Shop) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import week_start
-from marketloom.functions.ranking import over_report, ranked, top_per_group
+from marketloom.functions.ranking import ranked, top_per_group
 from marketloom.functions.rounding import in_units, short_percentage
 from marketloom.functions.rules import all_matches, first_match
 from marketloom.operators.behavior.metrics import METRIC_PLACES, SENSITIVITY_LEVELS
@@ -71,40 +71,33 @@ def segment_statistics(assignments: DataFrame, features: DataFrame) -> DataFrame
     Confidence falls from 1 as the members' engagement, conversion and click rates vary. Sums are
     taken in whole units, so that a mean at a threshold or a tie between segments is exactly that.
     """
-    users = F.count("*")
-    units = {name: in_units(F.col(name), _PLACES[name]) for name in _MEANS.values()}
-
-    def mean(name: str) -> Column:
-        return F.sum(units[name]).cast("double") / (users * 10 ** _PLACES[name])
-
-    def variance(name: str) -> Column:
-        total, squares = F.sum(units[name]), F.sum(units[name] * units[name])
-        scatter = (users * squares - total * total).cast("double") / 100 ** _PLACES[name]
-        return scatter / users / (users - 1)
-
-    spread = sum(map(variance, ("engagement_score", "conversion_rate", "click_through_rate"))) / 3
-    confidence = F.when(users == 1, 0.5).otherwise(F.greatest(1 / (1 + spread * 10), F.lit(0.1)))
-    shares = {category: F.avg(f"prefers_{category}") for category in SEGMENT_CATEGORIES}
-    preferred = {name: F.when(s > PREFERENCE_THRESHOLD, s) for name, s in shares.items()}
-    levels = {level: F.sum(f"price_sensitivity_{level}") for level in SENSITIVITY_LEVELS}
+    units = {name: in_units(f"coalesce({name}, 0)", _PLACES[name]) for name in _MEANS.values()}
+    means = (f"double(sum({x})) / (count(*) * {10 ** _PLACES[x]}) as {n}" for n, x in _MEANS.items())
+    preferred = {
+        name: f"if(avg(prefers_{name}) > {PREFERENCE_THRESHOLD}, avg(prefers_{name}), null)"
+        for name in SEGMENT_CATEGORIES
+    }
+    levels = {level: f"sum(price_sensitivity_{level})" for level in SENSITIVITY_LEVELS}
+    variances = map(_variance, ("engagement_score", "conversion_rate", "click_through_rate"))
+    confidence = f"greatest(1 / (1 + 10 * ({' + '.join(variances)}) / 3), 0.1d)"
     return (
-        features.fillna(0, ["avg_session_duration"])
+        features.withColumns(units)
         .join(members(assignments), "user_id")
         .groupBy("segment_id")
         .agg(
-            users.alias("user_count"),
-            *(mean(feature).alias(name) for name, feature in _MEANS.items()),
-            *(share.alias(f"{category}_preference") for category, share in preferred.items()),
+            F.count("*").alias("user_count"),
+            *map(F.expr, means),
+            *(F.expr(f"{share} as {name}_preference") for name, share in preferred.items()),
             _leader(preferred).alias("top_category"),
             _leader(levels).alias("price_sensitivity"),
-            confidence.alias("confidence_score"),
+            F.expr(f"if(count(*) = 1, 0.5d, {confidence}) as confidence_score"),
         )
     )
 
 
 def with_shares(segments: DataFrame) -> DataFrame:
     """Add each segment's ``percentage`` of all members and its ``rank_no`` by size."""
-    share = short_percentage(F.col("user_count"), over_report(F.sum("user_count")))
+    share = short_percentage("user_count", "sum(user_count) over ()")
     return ranked(segments.withColumn("percentage", share), F.desc("user_count"), "segment_id")
 
 
@@ -169,7 +162,13 @@ def weekly_revenue(assignments: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def _leader(scores: dict[str, Column]) -> Column:
-    """The name with the highest non-null score; ties go to the earlier one."""
-    highest = F.greatest(*scores.values())
-    return first_match((score == highest, name) for name, score in scores.items())
+def _variance(feature: str) -> str:
+    """SQL for the sample variance of a feature that is given in whole units."""
+    scatter = f"count(*) * sum({feature} * {feature}) - sum({feature}) * sum({feature})"
+    return f"double({scatter}) / {100 ** _PLACES[feature]} / count(*) / (count(*) - 1)"
+
+
+def _leader(scores: dict[str, str]) -> Column:
+    """The name whose score, given as SQL, is highest and not null; ties go to the earlier one."""
+    branches = " ".join(f"when {score} then '{name}'" for name, score in scores.items())
+    return F.expr(f"case greatest({', '.join(scores.values())}) {branches} end")

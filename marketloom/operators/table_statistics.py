@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_start
-from marketloom.functions.ranking import over_report
 from marketloom.functions.rounding import percentage
 from marketloom.sources.tables import Shop
 
 
 def orders_per_month(shop: Shop) -> DataFrame:
     month = month_start("created_at").alias("month")
-    return shop.shop_orders.groupBy(month).agg(F.count("*").alias("orders_count"))
+    return shop.orders().groupBy(month).agg(F.count("*").alias("orders_count"))
 
 
 def products_per_store(shop: Shop) -> DataFrame:
-    return shop.products.groupBy("store_id").agg(F.count("*").alias("products_count"))
+    return shop.catalog().groupBy("store_id").agg(F.count("*").alias("products_count"))
 
 
 def order_type_mix(shop: Shop) -> DataFrame:
     """Orders per type code, known or not, and their share of all orders."""
-    counts = shop.shop_orders.groupBy("order_type").agg(F.count("*").alias("orders_count"))
-    share = percentage(F.col("orders_count"), over_report(F.sum("orders_count")))
-    return counts.withColumn("percentage", share)
+    counts = shop.orders().groupBy("order_type").agg(F.count("*").alias("orders_count"))
+    return counts.withColumn("percentage", percentage("orders_count", "sum(orders_count) over ()"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import instant
 from marketloom.operators.behavior.features import unscaled_features
 from marketloom.operators.behavior.metrics import user_behavior
-from marketloom.operators.behavior.sessions import user_queries
+from marketloom.operators.behavior.sessions import query_spellings, user_queries
 from marketloom.operators.embeddings import profiles, topics, users
 from marketloom.operators.embeddings.encoders import Encoder, ModelEncoder, WordVectorEncoder
 from marketloom.sources.tables import read_table
@@ -105,4 +105,4 @@ def user_profiles(spark: SparkSession, data_dir: str, encoder: Encoder | None =
 
 
 def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_queries(read_table(spark, data_dir, "user_sessions"))
+    return query_spellings(read_table(spark, data_dir, "user_sessions"))

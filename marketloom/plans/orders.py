@@ -6,8 +6,8 @@ from the shop tables what that job would have stored, computing only the columns
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from marketloom.operators.orders.monthly_table import MonthlySalesTable
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.sources.files import write_parquet
 from marketloom.sources.tables import Shop, read_shop, read_table
-from marketloom.workspace import output_folder
+from marketloom.workspace import materialize, output_folder, run_together
 
 # Defaults that make runs repeatable. Scheduled runs pass their own times.
 RUN_TIME = datetime(2025, 1, 1)
@@ -51,8 +51,9 @@ def order_resync_upsert(
     shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "order-sync")
     table = DocumentTable(spark, folder)
     if not table.exists():
-        earlier = shop.shop_orders.where(F.col("created_at") < instant(backfill_before))
-        table.rebuild(documents.order_documents(replace(shop, shop_orders=earlier), backfill_before))
+        earlier = shop.table("shop_orders").where(F.col("created_at") < instant(backfill_before))
+        backfill = documents.order_documents(shop.replacing(shop_orders=earlier), backfill_before)
+        table.rebuild(backfill)
     unsynced = table.resync(shop, read_table(spark, data_dir, "order_calls"))
     write_parquet(unsynced, folder, "unsynced_ids")
     return table.read()
@@ -73,10 +74,12 @@ def monthly_trends_refresh(
     """Merge the order requests, and update just the affected rows of a stored monthly table."""
     shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "monthly-trends")
     book, months = OrderBook(spark, folder), MonthlySalesTable(spark, folder)
-    book.open_with(shop)
-    months.open_with(book.as_shop(shop))
-    requests = read_table(spark, data_dir, "order_requests")
-    pending = book.pending(intake.judge_requests(requests, shop))
+    judged, _ = run_together(
+        spark, lambda: materialize(_judged_requests(spark, data_dir)), lambda: book.open_with(shop)
+    )
+    pending, _ = run_together(
+        spark, lambda: book.pending(judged), lambda: months.open_with(book.as_shop(shop))
+    )
     # The months go first: once an order is replaced, nothing says which month it used to be in.
     months.refresh(book.as_shop(shop, pending), pending)
     book.apply(pending)
@@ -110,16 +113,18 @@ def lookup_orders(
 ) -> DataFrame:
     """Answer order lookups from the documents, or from the shop tables where there is none."""
     shop, calls = read_shop(spark, data_dir), read_table(spark, data_dir, "order_calls")
-    stored = _resynced_documents(spark, data_dir, shop, documents_dir)
-    return sync.lookup_orders(calls, shop, stored)
+    documents_of = partial(_resynced_documents, spark, data_dir, documents_dir=documents_dir)
+    return sync.lookup_orders(calls, shop, documents_of)
 
 
 def search_orders(
     spark: SparkSession, data_dir: str, documents_dir: str | None = None
 ) -> DataFrame:
     """The newest hits and the number of matches of every saved order search."""
-    searches = read_table(spark, data_dir, "order_searches")
-    return search.run_searches(_all_documents(spark, data_dir, documents_dir), searches)
+    searched = _all_documents(spark, data_dir, documents_dir)
+    if not documents_dir:
+        searched = materialize(searched.select(*search.HIT_COLUMNS))
+    return search.run_searches(searched, read_table(spark, data_dir, "order_searches"))
 
 
 def recent_orders(
@@ -161,10 +166,10 @@ def top_products_by_country(
 ) -> DataFrame:
     """The best-selling products among the document items of each country."""
     if documents_dir:
-        items = documents.unnested_items(_stored_documents(spark, documents_dir))
+        sales = documents.product_sales_in(_stored_documents(spark, documents_dir))
     else:
-        items = documents.document_items(read_shop(spark, data_dir))
-    return search.top_products_by_country(items, size)
+        sales = documents.product_sales(read_shop(spark, data_dir))
+    return search.top_products_by_country(sales, size)
 
 
 def _judged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +198,6 @@ def _resynced_documents(
     if documents_dir:
         return _stored_documents(spark, documents_dir)
     called = sync.called_orders(read_table(spark, data_dir, "order_calls")).toDF("id", "called_at")
-    covered = shop.shop_orders.join(called, "id", "left").where(
-        F.isnotnull("called_at") | (F.col("created_at") < instant(BACKFILL_TIME))
-    )
-    return documents.order_documents(replace(shop, shop_orders=covered), RUN_TIME)
+    is_covered = F.isnotnull("called_at") | (F.col("created_at") < instant(BACKFILL_TIME))
+    covered = shop.table("shop_orders").join(called, "id", "left").where(is_covered)
+    return documents.order_documents(shop.replacing(shop_orders=covered), RUN_TIME)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.behavior.features import unscaled_features
 from marketloom.operators.behavior.metrics import user_behavior
-from marketloom.operators.behavior.sessions import in_window, user_queries
+from marketloom.operators.behavior.sessions import in_window, query_spellings
 from marketloom.operators.clustering import dbscan, kmeans, maps, selection
 from marketloom.operators.clustering.kmeans import KMeansSettings
 from marketloom.operators.clustering.quality import cluster_quality
@@ -52,7 +52,7 @@ def segment_users(
     features, queries = run_together(
         spark,
         lambda: materialize(unscaled_features(user_behavior(sessions)).drop("num_peak_hours")),
-        lambda: materialize(user_queries(sessions)),
+        lambda: materialize(query_spellings(sessions)),
     )
     if encoder:
         embeddings = user_embeddings(queries, encoder)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.behavior.features import unscaled_features
 from marketloom.operators.behavior.metrics import user_behavior
+from marketloom.operators.behavior.sessions import query_spellings
 from marketloom.operators.segments import description, publishing, report
 from marketloom.operators.segments.labels import current_labels
-from marketloom.plans.behavior import user_queries
 from marketloom.sources.files import write_parquet
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import USER_DOCUMENT
@@ -30,7 +30,7 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_top_queries(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The queries that most members of each segment have searched."""
-    return description.top_queries(_labels(spark, data_dir), user_queries(spark, data_dir), size)
+    return description.top_queries(_labels(spark, data_dir), _queries(spark, data_dir), size)
 
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +125,10 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_labels(read_table(spark, data_dir, "segment_labels"))
 
 
+def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return query_spellings(read_table(spark, data_dir, "user_sessions"))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return unscaled_features(user_behavior(read_table(spark, data_dir, "user_sessions")))
 
@@ -135,5 +139,5 @@ def _statistics(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFr
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return description.describe_segments(
-        _labels(spark, data_dir), _features(spark, data_dir), user_queries(spark, data_dir)
+        _labels(spark, data_dir), _features(spark, data_dir), _queries(spark, data_dir)
     )

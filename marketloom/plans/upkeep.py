@@ -23,7 +23,8 @@ def shop_tables_load(
 def shop_layout_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write sorted copies of orders, lines and products, so that selective reads skip files."""
     folder = output_folder(spark, out_dir, "shop-layout")
-    return layout.describe_layouts(layout.write_layouts(read_shop(spark, data_dir), folder))
+    stored = layout.write_layouts(spark, read_shop(spark, data_dir), folder)
+    return layout.describe_layouts(stored)
 
 
 def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.sources.files import list_paths
 from marketloom.sources.schemas import conform, empty_table
+from marketloom.workspace import with_known_size
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -51,6 +52,16 @@ class KeyedTable:
             rows = rows.join(latest, self.key, "left").where("_write = coalesce(_last, _write)")
         return conform(rows, self.schema)
 
+    def matching(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the key, or in ``columns`` of it.
+
+        For a small batch the table is filtered where it lies instead of being shuffled.
+        """
+        if not self.exists():
+            return self.read()
+        on = list(columns) or self.key
+        return self.read().join(with_known_size(rows.select(on).distinct()), on, "left_semi")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, _SNAPSHOT)
@@ -71,13 +82,13 @@ class KeyedTable:
 
         Upserting only these makes it harmless if updates come again or out of order.
         """
-        stored = self.read().select(*self.key, F.col(version).alias("_stored"))
+        stored = self.matching(rows).select(*self.key, F.col(version).alias("_stored"))
         compared = rows.join(stored, self.key, "left")
         return compared.where(f"_stored is null or {version} > _stored").drop("_stored")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        self.upsert(rows.join(self.read(), self.key, "left_anti"))
+        self.upsert(rows.join(self.matching(rows), self.key, "left_anti"))
 
     def obsolete_folders(self) -> list[str]:
         """The folders before the current snapshot, which new reads no longer use."""

@@ -6,10 +6,9 @@ column, so a filter on that column skips most files by their min/max statistics.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_label
@@ -28,15 +27,14 @@ LAYOUTS = {
 }
 
 
-def write_layouts(shop: Shop, folder: str) -> dict[str, DataFrame]:
+def write_layouts(spark: SparkSession, shop: Shop, folder: str) -> dict[str, DataFrame]:
     """Write every dataset of ``LAYOUTS``, orders in monthly folders, and return them as stored."""
     writes = (partial(_write_layout, shop, folder, name) for name in LAYOUTS)
-    return dict(zip(LAYOUTS, run_together(shop.products.sparkSession, *writes)))
+    return dict(zip(LAYOUTS, run_together(spark, *writes)))
 
 
-def read_laid_out(shop: Shop, folder: str, *months: str) -> Shop:
+def read_laid_out(spark: SparkSession, shop: Shop, folder: str, *months: str) -> Shop:
     """``shop`` reading from its layouts. Given ``months`` (YYYY-MM), no other is touched."""
-    spark = shop.products.sparkSession
 
     def stored(dataset: str, more_columns: str = "") -> DataFrame:
         schema = INPUT_TABLES[LAYOUTS[dataset][0]] + more_columns
@@ -45,8 +43,7 @@ def read_laid_out(shop: Shop, folder: str, *months: str) -> Shop:
     orders = stored("orders_by_time", ", month string")
     if months:
         orders = orders.where(F.col("month").isin(*months))
-    return replace(
-        shop,
+    return shop.replacing(
         shop_orders=orders.drop("month"),
         order_items=stored("items_by_order"),
         products=stored("products_by_store"),
@@ -70,7 +67,7 @@ def describe_layouts(stored: dict[str, DataFrame]) -> DataFrame:
 
 def _write_layout(shop: Shop, folder: str, name: str) -> DataFrame:
     table, columns = LAYOUTS[name]
-    rows, folders = getattr(shop, table), []
+    rows, folders = shop.table(table), []
     if "month" in columns:
         rows, folders = rows.withColumn("month", month_label("created_at")), ["month"]
     # With the unique id as the last key, ranges can split a hot month, product or store.

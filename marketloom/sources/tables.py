@@ -2,55 +2,82 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.session import configure
 from marketloom.sources.files import list_paths
-from marketloom.sources.schemas import INPUT_TABLES, SHOP_TABLES, empty_table
+from marketloom.sources.schemas import INPUT_TABLES, empty_table
+
+LINE_TOTAL = "cast(quantity * unit_price as decimal(20,2))"
 
 
-@dataclass(frozen=True)
 class Shop:
-    """The five shop tables, and views of them whose keys are named alike for joining.
+    """The five shop tables, opened on first use, and views of them whose keys are named alike.
 
     References between the tables may be broken. Inner joins leave such rows out.
     """
 
-    countries: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    shop_orders: DataFrame
-    order_items: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self.table = cache(open_table)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> Shop:
+        """A shop made of the caller's own DataFrames, named as in ``SHOP_TABLES``."""
+        return cls(tables.__getitem__)
+
+    def replacing(self, **tables: DataFrame) -> Shop:
+        return Shop(lambda name: tables[name] if name in tables else self.table(name))
 
-    def named_countries(self) -> DataFrame:
-        return self.countries.selectExpr("id as country_id", "country_name as country")
+    def countries(self) -> DataFrame:
+        return self.table("countries").selectExpr("id as country_id", "country_name as country")
 
-    def all_stores(self) -> DataFrame:
-        return self.stores.selectExpr(
+    def stores(self) -> DataFrame:
+        return self.table("stores").selectExpr(
             "id as store_id", "slug as store_name", "created_at as signed_up_at", "country_id"
         )
 
     def located_stores(self) -> DataFrame:
         """The stores whose country exists, with its name."""
-        return self.all_stores().join(self.named_countries(), "country_id")
+        return self.stores().join(self.countries(), "country_id")
+
+    def with_store(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the columns of ``located_stores`` to rows that have a ``store_id``.
+
+        The two tables are joined in turn because Spark knows the size of each, and can broadcast
+        it if small, but not the size of their join.
+        """
+        return rows.join(self.stores(), "store_id", how).join(self.countries(), "country_id", how)
 
     def catalog(self) -> DataFrame:
-        return self.products.selectExpr(
+        return self.table("products").selectExpr(
             "id as product_id", "slug as product_slug", "price as unit_price", "store_id"
         )
 
     def orders(self) -> DataFrame:
-        return self.shop_orders.selectExpr("id as order_id", "order_type", "created_at", "store_id")
+        columns = ("id as order_id", "order_type", "created_at", "store_id")
+        return self.table("shop_orders").selectExpr(*columns)
+
+    def lines(self) -> DataFrame:
+        return self.table("order_items").select("order_id", "product_id", "quantity")
 
     def priced_lines(self) -> DataFrame:
         """Order lines of known products at today's price. ``seller_id`` is the product's store."""
         return (
-            self.order_items.drop("id")
+            self.lines()
             .join(self.catalog().withColumnRenamed("store_id", "seller_id"), "product_id")
-            .withColumn("line_total", F.expr("cast(quantity * unit_price as decimal(20,2))"))
+            .withColumn("line_total", F.expr(LINE_TOTAL))
+        )
+
+    def only_orders(self, wanted: DataFrame) -> Shop:
+        """The shop with just the orders whose ``order_id`` is in ``wanted``, and their lines."""
+        ids = wanted.select("order_id")
+        return self.replacing(
+            shop_orders=self.table("shop_orders").join(ids.toDF("id"), "id", "left_semi"),
+            order_items=self.table("order_items").join(ids, "order_id", "left_semi"),
         )
 
 
@@ -60,11 +87,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
-    return Shop(*(read_table(spark, data_dir, name) for name in SHOP_TABLES))
+    return Shop(partial(read_table, spark, data_dir))
 
 
 def create_table_if_absent(spark: SparkSession, data_dir: str, name: str) -> None:
     """Create an empty input table with its declared schema. An existing one is never touched."""
+    if not list_paths(spark, data_dir, "."):
+        raise FileNotFoundError(f"There is no folder {data_dir}")
     if not list_paths(spark, data_dir, f"{name}.parquet"):
         table = empty_table(configure(spark), INPUT_TABLES[name])
         table.write.mode("ignore").parquet(f"{data_dir}/{name}.parquet")
@@ -74,6 +103,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of its present and future files."""
+    if not list_paths(spark, data_dir, f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     reader = configure(spark).readStream.schema(INPUT_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

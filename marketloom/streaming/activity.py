@@ -35,14 +35,13 @@ def stream_store_retention(
 
     A late order from before a store's first renumbers all of that store's weeks.
     """
-    stores = read_shop(spark, data_dir).located_stores()
-    folder = output_folder(spark, out_dir, "store-retention")
+    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "store-retention")
     key = ["store_id", "activity_week"]
     activity = KeyedTable(spark, f"{folder}/store_activity", STORE_WEEK, key)
 
     def store_batch(counts: DataFrame, _: int) -> None:
-        changed = counts.join(stores, "store_id", "left_semi")
-        stored = activity.read().select(changed.columns).join(changed, "store_id", "left_semi")
+        changed = shop.with_store(counts).select(counts.columns)
+        stored = activity.matching(changed, "store_id").select(counts.columns)
         weeks = changed.unionByName(stored.join(changed, key, "left_anti"))
         activity.upsert(with_cohort_week(weeks, "store_id"))
 
@@ -101,7 +100,7 @@ def stream_segment_counts(
     )
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        before = memberships.read().join(lines.select("user_id").distinct(), "user_id", "left_semi")
+        before = memberships.matching(lines, "user_id")
         merged = before.unionByName(lines.select(before.columns))
         after = materialize(merged.groupBy(key).agg(F.max("line_no").alias("line_no")))
         totals.add(_head_counts(after, 1).union(_head_counts(before, -1)), batch_id)

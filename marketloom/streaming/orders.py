@@ -14,7 +14,7 @@ from marketloom.sources.schemas import ORDER_DOCUMENT, conform
 from marketloom.sources.tables import read_shop, stream_table
 from marketloom.streaming.runner import run_stream
 from marketloom.streaming.totals import RunningTotals
-from marketloom.workspace import materialize, output_folder, run_together
+from marketloom.workspace import materialize, output_folder, run_together, with_known_size
 
 COUNTED_ORDER = """
     order_id bigint, request_id bigint, country string, order_type_label string,
@@ -60,8 +60,8 @@ def stream_order_analytics(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         latest = with_search_fields(intake.latest_versions(intake.judge_requests(batch, shop)))
-        entering = materialize(counted.newer(conform(latest, COUNTED_ORDER), "request_id"))
-        leaving = counted.read().join(entering, "order_id", "left_semi")
+        entering = counted.newer(materialize(conform(latest, COUNTED_ORDER)), "request_id")
+        leaving = counted.matching(entering)
         totals.add(_contributions(entering, 1).union(_contributions(leaving, -1)), batch_id)
         counted.upsert(entering)
 
@@ -120,7 +120,7 @@ def stream_order_resync(
     unsynced = KeyedTable(spark, f"{folder}/unsynced_ids", UNSYNCED_ID, ["order_id"])
 
     def store_batch(called: DataFrame, _: int) -> None:
-        rebuilt = materialize(documents_for(shop, called))
+        rebuilt = materialize(documents_for(shop, with_known_size(called)))
         run_together(
             spark,
             lambda: documents.upsert(rebuilt),

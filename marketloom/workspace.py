@@ -43,6 +43,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_known_size(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose real size the optimizer can see.
+
+    Spark cannot tell in advance that a computed table is small, and shuffles a large one to join
+    it. This table is broadcast if it is under the session's threshold, and shuffled otherwise.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster.
 

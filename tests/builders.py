@@ -75,7 +75,8 @@ def table(spark: SparkSession, name: str, rows: Sequence[tuple | dict]) -> DataF
 def shop_of(spark: SparkSession, **rows: Sequence[tuple]) -> Shop:
     """A shop with the given rows. It has one country with one store unless told otherwise."""
     defaults = {"countries": [(1, "Avalon", "2023-01-01")], "stores": [(1, "s1", "2023-06-15", 1)]}
-    return Shop(*(table(spark, name, {**defaults, **rows}.get(name, [])) for name in SHOP_TABLES))
+    given = {**defaults, **rows}
+    return Shop.of(**{name: table(spark, name, given.get(name, [])) for name in SHOP_TABLES})
 
 
 def session(user: str | None, time: str | None, query: str | None = None, **columns) -> dict:

@@ -18,8 +18,8 @@ def test_doubles_round_like_python_and_like_numpy(spark):
     ratios = [top / bottom for bottom in (*range(1, 130), 2000) for top in range(-3, bottom + 1)]
     frame = spark.createDataFrame(pa.table({"x": ratios + [1 - ratio for ratio in ratios]}))
     for places in (1, 2, 3):
-        x = F.col("x")
-        rounded = frame.select(x, rounding.round_binary(x, places), rounding.round_scaled(x, places))
+        rules = (rounding.round_binary, rounding.round_scaled)
+        rounded = frame.select("x", *(rule("x", places) for rule in rules))
         for value, by_binary, by_scaling in rounded.collect():
             assert (by_binary, by_scaling) == (round(value, places), np.round(value, places))
 
@@ -34,7 +34,7 @@ def test_exact_ratio_rounds_the_true_quotient_once(spark, pairs):
     pairs = [*pairs, just_below_a_half, (1, 200), (-1, 200), (3, 200), (5, -200), (7, 0), (0, 3)]
     amounts = [[Decimal(cents) / 100 for cents in side] for side in zip(*pairs)]
     frame = spark.createDataFrame(pa.table(amounts, ["a", "b"]), "a decimal(38,2), b decimal(38,2)")
-    up, even = (rounding.exact_ratio(frame.a, frame.b, half_even=flag) for flag in (False, True))
+    up, even = (rounding.exact_ratio("a", "b", half_even=flag) for flag in (False, True))
     with localcontext(prec=80):
         for a, b, *found in frame.select("a", "b", up, even).collect():
             modes = (ROUND_HALF_UP, ROUND_HALF_EVEN)

@@ -97,8 +97,8 @@ def test_layouts_are_sorted_complete_copies_also_after_a_rerun(spark, small_dir,
 
 def test_one_month_is_read_from_its_own_folder(spark, small_dir, tmp_path):
     shop = read_shop(spark, small_dir)
-    layout.write_layouts(shop, str(tmp_path))
-    november = sales.monthly_trends(layout.read_laid_out(shop, str(tmp_path), "2024-11"))
+    layout.write_layouts(spark, shop, str(tmp_path))
+    november = sales.monthly_trends(layout.read_laid_out(spark, shop, str(tmp_path), "2024-11"))
     assert_same_rows(november, sales.monthly_trends(shop).where("month = '2024-11-01'"))
     assert "= 2024-11)], PushedFilters" in physical_plan(november)
 
