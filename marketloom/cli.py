@@ -9,6 +9,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from decimal import Decimal
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -50,6 +51,7 @@ _OPTION_TYPES = {
     str: {"type": str},
     int: {"type": int},
     float: {"type": float},
+    Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     list[str]: {"nargs": "*"},

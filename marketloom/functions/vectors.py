@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distance matrices are computed in pieces of about this many entries (4 MB).
-_MATRIX_ENTRIES = 1 << 19
+# Distance matrices are computed in pieces of about this many entries (2 MB).
+_MATRIX_ENTRIES = 1 << 18
 
 
 def elementwise(aggregate: str, width: int) -> Column:
@@ -49,19 +49,29 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The squared distance from each row of ``left`` to each row of ``right``.
+class Targets:
+    """Vectors prepared for measuring many other vectors against them."""
 
-    A matrix product does the bulk. It loses its digits for close pairs, which are redone directly.
-    """
-    left_norms, right_norms = (left * left).sum(axis=1), (right * right).sum(axis=1)
-    padded_left = np.column_stack([left, left_norms, np.ones(len(left))])
-    padded_right = np.column_stack([-2 * right, np.ones(len(right)), right_norms])
-    squares = padded_left @ padded_right.T
-    close = np.flatnonzero(squares <= 1e-8 * left_norms.max(initial=0.0))
-    rows, columns = np.divmod(close, len(right))
-    squares[rows, columns] = ((left[rows] - right[columns]) ** 2).sum(axis=1)
-    return squares
+    def __init__(self, points: np.ndarray) -> None:
+        self.points = points
+        factors = [-2 * points.T, np.ones(len(points)), (points**2).sum(axis=1)]
+        self._factors = np.ascontiguousarray(np.vstack(factors))
+
+    def squared_distances(self, others: np.ndarray) -> np.ndarray:
+        """A matrix with a row for each of ``others`` and a column for each target.
+
+        One matrix product does the bulk. It loses its digits for close pairs, which are redone.
+        """
+        norms = (others**2).sum(axis=1)
+        squares = np.column_stack([others, norms, np.ones(len(others))]) @ self._factors
+        rows, columns = positions(squares <= 1e-8 * norms.max(initial=0.0))
+        squares[rows, columns] = ((others[rows] - self.points[columns]) ** 2).sum(axis=1)
+        return squares
+
+
+def positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns where a matrix is true; several times faster than ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def pieces(batch: pa.RecordBatch, compared_with: int) -> Iterator[pa.RecordBatch]:

@@ -23,13 +23,14 @@ ENGAGEMENT_TIERS = {
 
 def behavior_summary(metrics: DataFrame) -> DataFrame:
     """One row of exact statistics over ``user_metrics``, each user weighing the same."""
-    frequency, conversion = _statistics("search_frequency"), _statistics("conversion_rate")
-    units = metrics.select(*(in_units(name, n).alias(name) for name, n in METRIC_PLACES.items()))
+    summarized = ("search_frequency", "conversion_rate", "avg_session_duration")
+    frequency, conversion, duration = map(_statistics, summarized)
+    units = metrics.withColumns({name: in_units(name, METRIC_PLACES[name]) for name in summarized})
     return units.agg(
         F.count("*").alias("total_users"),
         *(value.alias(f"{name}_frequency") for name, value in frequency.items()),
         *(value.alias(f"{name}_conversion") for name, value in conversion.items()),
-        _statistics("avg_session_duration")["avg"].alias("avg_session_duration"),
+        duration["avg"].alias("avg_session_duration"),
     )
 
 

@@ -62,12 +62,12 @@ def with_clean_query(sessions: DataFrame) -> DataFrame:
 
 
 def query_spellings(sessions: DataFrame) -> DataFrame:
-    """``user_queries`` with one row per spelling.
+    """A ``user_id`` and cleaned ``query`` for each distinct raw text that a user has searched.
 
-    Whatever sums ``spellings`` anyway can start from these rows, which take one shuffle less.
+    Embeddings and segment descriptions count these rows, so repeating a search changes neither.
     """
     typed = identified(sessions).select("user_id", "search_query").distinct()
-    return with_clean_query(typed).selectExpr("user_id", "query", "1L as spellings")
+    return with_clean_query(typed).select("user_id", "query")
 
 
 def user_queries(sessions: DataFrame) -> DataFrame:

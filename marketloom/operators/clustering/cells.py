@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.functions.vectors import pieces, to_matrix
+from marketloom.functions.vectors import Targets, pieces, to_matrix
 from marketloom.operators.clustering.vector_table import VectorTable
 
 CELL_SIZE = 2048
@@ -25,21 +25,26 @@ CELL_SIZE = 2048
 Batches = Iterator[pa.RecordBatch]
 Visit = Callable[[pa.RecordBatch, Batches], Batches]
 
+# The tree is cut from a sample of at most 100 MB. Beyond 67 million profiles its cells grow.
 _SAMPLE_PER_CELL = 32
 _MAX_SAMPLE = 1 << 20
 
+# Profiles are sent in pieces sized for this many visits each. They may make any number.
+_EXPECTED_VISITS = 512
+
 
 @dataclass(frozen=True)
 class Cells:
     """A k-d tree (Bentley, 1975) as arrays over its nodes. Its leaves are the cells.
 
     A node covers the box from ``low`` (exclusive) to ``high`` (inclusive). An inner node's children
-    are ``first_child`` and the node after that; a leaf has -1 there.
+    are ``first_child`` and the node after that; a leaf has -1 there, and its cell ``number``.
     """
 
     low: np.ndarray
     high: np.ndarray
     first_child: np.ndarray
+    number: np.ndarray
 
     @classmethod
     def covering(cls, profiles: VectorTable, cell_size: int = CELL_SIZE) -> Cells:
@@ -63,11 +68,12 @@ class Cells:
                 nodes.append((low, np.where(on_axis, cut, high), members[below]))
                 nodes.append((np.where(on_axis, cut, low), high, members[~below]))
         lows, highs, _ = zip(*nodes)
-        return cls(np.array(lows), np.array(highs), np.array(first_child))
+        numbers = np.cumsum(np.array(first_child) < 0, dtype=np.int32) - 1
+        return cls(np.array(lows), np.array(highs), np.array(first_child), numbers)
 
     @property
     def count(self) -> int:
-        return int((self.first_child < 0).sum())
+        return int(self.number[-1]) + 1
 
     def settle(self, profiles: DataFrame) -> DataFrame:
         """Add the ``cell`` in which each profile resides."""
@@ -95,7 +101,7 @@ class Cells:
     def fan_out(self, batch: pa.RecordBatch, radii: np.ndarray) -> Batches:
         """Repeat each row of ``batch`` for every cell within its radius, adding that ``cell``."""
         start = 0
-        for piece in pieces(batch, self.count):
+        for piece in pieces(batch, min(self.count, _EXPECTED_VISITS)):
             points, limits = to_matrix(piece["profile"]), radii[start : start + len(piece)] ** 2
             rows, cells = self._descend(len(piece), _within(points, limits))
             yield piece.take(rows).append_column("cell", pa.array(cells))
@@ -112,7 +118,7 @@ class Cells:
             admitted = enters(rows, self.low[nodes], self.high[nodes])
             rows, nodes = rows[admitted], nodes[admitted]
         rows, leaves = map(np.concatenate, zip(*arrived))
-        return rows, np.cumsum(self.first_child < 0, dtype=np.int32)[leaves] - 1
+        return rows, self.number[leaves]
 
 
 def visit_cells(
@@ -143,10 +149,16 @@ def visit_cells(
         .unionByName(visitors.withColumn("visiting", F.lit(1)), allowMissingColumns=True)
         .repartitionById(max(tasks, 1), "cell")
         .sortWithinPartitions("cell", "visiting")
-        .mapInArrow(run, schema)
+        .mapInArrow(lambda batches: _merged(run(batches)), schema)
     )
 
 
+def measure_against(residents: pa.RecordBatch) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from visitors to their squared distances, with a column for each resident."""
+    targets = Targets(to_matrix(residents["profile"]))
+    return lambda visitors: targets.squared_distances(to_matrix(visitors["profile"]))
+
+
 def to_every_cell(visitors: DataFrame, cells: int) -> DataFrame:
     """For measures that no radius limits: one row per visitor and ``cell``."""
     return visitors.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
@@ -171,6 +183,19 @@ def _median_split(points: np.ndarray) -> tuple[int, float] | None:
     return axis, (values[gap] + values[gap + 1]) / 2
 
 
+def _merged(batches: Batches, rows: int = 8192) -> Batches:
+    """Join small batches, since handing one to the JVM has a fixed cost."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _runs(batches: Batches) -> Batches:
     """Cut sorted batches wherever the cell or the side changes."""
     for batch in batches:

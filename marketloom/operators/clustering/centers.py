@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.vectors import elementwise, pieces, squared_distances, to_matrix
+from marketloom.functions.vectors import Targets, elementwise, pieces, to_matrix
 from marketloom.operators.clustering.cells import Batches, to_every_cell, visit_cells
 from marketloom.operators.embeddings.profiles import PROFILE_WIDTH
 from marketloom.operators.segments.labels import members
@@ -81,8 +81,9 @@ def segment_migration(profiles: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def _two_nearest(segment_ids: np.ndarray, centers: np.ndarray, batches: Batches) -> Batches:
+    targets = Targets(centers)
     for batch in (piece for whole in batches for piece in pieces(whole, len(centers))):
-        distances = np.sqrt(squared_distances(to_matrix(batch["profile"]), centers))
+        distances = np.sqrt(targets.squared_distances(to_matrix(batch["profile"])))
         rows, best = np.arange(len(batch)), distances.argmin(axis=1)
         nearest = distances[rows, best]
         distances[rows, best] = np.inf

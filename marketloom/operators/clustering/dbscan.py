@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.joins import lookup_join
 from marketloom.functions.ranking import with_row_number, with_running_total
-from marketloom.functions.vectors import pieces, squared_distances, to_matrix
-from marketloom.operators.clustering.cells import CELL_SIZE, Batches, Cells, visit_cells
+from marketloom.functions.vectors import pieces, positions
+from marketloom.operators.clustering.cells import (
+    CELL_SIZE,
+    Batches,
+    Cells,
+    measure_against,
+    visit_cells,
+)
 from marketloom.operators.clustering.components import connected_components, merge_labels
 from marketloom.operators.clustering.kmeans import KMeansSettings, kmeans_segments
 from marketloom.operators.clustering.neighbors import nearest_residents
@@ -50,9 +56,9 @@ class Density:
         limit = (self.eps + _RADIUS_SLACK) ** 2
 
         def count(held: pa.RecordBatch, visitors: Batches) -> Batches:
-            points, weights = to_matrix(held["profile"]), held["weight"].to_numpy().astype(float)
+            measure, weights = measure_against(held), held["weight"].to_numpy().astype(float)
             for batch in visitors:
-                near = (squared_distances(to_matrix(batch["profile"]), points) <= limit) @ weights
+                near = (measure(batch) <= limit) @ weights
                 yield pa.record_batch({"user_id": batch["user_id"], "near": near}).filter(near > 0)
 
         visitors = self._visitors(self.points.select("user_id", "profile"))
@@ -117,20 +123,15 @@ class Density:
 
         def link(held: pa.RecordBatch, visitors: Batches) -> Batches:
             held = held.sort_by("user_id")
-            points, size = to_matrix(held["profile"]), len(held)
-
-            def near(batch: pa.RecordBatch) -> np.ndarray:
-                return squared_distances(to_matrix(batch["profile"]), points) <= limit
-
-            patch, done = np.arange(size), 0
-            for batch in pieces(held, size):
-                rows, others = np.divmod(np.flatnonzero(near(batch)), size)
+            measure, patch, done = measure_against(held), np.arange(len(held)), 0
+            for batch in pieces(held, len(held)):
+                rows, others = positions(measure(batch) <= limit)
                 patch, done = merge_labels(patch, rows + done, others), done + len(batch)
             for batch in visitors:
-                rows, others = np.divmod(np.flatnonzero(near(batch)), size)
-                touched = np.zeros((len(batch), size), dtype=bool)
+                rows, others = positions(measure(batch) <= limit)
+                touched = np.zeros((len(batch), len(held)), dtype=bool)
                 touched[rows, patch[others]] = True
-                rows, names = np.divmod(np.flatnonzero(touched), size)
+                rows, names = positions(touched)
                 found = batch.select(columns).take(rows)
                 yield found.append_column("patch", held["user_id"].take(names))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.vectors import squared_distances, to_matrix
+from marketloom.functions.vectors import Targets, to_matrix
 from marketloom.operators.clustering.centers import collect_centers
 from marketloom.operators.clustering.vector_table import VectorTable
 from marketloom.sources.schemas import empty_table
@@ -52,7 +52,8 @@ class Fit:
         totals, sizes, squares = sums[:, :-2], sums[:, -2], sums[:, -1]
         means = np.where(sizes[:, None] > 0, totals / sizes.clip(min=1)[:, None], centers)
         inertia = squares.sum() - (means * totals).sum()
-        return cls(centers, means, sizes, float(inertia) if inertia > 1e-12 * squares.sum() else 0.0)
+        is_rounding_noise = inertia <= 1e-12 * squares.sum()
+        return cls(centers, means, sizes, 0.0 if is_rounding_noise else float(inertia))
 
     @property
     def movement(self) -> float:
@@ -74,7 +75,8 @@ def fit_kmeans(
     """
     ks = list(ks)
     sample = _seeding_sample(profiles, max(ks, default=0), settings)
-    ks = [k for k in ks if k <= len(np.unique(sample, axis=0))]
+    distinct = len(np.unique(sample, axis=0))
+    ks = [k for k in ks if k <= distinct]
     if not ks:
         return {}
     starts = [_settled_start(sample, k, at, settings) for k in ks for at in range(settings.starts)]
@@ -144,7 +146,7 @@ def _converge(
     profiles: VectorTable, fits: Sequence[Fit], settings: KMeansSettings, keep_filled: bool
 ) -> list[Fit]:
     """Continue after the first round. ``keep_filled`` stops a fit before it empties a cluster."""
-    threshold = settings.tolerance * np.diag(profiles.moments.covariance).clip(min=0).mean()
+    threshold = settings.tolerance * np.diag(profiles.moments.covariance).clip(min=1e-20).mean()
     fits, stopped = list(fits), set()
     for _ in range(settings.max_rounds - 1):
         moving = [i for i, fit in enumerate(fits) if fit.movement > threshold and i not in stopped]
@@ -169,11 +171,11 @@ def _seeding_sample(profiles: VectorTable, k: int, settings: KMeansSettings) ->
 def _settled_start(sample: np.ndarray, k: int, start: int, settings: KMeansSettings) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's rounds on the sample."""
     random = np.random.default_rng([settings.seed, k, start])
-    centers = sample[[random.integers(len(sample))]]
-    gaps = squared_distances(centers, sample)[0]
+    targets, centers = Targets(sample), sample[[random.integers(len(sample))]]
+    gaps = targets.squared_distances(centers)[0]
     while len(centers) < k:
         candidates = sample[random.choice(len(sample), size=4, p=gaps / gaps.sum())]
-        outcomes = np.minimum(gaps, squared_distances(candidates, sample))
+        outcomes = np.minimum(gaps, targets.squared_distances(candidates))
         best = outcomes.sum(axis=1).argmin()
         centers, gaps = np.vstack([centers, candidates[best]]), outcomes[best]
 

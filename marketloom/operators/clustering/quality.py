@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.ranking import with_row_number
-from marketloom.functions.vectors import squared_distances, to_matrix
-from marketloom.operators.clustering.cells import Batches, to_every_cell, visit_cells
+from marketloom.operators.clustering.cells import (
+    Batches,
+    measure_against,
+    to_every_cell,
+    visit_cells,
+)
 from marketloom.operators.clustering.vector_table import VectorTable
 from marketloom.operators.segments.labels import members
 
@@ -19,7 +23,7 @@ from marketloom.operators.segments.labels import members
 # error below 0.005.
 SILHOUETTE_SAMPLE = 8192
 
-MAX_BLOCK_SIZE = 65_536
+MAX_BLOCK_SIZE = 16_384
 
 
 def user_silhouettes(
@@ -102,12 +106,12 @@ def _mean_distance_parts(block: pa.RecordBatch, visitors: Batches) -> Batches:
     Of those only the visitor's own and the nearest other can matter, and the rest are not emitted.
     """
     block = block.sort_by("segment_id")
-    points, weights = to_matrix(block["profile"]), block["weight"].to_numpy().astype(float)
+    measure, weights = measure_against(block), block["weight"].to_numpy().astype(float)
     targets, starts = np.unique(block["segment_id"].to_numpy(), return_index=True)
     sizes = block["segment_size"].to_numpy()[starts]
     partial = np.add.reduceat(weights, starts) < sizes
     for batch in visitors:
-        distances = squared_distances(to_matrix(batch["profile"]), points)
+        distances = measure(batch)
         np.sqrt(distances, out=distances)
         distances *= weights
         own = batch["segment_id"].to_numpy()[:, None] == targets

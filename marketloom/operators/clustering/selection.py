@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.functions.vectors import squared_distances
+from marketloom.functions.vectors import Targets
 from marketloom.operators.clustering.kmeans import Fit, KMeansSettings, fit_kmeans, nearest_center
 from marketloom.operators.clustering.quality import SILHOUETTE_SAMPLE
 from marketloom.operators.clustering.vector_table import VectorTable
@@ -85,12 +85,17 @@ def _silhouettes(profiles: VectorTable, fits: Sequence[Fit], seed: int) -> list[
     probes, models = profiles.sample(SILHOUETTE_SAMPLE, seed), [fit.centers for fit in fits]
 
     def distance_sums(points: np.ndarray) -> np.ndarray:
-        memberships = np.hstack([np.eye(len(m))[nearest_center(points, m)] for m in models])
-        sums = np.zeros((memberships.shape[1], len(probes)))
-        for start in range(0, len(points), 256):
-            squares = squared_distances(points[start : start + 256], probes)
-            sums += memberships[start : start + 256].T @ np.sqrt(squares, out=squares)
-        return sums
+        labels = np.column_stack([nearest_center(points, centers) for centers in models])
+        # Points that share a cluster in every fit are summed together first.
+        patterns, pattern_of = np.unique(labels, axis=0, return_inverse=True)
+        order = np.argsort(pattern_of)
+        targets, starts = Targets(points[order]), np.unique(pattern_of[order], return_index=True)[1]
+        sums = np.empty((len(probes), len(patterns)))
+        for at in range(0, len(probes), 32):
+            squares = targets.squared_distances(probes[at : at + 32])
+            sums[at : at + 32] = np.add.reduceat(np.sqrt(squares, out=squares), starts, axis=1)
+        memberships = [np.eye(len(centers))[label] for centers, label in zip(models, patterns.T)]
+        return np.hstack(memberships).T @ sums.T
 
     stacked = profiles.total(distance_sums).reshape(-1, len(probes))
     by_fit = np.split(stacked, np.cumsum([len(centers) for centers in models])[:-1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.behavior.features import with_min_max_scaling
@@ -63,6 +63,10 @@ def user_profiles(
     profile = F.zip_with(
         traits,
         project("embedding"),
-        lambda trait, axis: F.rint((trait * behavior_weight + axis * embedding_weight) * 1e12) / 1e12,
+        lambda trait, axis: _twelve_decimals(trait * behavior_weight + axis * embedding_weight),
     )
     return scaled.where("embedding is not null").select("user_id", profile.alias("profile"))
+
+
+def _twelve_decimals(value: Column) -> Column:
+    return F.rint(value * 1e12) / 1e12

@@ -52,8 +52,7 @@ def topic_embeddings(
 
 
 def _topic_scores(queries: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per user and topic, a point for each keyword in each spelling of each of their queries."""
+    """Per user and topic, a point for each keyword in each of their ``query_spellings``."""
     query = F.col("query")
     points = (sum(query.contains(word).cast("int") for word in words) for words in lexicon.values())
-    scores = F.array(*(F.sum(hits * F.col("spellings")) for hits in points))
-    return queries.groupBy("user_id").agg(scores.alias("scores"))
+    return queries.groupBy("user_id").agg(F.array(*map(F.sum, points)).alias("scores"))

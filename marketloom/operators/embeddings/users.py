@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.vectors import elementwise
 from marketloom.operators.embeddings.encoders import Encoder, StoredEncoder
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.workspace import materialize
+from marketloom.workspace import materialize, with_known_size
 
 QUERY_VECTOR = "query string, embedding array<double>, encoded_in int"
 USER_VECTOR = """
@@ -17,21 +17,22 @@ USER_VECTOR = """
 
 
 def query_embeddings(queries: DataFrame, encoder: Encoder) -> DataFrame:
-    """One vector per distinct query of ``user_queries``."""
+    """One vector per distinct query of ``query_spellings``."""
     return encoder.encode(queries.select("query").distinct())
 
 
-def user_embeddings(queries: DataFrame, encoder: Encoder, *more: Column) -> DataFrame:
-    """The mean vector of each user's ``user_queries``, weighted by their spellings.
+def user_embeddings(queries: DataFrame, encoder: Encoder) -> DataFrame:
+    """The mean vector of each user's ``query_spellings``.
 
     A user's queries are brought together while they are still short texts, so that partial sums
     leave about one vector per user to shuffle. Rebalancing splits a user who has very many.
     """
-    mean = elementwise("sum(embedding[{i}] * spellings) / sum(spellings)", encoder.width)
+    total = elementwise("sum(embedding[{i}])", encoder.width).alias("total")
     return (
         encoder.encode(queries.hint("rebalance", "user_id"))
         .groupBy("user_id")
-        .agg(F.sum("spellings").alias("query_count"), mean.alias("embedding"), *more)
+        .agg(F.count("*").alias("query_count"), total)
+        .selectExpr("user_id", "query_count", "transform(total, x -> x / query_count) as embedding")
     )
 
 
@@ -51,23 +52,22 @@ class VectorStore:
         self.queries.upsert(self.encoder.encode(unseen).withColumn("encoded_in", F.lit(run)))
 
     def refresh(self, queries: DataFrame, run: int) -> None:
-        """Catch up with ``user_queries`` of all time, rewriting only users who gained queries."""
+        """Catch up with all ``query_spellings`` so far, rewriting only users who gained some."""
         queries = materialize(queries)
         self.encode_new_queries(queries, run)
-        changed = (
-            queries.groupBy("user_id")
-            .agg(F.sum("spellings").alias("current_count"))
-            .join(self.users.read(), "user_id", "left")
-            .where("query_count is null or current_count > query_count")
-            .select("user_id", F.coalesce("added_in", F.lit(run)).alias("added_in"))
+        stored = self.queries.read()
+        fresh = stored.where(F.col("encoded_in") == run).selectExpr("query", "query as fresh")
+        changed = with_known_size(
+            queries.join(fresh, "query", "left")
+            .groupBy("user_id")
+            .agg(F.count("*").alias("total"), F.count_distinct("fresh").alias("fresh_queries"))
+            .join(self.users.read().select("user_id", "query_count", "added_in"), "user_id", "left")
+            .where("query_count is null or total > query_count")
+            .selectExpr("user_id", "fresh_queries", f"coalesce(added_in, {run:d}) as added_in")
         )
-        vectors = user_embeddings(
-            queries.join(changed, "user_id"),
-            StoredEncoder(self.queries.read(), self.encoder.width),
-            F.count_if(F.col("encoded_in") == run).alias("fresh_queries"),
-            F.min("added_in").alias("added_in"),
-        )
-        self.users.upsert(vectors.withColumn("updated_in", F.lit(run)))
+        encoder = StoredEncoder(stored, self.encoder.width)
+        vectors = user_embeddings(queries.join(changed, "user_id", "left_semi"), encoder)
+        self.users.upsert(vectors.join(changed, "user_id").withColumn("updated_in", F.lit(run)))
 
     def users_after(self, run: int) -> DataFrame:
         """The stored users, with what the latest run did to each of them."""

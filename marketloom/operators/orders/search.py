@@ -52,6 +52,12 @@ def recent_orders(
     return top(shown, size, *_newest_first())
 
 
+def find_orders(documents: DataFrame, where: Column | str, size: int = DEFAULT_HITS) -> DataFrame:
+    """The newest hits of a single search, each with the exact number of matches."""
+    total = documents.where(where).agg(F.count("*")).scalar().alias("total_matches")
+    return recent_orders(documents, where, size).select("rank_no", total, *HIT_COLUMNS)
+
+
 def run_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """Each saved search's newest hits and exact number of matches.
 

@@ -72,7 +72,10 @@ def segment_statistics(assignments: DataFrame, features: DataFrame) -> DataFrame
     taken in whole units, so that a mean at a threshold or a tie between segments is exactly that.
     """
     units = {name: in_units(f"coalesce({name}, 0)", _PLACES[name]) for name in _MEANS.values()}
-    means = (f"double(sum({x})) / (count(*) * {10 ** _PLACES[x]}) as {n}" for n, x in _MEANS.items())
+    means = (
+        f"double(sum({feature})) / (count(*) * {10 ** _PLACES[feature]}) as {name}"
+        for name, feature in _MEANS.items()
+    )
     preferred = {
         name: f"if(avg(prefers_{name}) > {PREFERENCE_THRESHOLD}, avg(prefers_{name}), null)"
         for name in SEGMENT_CATEGORIES
@@ -102,11 +105,11 @@ def with_shares(segments: DataFrame) -> DataFrame:
 
 
 def top_queries(assignments: DataFrame, queries: DataFrame, size: int = 5) -> DataFrame:
-    """Each segment's most common ``user_queries``, counting spellings rather than searches."""
+    """Each segment's most common queries, counting ``query_spellings`` rather than searches."""
     mentions = (
         queries.join(members(assignments), "user_id")
         .groupBy("segment_id", "query")
-        .agg(F.sum("spellings").alias("mentions"))
+        .agg(F.count("*").alias("mentions"))
     )
     leaders = top_per_group(mentions, ["segment_id"], size, F.desc("mentions"), "query")
     return leaders.select("segment_id", "rank_no", "query", "mentions")

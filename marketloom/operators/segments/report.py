@@ -11,7 +11,7 @@ from marketloom.functions.rules import all_matches
 from marketloom.operators.segments.description import CHARACTERISTICS, SEGMENT_CATEGORIES
 from marketloom.operators.segments.labels import UNNAMED
 from marketloom.sources.files import write_csv, write_json_document
-from marketloom.workspace import materialize, run_together
+from marketloom.workspace import run_together, with_known_size
 
 # The conversion rate above which premium products are advised, and the engagement score below
 # which a segment should be won back.
@@ -104,7 +104,7 @@ def report_outline(report: DataFrame) -> DataFrame:
         "number_of_segments",
         "largest_segment",
         "most_confident_segment",
-        F.transform("segments", lambda entry: entry.dropFields("characteristics")).alias("segments"),
+        F.transform("segments", lambda row: row.dropFields("characteristics")).alias("segments"),
         "recommendations",
         "error",
     )
@@ -124,7 +124,7 @@ def export_segments(
     assignments: DataFrame, segments: DataFrame, folder: str, quality: Quality | None = None
 ) -> SegmentExports:
     """Write the assignments and the segments' characteristics as CSV, and the report as JSON."""
-    segments = materialize(segments)
+    segments = with_known_size(segments)
     written = run_together(
         segments.sparkSession,
         lambda: write_csv(named_assignments(assignments, segments), folder, "assignments"),

@@ -54,7 +54,8 @@ def _preferences_of(sessions: str) -> str:
         group by 1)"""
 
     return f"""
-    select user_id, coalesce(c.leaders, []) as preferred_categories, h.leaders as peak_activity_hours
+    select user_id, coalesce(c.leaders, []) as preferred_categories,
+           h.leaders as peak_activity_hours
     from {leaders("hour(searched_at)::int")} h
     left join {leaders("unnest(viewed_categories)")} c using (user_id)"""
 
@@ -77,7 +78,7 @@ select user_id, search_frequency, avg_session_duration,
 from ({_metrics_of(_LAST_60_DAYS)}) join ({_preferences_of(_LAST_60_DAYS)}) using (user_id)"""
 
 _INDICATORS = [
-    *(f"list_contains(preferred_categories, '{c}')::int as prefers_{c}" for c in FEATURE_CATEGORIES),
+    *(f"('{c}' in preferred_categories)::int as prefers_{c}" for c in FEATURE_CATEGORIES),
     *(f"(price_sensitivity = '{s}')::int as price_sensitivity_{s}" for s in SENSITIVITY_LEVELS),
 ]
 _NORMALIZED = [

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import instant
 from marketloom.operators.behavior.features import unscaled_features
 from marketloom.operators.behavior.metrics import user_behavior
-from marketloom.operators.behavior.sessions import query_spellings, user_queries
+from marketloom.operators.behavior.sessions import query_spellings
 from marketloom.operators.embeddings import profiles, topics, users
-from marketloom.operators.embeddings.encoders import Encoder, ModelEncoder, WordVectorEncoder
+from marketloom.operators.embeddings.encoders import (
+    Encoder,
+    WordVectorEncoder,
+    sentence_transformer,
+)
 from marketloom.sources.tables import read_table
 from marketloom.workspace import output_folder
 
@@ -46,14 +50,19 @@ def sentence_model_embeddings(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    encoder: ModelEncoder | None = None,
+    model: str | None = None,
+    width: int = 768,
     run: int = 1,
 ) -> DataFrame:
     """Encode the queries that are not stored yet with a sentence model, and store their vectors.
 
-    Without an ``encoder``, the ``word_vectors`` table serves as a static sentence model.
+    ``model`` names a sentence-transformers model that gives ``width`` numbers. Without one, the
+    ``word_vectors`` table serves as a static sentence model.
     """
-    encoder = encoder or default_encoder(spark, data_dir).as_sentence_model()
+    if model:
+        encoder = sentence_transformer(model, width)
+    else:
+        encoder = default_encoder(spark, data_dir).as_sentence_model()
     store = users.VectorStore(spark, output_folder(spark, out_dir, "vectors"), encoder)
     store.encode_new_queries(_queries(spark, data_dir), run)
     return store.queries.read().select("query", "embedding")
@@ -77,8 +86,8 @@ def user_embeddings_refresh(
     store = users.VectorStore(spark, output_folder(spark, out_dir, "vectors"), encoder)
     if not store.users.exists():
         earlier = sessions.where(F.col("searched_at") < instant(backfill_before))
-        store.refresh(user_queries(earlier), run=0)
-    store.refresh(user_queries(sessions), run)
+        store.refresh(query_spellings(earlier), run=0)
+    store.refresh(query_spellings(sessions), run)
     return store.users_after(run)
 
 

@@ -7,6 +7,7 @@ from the shop tables what that job would have stored, computing only the columns
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,21 @@ def search_orders(
     return search.run_searches(searched, read_table(spark, data_dir, "order_searches"))
 
 
+def find_orders(
+    spark: SparkSession,
+    data_dir: str,
+    documents_dir: str | None = None,
+    country: str | None = None,
+    order_type_label: str | None = None,
+    min_amount: Decimal | None = None,
+    max_amount: Decimal | None = None,
+    size: int = search.DEFAULT_HITS,
+) -> DataFrame:
+    """One search by country, type and amount: its newest hits and its number of matches."""
+    where = search.order_filter(country, order_type_label, min_amount, max_amount)
+    return search.find_orders(_all_documents(spark, data_dir, documents_dir), where, size)
+
+
 def recent_orders(
     spark: SparkSession,
     data_dir: str,

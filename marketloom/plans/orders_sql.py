@@ -185,6 +185,11 @@ select row_number() over (order by created_at desc, order_id)::int as rank_no, o
        created_at, store_name, country, order_type_label, total_amount, total_items, items
 from ({ORDER_DOCUMENTS}) qualify rank_no <= 10"""
 
+FIND_ORDERS = f"""
+select rank_no, (select count(*) from ({ORDER_DOCUMENTS})) as total_matches, order_id, created_at,
+       country, order_type_label, total_amount
+from ({RECENT_ORDERS})"""
+
 ORDER_PAGES = f"""
 select order_id, place // 1000 + 1 as page_no, (place % 1000 + 1)::int as page_position,
        created_at, total_amount

@@ -97,7 +97,7 @@ def sales_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def reporting_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the reporting views and read country shares, top stores and recent months from them."""
+    """Publish the reporting views and read country shares, top stores and recent months."""
     publish_views(spark, data_dir)
     countries, stores, months = map(spark.table, VIEWS)
     return _stack(

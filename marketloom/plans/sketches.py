@@ -15,7 +15,7 @@ from marketloom.workspace import output_folder
 def approx_weekly_active(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store ``weekly_sketches`` of active stores and users; estimate one and four weeks from them."""
+    """Active stores and users over one and four weeks, from stored ``weekly_sketches``."""
     orders = read_table(spark, data_dir, "shop_orders")
     sessions = identified(read_table(spark, data_dir, "user_sessions"))
     stores = sketches.weekly_sketches(orders, "stores", "store_id", "created_at")

@@ -66,6 +66,13 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         self._write(rows, _SNAPSHOT)
 
+    def clear(self) -> bool:
+        """Empty the table. Returns whether there was one."""
+        existed = self.exists()
+        if existed:
+            self.replace(empty_table(self.spark, self.schema))
+        return existed
+
     def create_if_absent(self, rows: DataFrame) -> None:
         if not self.exists():
             self.replace(rows)

@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketloom.session import configure
 from marketloom.sources.files import csv_reader, list_paths, write_parquet
@@ -60,7 +60,7 @@ def read_export(spark: SparkSession, export_dir: str, table: str, export_format:
 
 
 def _as_text(names: list[str]) -> StructType:
-    return reduce(lambda schema, name: schema.add(name, "string"), [*names, _UNPARSED], StructType())
+    return StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]])
 
 
 def _read_csv(spark: SparkSession, path: str, _: list[str]) -> DataFrame:

@@ -18,12 +18,14 @@ class RunningTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: str, measures: str) -> None:
-        self.keys, self.measures = StructType.fromDDL(keys).names, StructType.fromDDL(measures).names
+        self.keys = StructType.fromDDL(keys).names
+        self.measures = StructType.fromDDL(measures).names
         self.table = KeyedTable(spark, path, f"{keys}, {measures}, last_batch bigint", self.keys)
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add the rows of ``changes``, which may be negative and may repeat keys."""
-        sums = changes.groupBy(self.keys).agg(*(F.sum(m).alias(f"{m}_change") for m in self.measures))
+        net = (F.sum(name).alias(f"{name}_change") for name in self.measures)
+        sums = changes.groupBy(self.keys).agg(*net)
         self.table.upsert(
             sums.join(self.table.read(), self.keys, "left")
             .where(f"last_batch is null or last_batch < {batch_id:d}")

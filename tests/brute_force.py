@@ -13,7 +13,7 @@ def blobs(count: int, seed: int, groups: int = 4, width: int = 12, spread: float
 
 
 def odd_points(count: int, seed: int, width: int = 12) -> np.ndarray:
-    """Blobs in which a third of the points are copies of one, a few are twins and one is far off."""
+    """Blobs in which a third of the points are copies, a few are twins and one is far off."""
     points, _ = blobs(count, seed, width=width)
     points[::3] = points[0]
     points[1:20:3] = points[2:21:3]

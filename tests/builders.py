@@ -111,7 +111,8 @@ def assignments(spark: SparkSession, segments: Sequence[int]) -> DataFrame:
 
 def by_user(frame: DataFrame, column: str) -> np.ndarray:
     """One column as an array, in the order of the users."""
-    return np.array(frame.select("user_id", column).toArrow().sort_by("user_id")[column].to_pylist())
+    in_order = frame.select("user_id", column).toArrow().sort_by("user_id")
+    return np.array(in_order[column].to_pylist())
 
 
 @contextmanager

@@ -138,8 +138,8 @@ _BEHAVIOR = {
         session("bob", "2025-01-01 00:00:00", "", session_duration=-3, viewed_categories=["a,b"]),
         session("bob", "2024-12-15 10:00:00", None, viewed_categories=["sports", 'q"\nx', " Home"]),
         session("", "2024-12-02 10:00:00", "ЧАЙНИК 🎁", purchase_amount=9.5, conversion_event=True),
-        session(None, "2024-12-02 10:00:00", "laptop", clicked_product_ids=["p_10", "p_010", "P_10"]),
-        session("cy", None, "laptop", clicked_product_ids=["p_10", "p_10", "p_10\n", "p_" + "9" * 30]),
+        session(None, "2024-12-02 10:00", "laptop", clicked_product_ids=["p_10", "p_010", "P_10"]),
+        session("cy", None, "laptop", clicked_product_ids=["p_10", "p_10", "p_10\n", f"p_{2**99}"]),
         session("di", "2024-11-10 10:00:00", "up down", viewed_categories=["books", "clothing"]),
         session("di", "2024-11-20 10:00:00", "  🎁🎁 ", purchase_amount=3.0, conversion_event=False),
         session(

@@ -1,5 +1,7 @@
 """Every batch query whose result SQL can state, compared with that statement run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from marketloom.plans import (
@@ -18,6 +20,7 @@ from marketloom.plans import (
     upkeep,
     upkeep_sql,
 )
+from marketloom.workspace import run_together
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 STATEMENTS = {
@@ -64,6 +67,7 @@ STATEMENTS = {
     orders.sync_gaps: orders_sql.SYNC_GAPS,
     orders.lookup_orders: orders_sql.LOOKUP_ORDERS,
     orders.search_orders: orders_sql.SEARCH_ORDERS,
+    orders.find_orders: orders_sql.FIND_ORDERS,
     orders.recent_orders: orders_sql.RECENT_ORDERS,
     orders.order_pages: orders_sql.ORDER_PAGES,
     orders.order_kpis: orders_sql.ORDER_KPIS,
@@ -104,10 +108,19 @@ STATEMENTS = {
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = query(spark, data_dir)
-    assert not [node for node in UNSCALABLE_NODES if node in physical_plan(result)]
+@pytest.fixture(scope="module")
+def platforms(spark, medium_dir, odd_dir, empty_dir):
+    """Each set of tables with a session of its own, so that they can be checked side by side."""
+    return [(spark.newSession(), data_dir) for data_dir in (medium_dir, odd_dir, empty_dir)]
+
+
+def check(query, session, data_dir):
+    result = query(session, data_dir)
+    plan = physical_plan(result)
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[query]))
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement_on_ordinary_odd_and_empty_tables(spark, platforms, query):
+    run_together(spark, *(partial(check, query, *platform) for platform in platforms))

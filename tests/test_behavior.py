@@ -26,14 +26,15 @@ def read_csv(folder):
 
 
 def test_frequency_goes_by_elapsed_days_not_calendar_days(spark):
-    times = {"a": "2024-12-02 01:00:00", "b": "2024-12-02 22:59:59.999999", "c": "2024-12-02 23:00:00"}
+    times = {"a": "2024-12-02 01:00", "b": "2024-12-02 22:59:59.999999", "c": "2024-12-02 23:00"}
     rows = [session(user, t) for user, last in times.items() for t in ("2024-12-01 23:00:00", last)]
     assert metrics_of(spark, rows, "user_id", "search_frequency") == [("a", 2), ("b", 2), ("c", 1)]
 
 
 def test_missing_and_empty_queries_have_no_words(spark):
     rows = [session("a", NOON, query) for query in (None, "", "red  shoes")]
-    assert metrics_of(spark, rows, "search_query_complexity", "brand_loyalty_score") == [(0.67, 0.333)]
+    found = metrics_of(spark, rows, "search_query_complexity", "brand_loyalty_score")
+    assert found == [(0.67, 0.333)]
 
 
 def test_price_sensitivity_thresholds_are_exclusive(spark):
@@ -50,7 +51,8 @@ def test_a_missing_duration_does_not_lower_the_minimum(spark):
     durations = {"a": None, "b": 100, "c": 150, "d": 300}
     rows = [session(user, NOON, session_duration=seconds) for user, seconds in durations.items()]
     result = features.ml_features(metrics.user_behavior(table(spark, "user_sessions", rows)))
-    shown = ("avg_session_duration", "avg_session_duration_normalized", "search_frequency_normalized")
+    duration = "avg_session_duration"
+    shown = (duration, f"{duration}_normalized", "search_frequency_normalized")
     assert rows_of(result.select(*shown)) == [(0, 0, 0), (100, 0, 0), (150, 0.25, 0), (300, 1, 0)]
 
 
@@ -97,6 +99,8 @@ def test_exports_keep_awkward_text_for_any_csv_reader(spark, small_dir, odd_dir,
 
 
 def test_a_platform_without_sessions_gets_an_empty_typed_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        behavior.behavior_extraction_job(spark, f"{tmp_path}/mistyped")
     assert behavior.behavior_extraction_job(spark, str(tmp_path)).isEmpty()
     created = spark.read.parquet(f"{tmp_path}/user_sessions.parquet")
     assert created.columns == list(FILE_TYPES["user_sessions"])

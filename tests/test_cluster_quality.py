@@ -41,7 +41,8 @@ def test_the_sampled_silhouette_is_close_to_the_exact_one(spark):
 def test_exact_silhouettes_with_large_small_and_lone_segments(spark, block_size):
     points = brute_force.odd_points(300, seed=2)
     labels = np.concatenate([np.arange(200) % 2, 10 + np.arange(99) // 3, [99]])
-    result = quality.user_silhouettes(vectors(spark, points), assignments(spark, labels), block_size)
+    profiles = vectors(spark, points)
+    result = quality.user_silhouettes(profiles, assignments(spark, labels), block_size)
     rows = rows_of(result)
     assert [row[4] for row in rows] == pytest.approx(brute_force.silhouettes(points, labels))
     assert rows[0][2] == pytest.approx(brute_force.distances(points[:1], points[2:200:2]).mean())
@@ -68,7 +69,8 @@ def test_nearest_segments_whether_centres_are_shipped_or_visited(spark, max_ship
     points, labels = brute_force.blobs(200, seed=4, groups=10, spread=0.4)
     profiles = vectors(spark, points)
     table = centers.cluster_centers(profiles, assignments(spark, labels))
-    _, segments, lengths, margins = zip(*rows_of(centers.nearest_segments(profiles, table, max_shipped)))
+    result = centers.nearest_segments(profiles, table, max_shipped)
+    _, segments, lengths, margins = zip(*rows_of(result))
     expected = brute_force.distances(points, brute_force.means(points, labels))
     assert np.array_equal(segments, expected.argmin(axis=1))
     assert lengths == pytest.approx(expected.min(axis=1))

@@ -24,7 +24,8 @@ def shop(spark):
 
 def test_weeks_are_calendar_weeks_and_quiet_stores_keep_a_row(shop):
     activity = cohorts.cohort_activity(shop)
-    assert rows_of(activity.select("store_id", "first_order_date", "week_number", "orders_count")) == [
+    shown = activity.select("store_id", "first_order_date", "week_number", "orders_count")
+    assert rows_of(shown) == [
         (1, date(2024, 1, 7), 0, 1),
         (1, date(2024, 1, 7), 1, 2),
         (1, date(2024, 1, 7), 4, 1),

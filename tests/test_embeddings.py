@@ -1,9 +1,10 @@
+import sys
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from marketloom.operators.embeddings import profiles, topics
+from marketloom.operators.embeddings import encoders, profiles, topics
 from marketloom.operators.embeddings.encoders import ModelEncoder, WordVectorEncoder
 from marketloom.plans import behavior, behavior_sql, embeddings, embeddings_sql
 from marketloom.sources.tables import read_table
@@ -38,8 +39,9 @@ def test_no_query_is_encoded_twice_across_runs(spark, odd_dir, tmp_path):
         return [[len(text), 1] for text in texts]
 
     for _ in range(2):
-        users = embeddings.user_embeddings_refresh(spark, odd_dir, str(tmp_path), encoder_of(encode))
-    stored = embeddings.sentence_model_embeddings(spark, odd_dir, str(tmp_path), encoder_of(encode))
+        encoder = encoder_of(encode)
+        users = embeddings.user_embeddings_refresh(spark, odd_dir, str(tmp_path), encoder)
+    stored = embeddings.sentence_model_embeddings(spark, odd_dir, str(tmp_path), "never-loaded")
     assert encoded.value == stored.count() == 7
     assert ("ann", "updated", 3, 1, [8.0, 1.0]) in rows_of(users)
 
@@ -57,6 +59,15 @@ def test_a_failing_model_fails_the_job(spark, odd_dir, encode, message):
         embeddings.query_embeddings(spark, odd_dir, encoder_of(encode)).collect()
 
 
+def test_a_named_model_is_loaded_from_the_optional_package(monkeypatch):
+    package = SimpleNamespace(SentenceTransformer=lambda name: f"loaded {name}")
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    assert encoders.sentence_transformer("tiny", 8).load_model() == "loaded tiny"
+    monkeypatch.setitem(sys.modules, "sentence_transformers", None)
+    with pytest.raises(ImportError, match="on the executors"):
+        encoders.sentence_transformer("tiny", 8).load_model()
+
+
 def test_the_refresh_completes_after_a_stop(spark, odd_dir, tmp_path):
     with failing_write("user_vectors"):
         embeddings.user_embeddings_refresh(spark, odd_dir, str(tmp_path))
@@ -98,7 +109,8 @@ def test_narrow_embeddings_are_padded(spark):
 def test_profiles_blend_features_and_principal_components(spark, medium_dir):
     embedded = run_sql(medium_dir, embeddings_sql.USER_EMBEDDINGS).sort_by("user_id")
     features = run_sql(medium_dir, behavior_sql.ML_FEATURES).to_pandas().set_index("user_id")
-    columns = [*(f"{m}_normalized" for m in profiles.PROFILE_MEASURES), *profiles.PROFILE_INDICATORS]
+    columns = [f"{name}_normalized" for name in profiles.PROFILE_MEASURES]
+    columns += profiles.PROFILE_INDICATORS
     traits = features.loc[embedded["user_id"].to_pylist(), columns].to_numpy()
     axes = brute_force.principal_coordinates(np.array(embedded["embedding"].to_pylist()), 12)
     found = by_user(embeddings.user_profiles(spark, medium_dir), "profile")

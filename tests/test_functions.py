@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketloom.functions import ranking, rounding, text
-from marketloom.functions.vectors import squared_distances
+from marketloom.functions.vectors import Targets
 from tests import brute_force
 from tests.comparison import rows_of
 
@@ -55,7 +55,7 @@ def test_stripping_and_counting_words_at_any_white_space(spark):
 
 def test_distances_stay_exact_for_close_points_far_from_the_origin():
     points = 1000 + np.random.default_rng(1).normal(0, 1e-7, (20, 12))
-    found = np.sqrt(squared_distances(points, points))
+    found = np.sqrt(Targets(points).squared_distances(points))
     assert found == pytest.approx(brute_force.distances(points, points), abs=1e-15)
 
 

@@ -24,6 +24,12 @@ def test_a_new_table_is_empty(stored):
     assert not stored.exists() and rows_of(stored.read()) == []
 
 
+def test_clearing_tells_whether_there_was_a_table(stored, rows):
+    assert not stored.clear()
+    stored.upsert(rows((1, 1)))
+    assert stored.clear() and rows_of(stored.read()) == []
+
+
 def test_a_write_replaces_all_rows_of_its_keys(stored, rows):
     stored.upsert(rows((1, 1), (1, 2), (2, 1)))
     earlier = stored.read()
@@ -44,7 +50,8 @@ def test_failed_and_unfinished_writes_leave_the_table_as_it_was(stored, rows):
     stored.replace(rows((1, 1)))
     with pytest.raises(Exception, match="on purpose"):
         stored.replace(stored.read().withColumn("key", F.raise_error("on purpose").cast("int")))
-    unfinished = rows((1, 7)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    unfinished = rows((1, 7)).write.options(**no_marker)
     unfinished.parquet(f"{stored.path}/000000003-snapshot")
     assert rows_of(stored.read()) == [(1, 1)]
     stored.upsert(rows((2, 2)))

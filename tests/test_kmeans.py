@@ -99,7 +99,8 @@ def test_candidates_carry_the_measures_of_their_own_centres(spark):
         assert row.inertia <= 1.15 * brute_force.best_inertia(points, row.k)
         assert row.calinski_harabasz == pytest.approx(brute_force.calinski_harabasz(points, labels))
         assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean())
-        assert row.score == pytest.approx(0.6 * row.silhouette + 0.4 * row.calinski_harabasz / largest)
+        relative_index = row.calinski_harabasz / largest
+        assert row.score == pytest.approx(0.6 * row.silhouette + 0.4 * relative_index)
 
 
 def test_a_k_above_the_distinct_profiles_scores_zero(spark):

@@ -9,9 +9,14 @@ from tests.builders import assignments, by_user, vectors
 from tests.comparison import rows_of
 
 
+def shortest_distances(points, size):
+    return np.sort(brute_force.distances_to_others(points))[:, :size]
+
+
 def search(spark, points, size=3, **options):
     """Each point's neighbours and their distances, after checking that these are true ones."""
-    result = rows_of(neighbors.nearest_users(VectorTable.of(vectors(spark, points)), size, **options))
+    profiles = VectorTable.of(vectors(spark, points))
+    result = rows_of(neighbors.nearest_users(profiles, size, **options))
     found = np.array([int(row[2][1:]) for row in result]).reshape(len(points), -1)
     lengths = np.array([row[3] for row in result]).reshape(found.shape)
     assert [row[1] for row in result] == list(range(1, found.shape[1] + 1)) * len(points)
@@ -25,20 +30,20 @@ def search(spark, points, size=3, **options):
 def test_exact_neighbours_match_brute_force_at_any_cell_size(spark, cell_size):
     points = brute_force.odd_points(400, seed=1)
     _, lengths = search(spark, points, cell_size=cell_size)
-    assert lengths == pytest.approx(np.sort(brute_force.distances_to_others(points))[:, :3], abs=1e-9)
+    assert lengths == pytest.approx(shortest_distances(points, 3), abs=1e-9)
 
 
 def test_a_lattice_with_ties_on_every_cell_border(spark):
     points = np.indices((9, 9, 3)).reshape(3, -1).T * 0.3
     _, lengths = search(spark, points, size=5, cell_size=16)
-    assert lengths == pytest.approx(np.sort(brute_force.distances_to_others(points))[:, :5])
+    assert lengths == pytest.approx(shortest_distances(points, 5))
 
 
 def test_cells_may_span_arrow_batches(spark, session_settings):
     session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     points = brute_force.odd_points(200, seed=2)
     _, lengths = search(spark, points, cell_size=32)
-    assert lengths == pytest.approx(np.sort(brute_force.distances_to_others(points))[:, :3], abs=1e-9)
+    assert lengths == pytest.approx(shortest_distances(points, 3), abs=1e-9)
 
 
 def test_with_few_users_everyone_else_is_a_neighbour(spark):
@@ -50,7 +55,7 @@ def test_with_few_users_everyone_else_is_a_neighbour(spark):
 def test_the_approximate_search_finds_nearly_all_true_neighbours(spark):
     points, _ = brute_force.blobs(2000, seed=3, spread=0.2)
     _, lengths = search(spark, points, reach=neighbors.APPROXIMATE_REACH, cell_size=64)
-    exact = np.sort(brute_force.distances_to_others(points))[:, :3]
+    exact = shortest_distances(points, 3)
     assert (lengths <= exact[:, -1:] + 1e-6).mean() >= 0.9
     assert (lengths <= exact / neighbors.APPROXIMATE_REACH).all()
 
@@ -74,7 +79,8 @@ def test_the_principal_map_puts_centres_amid_their_users(spark):
     expected = brute_force.principal_coordinates(points, 2)
     layout = layout.toArrow()
     assert places_of(layout, "user") == pytest.approx(expected)
-    assert places_of(layout, "center") == pytest.approx(brute_force.means(expected[:150], labels)[1:])
+    _noise, *centers = brute_force.means(expected[:150], labels)
+    assert places_of(layout, "center") == pytest.approx(np.array(centers))
     assert [row[2] for row in rows_of(layout)] == [0, 1, *labels, *[None] * 50]
 
 

@@ -77,9 +77,15 @@ def test_a_folder_without_documents_is_an_error(spark, odd_dir, tmp_path):
 def test_recent_orders_take_the_callers_filter_and_size(spark, odd_dir):
     newest = orders.recent_orders(spark, odd_dir, where="hour_of_day = 9", size=1)
     assert rows_of(newest.select("rank_no", "order_id")) == [(1, 11)]
-    documents = order_documents(read_shop(spark, odd_dir), NEW_YEAR)
-    free = search.recent_orders(documents, search.order_filter(country="", max_amount=Decimal(0)))
-    assert rows_of(free.select("rank_no", "order_id")) == [(1, 9), (2, 3)]
+
+
+def test_in_a_single_search_zero_is_a_bound_but_empty_text_is_no_filter(spark, odd_dir):
+    def hits(**filters):
+        found = orders.find_orders(spark, odd_dir, size=1, **filters)
+        return rows_of(found.select("order_id", "total_matches"))
+
+    assert hits(country="", max_amount=Decimal(0)) == [(9, 2)]
+    assert hits(country="Avalon", order_type_label="Premium", min_amount=Decimal(-100)) == [(3, 1)]
 
 
 def test_equal_times_may_straddle_pages(spark):

@@ -60,7 +60,8 @@ def test_keyword_segments_are_a_good_clustering_with_the_right_names(spark, smal
     out, whole_history = tmp_path / "out", {"as_of": date(2025, 6, 1), "days_back": 400}
     result = rows_of(segmentation.segment_users(spark, small_dir, str(out), **whole_history))
     users, points, labels, names = map(np.array, zip(*result))
-    assert brute_force.inertia(points, labels) <= 1.15 * brute_force.best_inertia(points, len(set(labels)))
+    best = brute_force.best_inertia(points, len(set(labels)))
+    assert brute_force.inertia(points, labels) <= 1.15 * best
     assert read_report(out)["segmentation_quality"] == pytest.approx(
         {
             "silhouette": brute_force.silhouettes(points, labels).mean(),

@@ -33,7 +33,8 @@ def test_each_naming_rule_at_its_threshold(spark):
         ("General Shoppers", (0.3, 0.0, None, "medium", [])),
         ("Casual Browsers", (0.29, 0.5, None, "low", [])),
     ]
-    names = described(spark, [(*facts, 1) for _, facts in cases]).select("segment_id", "segment_name")
+    result = described(spark, [(*facts, 1) for _, facts in cases])
+    names = result.select("segment_id", "segment_name")
     assert [name for _, name in rows_of(names)] == [name for name, _ in cases]
 
 
@@ -76,7 +77,8 @@ def test_the_export_is_one_json_document_and_two_sheets(spark, odd_dir, tmp_path
     assert document["segments"][0]["characteristics"]["home_preference"] == 0.5
 
     sheet = csv_reader(spark).csv(f"{tmp_path}/characteristics")
-    first, *others = rows_of(sheet.select("segment_id", "representative_queries", sheet.columns[-1]))
+    shown = sheet.select("segment_id", "representative_queries", "category_preferences")
+    first, *others = rows_of(shown)
     assert first == ("1", "kettle; cheap\N{IDEOGRAPHIC SPACE}laptop", '{"home":0.5}')
     assert len(others) == 2
     assignments = rows_of(csv_reader(spark).csv(f"{tmp_path}/assignments"))

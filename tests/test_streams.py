@@ -72,7 +72,8 @@ def test_a_second_delivery_of_everything_doubles_nothing(spark, tmp_path):
     book = OrderBook(spark, str(tmp_path))
     assert [row[0] for row in rows_of(book.rejections.read())] == [6, *range(8, 16)]
     shown = ("order_id", "request_id", "total_items", "total_amount")
-    assert_same_rows(book.summary(read_shop(spark, data_dir)).select(*shown), documents.select(*shown))
+    stored_orders = book.summary(read_shop(spark, data_dir))
+    assert_same_rows(stored_orders.select(*shown), documents.select(*shown))
 
 
 def test_called_ids_without_a_document_are_listed(spark, odd_dir, tmp_path):
@@ -81,6 +82,11 @@ def test_called_ids_without_a_document_are_listed(spark, odd_dir, tmp_path):
     assert [row[0] for row in rows_of(unsynced.read())] == [13, 777]
 
 
+def test_a_missing_source_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="segment_labels"):
+        activity.stream_segment_counts(spark, str(tmp_path))
+
+
 def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     lines = ODD_TABLES["segment_labels"]
     data_dir = write_tables(tmp_path / "tables", segment_labels=lines[:4])
@@ -93,7 +99,8 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
             time.sleep(0.1)
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(activity.stream_segment_counts, spark, data_dir, str(tmp_path), None, 1)
+        arguments = (spark, data_dir, str(tmp_path))
+        running = pool.submit(activity.stream_segment_counts, *arguments, poll_seconds=1)
         try:
             wait_for_batch(0)
             (staged,) = (tmp_path / "staging").rglob("part-*")

@@ -3,11 +3,13 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from marketloom.operators import sales
 from marketloom.operators.integrity import integrity_violations
 from marketloom.plans import upkeep
 from marketloom.sources import layout
+from marketloom.sources.database import read_shop_database
 from marketloom.sources.files import TIMESTAMP_FORMAT, write_csv
 from marketloom.sources.schemas import SHOP_TABLES
 from marketloom.sources.tables import read_shop, read_table
@@ -42,7 +44,8 @@ def test_loading_gives_back_the_exported_tables_exactly(spark, odd_dir, tmp_path
         account = upkeep.shop_tables_load(spark, exports, str(tmp_path / "out"), export_format)
     assert ("shop_orders", 15, 0, 1, 2**40) in rows_of(account)
     for name in SHOP_TABLES:
-        assert_same_rows(read_table(spark, tmp_path / "out", name), read_table(spark, odd_dir, name))
+        loaded = read_table(spark, tmp_path / "out", name)
+        assert_same_rows(loaded, read_table(spark, odd_dir, name))
 
 
 def test_bad_csv_records_are_quarantined(spark, header_only_exports):
@@ -70,7 +73,7 @@ def test_bad_json_records_are_quarantined(spark, header_only_exports):
 @pytest.mark.parametrize(
     ("export_format", "content"), [("csv", "id,slug\n1,a"), ("json", '{"id": 1, "slug": "a"}')]
 )
-def test_a_missing_column_fails_before_any_write(spark, header_only_exports, export_format, content):
+def test_a_missing_column_fails_before_writing(spark, header_only_exports, export_format, content):
     (header_only_exports / f"products.{export_format}").write_text(content)
     out = header_only_exports / "out"
     with pytest.raises(ValueError, match=r"products lacks the columns \['price', 'store_id'\]"):
@@ -83,6 +86,20 @@ def test_a_missing_table_fails(spark, tmp_path):
         upkeep.shop_tables_load(spark, str(tmp_path))
 
 
+def test_database_tables_are_read_in_id_ranges(spark, odd_dir, monkeypatch):
+    """The database is played by the test, which answers the two reads that a table takes."""
+    stored, reads = read_table(spark, odd_dir, "shop_orders"), []
+
+    def jdbc(_reader, _url, source, *ranges, properties):
+        reads.append((source, *ranges))
+        return stored.selectExpr(*(["1 as extra", "*"] if ranges else ["min(id)", "max(id)"]))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    shop = read_shop_database(spark, "jdbc:example", {}, {"shop_orders": "orders"}, connections=4)
+    assert_same_rows(shop.table("shop_orders"), stored)
+    assert reads[-1] == ("orders", "id", 1, 2**40, 4)
+
+
 def test_layouts_are_sorted_complete_copies_also_after_a_rerun(spark, small_dir, tmp_path):
     for _ in range(2):
         upkeep.shop_layout_job(spark, small_dir, str(tmp_path))
