@@ -31,6 +31,12 @@ def distances_to_others(points: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def neighbors_kept(points: np.ndarray, places: np.ndarray, count: int = 15) -> float:
+    """The share of each point's nearest neighbours that are also the nearest to its place."""
+    nearest = (np.argsort(distances_to_others(space))[:, :count] for space in (points, places))
+    return np.mean([len(set(before) & set(after)) / count for before, after in zip(*nearest)])
+
+
 def principal_coordinates(points: np.ndarray, count: int) -> np.ndarray:
     centred = points - points.mean(axis=0)
     axes = np.linalg.svd(centred, full_matrices=False)[2][:count]

@@ -89,13 +89,9 @@ def test_the_neighbour_map_keeps_more_neighbours_than_the_principal_map(spark):
     settings = maps.MapSettings(cell_size=200)
     profiles = VectorTable.of(vectors(spark, points))
     layout = maps.neighbor_map(profiles, assignments(spark, labels), settings).toArrow()
-
-    def kept(places):
-        nearest = (np.argsort(brute_force.distances_to_others(p))[:, :15] for p in (points, places))
-        return np.mean([len(set(a) & set(b)) / 15 for a, b in zip(*nearest)])
-
     users, centers = places_of(layout, "user"), places_of(layout, "center")
-    assert kept(users) >= 1.5 * kept(brute_force.principal_coordinates(points, 2))
+    baseline = brute_force.neighbors_kept(points, brute_force.principal_coordinates(points, 2))
+    assert brute_force.neighbors_kept(points, users) >= 1.5 * baseline
     assert np.array_equal(labels[brute_force.distances(centers, users).argmin(axis=1)], range(8))
 
 
