@@ -32,9 +32,8 @@ from marketloom.streaming import activity as activity_streams
 from marketloom.streaming import orders as order_streams
 
 _MODULES = (
-    full_run,
-    upkeep,
     sales,
+    upkeep,
     cohorts,
     orders,
     behavior,
@@ -45,6 +44,7 @@ _MODULES = (
     sketches,
     order_streams,
     activity_streams,
+    full_run,
 )
 
 _OPTION_TYPES = {

@@ -47,6 +47,8 @@ def segment_users(
     """
     if algorithm not in ALGORITHMS:
         raise ValueError(f"algorithm must be one of {ALGORITHMS}, not {algorithm!r}")
+    if k is not None and k < 2:
+        raise ValueError(f"k must be at least 2, not {k}")
     folder = output_folder(spark, out_dir, "segmentation")
     sessions = in_window(read_table(spark, data_dir, "user_sessions"), as_of, days_back)
     features, queries = run_together(

@@ -1,4 +1,4 @@
-"""The Spark settings that this library's results depend on."""
+"""The Spark settings that this library needs or benefits from."""
 
 from __future__ import annotations
 
@@ -6,17 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Results are wrong without these.
 REQUIRED_SETTINGS = {
     # Stored times are UTC, and so are the weeks, months and hours derived from them.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the INT96 default, this type has min/max statistics for time filters to skip by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # When an order request repeats a JSON field, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These affect only speed, and give way to any value that the session already has.
+PREFERRED_SETTINGS = {
     # Split a hot join key over many tasks even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and encoding are costly per byte, so even a small batch should use every idle core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Unlike the INT96 default, this type has min/max statistics for time filters to skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Only ``build_session`` applies these.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -33,9 +41,12 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``REQUIRED_SETTINGS`` to a running session. The table readers call this."""
+    """Apply the required and preferred settings to a running session, as the table readers do."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import whole_seconds
+from marketloom.functions.ranking import top_per_group
 from marketloom.operators.orders import intake, search, sync
 from marketloom.operators.orders.book import OrderBook
 from marketloom.operators.orders.documents import documents_for, with_search_fields
@@ -59,11 +60,12 @@ def stream_order_analytics(
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = with_search_fields(intake.latest_versions(intake.judge_requests(batch, shop)))
-        entering = counted.newer(materialize(conform(latest, COUNTED_ORDER)), "request_id")
-        leaving = counted.matching(entering)
-        totals.add(_contributions(entering, 1).union(_contributions(leaving, -1)), batch_id)
-        counted.upsert(entering)
+        accepted = with_search_fields(intake.judge_requests(batch, shop).where("accepted"))
+        before = counted.matching(batch)
+        versions = before.union(conform(accepted, COUNTED_ORDER))
+        after = materialize(top_per_group(versions, ["order_id"], 1, F.desc("request_id")))
+        totals.add(_contributions(after, 1).union(_contributions(before, -1)), batch_id)
+        counted.upsert(after)
 
     requests = stream_table(spark, data_dir, "order_requests", files_per_batch)
     run_stream(requests, folder, store_batch, poll_seconds)
@@ -90,7 +92,7 @@ def stream_intake_monitor(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes = materialize(
             intake.judge_requests(batch, shop)
-            .join(seen.read().withColumn("seen", F.lit(True)), "request_id", "left")
+            .join(seen.matching(batch).withColumn("seen", F.lit(True)), "request_id", "left")
             .selectExpr(
                 "request_id",
                 "date_trunc('hour', created_at) as hour_start",
