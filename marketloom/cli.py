@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -81,14 +82,19 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(job, function)
         job.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         job.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
+        job.add_argument("--explain", action="store_true", help="print the result's query plan")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, rows, path = options.pop("job"), options.pop("show"), options.pop("save")
+    name, rows, path, explain = map(options.pop, ("job", "show", "save", "explain"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("marketloom").setLevel(logging.INFO)
     spark = build_session(f"marketloom {name}")
     result = commands()[name](spark, **options)
+    if explain:
+        result.explain("formatted")
     if path:
         result.write.parquet(path)
         result = spark.read.parquet(path)

@@ -46,12 +46,18 @@ class OrderBook:
             lambda: self.lines.create_if_absent(lines),
         )
 
-    def take_in(self, requests: DataFrame, shop: Shop) -> None:
-        """Judge ``requests``, answer each of them once and merge the accepted ones."""
-        judged = materialize(intake.judge_requests(requests, shop))
+    def take_in(self, requests: DataFrame, judged: DataFrame) -> None:
+        """Answer ``requests`` and merge the accepted ones. ``judged`` should be materialized."""
         run_together(
             self.spark,
+            lambda: self.answer(requests, judged),
             lambda: self.apply(self.pending(judged)),
+        )
+
+    def answer(self, requests: DataFrame, judged: DataFrame) -> None:
+        """Give each request a receipt, or quarantine it with its body, unless that is done."""
+        run_together(
+            self.spark,
             lambda: self.receipts.insert_new(judged.where("accepted")),
             lambda: self.rejections.insert_new(_rejections(requests, judged)),
         )

@@ -38,7 +38,7 @@ def documents_for(shop: Shop, wanted: DataFrame) -> DataFrame:
 
 def with_items(summaries: DataFrame, shop: Shop) -> DataFrame:
     """Add the nested ``items`` to a table with one row per ``order_id``."""
-    lines = shop.priced_lines().join(summaries, "order_id")
+    lines = shop.priced(shop.lines().join(summaries, "order_id"))
     return lines.groupBy(*summaries.columns).agg(_nested_items())
 
 

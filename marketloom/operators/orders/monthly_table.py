@@ -37,8 +37,9 @@ class MonthlySalesTable:
         months = times.select(month_start("at").alias("month")).dropna().distinct()
         touched = with_known_size(months)
         dated = merged.orders().withColumn("month", month_start("created_at"))
-        affected = with_known_size(dated.join(touched, "month", "left_semi").select("order_id"))
-        fresh = monthly_trends(merged.only_orders(affected), self.since)
+        # There is at most one row per calendar month to broadcast.
+        affected = dated.join(F.broadcast(touched), "month", "left_semi").select("order_id")
+        fresh = monthly_trends(merged.only_orders(with_known_size(affected)), self.since)
         opening = self.table.read().select("month", "opening_revenue")
         # A month that lost all its lines is stored without figures, which hides it from ``read``.
         self.table.upsert(touched.join(fresh, "month", "left").join(opening, "month", "left"))

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.behavior import features, metrics, reports, sessions
+from marketloom.plans.defaults import AS_OF
 from marketloom.sources.files import write_csv, write_parquet
 from marketloom.sources.tables import create_table_if_absent, read_shop, read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
-# A default that makes runs repeatable. Scheduled runs pass their own date.
-AS_OF = date(2024, 12, 31)
-
 
 def session_history(
     spark: SparkSession,

@@ -20,11 +20,10 @@ from marketloom.operators.embeddings.encoders import (
     WordVectorEncoder,
     sentence_transformer,
 )
+from marketloom.plans.defaults import BACKFILL_TIME
 from marketloom.sources.tables import read_table
 from marketloom.workspace import output_folder
 
-BACKFILL_TIME = datetime(2024, 12, 1)
-
 
 def default_encoder(spark: SparkSession, data_dir: str) -> WordVectorEncoder:
     return WordVectorEncoder(read_table(spark, data_dir, "word_vectors"))

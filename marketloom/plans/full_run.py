@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.plans import cohorts, orders, sales, segmentation, upkeep
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 STAGE_RECORD = "stage_no int, job string, output_rows bigint"
 
 
@@ -31,10 +35,13 @@ def full_analytics_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         # Views belong to a session, so a restarted run has to publish them again.
         sales.publish_views(spark, data_dir)
     for stage_no, (job, run) in enumerate(stages.items(), 1):
-        if job not in finished:
-            rows = run(spark, data_dir, f"{folder}/{job}").count()
-            entry = "select ? as stage_no, ? as job, ? as output_rows"
-            record.upsert(spark.sql(entry, args=[stage_no, job, rows]))
+        if job in finished:
+            log.info("Skipping %s, which an earlier start finished", job)
+            continue
+        rows = run(spark, data_dir, f"{folder}/{job}").count()
+        entry = "select ? as stage_no, ? as job, ? as output_rows"
+        record.upsert(spark.sql(entry, args=[stage_no, job, rows]))
+        log.info("Finished %s with %d rows", job, rows)
     return record.read().orderBy("stage_no")
 
 

@@ -18,14 +18,11 @@ from marketloom.operators.orders import documents, intake, search, sync
 from marketloom.operators.orders.book import OrderBook
 from marketloom.operators.orders.monthly_table import MonthlySalesTable
 from marketloom.operators.orders.sync import DocumentTable
+from marketloom.plans.defaults import BACKFILL_TIME, RUN_TIME
 from marketloom.sources.files import write_parquet
 from marketloom.sources.tables import Shop, read_shop, read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
-# Defaults that make runs repeatable. Scheduled runs pass their own times.
-RUN_TIME = datetime(2025, 1, 1)
-BACKFILL_TIME = datetime(2024, 12, 1)
-
 
 def order_full_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, synced_at: datetime = RUN_TIME
@@ -62,10 +59,9 @@ def order_resync_upsert(
 
 def order_intake_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the accepted order requests into stored copies of the orders, lines and documents."""
-    shop = read_shop(spark, data_dir)
+    shop, requests = read_shop(spark, data_dir), read_table(spark, data_dir, "order_requests")
     book = OrderBook(spark, output_folder(spark, out_dir, "order-intake"))
-    book.open_with(shop)
-    book.take_in(read_table(spark, data_dir, "order_requests"), shop)
+    book.take_in(requests, _open_and_judge(book, shop, requests))
     return book.summary(shop)
 
 
@@ -75,11 +71,13 @@ def monthly_trends_refresh(
     """Merge the order requests, and update just the affected rows of a stored monthly table."""
     shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "monthly-trends")
     book, months = OrderBook(spark, folder), MonthlySalesTable(spark, folder)
-    judged, _ = run_together(
-        spark, lambda: materialize(_judged_requests(spark, data_dir)), lambda: book.open_with(shop)
-    )
-    pending, _ = run_together(
-        spark, lambda: book.pending(judged), lambda: months.open_with(book.as_shop(shop))
+    requests = read_table(spark, data_dir, "order_requests")
+    judged = _open_and_judge(book, shop, requests)
+    pending, *_ = run_together(
+        spark,
+        lambda: book.pending(judged),
+        lambda: book.answer(requests, judged),
+        lambda: months.open_with(book.as_shop(shop)),
     )
     # The months go first: once an order is replaced, nothing says which month it used to be in.
     months.refresh(book.as_shop(shop, pending), pending)
@@ -188,6 +186,16 @@ def top_products_by_country(
     return search.top_products_by_country(sales, size)
 
 
+def _open_and_judge(book: OrderBook, shop: Shop, requests: DataFrame) -> DataFrame:
+    """Judge the requests while the book copies the shop's orders, if it has not done so before."""
+    judged, _ = run_together(
+        book.spark,
+        lambda: materialize(intake.judge_requests(requests, shop)),
+        lambda: book.open_with(shop),
+    )
+    return judged
+
+
 def _judged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "order_requests")
     return intake.judge_requests(requests, read_shop(spark, data_dir))

@@ -19,7 +19,7 @@ from marketloom.operators.embeddings.topics import topic_embeddings
 from marketloom.operators.embeddings.users import user_embeddings
 from marketloom.operators.segments.description import describe_segments
 from marketloom.operators.segments.report import Quality, export_segments
-from marketloom.plans.behavior import AS_OF
+from marketloom.plans.defaults import AS_OF
 from marketloom.plans.embeddings import default_encoder
 from marketloom.sources.files import write_parquet
 from marketloom.sources.tables import read_table

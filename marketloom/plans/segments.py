@@ -12,15 +12,13 @@ from marketloom.operators.behavior.metrics import user_behavior
 from marketloom.operators.behavior.sessions import query_spellings
 from marketloom.operators.segments import description, publishing, report
 from marketloom.operators.segments.labels import current_labels
+from marketloom.plans.defaults import RUN_TIME
 from marketloom.sources.files import write_parquet
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import USER_DOCUMENT
 from marketloom.sources.tables import read_table
 from marketloom.workspace import output_folder
 
-# A default that makes runs repeatable. Scheduled runs pass their own time.
-RUN_TIME = datetime(2025, 1, 1)
-
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size, mean behaviour, preferred categories and price sensitivity."""

@@ -64,13 +64,13 @@ class Shop:
     def lines(self) -> DataFrame:
         return self.table("order_items").select("order_id", "product_id", "quantity")
 
+    def priced(self, lines: DataFrame) -> DataFrame:
+        """The lines of known products at today's price. ``seller_id`` is the product's store."""
+        products = self.catalog().withColumnRenamed("store_id", "seller_id")
+        return lines.join(products, "product_id").withColumn("line_total", F.expr(LINE_TOTAL))
+
     def priced_lines(self) -> DataFrame:
-        """Order lines of known products at today's price. ``seller_id`` is the product's store."""
-        return (
-            self.lines()
-            .join(self.catalog().withColumnRenamed("store_id", "seller_id"), "product_id")
-            .withColumn("line_total", F.expr(LINE_TOTAL))
-        )
+        return self.priced(self.lines())
 
     def only_orders(self, wanted: DataFrame) -> Shop:
         """The shop with just the orders whose ``order_id`` is in ``wanted``, and their lines."""
@@ -106,6 +106,8 @@ def stream_table(
     if not list_paths(spark, data_dir, f"{name}.parquet"):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     reader = configure(spark).readStream.schema(INPUT_TABLES[name])
+    # By default Spark skips a new file that was written a week before the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a plain file path, but takes a pattern that matches a file or a folder.

@@ -34,8 +34,12 @@ def stream_order_intake(
     """Validate and price order requests as they arrive, keeping one document per order."""
     shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "order-intake")
     book = OrderBook(spark, folder)
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        book.take_in(batch, materialize(intake.judge_requests(batch, shop)))
+
     requests = stream_table(spark, data_dir, "order_requests", files_per_batch)
-    run_stream(requests, folder, lambda batch, _: book.take_in(batch, shop), poll_seconds)
+    run_stream(requests, folder, store_batch, poll_seconds)
     return book.documents.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from marketloom.sources.schemas import empty_table
 from marketloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def run_stream(
     stream: DataFrame,
@@ -29,6 +32,7 @@ def run_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_batch(no_rows.union(materialize(batch)), batch_id)
+        log.info("Stored batch %d in %s", batch_id, folder)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     if poll_seconds is None:

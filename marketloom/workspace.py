@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,9 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir`` if the caller gave one, otherwise a new folder for this run of ``job``."""
-    if out_dir:
-        return str(out_dir).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = str(out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}").rstrip("/")
+    log.info("Writing %s to %s", job, folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -82,6 +83,16 @@ def test_called_ids_without_a_document_are_listed(spark, odd_dir, tmp_path):
     assert [row[0] for row in rows_of(unsynced.read())] == [13, 777]
 
 
+def test_a_file_that_turns_up_years_after_it_was_written_still_counts(spark, tmp_path):
+    lines = ODD_TABLES["segment_labels"]
+    data_dir = write_tables(tmp_path / "tables", segment_labels=lines[:4])
+    activity.stream_segment_counts(spark, data_dir, str(tmp_path))
+    write_tables(data_dir, segment_labels=lines[4:])
+    os.utime(f"{data_dir}/segment_labels.parquet/part-001.parquet", (1e9, 1e9))
+    counts = activity.stream_segment_counts(spark, data_dir, str(tmp_path))
+    assert_final_result(counts, data_dir, activity.stream_segment_counts)
+
+
 def test_a_missing_source_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="segment_labels"):
         activity.stream_segment_counts(spark, str(tmp_path))
