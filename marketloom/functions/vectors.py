@@ -53,18 +53,21 @@ class Targets:
     """Vectors prepared for measuring many other vectors against them."""
 
     def __init__(self, points: np.ndarray) -> None:
-        self.points = points
-        factors = [-2 * points.T, np.ones(len(points)), (points**2).sum(axis=1)]
+        self.points, self._origin = points, np.median(points, axis=0)
+        moved = points - self._origin
+        factors = [-2 * moved.T, np.ones(len(moved)), (moved**2).sum(axis=1)]
         self._factors = np.ascontiguousarray(np.vstack(factors))
 
     def squared_distances(self, others: np.ndarray) -> np.ndarray:
         """A matrix with a row for each of ``others`` and a column for each target.
 
-        One matrix product does the bulk. It loses its digits for close pairs, which are redone.
+        One matrix product does the bulk. It loses its digits for pairs that are far closer to each
+        other than to the middle of the targets, and those are redone directly.
         """
-        norms = (others**2).sum(axis=1)
-        squares = np.column_stack([others, norms, np.ones(len(others))]) @ self._factors
-        rows, columns = positions(squares <= 1e-8 * norms.max(initial=0.0))
+        moved = others - self._origin
+        norms = (moved**2).sum(axis=1, keepdims=True)
+        squares = np.hstack([moved, norms, np.ones_like(norms)]) @ self._factors
+        rows, columns = positions(squares <= 1e-8 * norms)
         squares[rows, columns] = ((others[rows] - self.points[columns]) ** 2).sum(axis=1)
         return squares
 

@@ -1,6 +1,6 @@
 """Distance joins over profiles without forming pairs of rows.
 
-Profile space is cut into cells of similar population. Each profile *resides* in one cell and
+Profile space is cut into cells of limited population. Each profile *resides* in one cell and
 *visits* the cells that its search radius reaches. A task holds one cell's residents as a matrix
 while the visitors stream past, and emits only what it learned about each visitor.
 """
@@ -24,14 +24,12 @@ CELL_SIZE = 2048
 
 Batches = Iterator[pa.RecordBatch]
 Visit = Callable[[pa.RecordBatch, Batches], Batches]
+NodeTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # The tree is cut from a sample of at most 100 MB. Beyond 67 million profiles its cells grow.
 _SAMPLE_PER_CELL = 32
 _MAX_SAMPLE = 1 << 20
 
-# Profiles are sent in pieces sized for this many visits each. They may make any number.
-_EXPECTED_VISITS = 512
-
 
 @dataclass(frozen=True)
 class Cells:
@@ -48,7 +46,7 @@ class Cells:
 
     @classmethod
     def covering(cls, profiles: VectorTable, cell_size: int = CELL_SIZE) -> Cells:
-        """Cut space at the medians of a bounded sample, which affects speed but no result.
+        """Cells of up to about ``cell_size``, cut by a sample that affects speed but no result.
 
         Equal profiles cannot be cut apart, so the caller must have merged them.
         """
@@ -60,7 +58,7 @@ class Cells:
         nodes, first_child = [(-everywhere, everywhere, np.arange(len(sample)))], []
         while len(first_child) < len(nodes):
             low, high, members = nodes[len(first_child)]
-            split = _median_split(sample[members]) if len(members) > per_cell else None
+            split = _best_split(sample[members]) if len(members) > per_cell else None
             first_child.append(len(nodes) if split else -1)
             if split:
                 axis, cut = split
@@ -81,44 +79,46 @@ class Cells:
         @F.arrow_udf("int")
         def home(vectors: pa.Array) -> pa.Array:
             points = to_matrix(vectors)
-            rows, cells = self._descend(
-                len(points),
-                lambda at, low, high: ((points[at] > low) & (points[at] <= high)).all(axis=1),
-            )
-            return pa.array(cells[np.argsort(rows)])
+
+            def inside(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+                at = points[rows]
+                return ((at > self.low[nodes]) & (at <= self.high[nodes])).all(axis=1)
+
+            rows, leaves = self._descend(len(points), inside)
+            return pa.array(self.number[leaves[np.argsort(rows)]])
 
         return profiles.withColumn("cell", home("profile"))
 
-    def send(self, profiles: DataFrame, radius: float) -> DataFrame:
-        """One row per profile and ``cell`` within ``radius`` of it."""
+    def fan_out(self, batch: pa.RecordBatch, radii: np.ndarray) -> pa.RecordBatch:
+        """Repeat each row of ``batch`` for every cell within its radius, adding that ``cell``."""
+        rows, leaves = self.reach(to_matrix(batch["profile"]), radii)
+        return batch.take(rows).append_column("cell", pa.array(self.number[leaves]))
 
-        def sent(batches: Batches) -> Batches:
-            for batch in batches:
-                yield from self.fan_out(batch, np.full(len(batch), radius))
+    def reach(
+        self, points: np.ndarray, radii: np.ndarray, stops: NodeTest | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a leaf within its radius, or a node above where it ``stops``."""
 
-        return profiles.mapInArrow(sent, StructType(list(profiles.schema)).add("cell", "integer"))
+        def within(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            at = points[rows]
+            gaps = at - at.clip(self.low[nodes], self.high[nodes])
+            return np.einsum("ij,ij->i", gaps, gaps) <= radii[rows] ** 2
 
-    def fan_out(self, batch: pa.RecordBatch, radii: np.ndarray) -> Batches:
-        """Repeat each row of ``batch`` for every cell within its radius, adding that ``cell``."""
-        start = 0
-        for piece in pieces(batch, min(self.count, _EXPECTED_VISITS)):
-            points, limits = to_matrix(piece["profile"]), radii[start : start + len(piece)] ** 2
-            rows, cells = self._descend(len(piece), _within(points, limits))
-            yield piece.take(rows).append_column("cell", pa.array(cells))
-            start += len(piece)
-
-    def _descend(self, count: int, enters: Callable[..., np.ndarray]) -> tuple[np.ndarray, ...]:
-        """Walk ``count`` rows down together. Returns each row and cell that ``enters`` admits."""
+        return self._descend(len(points), within, stops)
+
+    def _descend(
+        self, count: int, enters: NodeTest, stops: NodeTest | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Walk ``count`` rows down the tree together, into each child that ``enters`` admits."""
         rows, nodes, arrived = np.arange(count), np.zeros(count, dtype=int), []
         while len(rows):
             children = self.first_child[nodes]
-            leaf = children < 0
-            arrived.append((rows[leaf], nodes[leaf]))
-            rows, nodes = np.tile(rows[~leaf], 2), np.append(children[~leaf], children[~leaf] + 1)
-            admitted = enters(rows, self.low[nodes], self.high[nodes])
+            done = (children < 0) | stops(rows, nodes) if stops else children < 0
+            arrived.append((rows[done], nodes[done]))
+            rows, nodes = np.tile(rows[~done], 2), np.append(children[~done], children[~done] + 1)
+            admitted = enters(rows, nodes)
             rows, nodes = rows[admitted], nodes[admitted]
-        rows, leaves = map(np.concatenate, zip(*arrived))
-        return rows, self.number[leaves]
+        return tuple(map(np.concatenate, zip(*arrived)))
 
 
 def visit_cells(
@@ -164,23 +164,18 @@ def to_every_cell(visitors: DataFrame, cells: int) -> DataFrame:
     return visitors.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
 
 
-def _within(points: np.ndarray, squared_radii: np.ndarray) -> Callable[..., np.ndarray]:
-    def reaches(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        gaps = points[rows] - points[rows].clip(low, high)
-        return np.einsum("ij,ij->i", gaps, gaps) <= squared_radii[rows]
-
-    return reaches
+def _best_split(points: np.ndarray) -> tuple[int, float] | None:
+    """The axis and position of the cut that removes the most variance (Otsu, 1979).
 
-
-def _median_split(points: np.ndarray) -> tuple[int, float] | None:
-    """The axis of most variance and the gap between values on it that is nearest the middle."""
-    axis = int(points.var(axis=0).argmax())
-    values = np.sort(points[:, axis])
-    gaps = np.flatnonzero(np.diff(values) > 1e-12)
-    if not len(gaps):
+    Unlike a median it falls between groups rather than through them, which halves the visits.
+    """
+    values, below = np.sort(points, axis=0), np.arange(1, len(points))[:, None]
+    surplus = np.cumsum(values - values.mean(axis=0), axis=0)[:-1]
+    gains = surplus**2 / (below * (len(points) - below)) * (np.diff(values, axis=0) > 1e-12)
+    if not gains.any():
         return None
-    gap = gaps[np.abs(gaps + 1 - len(values) / 2).argmin()]
-    return axis, (values[gap] + values[gap + 1]) / 2
+    gap, axis = np.unravel_index(gains.argmax(), gains.shape)
+    return axis, (values[gap, axis] + values[gap + 1, axis]) / 2
 
 
 def _merged(batches: Batches, rows: int = 8192) -> Batches:

@@ -56,8 +56,8 @@ def nearest_segments(
     if held is None:
         nearest = _nearest_by_blocks(users, centers, max_shipped)
     else:
-        users = users if len(held[0]) else users.limit(0)
         nearest = users.mapInArrow(lambda batches: _two_nearest(*held, batches), _NEAREST)
+        nearest = nearest if len(held[0]) else nearest.limit(0)
     return nearest.withColumn("margin", F.expr("runner_up - distance")).drop("runner_up")
 
 

@@ -27,6 +27,7 @@ from marketloom.operators.clustering.cells import (
 from marketloom.operators.clustering.components import connected_components, merge_labels
 from marketloom.operators.clustering.kmeans import KMeansSettings, kmeans_segments
 from marketloom.operators.clustering.neighbors import nearest_residents
+from marketloom.operators.clustering.reach import Reach
 from marketloom.operators.clustering.vector_table import VectorTable
 from marketloom.operators.segments.labels import NOISE
 from marketloom.workspace import materialize
@@ -53,18 +54,22 @@ class Density:
 
     def classify(self, min_samples: int) -> DataFrame:
         """The points, with ``core`` true where ``min_samples`` users or more are within reach."""
-        limit = (self.eps + _RADIUS_SLACK) ** 2
+        radius = self.eps + _RADIUS_SLACK
 
         def count(held: pa.RecordBatch, visitors: Batches) -> Batches:
             measure, weights = measure_against(held), held["weight"].to_numpy().astype(float)
             for batch in visitors:
-                near = (measure(batch) <= limit) @ weights
-                yield pa.record_batch({"user_id": batch["user_id"], "near": near}).filter(near > 0)
-
-        visitors = self._visitors(self.points.select("user_id", "profile"))
-        schema = "user_id string, near double"
-        counts = visit_cells(self.points, visitors, self.cells.count, count, schema)
-        verdicts = counts.groupBy("user_id").agg((F.sum("near") >= min_samples).alias("core"))
+                near = (measure(batch) <= radius**2) @ weights
+                yield pa.record_batch({"user_id": batch["user_id"], "users": near}).filter(near > 0)
+
+        reach = Reach.among(self.points, self.cells, radius)
+        seekers, schema = self.points.select("user_id", "profile"), "user_id string, users double"
+        verdicts = (
+            visit_cells(self.points, reach.visits(seekers), self.cells.count, count, schema)
+            .union(reach.clumps(seekers).select("user_id", "users"))
+            .groupBy("user_id")
+            .agg((F.sum("users") >= min_samples).alias("core"))
+        )
         return materialize(self.points.join(verdicts, "user_id"))
 
     def segments(self, classified: DataFrame) -> DataFrame:
@@ -95,9 +100,6 @@ class Density:
             "case when core then 'core' when not core then 'border' else 'noise' end as role",
         )
 
-    def _visitors(self, points: DataFrame) -> DataFrame:
-        return self.cells.send(points, self.eps + 2 * _RADIUS_SLACK)
-
     def _nearest_distance_quantile(self, fraction: float) -> float:
         """The exact, linearly interpolated quantile, found without gathering the distances."""
         found = nearest_residents(self.cells, self.points, self.points.where("weight = 1"), 2)
@@ -116,19 +118,20 @@ class Density:
     def _touched_patches(self, classified: DataFrame) -> DataFrame:
         """The points with a core neighbour, and those neighbours' ``patches``.
 
-        A patch is named after its lowest user.
+        A patch is named after its lowest user. A clump of core points is one patch.
         """
-        limit = (self.eps + _RADIUS_SLACK) ** 2
-        columns = ["profile", "weight", "core"]
+        radius, columns = self.eps + _RADIUS_SLACK, ["profile", "weight", "core"]
 
         def link(held: pa.RecordBatch, visitors: Batches) -> Batches:
             held = held.sort_by("user_id")
             measure, patch, done = measure_against(held), np.arange(len(held)), 0
             for batch in pieces(held, len(held)):
-                rows, others = positions(measure(batch) <= limit)
+                rows, others = positions(measure(batch) <= radius**2)
                 patch, done = merge_labels(patch, rows + done, others), done + len(batch)
+            # In a clump the residents do not visit their own cell, yet its patch must be linked.
+            yield held.select(columns)[:1].append_column("patch", held["user_id"][:1])
             for batch in visitors:
-                rows, others = positions(measure(batch) <= limit)
+                rows, others = positions(measure(batch) <= radius**2)
                 touched = np.zeros((len(batch), len(held)), dtype=bool)
                 touched[rows, patch[others]] = True
                 rows, names = positions(touched)
@@ -136,9 +139,14 @@ class Density:
                 yield found.append_column("patch", held["user_id"].take(names))
 
         schema = "profile array<double>, weight bigint, core boolean, patch string"
-        visitors = self._visitors(classified.select(columns))
-        touches = visit_cells(classified.where("core"), visitors, self.cells.count, link, schema)
-        return touches.groupBy(columns).agg(F.sort_array(F.collect_list("patch")).alias("patches"))
+        cores, seekers = classified.where("core"), classified.select(columns)
+        reach = Reach.among(cores, self.cells, radius)
+        return (
+            visit_cells(cores, reach.visits(seekers), self.cells.count, link, schema)
+            .union(reach.clumps(seekers).select(*columns, "lowest_user"))
+            .groupBy(columns)
+            .agg(F.sort_array(F.collect_set("patch")).alias("patches"))
+        )
 
 
 def dbscan_segments(

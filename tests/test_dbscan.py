@@ -26,6 +26,22 @@ def test_segments_roles_and_radius_match_brute_force(spark, min_samples, cell_si
     assert segments.max() >= 3 and set(roles) == {"core", "border", "noise"}
 
 
+@pytest.mark.parametrize("min_samples", [3, 130])
+def test_clumps_of_near_copies_with_users_right_at_the_edge_of_reach(spark, min_samples):
+    random = np.random.default_rng(5)
+    clumps = random.normal(np.repeat([[0, 0], [0.995, 0], [5, 5]], 120, axis=0), 0.004)
+    angles = random.random(5) * 2 * np.pi
+    ring = np.column_stack([np.cos(angles), np.sin(angles)]) * random.normal(1, 0.004, (5, 1))
+    points = random.permutation(np.vstack([clumps, ring, ring + 5, random.random((40, 2)) * 20]))
+    assert_matches_brute_force(spark, points, min_samples, eps=1.0, cell_size=8)
+
+
+def test_a_border_user_who_reaches_only_part_of_a_clump_joins_its_segment(spark):
+    line = np.concatenate([np.linspace(0, 0.01, 40), np.linspace(0.5, 0.51, 20), [1.3]])[:, None]
+    segments, roles = assert_matches_brute_force(spark, line, min_samples=30, eps=1.0, cell_size=4)
+    assert set(segments) == {0} and roles[-1] == "border"
+
+
 def test_a_chain_through_many_cells_is_one_segment(spark):
     steps = np.random.default_rng(2).permutation(300)[:, None] * [0.1, 0.0]
     segments, _ = assert_matches_brute_force(spark, steps, min_samples=3, cell_size=8)

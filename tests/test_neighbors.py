@@ -3,6 +3,7 @@ import pytest
 
 from marketloom.operators.clustering import maps, neighbors
 from marketloom.operators.clustering.cells import Cells
+from marketloom.operators.clustering.reach import Reach
 from marketloom.operators.clustering.vector_table import VectorTable
 from tests import brute_force
 from tests.builders import assignments, by_user, vectors
@@ -60,12 +61,22 @@ def test_the_approximate_search_finds_nearly_all_true_neighbours(spark):
     assert (lengths <= exact / neighbors.APPROXIMATE_REACH).all()
 
 
-def test_cells_are_even_and_a_profile_visits_few_of_them(spark):
+def test_cells_are_small_and_a_profile_visits_few_of_them(spark):
     profiles = VectorTable.of(vectors(spark, brute_force.blobs(8000, seed=4, width=3)[0]))
     cells = Cells.covering(profiles, cell_size=128)
-    assert np.bincount(by_user(cells.settle(profiles.rows), "cell")).max() <= 2 * 128
+    residents = cells.settle(profiles.distinct())
+    assert np.bincount(by_user(residents, "cell")).max() <= 2 * 128
     assert cells.count >= 60
-    assert cells.send(profiles.rows, radius=0.02).count() <= 3 * profiles.size
+    assert Reach.among(residents, cells, 0.02).visits(profiles.rows).count() <= 3 * profiles.size
+
+
+def test_thousands_of_near_copies_take_each_other_in_one_step(spark):
+    profiles = VectorTable.of(vectors(spark, np.random.default_rng(7).normal(0, 1e-4, (4000, 12))))
+    cells = Cells.covering(profiles, cell_size=64)
+    reach = Reach.among(cells.settle(profiles.distinct()), cells, radius=0.02)
+    assert reach.visits(profiles.rows).isEmpty()
+    clumps = reach.clumps(profiles.rows).groupBy("users", "lowest_user").count()
+    assert rows_of(clumps) == [(4000, "u00000", 4000)]
 
 
 def places_of(layout, kind):
