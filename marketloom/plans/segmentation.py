@@ -27,6 +27,9 @@ from marketloom.workspace import materialize, output_folder, run_together
 
 ALGORITHMS = ("kmeans", "dbscan")
 
+# Neither profiles nor descriptions use these, and they are the costliest to compute.
+_UNUSED_FEATURES = ("num_peak_hours", "search_query_complexity", "brand_loyalty_score")
+
 
 def segment_users(
     spark: SparkSession,
@@ -53,7 +56,7 @@ def segment_users(
     sessions = in_window(read_table(spark, data_dir, "user_sessions"), as_of, days_back)
     features, queries = run_together(
         spark,
-        lambda: materialize(unscaled_features(user_behavior(sessions)).drop("num_peak_hours")),
+        lambda: materialize(unscaled_features(user_behavior(sessions)).drop(*_UNUSED_FEATURES)),
         lambda: materialize(query_spellings(sessions)),
     )
     if encoder:
