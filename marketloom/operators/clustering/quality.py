@@ -75,7 +75,9 @@ def _silhouettes(labeled: VectorTable, users: DataFrame, max_block_size: int) ->
     """Score ``users``, who are some or all of ``labeled``, against blocks of all of ``labeled``."""
     points = with_row_number(labeled.distinct("segment_id"), "position", "segment_id", "user_id")
     count, cores = points.count(), labeled.spark.sparkContext.defaultParallelism
-    block_size = min(max_block_size, max(1024, math.ceil(count / cores)))
+    # Equal blocks in whole waves of tasks keep every core busy to the end.
+    waves = count // (cores * max_block_size) + 1
+    block_size = min(max_block_size, max(1024, math.ceil(count / (cores * waves))))
     blocks = max(1, math.ceil(count / block_size))
     sizes = labeled.rows.groupBy("segment_id").agg(F.count("*").alias("segment_size"))
     residents = points.join(sizes, "segment_id").selectExpr(
