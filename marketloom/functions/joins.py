@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# ``salted_join`` leaves no key with more than one part in this many of all rows.
+_PARTS = 10_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -13,3 +17,36 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     key would land in a single task. Rebalancing it gives that partitioning up.
     """
     return rows.join(lookup.hint("rebalance"), key, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    *,
+    row_count: int,
+    spread_by: str,
+    min_shard: int = 10_000,
+) -> DataFrame:
+    """Like ``lookup_join``, but hot keys are counted and split by a hash of ``spread_by``.
+
+    Adaptive execution judges by compressed bytes, so it can overlook a hot key whose rows are
+    nearly equal. This reads ``rows`` twice, so they should be materialized.
+    """
+    shard = max(min_shard, row_count // _PARTS)
+    if row_count <= shard:
+        return rows.join(lookup, key, how)
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count().where(F.col("count") > shard)
+    # At most ``_PARTS`` keys can have more rows than a shard, so this broadcast is bounded.
+    hot = F.broadcast(counts.selectExpr("_hash", f"count div {shard:d} + 1 as _shards"))
+
+    def with_shards(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(key)).join(hot, "_hash", "left")
+
+    shards = F.coalesce("_shards", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(spread_by), shards).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_salt")
+    salted = with_shards(rows).select(*rows.columns, own_salt)
+    repeated = with_shards(lookup).select(*lookup.columns, every_salt)
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

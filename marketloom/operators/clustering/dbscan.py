@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.joins import lookup_join
 from marketloom.functions.ranking import with_row_number, with_running_total
 from marketloom.functions.vectors import pieces, positions
 from marketloom.operators.clustering.cells import (
@@ -94,7 +93,7 @@ class Density:
             .groupBy("profile", "core")
             .agg(F.min("segment_id").alias("segment_id"))
         )
-        return lookup_join(self.profiles.rows, placed, "profile", "left").selectExpr(
+        return self.profiles.with_results(placed, "left").selectExpr(
             "user_id",
             f"coalesce(segment_id, {NOISE}) as segment_id",
             "case when core then 'core' when not core then 'border' else 'noise' end as role",

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.joins import salted_join
 from marketloom.functions.vectors import to_matrix
 from marketloom.workspace import materialize
 
@@ -100,6 +101,12 @@ class VectorTable:
             F.min("user_id").alias("user_id"), F.count("*").alias("weight")
         )
 
+    def with_results(self, per_vector: DataFrame, how: str = "inner") -> DataFrame:
+        """Give every user what was found for their vector, however many users share it."""
+        return salted_join(
+            self.rows, per_vector, self.column, how, row_count=self.size, spread_by="user_id"
+        )
+
     @cached_property
     def _shape(self) -> tuple[int, int]:
         size, width = self.rows.agg(F.count("*"), F.max(F.size(self.column))).collect()[0]

@@ -47,6 +47,13 @@ def test_cells_may_span_arrow_batches(spark, session_settings):
     assert lengths == pytest.approx(shortest_distances(points, 3), abs=1e-9)
 
 
+def test_many_thousands_of_identical_users_all_get_neighbours(spark):
+    points = np.vstack([np.zeros((12_000, 2)), [[3.0, 4.0]]])
+    result = neighbors.nearest_users(VectorTable.of(vectors(spark, points)))
+    others = result.where("user_id != neighbor_id")
+    assert rows_of(others.groupBy("distance").count()) == [(0.0, 36_000), (5.0, 3)]
+
+
 def test_with_few_users_everyone_else_is_a_neighbour(spark):
     found, _ = search(spark, np.array([[0.0], [1.0], [3.0]]))
     assert found.tolist() == [[1, 2], [0, 2], [1, 0]]

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.functions.joins import lookup_join
+from marketloom.functions.joins import lookup_join, salted_join
 from marketloom.operators import sales as sales_reports
 from marketloom.plans import behavior, orders, sales, segments
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.tables import Shop
 from marketloom.workspace import with_known_size
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -53,6 +53,21 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, as_i
     assert "skew=true" in executed_plan(lookup_join(lines, totals, "product_id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_hot_vector_without_adaptive_execution(spark, session_settings, how):
+    session_settings(
+        {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+    zero_of_either_sign = "0d * if(id % 2 = 0, -1, 1)"
+    key = f"array(if(id % 3 = 0, {zero_of_either_sign}, id % 500)) as key"
+    rows = spark.range(6000).selectExpr("id", key)
+    lookup = spark.range(400).selectExpr("array(double(id)) as key", "id as found")
+    joined = salted_join(rows, lookup, "key", how, row_count=6000, spread_by="id", min_shard=50)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    task_sizes = rows_of(joined.groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in task_sizes) < 1500
+
+
 def test_a_computed_table_is_broadcast_only_if_it_is_small(spark, session_settings):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     large = spark.range(10**9)
