@@ -3,36 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.workspace import materialize
+from marketloom.workspace import materialize, with_known_size
 
-# Once contraction has left no more edges than this, a single task finishes the job.
-FINISH_BELOW = 500_000
+# A task follows the edges of so many Arrow batches at a time.
+_BATCHES_AT_ONCE = 32
 
 
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that an edge between ``a`` and ``b`` joins to another.
 
-    In each round a node merges into whichever of itself and its neighbours hashes lowest. That
-    shrinks the graph by a constant factor whatever its shape, so rounds are logarithmic in number.
+    In each round a node merges into the lowest hashing node that any one task can reach from it.
+    That shrinks the graph by at least a constant factor whatever its shape, so the rounds until no
+    edge is left are logarithmic in number. Labels then flow back from the last round to the first.
     """
-    labels = None
-    for round_no in count():
-        pairs = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-        edges = materialize(pairs.distinct())
-        last = edges.count() <= finish_below
-        merges = _finish(edges) if last else materialize(_contract(edges, round_no))
-        labels = merges if labels is None else _relabel(labels, "component", merges)
-        if last:
-            return labels
-        labels = materialize(labels)
-        edges = _relabel(_relabel(edges, "a", merges), "b", merges)
+    rounds, edges = [], _simplified(edges)
+    while not edges.isEmpty():
+        merges = with_known_size(_contract(edges, len(rounds)))
+        rounds.append(merges)
+        edges = _simplified(_relabel(_relabel(edges, "a", merges), "b", merges))
+    labels = rounds.pop() if rounds else edges.toDF("node", "component")
+    while rounds:
+        labels = _relabel(rounds.pop(), "component", labels)
+    return labels
 
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -47,24 +46,31 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
             labels = shortcut
 
 
-def _contract(edges: DataFrame, round_no: int) -> DataFrame:
-    ends = F.explode(F.array("a", "b"))
-    options = edges.withColumn("node", ends).select("node", ends.alias("option"))
-    lowest = F.min(F.struct(F.xxhash64("option", F.lit(round_no)), "option"))["option"]
-    return options.groupBy("node").agg(lowest.alias("component"))
-
+def _simplified(edges: DataFrame) -> DataFrame:
+    pairs = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
+    return materialize(pairs.distinct())
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            nodes = pa.concat_arrays(pa.concat_batches(held).columns).dictionary_encode()
-            a, b = np.split(nodes.indices.to_numpy(), 2)
-            names = nodes.dictionary
-            roots = merge_labels(np.arange(len(names)), a, b)
-            yield pa.record_batch({"node": names, "component": names.take(roots)})
 
-    return edges.coalesce(1).mapInArrow(solve, edges.toDF("node", "component").schema)
+def _contract(edges: DataFrame, round_no: int) -> DataFrame:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in batched(batches, _BATCHES_AT_ONCE):
+            columns = pa.concat_batches(held).columns
+            ends = pa.concat_arrays(columns[:2]).dictionary_encode()
+            nodes, at = ends.dictionary, ends.indices.to_numpy()
+            hashes = np.empty(len(nodes), np.int64)
+            hashes[at] = pa.concat_arrays(columns[2:]).to_numpy()
+            order = np.argsort(hashes)
+            lowest = order[merge_labels(np.arange(len(nodes)), *np.split(np.argsort(order)[at], 2))]
+            options = [nodes.take(order), nodes.take(lowest), hashes[lowest]]
+            yield pa.record_batch(options, ["node", "option", "hash"])
+
+    # Sorting brings a node's edges together, yet spreads those of a hub over many tasks.
+    hashed = edges.orderBy("a", "b").withColumns(
+        {f"{end}_hash": F.xxhash64(end, F.lit(round_no)) for end in "ab"}
+    )
+    options = hashed.mapInArrow(follow, hashed.drop("b_hash").toDF("node", "option", "hash").schema)
+    lowest = F.min(F.struct("hash", "option"))["option"]
+    return options.groupBy("node").agg(lowest.alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -76,13 +76,14 @@ def test_the_fallback_is_used_only_without_a_dense_group(spark):
     assert [row[1] for row in result] == list(brute_force.dbscan(dense, 30)[0])
 
 
-@pytest.mark.parametrize("finish_below", [0, 40, 10_000])
-def test_components_of_a_path_a_star_and_a_pair(spark, finish_below):
+@pytest.mark.parametrize("few_tasks", ["true", "false"])
+def test_components_of_a_path_a_star_and_a_pair(spark, session_settings, few_tasks):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": few_tasks})
     path = [(node, node + 1) for node in range(120)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]
     a, b = zip(*path, *star, (2000, 2001), (2001, 2000), (3000, 3000))
     edges = spark.createDataFrame(pa.table({"a": a, "b": b}))
-    labels = dict(rows_of(connected_components(edges, finish_below)))
+    labels = dict(rows_of(connected_components(edges)))
     assert sorted(labels) == [*range(121), *range(1000, 1100), 2000, 2001]
     assert len({(node // 1000, label) for node, label in labels.items()}) == 3
     assert len(set(labels.values())) == 3
