@@ -1,0 +1,141 @@
+"""Sums and lookups over tables of small integer rows, moved as compressed packets.
+
+An n-gram and its count take about five bytes in a packet, and a Spark row costs several times that
+in space and time. So a task sends all its rows for one shard as a single value. Spark still does
+the partitioning, shuffling and storing. Rows are dealt by a hash of their whole key and are merged
+before they are sent, so no word or history makes a shard hot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from marketloom.llm.arrays import groups, offsets, scramble, values
+from marketloom.llm.scratch import bucketed
+
+PACKETS = "sender long, shard long, payload binary"
+
+# Row ids below this are never given out, and 0 is the answer for a missing key.
+FIRST_ROW_ID = 2
+
+
+def pack(columns: np.ndarray) -> bytes:
+    """Compress equally long integer columns, keeping bytes of the same significance together."""
+    planes = np.ascontiguousarray(columns, "<i8")[..., None].view(np.uint8).swapaxes(-1, -2)
+    return zstandard.compress(np.ascontiguousarray(planes).data, 1)
+
+
+def unpack(payload: bytes, width: int) -> np.ndarray:
+    """The ``width`` columns that ``pack`` was given."""
+    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(width, 8, -1)
+    return np.ascontiguousarray(planes.swapaxes(1, 2)).view("<i8")[..., 0]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns of a table, and how its rows are dealt to shards.
+
+    ``sums`` add up over equal ``keys``. ``attributes`` are the same wherever a key occurs.
+    """
+
+    shards: int
+    keys: tuple[str, ...]
+    sums: tuple[str, ...]
+    attributes: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.keys + self.sums + self.attributes
+
+    def packets(self, columns: Sequence[np.ndarray], sender: int = 0) -> pa.Table:
+        """Deal rows to their shards. ``columns`` are the keys alone, or else all columns."""
+        matrix = np.stack(columns)
+        dealt = {shard: pack(matrix.take(at, axis=1)) for shard, at in groups(self._shard(matrix))}
+        return _packet_table([sender] * len(dealt), list(dealt), list(dealt.values()))
+
+    def in_order(self, keys: Sequence[np.ndarray], replies: pa.Table, width: int) -> np.ndarray:
+        """The columns in the replies to ``packets(keys)``, in the order of ``keys``."""
+        payloads = values(replies.sort_by("shard")["payload"])
+        answers = np.empty((width, len(keys[0])), np.int64)
+        for (_, at), payload in zip(groups(self._shard(keys)), payloads, strict=True):
+            answers[:, at] = unpack(payload, width)
+        return answers
+
+    def rows(self, packets: pa.Table | pa.RecordBatch) -> pd.DataFrame:
+        width = len(self.columns)
+        parts = [unpack(payload, width) for payload in values(packets["payload"])]
+        matrix = np.concatenate([np.empty((width, 0), np.int64), *parts], axis=1)
+        return pd.DataFrame(matrix.T, columns=self.columns, copy=False)
+
+    def _shard(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        hashed = np.uint64(0)
+        for column in columns[: len(self.keys)]:
+            hashed = scramble(hashed + column.view(np.uint64))
+        return (hashed % self.shards).astype(np.min_scalar_type(self.shards))
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """One packet per shard, stored in buckets so that lookups never shuffle the table."""
+
+    layout: Layout
+    packets: DataFrame
+
+    @classmethod
+    def summing(cls, layout: Layout, packets: DataFrame) -> ShardedTable:
+        """Merge the rows with equal keys in ``packets`` and store the result."""
+        merges = dict.fromkeys(layout.sums, "sum") | dict.fromkeys(layout.attributes, "first")
+
+        def merge(received: pa.Table) -> pa.Table:
+            rows = layout.rows(received).groupby(list(layout.keys), as_index=False).agg(merges)
+            return _packet_table([0], values(received["shard"])[:1], [pack(rows.to_numpy().T)])
+
+        merged = packets.groupBy("shard").applyInArrow(merge, PACKETS)
+        return cls(layout, bucketed(merged, "shard", layout.shards))
+
+    def lookup(self, requests: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        """Reply to each packet of keys with the ``wanted`` columns, which may include ``row_id``.
+
+        A missing key is answered with zeros.
+        """
+        layout, keys = self.layout, list(self.layout.keys)
+
+        def reply(held: pa.Table, asked: pa.Table) -> pa.Table:
+            if not len(asked):
+                return _packet_table([], [], [])
+            rows, shards = layout.rows(held), values(asked["shard"])
+            rows["row_id"] = np.arange(len(rows)) * layout.shards + shards[0] + FIRST_ROW_ID
+            parts = [unpack(payload, len(keys)) for payload in values(asked["payload"])]
+            cuts = offsets([part.shape[1] for part in parts])[1:-1]
+            questions = pd.DataFrame(np.concatenate(parts, axis=1).T, columns=keys, copy=False)
+            parts.clear()
+            found = questions.merge(rows[keys].reset_index(), "left", keys)["index"]
+            at = found.fillna(len(rows)).to_numpy(np.int64)
+            answers = np.stack([np.append(rows[name], 0)[at] for name in wanted])
+            payloads = [pack(part) for part in np.split(answers, cuts, axis=1)]
+            return _packet_table(values(asked["sender"]), shards, payloads)
+
+        shards = self.packets.groupBy("shard")
+        return shards.cogroup(requests.groupBy("shard")).applyInArrow(reply, PACKETS)
+
+    def map_shards(self, function: Callable[[pd.DataFrame], pa.Table], schema: str) -> DataFrame:
+        layout = self.layout
+
+        def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from function(layout.rows(batch.slice(row, 1))).to_batches()
+
+        return self.packets.mapInArrow(each_shard, schema)
+
+
+def _packet_table(senders: Sequence[int], shards: Sequence[int], payloads: list[bytes]) -> pa.Table:
+    schema = pa.schema({"sender": pa.int64(), "shard": pa.int64(), "payload": pa.binary()})
+    return pa.table([senders, shards, payloads], schema=schema)
