@@ -6,13 +6,14 @@ _A_TO_Z = f"'{ascii_uppercase}', '{ascii_lowercase}'"
 
 NEAREST_VECTORS = """
 with vectors as (
-    select vec_id, list_transform(embedding, x -> floor(64 * x::double)) as weights
+    select vec_id, list_transform(embedding, lambda x: floor(64 * x::double)) as weights
     from embeddings
-    where vec_id is not null and len(list_filter(embedding, x -> x is null or not isfinite(x))) = 0
+    where vec_id is not null
+      and len(list_filter(embedding, lambda x: x is null or not isfinite(x))) = 0
 ), scores as (
     select q.vec_id as query_id, c.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.weights, c.weights), p -> p[1] * p[2])), 0)
-               ::bigint as score
+           coalesce(list_sum([p[1] * p[2] for p in list_zip(q.weights, c.weights)]), 0)::bigint
+               as score
     from vectors q join vectors c on q.vec_id != c.vec_id
     where q.vec_id % 20 = 0
 )
