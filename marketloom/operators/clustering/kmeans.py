@@ -9,16 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.vectors import Targets, to_matrix
-from marketloom.operators.clustering.centers import collect_centers
+from marketloom.functions.vectors import to_matrix
+from marketloom.operators.clustering.centers import (
+    MAX_SHIPPED_CENTERS,
+    cluster_centers,
+    collect_centers,
+    nearest_segments,
+)
+from marketloom.operators.clustering.seeding import seed_centers
 from marketloom.operators.clustering.vector_table import VectorTable
 from marketloom.sources.schemas import empty_table
+from marketloom.workspace import materialize
 
 ASSIGNMENT = "user_id string, segment_id bigint, distance double"
 
@@ -31,7 +39,6 @@ class KMeansSettings:
     starts: int = 10
     max_rounds: int = 300
     tolerance: float = 1e-4
-    seeding_sample: int = 4096
 
 
 @dataclass(frozen=True)
@@ -70,19 +77,17 @@ def fit_kmeans(
 ) -> dict[int, Fit]:
     """The best fit for each k. A k above the number of distinct profiles is left out.
 
-    Starts are drawn by k-means++ and settled on a bounded sample, which saves most passes. They
-    are then compared on all profiles, and the best one of each k is run to convergence on all.
+    Every start is seeded from all profiles and run to convergence on all of them.
     """
     ks = list(ks)
-    sample = _seeding_sample(profiles, max(ks, default=0), settings)
-    distinct = len(np.unique(sample, axis=0))
-    ks = [k for k in ks if k <= distinct]
-    if not ks:
+    if not ks or not profiles.size:
         return {}
-    starts = [_settled_start(sample, k, at, settings) for k in ks for at in range(settings.starts)]
-    ranking = sorted(_evaluate(profiles, starts), key=lambda f: (not f.sizes.all(), f.inertia))
-    best = [next(fit for fit in ranking if len(fit.centers) == k) for k in ks]
-    return dict(zip(ks, _converge(profiles, best, settings, keep_filled=True)))
+    with profiles.cached():
+        seeds = seed_centers(profiles, max(ks), settings.starts, settings.seed)
+        starts = [centers[:k] for k in ks for centers in seeds if k <= len(centers)]
+        fits = _converge(profiles, starts, settings, keep_filled=True) if starts else []
+    by_k = groupby(fits, lambda fit: len(fit.centers))
+    return {k: min(own, key=lambda fit: (not fit.sizes.all(), fit.inertia)) for k, own in by_k}
 
 
 def assign_segments(profiles: VectorTable, fit: Fit) -> DataFrame:
@@ -107,19 +112,45 @@ def kmeans_segments(
 
 
 def warm_start(
-    profiles: VectorTable, centers: DataFrame, settings: KMeansSettings = KMeansSettings()
+    profiles: VectorTable,
+    centers: DataFrame,
+    settings: KMeansSettings = KMeansSettings(),
+    max_shipped: int = MAX_SHIPPED_CENTERS,
 ) -> DataFrame:
-    """Run k-means from the ``centers`` of existing segments, which keep their ids."""
-    held = collect_centers(centers)
+    """Run k-means from the ``centers`` of existing segments, which keep their ids.
+
+    Up to ``max_shipped`` centres go to the tasks. More stay a table, with the same result.
+    """
+    held = collect_centers(centers, max_shipped)
     if held is None:
-        raise ValueError("There are too many segments to serve as the centres of a k-means model")
+        return _warm_start_by_joins(profiles, centers, settings, max_shipped)
     segment_ids, start = held
     if not len(segment_ids):
         return empty_table(profiles.spark, ASSIGNMENT)
-    (fit,) = _converge(profiles, _evaluate(profiles, [start]), settings, keep_filled=False)
+    with profiles.cached():
+        (fit,) = _converge(profiles, [start], settings, keep_filled=False)
     return _assign(profiles, fit.means, fit.means, segment_ids)
 
 
+def _warm_start_by_joins(
+    profiles: VectorTable, centers: DataFrame, settings: KMeansSettings, max_shipped: int
+) -> DataFrame:
+    users, centers = profiles.rows.select("user_id", "profile"), materialize(centers)
+    movement = F.expr("aggregate(zip_with(center, old, (a, b) -> a - b), 0d, (s, x) -> s + x * x)")
+    for _ in range(settings.max_rounds):
+        nearest = nearest_segments(users, centers, max_shipped)
+        means = cluster_centers(users, nearest, profiles.width)
+        moved = centers.selectExpr("segment_id", "center as old").join(means, "segment_id", "left")
+        centers = materialize(moved.withColumn("center", F.coalesce("center", "old")))
+        if centers.agg(F.sum(movement)).first()[0] <= _settled_below(profiles, settings):
+            break
+    return nearest_segments(users, centers, max_shipped).drop("margin")
+
+
+def _settled_below(profiles: VectorTable, settings: KMeansSettings) -> float:
+    return settings.tolerance * np.diag(profiles.moments.covariance).clip(min=1e-20).mean()
+
+
 def _with_tallies(points: np.ndarray) -> np.ndarray:
     return np.column_stack([points, np.ones(len(points)), (points * points).sum(axis=1)])
 
@@ -143,11 +174,11 @@ def _evaluate(profiles: VectorTable, models: Sequence[np.ndarray]) -> list[Fit]:
 
 
 def _converge(
-    profiles: VectorTable, fits: Sequence[Fit], settings: KMeansSettings, keep_filled: bool
+    profiles: VectorTable, starts: Sequence[np.ndarray], settings: KMeansSettings, keep_filled: bool
 ) -> list[Fit]:
-    """Continue after the first round. ``keep_filled`` stops a fit before it empties a cluster."""
-    threshold = settings.tolerance * np.diag(profiles.moments.covariance).clip(min=1e-20).mean()
-    fits, stopped = list(fits), set()
+    """Run Lloyd's rounds from each start. ``keep_filled`` stops one before it empties a cluster."""
+    threshold = _settled_below(profiles, settings)
+    fits, stopped = _evaluate(profiles, starts), set()
     for _ in range(settings.max_rounds - 1):
         moving = [i for i, fit in enumerate(fits) if fit.movement > threshold and i not in stopped]
         if not moving:
@@ -160,34 +191,6 @@ def _converge(
     return fits
 
 
-def _seeding_sample(profiles: VectorTable, k: int, settings: KMeansSettings) -> np.ndarray:
-    """A sample that has ``k`` distinct profiles if the table has."""
-    sample = profiles.sample(settings.seeding_sample, settings.seed)
-    if len(sample) < profiles.size and len(np.unique(sample, axis=0)) < k:
-        sample = np.vstack([sample, profiles.some_distinct(k)])
-    return sample
-
-
-def _settled_start(sample: np.ndarray, k: int, start: int, settings: KMeansSettings) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's rounds on the sample."""
-    random = np.random.default_rng([settings.seed, k, start])
-    targets, centers = Targets(sample), sample[[random.integers(len(sample))]]
-    gaps = targets.squared_distances(centers)[0]
-    while len(centers) < k:
-        candidates = sample[random.choice(len(sample), size=4, p=gaps / gaps.sum())]
-        outcomes = np.minimum(gaps, targets.squared_distances(candidates))
-        best = outcomes.sum(axis=1).argmin()
-        centers, gaps = np.vstack([centers, candidates[best]]), outcomes[best]
-
-    tallied, threshold = _with_tallies(sample), settings.tolerance * sample.var(axis=0).mean()
-    for _ in range(settings.max_rounds):
-        fit = Fit.from_sums(centers, _cluster_sums(tallied, centers))
-        centers = fit.means
-        if fit.movement <= threshold:
-            break
-    return centers
-
-
 def _assign(
     profiles: VectorTable, centers: np.ndarray, means: np.ndarray, segment_ids: np.ndarray
 ) -> DataFrame:

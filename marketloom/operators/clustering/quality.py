@@ -16,13 +16,14 @@ from marketloom.operators.clustering.cells import (
     to_every_cell,
     visit_cells,
 )
+from marketloom.operators.clustering.estimates import (
+    SILHOUETTE_TOLERANCE,
+    Measurement,
+    means_within,
+)
 from marketloom.operators.clustering.vector_table import VectorTable
 from marketloom.operators.segments.labels import members
 
-# Silhouettes rarely spread by more than 0.4, so their mean over this many users has a standard
-# error below 0.005.
-SILHOUETTE_SAMPLE = 8192
-
 MAX_BLOCK_SIZE = 16_384
 
 
@@ -41,15 +42,22 @@ def user_silhouettes(
 def cluster_quality(
     profiles: DataFrame,
     assignments: DataFrame,
-    sample_size: int = SILHOUETTE_SAMPLE,
+    tolerance: float = SILHOUETTE_TOLERANCE,
     seed: int = 42,
 ) -> DataFrame:
-    """One row: exact inertia and Calinski-Harabasz index, and an estimate of the silhouette.
+    """One row: exact inertia and Calinski-Harabasz index, and the silhouette within ``tolerance``.
 
-    The estimate is the mean over sampled users, each measured exactly against all members.
+    As many users as that takes are each measured exactly against all members; 0 takes them all.
     """
     labeled = VectorTable.of(profiles.join(members(assignments), "user_id"))
-    sampled = _silhouettes(labeled, labeled.sample_rows(sample_size, seed), MAX_BLOCK_SIZE)
+
+    def measure(size: int) -> Measurement:
+        scores = _silhouettes(labeled, labeled.sample_rows(size, seed), MAX_BLOCK_SIZE)
+        figures = F.count("*"), F.avg("silhouette"), F.stddev_pop("silhouette")
+        users, mean, spread = scores.agg(*figures).first()
+        return Measurement(labeled.size if size >= labeled.size else users, [mean], spread or 0.0)
+
+    (silhouette,) = means_within(tolerance, labeled.size, measure)
     variance = " + ".join(["0d", *(f"var_pop(profile[{i}])" for i in range(labeled.width))])
     index = F.expr(
         """if(inertia = 0, 1d, (greatest(total_ss - inertia, 0d) / (segment_count - 1))
@@ -66,7 +74,7 @@ def cluster_quality(
             "sum(squares) filter (where segment_id is null) as total_ss",
         )
         .withColumn("calinski_harabasz", F.when(defined, index))
-        .withColumn("silhouette", F.when(defined, sampled.agg(F.avg("silhouette")).scalar()))
+        .withColumn("silhouette", F.when(defined, F.lit(silhouette).cast("double")))
         .drop("total_ss")
     )
 

@@ -10,8 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.vectors import Targets
+from marketloom.operators.clustering.estimates import (
+    SILHOUETTE_TOLERANCE,
+    Measurement,
+    means_within,
+)
 from marketloom.operators.clustering.kmeans import Fit, KMeansSettings, fit_kmeans, nearest_center
-from marketloom.operators.clustering.quality import SILHOUETTE_SAMPLE
 from marketloom.operators.clustering.vector_table import VectorTable
 
 # The weights of the two quality measures in a candidate's score.
@@ -38,11 +42,20 @@ def score_candidates(
     min_k: int = 2,
     max_k: int = 10,
     settings: KMeansSettings = KMeansSettings(),
+    tolerance: float = SILHOUETTE_TOLERANCE,
 ) -> list[Candidate]:
-    """Fit and score each k in the range that is below the number of users."""
+    """Fit and score each k in the range that is below the number of users.
+
+    Every silhouette is within ``tolerance`` of the exact one.
+    """
+
+    def measure(size: int) -> Measurement:
+        scores = _silhouettes(profiles, list(fits.values()), profiles.sample(size, settings.seed))
+        return Measurement(scores.shape[1], scores.mean(axis=1).tolist(), scores.std(axis=1).max())
+
     ks = range(min_k, min(max_k, profiles.size - 1) + 1)
     fits = fit_kmeans(profiles, ks, settings)
-    silhouettes = _silhouettes(profiles, list(fits.values()), settings.seed) if fits else []
+    silhouettes = means_within(tolerance, profiles.size, measure) if fits else []
     indices = [_calinski_harabasz(fit) for fit in fits.values()]
     scored = {}
     for (k, fit), silhouette, index in zip(fits.items(), silhouettes, indices):
@@ -76,13 +89,13 @@ def _calinski_harabasz(fit: Fit) -> float:
     return float(between / (k - 1) / (fit.inertia / (users - k))) if fit.inertia else 1.0
 
 
-def _silhouettes(profiles: VectorTable, fits: Sequence[Fit], seed: int) -> list[float]:
-    """The mean silhouette of each fit, from sampled users measured exactly against all users.
+def _silhouettes(profiles: VectorTable, fits: Sequence[Fit], probes: np.ndarray) -> np.ndarray:
+    """For each fit, the silhouettes of the ``probes``, measured exactly against all users.
 
     The distances are the same for every fit, so one pass computes them once and sums them by
     the clusters of all fits.
     """
-    probes, models = profiles.sample(SILHOUETTE_SAMPLE, seed), [fit.centers for fit in fits]
+    models = [fit.centers for fit in fits]
 
     def distance_sums(points: np.ndarray) -> np.ndarray:
         labels = np.column_stack([nearest_center(points, centers) for centers in models])
@@ -99,13 +112,13 @@ def _silhouettes(profiles: VectorTable, fits: Sequence[Fit], seed: int) -> list[
 
     stacked = profiles.total(distance_sums).reshape(-1, len(probes))
     by_fit = np.split(stacked, np.cumsum([len(centers) for centers in models])[:-1])
-    return [_mean_silhouette(probes, fit, sums) for fit, sums in zip(fits, by_fit)]
+    return np.array([_probe_scores(probes, fit, sums) for fit, sums in zip(fits, by_fit)])
 
 
-def _mean_silhouette(probes: np.ndarray, fit: Fit, distance_sums: np.ndarray) -> float:
+def _probe_scores(probes: np.ndarray, fit: Fit, distance_sums: np.ndarray) -> np.ndarray:
     home = nearest_center(probes, fit.centers)
     is_home = home == np.arange(len(fit.centers))[:, None]
     companions = fit.sizes[home] - 1
     own = (distance_sums * is_home).sum(axis=0) / companions.clip(min=1)
     other = np.where(is_home, np.inf, distance_sums / fit.sizes[:, None]).min(axis=0)
-    return float(np.where(companions > 0, (other - own) / np.maximum(own, other), 0.0).mean())
+    return np.where(companions > 0, (other - own) / np.maximum(own, other), 0.0)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from marketloom.functions.joins import salted_join
 from marketloom.functions.vectors import to_matrix
@@ -19,6 +21,10 @@ from marketloom.workspace import materialize
 # No task or process adds up more partial results than this; more are merged as a tree.
 _FAN_IN = 32
 
+_PART = StructType().add("part", BinaryType())
+
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Moments(NamedTuple):
     """The mean vector and the population covariance matrix."""
@@ -58,26 +64,44 @@ class VectorTable:
         mean = means[0, 1:]
         return Moments(mean, means[1:, 1:] - np.outer(mean, mean))
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the vectors on the executors for a series of passes. Lost ones are read again."""
+        self._vectors.persist()
+        try:
+            yield
+        finally:
+            self._vectors.unpersist()
+
     def total(self, partial: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass over all vectors: the flattened sum of ``partial`` over their batches.
 
         ``partial`` must return the same shape for any batch, such as that of a model's parameters.
         """
+        return self.fold(lambda vectors, _: partial(vectors), np.add)
+
+    def fold(self, partial: Combine, combine: Combine) -> np.ndarray:
+        """Like ``total``, with any associative and commutative way to ``combine`` flat results.
+
+        ``partial`` also gets a hash of each user, from which it can make repeatable draws.
+        """
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed_sum(partial(to_matrix(batch[0])) for batch in batches)
+            parts = (partial(to_matrix(batch[0]), batch[1].to_numpy()) for batch in batches)
+            return _packed((part.astype(np.float64).ravel() for part in parts), combine)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed_sum(np.frombuffer(s.as_py()) for batch in batches for s in batch[0])
+            parts = (np.frombuffer(part.as_py()) for batch in batches for part in batch[0])
+            return _packed(parts, combine)
 
-        sums, count = self._vectors.mapInArrow(scan, "sum binary"), self._partitions
+        parts, count = self._vectors.mapInArrow(scan, _PART), self._partitions
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
-            sums = sums.repartition(count).mapInArrow(merge, "sum binary")
-        remaining = [np.frombuffer(row.sum) for row in sums.collect()]
+            parts = parts.repartition(count).mapInArrow(merge, _PART)
+        remaining = [np.frombuffer(row.part) for row in parts.collect()]
         if not remaining:
             raise ValueError(f"Nothing to fit on: no user has any {self.column}")
-        return np.sum(remaining, axis=0)
+        return reduce(combine, remaining)
 
     def sample_rows(self, size: int, seed: int) -> DataFrame:
         """About ``size`` rows, chosen by a hash of the user so that every run picks the same."""
@@ -93,7 +117,8 @@ class VectorTable:
 
     def some_distinct(self, count: int) -> np.ndarray:
         """The first ``count`` distinct vectors in sort order, or all if there are fewer."""
-        return to_matrix(self._vectors.distinct().orderBy(self.column).limit(count).toArrow()[0])
+        vectors = self.rows.select(self.column).distinct()
+        return to_matrix(vectors.orderBy(self.column).limit(count).toArrow()[0])
 
     def distinct(self, *keys: str) -> DataFrame:
         """One row per vector and ``keys``, with its lowest user and its users as ``weight``."""
@@ -114,14 +139,13 @@ class VectorTable:
 
     @cached_property
     def _vectors(self) -> DataFrame:
-        return self.rows.select(self.column)
+        return self.rows.select(self.column, F.xxhash64("user_id"))
 
     @cached_property
     def _partitions(self) -> int:
-        return self._vectors.rdd.getNumPartitions()
+        return self.rows.rdd.getNumPartitions()
 
 
-def _packed_sum(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = sum(arrays)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"sum": [total.astype(np.float64).tobytes()]})
+def _packed(parts: Iterator[np.ndarray], combine: Combine) -> Iterator[pa.RecordBatch]:
+    if (first := next(parts, None)) is not None:
+        yield pa.record_batch({"part": [reduce(combine, parts, first).tobytes()]})

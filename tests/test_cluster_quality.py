@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from marketloom.operators.clustering import centers, quality
+from marketloom.operators.clustering.estimates import Measurement, means_within
 from tests import brute_force
 from tests.builders import assignments, by_user, vectors
 from tests.comparison import rows_of
@@ -31,12 +32,26 @@ def test_degenerate_segmentations(spark, labels, expected):
 
 def test_the_sampled_silhouette_is_close_to_the_exact_one(spark):
     points, labels = brute_force.blobs(2500, seed=1, spread=0.3)
-    row = scores(spark, points, labels, sample_size=600).first()
+    row = scores(spark, points, labels, tolerance=0.02).first()
     assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.02)
     assert row.inertia == pytest.approx(brute_force.inertia(points, labels))
     assert row.calinski_harabasz == pytest.approx(brute_force.calinski_harabasz(points, labels))
 
 
+@pytest.mark.parametrize("tolerance", [0.02, 0.005, 0.0])
+def test_widely_spread_scores_are_measured_on_more_users(tolerance):
+    signs, measured = np.random.default_rng(0).choice([-1.0, 1.0], 3_000_000), {}
+    for spread in (0.05, 1.0):
+
+        def measure(size):
+            sample = measured[spread] = spread * signs[:size]
+            return Measurement(len(sample), [sample.mean()], sample.std())
+
+        (mean,) = means_within(tolerance, len(signs), measure)
+        assert mean == pytest.approx(spread * signs.mean(), abs=tolerance + 1e-12)
+    assert len(measured[1.0]) >= min(10 * len(measured[0.05]), len(signs))
+
+
 @pytest.mark.parametrize("block_size", [25, 10_000])
 def test_exact_silhouettes_with_large_small_and_lone_segments(spark, block_size):
     points = brute_force.odd_points(300, seed=2)

@@ -8,9 +8,6 @@ from marketloom.operators.clustering.vector_table import VectorTable
 from tests import brute_force
 from tests.builders import assignments, by_user, vectors
 
-# A sample far smaller than the table, as it is on real data.
-SMALL_SAMPLE = KMeansSettings(seeding_sample=150)
-
 
 def table_of(spark, points) -> VectorTable:
     return VectorTable.of(vectors(spark, points))
@@ -18,7 +15,7 @@ def table_of(spark, points) -> VectorTable:
 
 def test_planted_groups_are_found_and_numbered_by_size(spark):
     points, planted = brute_force.blobs(900, seed=1, groups=5, spread=0.03)
-    result = kmeans.kmeans_segments(table_of(spark, points), 5, SMALL_SAMPLE)
+    result = kmeans.kmeans_segments(table_of(spark, points), 5)
     found = by_user(result, "segment_id")
     assert len(set(zip(found, planted))) == 5
     assert list(np.bincount(found)) == sorted(np.bincount(planted), reverse=True)
@@ -26,24 +23,34 @@ def test_planted_groups_are_found_and_numbered_by_size(spark):
     assert by_user(result, "distance") == pytest.approx(np.linalg.norm(points - own_means, axis=1))
 
 
-def test_overlapping_groups_converge_on_all_points_not_just_the_sample(spark):
+def test_overlapping_groups_converge_on_all_points(spark):
     points, _ = brute_force.blobs(1500, seed=2, groups=7, spread=0.3)
-    found = by_user(kmeans.kmeans_segments(table_of(spark, points), 5, SMALL_SAMPLE), "segment_id")
+    found = by_user(kmeans.kmeans_segments(table_of(spark, points), 5), "segment_id")
     nearest = brute_force.distances(brute_force.means(points, found), points).argmin(axis=0)
     assert (nearest == found).mean() >= 0.99
     assert brute_force.inertia(points, found) <= 1.15 * brute_force.best_inertia(points, 5)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_thirty_users_apart_from_200_000_get_their_own_segment(spark, seed):
+    random = np.random.default_rng(seed)
+    planted = np.append(np.arange(199_970) % 4, [4] * 30)
+    points = random.uniform(0, 0.6, (5, 12))[planted] + random.normal(0, 0.002, (200_000, 12))
+    fit = kmeans.fit_kmeans(table_of(spark, points), [5], KMeansSettings(seed=seed))[5]
+    assert fit.sizes.min() == 30
+    assert fit.inertia == pytest.approx(brute_force.inertia(points, planted))
+
+
 def test_equal_sizes_are_numbered_by_lowest_user(spark):
     points = np.array([[9.0], [0.0], [5.0], [5.1], [0.1], [9.1]])
     found = by_user(kmeans.kmeans_segments(table_of(spark, points), 3), "segment_id")
     assert list(found) == [0, 1, 2, 2, 1, 0]
 
 
-def test_rare_profiles_that_the_sample_misses_still_fill_their_segments(spark):
+def test_rare_profiles_still_fill_their_segments(spark):
     points = np.zeros((3000, 2))
     points[[5, 1700]] = [[1, 0], [0, 1]]
-    found = by_user(kmeans.kmeans_segments(table_of(spark, points), 3, SMALL_SAMPLE), "segment_id")
+    found = by_user(kmeans.kmeans_segments(table_of(spark, points), 3), "segment_id")
     assert list(np.bincount(found)) == [2998, 1, 1]
 
 
@@ -60,12 +67,13 @@ def test_the_result_does_not_depend_on_partitioning(spark):
     assert np.array_equal(*(by_user(result, "segment_id") for result in results))
 
 
-def test_warm_start_follows_plain_lloyd_rounds_and_keeps_the_ids(spark):
+@pytest.mark.parametrize("max_shipped", [100, 2])
+def test_warm_start_follows_plain_lloyd_rounds_and_keeps_the_ids(spark, max_shipped):
     points, planted = brute_force.blobs(500, seed=4, spread=0.25)
     ids, stale = np.array([3, 7, 2**35]), (planted[:200] + (np.arange(200) % 4 == 0)) % 3
     profiles = table_of(spark, points)
     start = cluster_centers(profiles.rows, assignments(spark, ids[stale]))
-    result = kmeans.warm_start(profiles, start)
+    result = kmeans.warm_start(profiles, start, max_shipped=max_shipped)
 
     final = brute_force.lloyd(points, brute_force.means(points[:200], stale), tolerance=1e-4)
     expected = brute_force.distances(final, points)
@@ -89,7 +97,7 @@ def test_warm_start_without_centres_gives_no_rows(spark):
 
 def test_candidates_carry_the_measures_of_their_own_centres(spark):
     points, _ = brute_force.blobs(400, seed=5, groups=4, spread=0.05)
-    candidates = selection.score_candidates(table_of(spark, points), 2, 6, SMALL_SAMPLE)
+    candidates = selection.score_candidates(table_of(spark, points), 2, 6)
     rows = selection.candidate_table(spark, candidates).collect()
     assert [row.k for row in rows if row.chosen] == [4]
     largest = max(row.calinski_harabasz for row in rows)
