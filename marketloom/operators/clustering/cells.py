@@ -8,17 +8,19 @@ while the visitors stream past, and emits only what it learned about each visito
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.functions.vectors import Targets, pieces, to_matrix
+from marketloom.functions.vectors import Targets, elementwise, pieces, to_matrix
 from marketloom.operators.clustering.vector_table import VectorTable
+from marketloom.workspace import materialize
 
 CELL_SIZE = 2048
 
@@ -26,9 +28,14 @@ Batches = Iterator[pa.RecordBatch]
 Visit = Callable[[pa.RecordBatch, Batches], Batches]
 NodeTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# The tree is cut from a sample of at most 100 MB. Beyond 67 million profiles its cells grow.
+# A cell with more visitors than this is shared among several tasks.
+TASK_VISITORS = 65_536
+
+# A task cuts one oversized cell into at most about so many, by a sample of this size for each.
+_CELLS_PER_CUT = 256
 _SAMPLE_PER_CELL = 32
-_MAX_SAMPLE = 1 << 20
+
+_CUTS = "cell int, parent long, axis long, cut double"
 
 
 @dataclass(frozen=True)
@@ -37,37 +44,37 @@ class Cells:
 
     A node covers the box from ``low`` (exclusive) to ``high`` (inclusive). An inner node's children
     are ``first_child`` and the node after that; a leaf has -1 there, and its cell ``number``.
+    ``fitted`` holds the corners of the smaller boxes that just enclose each node's residents.
     """
 
     low: np.ndarray
     high: np.ndarray
     first_child: np.ndarray
-    number: np.ndarray
+    fitted: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def covering(cls, profiles: VectorTable, cell_size: int = CELL_SIZE) -> Cells:
-        """Cells of up to about ``cell_size``, cut by a sample that affects speed but no result.
+        """Cells of about ``cell_size`` and at most twice that. Their shape affects no result.
 
-        Equal profiles cannot be cut apart, so the caller must have merged them.
+        Each round counts all residents, and tasks cut the cells that are too large. Equal profiles
+        cannot be cut apart, so the caller must have merged them.
         """
-        wanted = min(_MAX_SAMPLE, profiles.size * _SAMPLE_PER_CELL // cell_size)
-        fits_one_cell = profiles.size <= cell_size
-        sample = np.empty((0, profiles.width)) if fits_one_cell else profiles.sample(wanted, seed=0)
-        per_cell = min(cell_size, _SAMPLE_PER_CELL)
-        everywhere = np.full(profiles.width, np.inf)
-        nodes, first_child = [(-everywhere, everywhere, np.arange(len(sample)))], []
-        while len(first_child) < len(nodes):
-            low, high, members = nodes[len(first_child)]
-            split = _best_split(sample[members]) if len(members) > per_cell else None
-            first_child.append(len(nodes) if split else -1)
-            if split:
-                axis, cut = split
-                on_axis, below = np.arange(len(low)) == axis, sample[members, axis] <= cut
-                nodes.append((low, np.where(on_axis, cut, high), members[below]))
-                nodes.append((np.where(on_axis, cut, low), high, members[~below]))
-        lows, highs, _ = zip(*nodes)
-        numbers = np.cumsum(np.array(first_child) < 0, dtype=np.int32) - 1
-        return cls(np.array(lows), np.array(highs), np.array(first_child), numbers)
+        everywhere = np.full((1, profiles.width), np.inf)
+        cells, sizes = cls(-everywhere, everywhere, np.array([-1])), np.array([profiles.size])
+        oversized = sizes > cell_size
+        while oversized.any():
+            cuts = cells._cuts(profiles.rows, sizes * oversized, cell_size)
+            if not len(cuts):
+                break
+            cells = cells._grown(cuts)
+            cells, census = cells.fitted_to(cells.settle(profiles.rows), F.count("*").alias("size"))
+            sizes = np.bincount(census["cell"].to_numpy(), census["size"].to_numpy(), cells.count)
+            oversized = sizes > 2 * cell_size
+        return cells
+
+    @cached_property
+    def number(self) -> np.ndarray:
+        return np.cumsum(self.first_child < 0, dtype=np.int32) - 1
 
     @property
     def count(self) -> int:
@@ -89,6 +96,29 @@ class Cells:
 
         return profiles.withColumn("cell", home("profile"))
 
+    def fitted_to(self, residents: DataFrame, *figures: Column) -> tuple[Cells, pa.Table]:
+        """The tree with boxes around the settled ``residents``, and ``figures`` for each cell."""
+        width, ends = self.low.shape[1], ("min", "max")
+        corners = (elementwise(end + "(profile[{i}])", width).alias(end) for end in ends)
+        census = residents.groupBy("cell").agg(*corners, *figures).toArrow()
+        low, high = np.full_like(self.low, np.inf), np.full_like(self.low, -np.inf)
+        if len(census):
+            leaves = np.flatnonzero(self.first_child < 0)[census["cell"].to_numpy()]
+            low[leaves], high[leaves] = to_matrix(census["min"]), to_matrix(census["max"])
+        for parents in reversed(self.inner_levels()):
+            first = self.first_child[parents]
+            low[parents] = np.minimum(low[first], low[first + 1])
+            high[parents] = np.maximum(high[first], high[first + 1])
+        return replace(self, fitted=(low, high)), census
+
+    def inner_levels(self) -> list[np.ndarray]:
+        """The inner nodes by depth, from the root down."""
+        levels, nodes = [], np.array([0])
+        while len(nodes := nodes[self.first_child[nodes] >= 0]):
+            levels.append(nodes)
+            nodes = np.append(self.first_child[nodes], self.first_child[nodes] + 1)
+        return levels
+
     def fan_out(self, batch: pa.RecordBatch, radii: np.ndarray) -> pa.RecordBatch:
         """Repeat each row of ``batch`` for every cell within its radius, adding that ``cell``."""
         rows, leaves = self.reach(to_matrix(batch["profile"]), radii)
@@ -98,14 +128,45 @@ class Cells:
         self, points: np.ndarray, radii: np.ndarray, stops: NodeTest | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a leaf within its radius, or a node above where it ``stops``."""
+        low, high = self.fitted or (self.low, self.high)
 
         def within(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             at = points[rows]
-            gaps = at - at.clip(self.low[nodes], self.high[nodes])
+            gaps = at - at.clip(low[nodes], high[nodes])
             return np.einsum("ij,ij->i", gaps, gaps) <= radii[rows] ** 2
 
         return self._descend(len(points), within, stops)
 
+    def _cuts(self, profiles: DataFrame, sizes: np.ndarray, cell_size: int) -> pa.Table:
+        """How to divide each cell whose entry in ``sizes`` is not 0."""
+        per_cell = min(cell_size, _SAMPLE_PER_CELL)
+        shares = np.minimum(sizes / cell_size, _CELLS_PER_CUT) * per_cell / sizes.clip(min=1)
+
+        def draw(batches: Batches) -> Batches:
+            for batch in batches:
+                yield batch.filter(batch["draw"].to_numpy() < shares[batch["cell"].to_numpy()])
+
+        chance = F.shiftrightunsigned(F.xxhash64("user_id"), 11) / 2**53
+        settled = self.settle(profiles.select("profile", chance.alias("draw")))
+        samples = settled.mapInArrow(draw, settled.schema).groupBy("cell")
+        return samples.applyInArrow(lambda sample: _divide(sample, per_cell), _CUTS).toArrow()
+
+    def _grown(self, cuts: pa.Table) -> Cells:
+        """The tree with two more nodes for each row of ``_divide``."""
+        added = ((0, 2 * len(cuts)), (0, 0))
+        low, high = np.pad(self.low, added), np.pad(self.high, added)
+        first_child = np.pad(self.first_child, added[0], constant_values=-1)
+        leaves, subtrees = np.flatnonzero(self.first_child < 0), {}
+        ordered = cuts.sort_by([("cell", "ascending"), ("parent", "ascending")]).to_pydict()
+        new_pairs = range(len(self.low), len(low), 2)
+        for left, cell, parent, axis, cut in zip(new_pairs, *ordered.values()):
+            nodes = subtrees.setdefault(cell, [leaves[cell]])
+            first_child[nodes[parent]] = left
+            low[left : left + 2], high[left : left + 2] = low[nodes[parent]], high[nodes[parent]]
+            high[left, axis] = low[left + 1, axis] = cut
+            nodes += [left, left + 1]
+        return Cells(low, high, first_child)
+
     def _descend(
         self, count: int, enters: NodeTest, stops: NodeTest | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +214,41 @@ def visit_cells(
     )
 
 
+def visit_busy_cells(
+    residents: DataFrame,
+    visitors: DataFrame,
+    cells: int,
+    visit: Visit,
+    schema: StructType | str,
+    task_visitors: int = TASK_VISITORS,
+) -> DataFrame:
+    """Like ``visit_cells``, for a ``visit`` that treats each visitor on its own.
+
+    A cell with more than ``task_visitors`` is copied, and its visitors are dealt to the copies.
+    """
+    visitors = materialize(visitors)
+    counts = visitors.groupBy("cell").count().where(F.col("count") > task_visitors).toArrow()
+    if not len(counts):
+        return visit_cells(residents, visitors, cells, visit, schema)
+    copies = counts["count"].to_numpy() // task_visitors + 1
+    numbers = {"cell": counts["cell"], "copies": copies, "first": cells + copies.cumsum() - copies}
+    # This has fewer rows than the tree that every task already holds.
+    busy = F.broadcast(residents.sparkSession.createDataFrame(pa.table(numbers)))
+
+    def moved(rows: DataFrame, copy: Column) -> DataFrame:
+        copied = rows.join(busy, "cell", "left").withColumn("copy", copy)
+        cell = F.expr("int(coalesce(first + copy, cell))")
+        return copied.withColumn("cell", cell).select(rows.columns)
+
+    return visit_cells(
+        moved(residents, F.expr("explode_outer(sequence(0, copies - 1))")),
+        moved(visitors, F.expr("pmod(xxhash64(profile), copies)")),
+        cells + int(copies.sum()),
+        visit,
+        schema,
+    )
+
+
 def measure_against(residents: pa.RecordBatch) -> Callable[[pa.RecordBatch], np.ndarray]:
     """A function from visitors to their squared distances, with a column for each resident."""
     targets = Targets(to_matrix(residents["profile"]))
@@ -164,6 +260,19 @@ def to_every_cell(visitors: DataFrame, cells: int) -> DataFrame:
     return visitors.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
 
 
+def _divide(sample: pa.Table, per_cell: int) -> pa.Table:
+    """Cut one cell's sample into parts of ``per_cell``. Part 0 is the cell, and a cut adds two."""
+    points, cell = to_matrix(sample["profile"]), sample["cell"][0].as_py()
+    parts, cuts = [np.arange(len(points))], []
+    for parent, members in enumerate(parts):
+        if len(members) > per_cell and (split := _best_split(points[members])):
+            below = points[members, split[0]] <= split[1]
+            parts += [members[below], members[~below]]
+            cuts.append({"cell": cell, "parent": parent, "axis": split[0], "cut": split[1]})
+    types = {"cell": pa.int32(), "parent": pa.int64(), "axis": pa.int64(), "cut": pa.float64()}
+    return pa.Table.from_pylist(cuts, pa.schema(types))
+
+
 def _best_split(points: np.ndarray) -> tuple[int, float] | None:
     """The axis and position of the cut that removes the most variance (Otsu, 1979).
 

@@ -21,7 +21,7 @@ from marketloom.operators.clustering.cells import (
     Batches,
     Cells,
     measure_against,
-    visit_cells,
+    visit_busy_cells,
 )
 from marketloom.operators.clustering.components import connected_components, merge_labels
 from marketloom.operators.clustering.kmeans import KMeansSettings, kmeans_segments
@@ -64,7 +64,7 @@ class Density:
         reach = Reach.among(self.points, self.cells, radius)
         seekers, schema = self.points.select("user_id", "profile"), "user_id string, users double"
         verdicts = (
-            visit_cells(self.points, reach.visits(seekers), self.cells.count, count, schema)
+            visit_busy_cells(self.points, reach.visits(seekers), self.cells.count, count, schema)
             .union(reach.clumps(seekers).select("user_id", "users"))
             .groupBy("user_id")
             .agg((F.sum("users") >= min_samples).alias("core"))
@@ -141,7 +141,7 @@ class Density:
         cores, seekers = classified.where("core"), classified.select(columns)
         reach = Reach.among(cores, self.cells, radius)
         return (
-            visit_cells(cores, reach.visits(seekers), self.cells.count, link, schema)
+            visit_busy_cells(cores, reach.visits(seekers), self.cells.count, link, schema)
             .union(reach.clumps(seekers).select(*columns, "lowest_user"))
             .groupBy(columns)
             .agg(F.sort_array(F.collect_set("patch")).alias("patches"))

@@ -8,14 +8,14 @@ one step, which keeps the work for such a group linear in its size rather than q
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.vectors import elementwise, pieces, to_matrix
+from marketloom.functions.vectors import pieces, to_matrix
 from marketloom.operators.clustering.cells import Batches, Cells
 
 # Profiles are sent in pieces sized for this many visits each. They may make any number.
@@ -35,31 +35,22 @@ class Reach:
     @classmethod
     def among(cls, residents: DataFrame, cells: Cells, radius: float) -> Reach:
         """Summarize weighted, settled ``residents`` in one row per cell, and sum up the tree."""
-        width = cells.low.shape[1]
-        census = residents.groupBy("cell").agg(
-            elementwise("min(profile[{i}])", width),
-            elementwise("max(profile[{i}])", width),
-            F.sum("weight"),
-            F.min("user_id"),
-        )
-        low, high = np.full_like(cells.low, np.inf), np.full_like(cells.low, -np.inf)
-        users, lowest = np.zeros(len(low)), [None] * len(low)
+        figures = F.sum("weight").alias("users"), F.min("user_id").alias("lowest")
+        cells, census = cells.fitted_to(residents, *figures)
+        low, high = cells.fitted
+        users, lowest = np.zeros(len(low)), np.full(len(low), None)
         is_leaf = cells.first_child < 0
-        leaves = np.flatnonzero(is_leaf)
-        for cell, *summary in census.collect():
-            leaf = leaves[cell]
-            low[leaf], high[leaf], users[leaf], lowest[leaf] = summary
+        leaves = np.flatnonzero(is_leaf)[census["cell"].to_numpy()]
+        users[leaves], lowest[leaves] = census["users"].to_numpy(), census["lowest"].to_numpy()
         for node in np.flatnonzero(~is_leaf)[::-1]:
             both = slice(cells.first_child[node], cells.first_child[node] + 2)
-            low[node], high[node] = low[both].min(axis=0), high[both].max(axis=0)
             users[node] = users[both].sum()
             lowest[node] = min((user for user in lowest[both] if user is not None), default=None)
         is_clump = ~is_leaf & (np.linalg.norm(high - low, axis=1) <= radius)
         # A clump within a clump goes by the outer one's name.
         for node in np.flatnonzero(is_clump):
             lowest[cells.first_child[node]] = lowest[cells.first_child[node] + 1] = lowest[node]
-        fitted = replace(cells, low=low, high=high)
-        return cls(fitted, users, pa.array(lowest, pa.string()), is_clump, radius)
+        return cls(cells, users, pa.array(lowest, pa.string()), is_clump, radius)
 
     def visits(self, profiles: DataFrame) -> DataFrame:
         """One row per profile and ``cell`` in its reach, apart from those of its ``clumps``."""
@@ -92,10 +83,12 @@ class Reach:
                 yield piece.take(rows[wanted]), nodes[wanted]
 
     def _descend(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low, high = self.cells.fitted
+
         def covers_clump(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             covers, clumps = np.zeros(len(rows), bool), self.is_clump[nodes]
             at, boxes = points[rows[clumps]], nodes[clumps]
-            to_far_corner = np.maximum(at - self.cells.low[boxes], self.cells.high[boxes] - at)
+            to_far_corner = np.maximum(at - low[boxes], high[boxes] - at)
             covers[clumps] = np.linalg.norm(to_far_corner, axis=1) <= self.radius
             return covers
 

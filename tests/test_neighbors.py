@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.operators.clustering import maps, neighbors
-from marketloom.operators.clustering.cells import Cells
+from marketloom.operators.clustering.cells import Cells, visit_busy_cells
 from marketloom.operators.clustering.reach import Reach
 from marketloom.operators.clustering.vector_table import VectorTable
 from tests import brute_force
@@ -77,6 +79,24 @@ def test_cells_are_small_and_a_profile_visits_few_of_them(spark):
     assert Reach.among(residents, cells, 0.02).visits(profiles.rows).count() <= 3 * profiles.size
 
 
+def test_cells_are_cut_again_until_none_is_oversized(spark):
+    profiles = VectorTable.of(vectors(spark, brute_force.blobs(40_000, seed=8, width=12)[0]))
+    cells = Cells.covering(profiles, cell_size=40)
+    sizes = np.bincount(by_user(cells.settle(profiles.rows), "cell"))
+    assert len(sizes) == cells.count and sizes.max() <= 2 * 40
+
+
+def test_the_visitors_of_a_busy_cell_are_shared_among_tasks(spark):
+    def visit(held, visitors):
+        yield pa.record_batch({"residents": [len(held)], "visitors": [sum(map(len, visitors))]})
+
+    users = vectors(spark, brute_force.blobs(1000, seed=9, width=12)[0])
+    users = users.withColumn("cell", F.expr("int(user_id < 'u00050')"))
+    visits = rows_of(visit_busy_cells(users, users, 2, visit, "residents long, visitors long", 100))
+    assert visits[0] == (50, 50) and {residents for residents, _ in visits[1:]} == {950}
+    assert sum(size for _, size in visits) == 1000 and max(size for _, size in visits) < 140
+
+
 def test_thousands_of_near_copies_take_each_other_in_one_step(spark):
     profiles = VectorTable.of(vectors(spark, np.random.default_rng(7).normal(0, 1e-4, (4000, 12))))
     cells = Cells.covering(profiles, cell_size=64)
@@ -109,13 +129,13 @@ def test_the_neighbour_map_keeps_more_neighbours_than_the_principal_map(spark):
     layout = maps.neighbor_map(profiles, assignments(spark, labels), settings).toArrow()
     users, centers = places_of(layout, "user"), places_of(layout, "center")
     baseline = brute_force.neighbors_kept(points, brute_force.principal_coordinates(points, 2))
-    assert brute_force.neighbors_kept(points, users) >= 1.5 * baseline
+    assert brute_force.neighbors_kept(points, users) >= max(0.45, 1.5 * baseline)
     assert np.array_equal(labels[brute_force.distances(centers, users).argmin(axis=1)], range(8))
 
 
 @pytest.mark.parametrize("points", [np.ones((3, 4)), np.array([[0.0, 0], [0, 0], [1, 2]])])
 def test_equal_profiles_share_a_place_on_the_neighbour_map(spark, points):
-    profiles, settings = VectorTable.of(vectors(spark, points)), maps.MapSettings(rounds=1)
+    profiles, settings = VectorTable.of(vectors(spark, points)), maps.MapSettings(steps=5)
     layout = maps.neighbor_map(profiles, assignments(spark, [0, 1]), settings).toArrow()
     users = places_of(layout, "user")
     assert len(layout) == 5 and np.isfinite(users).all() and np.array_equal(users[0], users[1])
