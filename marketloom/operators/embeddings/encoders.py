@@ -16,11 +16,14 @@ from marketloom.functions.joins import lookup_join
 from marketloom.functions.text import WHITE_SPACE, words
 from marketloom.functions.vectors import elementwise, to_lists, to_matrix, unit_rows
 
-# The largest vocabulary that is sent to the tasks: about 50 MB at 64 weights a word.
-MAX_SHIPPED_WORDS = 100_000
+# The largest vocabulary that is sent to the tasks, counting its words and their weights.
+MAX_SHIPPED_BYTES = 64 << 20
 
 
 class Encoder(Protocol):
+    """``name`` tells encoders apart: those with the same one must give the same vectors."""
+
+    name: str
     width: int
 
     def encode(self, queries: DataFrame) -> DataFrame:
@@ -58,17 +61,23 @@ class WordVectorModel:
 class WordVectorEncoder:
     """Encodes with a table of ``word`` and ``weights``, and also adds ``known_words``.
 
-    A vocabulary of up to ``max_shipped_words`` goes to the tasks, which encode their rows where
+    A vocabulary of up to ``max_shipped_bytes`` goes to the tasks, which encode their rows where
     they are: that costs less than shuffling a vector to each row. A larger one is joined.
     """
 
-    def __init__(self, word_vectors: DataFrame, max_shipped_words: int = MAX_SHIPPED_WORDS) -> None:
-        head = word_vectors.select("word", "weights").limit(max_shipped_words + 1).toArrow()
-        if not len(head):
+    def __init__(self, word_vectors: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_BYTES) -> None:
+        self.word_vectors, self.model = word_vectors.select("word", "weights"), None
+        self.width, size, checksum = word_vectors.selectExpr(
+            "max(size(weights))",
+            "sum(octet_length(word) + 8 * size(weights))",
+            "hex(bit_xor(xxhash64(word, weights)))",
+        ).first()
+        if size is None:
             raise ValueError("The word vector table is empty")
-        model = WordVectorModel(head["word"].combine_chunks(), to_matrix(head["weights"]))
-        self.word_vectors, self.width = word_vectors, model.weights.shape[1]
-        self.model = model if len(head) <= max_shipped_words else None
+        self.name = f"word vectors {checksum}"
+        if size <= max_shipped_bytes:
+            held = self.word_vectors.toArrow()
+            self.model = WordVectorModel(held["word"].combine_chunks(), to_matrix(held["weights"]))
 
     def encode(self, queries: DataFrame) -> DataFrame:
         return self._encode_in_place(queries) if self.model else self._encode_by_join(queries)
@@ -76,7 +85,7 @@ class WordVectorEncoder:
     def as_sentence_model(self) -> Encoder:
         """The same vectors behind the sentence model interface, if the vocabulary fits a task."""
         model = self.model
-        return ModelEncoder(lambda: model, self.width) if model else self
+        return ModelEncoder(self.name, lambda: model, self.width) if model else self
 
     def _encode_in_place(self, queries: DataFrame) -> DataFrame:
         model = self.model
@@ -115,6 +124,7 @@ class ModelEncoder:
     wrong shape, fails the job.
     """
 
+    name: str
     load_model: Callable[[], SentenceModel]
     width: int
     batch_size: int = 1024
@@ -141,6 +151,7 @@ class ModelEncoder:
 class StoredEncoder:
     """Looks queries up in a table of ``query`` and ``embedding``; others are left out."""
 
+    name: str
     vectors: DataFrame
     width: int
 
@@ -158,4 +169,4 @@ def sentence_transformer(name_or_path: str, width: int) -> ModelEncoder:
             raise ImportError("Install marketloom[models] on the executors") from error
         return SentenceTransformer(name_or_path)
 
-    return ModelEncoder(load_model, width)
+    return ModelEncoder(name_or_path, load_model, width)

@@ -14,6 +14,7 @@ QUERY_VECTOR = "query string, embedding array<double>, encoded_in int"
 USER_VECTOR = """
     user_id string, query_count bigint, embedding array<double>,
     fresh_queries bigint, added_in int, updated_in int"""
+STORE_STATE = "encoder string, width int, last_run int"
 
 
 def query_embeddings(queries: DataFrame, encoder: Encoder) -> DataFrame:
@@ -39,13 +40,25 @@ def user_embeddings(queries: DataFrame, encoder: Encoder) -> DataFrame:
 class VectorStore:
     """Query and user vectors kept between runs, so that no query is encoded twice.
 
-    The caller numbers the runs. Repeating one, also after it stopped midway, gives the same tables.
+    A store belongs to the encoder that first used it; opening it with another is an error.
+    Runs are numbered. Repeating one, also after it stopped midway, gives the same tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, encoder: Encoder) -> None:
         self.encoder = encoder
         self.queries = KeyedTable(spark, f"{folder}/query_vectors", QUERY_VECTOR, ["query"])
         self.users = KeyedTable(spark, f"{folder}/user_vectors", USER_VECTOR, ["user_id"])
+        self._state = KeyedTable(spark, f"{folder}/store_state", STORE_STATE, ["encoder"])
+        state = self._state.read().first()
+        if not state:
+            self._finish(run=-1)
+        elif (state.encoder, state.width) == (encoder.name, encoder.width):
+            self.last_run = state.last_run
+        else:
+            raise ValueError(
+                f"{folder} holds vectors of {state.encoder!r} with {state.width} values, not of "
+                f"{encoder.name!r} with {encoder.width}; use another folder for these"
+            )
 
     def encode_new_queries(self, queries: DataFrame, run: int) -> None:
         unseen = queries.select("query").distinct().join(self.queries.read(), "query", "left_anti")
@@ -65,9 +78,10 @@ class VectorStore:
             .where("query_count is null or total > query_count")
             .selectExpr("user_id", "fresh_queries", f"coalesce(added_in, {run:d}) as added_in")
         )
-        encoder = StoredEncoder(stored, self.encoder.width)
+        encoder = StoredEncoder(self.encoder.name, stored, self.encoder.width)
         vectors = user_embeddings(queries.join(changed, "user_id", "left_semi"), encoder)
         self.users.upsert(vectors.join(changed, "user_id").withColumn("updated_in", F.lit(run)))
+        self._finish(max(run, self.last_run))
 
     def users_after(self, run: int) -> DataFrame:
         """The stored users, with what the latest run did to each of them."""
@@ -79,3 +93,9 @@ class VectorStore:
             f"if(updated_in = {run:d}, fresh_queries, 0) as fresh_queries",
             "embedding",
         )
+
+    def _finish(self, run: int) -> None:
+        values = [self.encoder.name, self.encoder.width, run]
+        state = self._state.spark.sql("select ? as encoder, ? as width, ? as last_run", args=values)
+        self._state.replace(state)
+        self.last_run = run

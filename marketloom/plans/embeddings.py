@@ -51,19 +51,21 @@ def sentence_model_embeddings(
     out_dir: str | None = None,
     model: str | None = None,
     width: int = 768,
-    run: int = 1,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Encode the queries that are not stored yet with a sentence model, and store their vectors.
 
-    ``model`` names a sentence-transformers model that gives ``width`` numbers. Without one, the
-    ``word_vectors`` table serves as a static sentence model.
+    Pass any ``encoder``, or name a sentence-transformers ``model`` that gives ``width`` numbers.
+    Without either, the ``word_vectors`` table serves as a static sentence model. A folder that
+    holds the vectors of another model is refused.
     """
+    if model and encoder:
+        raise ValueError("Give either a model or an encoder, not both")
     if model:
         encoder = sentence_transformer(model, width)
-    else:
-        encoder = default_encoder(spark, data_dir).as_sentence_model()
+    encoder = encoder or default_encoder(spark, data_dir).as_sentence_model()
     store = users.VectorStore(spark, output_folder(spark, out_dir, "vectors"), encoder)
-    store.encode_new_queries(_queries(spark, data_dir), run)
+    store.encode_new_queries(_queries(spark, data_dir), store.last_run + 1)
     return store.queries.read().select("query", "embedding")
 
 
@@ -72,20 +74,21 @@ def user_embeddings_refresh(
     data_dir: str,
     out_dir: str | None = None,
     encoder: Encoder | None = None,
-    run: int = 1,
+    run: int | None = None,
     backfill_before: datetime = BACKFILL_TIME,
 ) -> DataFrame:
     """Bring stored query and user vectors up to date, encoding only queries not seen before.
 
-    Give each run a higher number than the last. If there are no stored vectors yet, a run 0 first
-    stores those of the sessions from before ``backfill_before``.
+    Each call is the next run, unless ``run`` asks to repeat one. If there are no stored vectors
+    yet, a run 0 first stores those of the sessions from before ``backfill_before``.
     """
     sessions = read_table(spark, data_dir, "user_sessions")
     encoder = encoder or default_encoder(spark, data_dir)
     store = users.VectorStore(spark, output_folder(spark, out_dir, "vectors"), encoder)
-    if not store.users.exists():
+    if store.last_run < 0:
         earlier = sessions.where(F.col("searched_at") < instant(backfill_before))
         store.refresh(query_spellings(earlier), run=0)
+    run = store.last_run + 1 if run is None else run
     store.refresh(query_spellings(sessions), run)
     return store.users_after(run)
 

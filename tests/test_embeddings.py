@@ -3,24 +3,26 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.operators.embeddings import encoders, profiles, topics
 from marketloom.operators.embeddings.encoders import ModelEncoder, WordVectorEncoder
 from marketloom.plans import behavior, behavior_sql, embeddings, embeddings_sql
 from marketloom.sources.tables import read_table
 from tests import brute_force
-from tests.builders import by_user, failing_write, vectors
+from tests.builders import by_user, failing_write, vectors, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.odd_tables import ODD_TABLES
 
 
-def encoder_of(encode, width=2) -> ModelEncoder:
-    return ModelEncoder(lambda: SimpleNamespace(encode=encode), width, batch_size=2)
+def encoder_of(encode, width=2, name="test model") -> ModelEncoder:
+    return ModelEncoder(name, lambda: SimpleNamespace(encode=encode), width, batch_size=2)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_a_vocabulary_too_large_to_ship_is_joined(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    encoder = WordVectorEncoder(read_table(spark, data_dir, "word_vectors"), max_shipped_words=3)
+    encoder = WordVectorEncoder(read_table(spark, data_dir, "word_vectors"), max_shipped_bytes=30)
     assert encoder.model is None
     expected = run_sql(data_dir, embeddings_sql.QUERY_EMBEDDINGS)
     assert_same_rows(embeddings.query_embeddings(spark, data_dir, encoder), expected)
@@ -40,12 +42,41 @@ def test_no_query_is_encoded_twice_across_runs(spark, odd_dir, tmp_path):
 
     for _ in range(2):
         encoder = encoder_of(encode)
-        users = embeddings.user_embeddings_refresh(spark, odd_dir, str(tmp_path), encoder)
-    stored = embeddings.sentence_model_embeddings(spark, odd_dir, str(tmp_path), "never-loaded")
+        users = embeddings.user_embeddings_refresh(spark, odd_dir, str(tmp_path), encoder, run=1)
+    stored = embeddings.sentence_model_embeddings(spark, odd_dir, str(tmp_path), encoder=encoder)
     assert encoded.value == stored.count() == 7
     assert ("ann", "updated", 3, 1, [8.0, 1.0]) in rows_of(users)
 
 
+def test_stored_vectors_are_not_served_for_another_model(spark, odd_dir, tmp_path):
+    def encode(texts):
+        return [[len(text), 1] for text in texts]
+
+    embeddings.sentence_model_embeddings(spark, odd_dir, str(tmp_path), encoder=encoder_of(encode))
+    for other in (encoder_of(encode, name="other"), encoder_of(encode, width=3), None):
+        with pytest.raises(ValueError, match="holds vectors of 'test model' with 2 values"):
+            embeddings.sentence_model_embeddings(spark, odd_dir, str(tmp_path), encoder=other)
+
+
+def test_each_refresh_reports_only_its_own_changes(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **ODD_TABLES)
+
+    def changes():
+        users = embeddings.user_embeddings_refresh(spark, data_dir, f"{tmp_path}/vectors")
+        return rows_of(users.where("status != 'unchanged'").select("user_id", "status"))
+
+    def search(user, text):
+        dated = read_table(spark, data_dir, "user_sessions").dropna(subset="searched_at")
+        session = dated.limit(1).withColumns({"user_id": F.lit(user), "search_query": F.lit(text)})
+        session.write.mode("append").parquet(f"{data_dir}/user_sessions.parquet")
+
+    assert ("ann", "updated") in changes()
+    search("zoe", "first words")
+    assert changes() == [("zoe", "new")]
+    search("zoe", "more words")
+    assert changes() == [("zoe", "updated")]
+
+
 @pytest.mark.parametrize(
     ("encode", "message"),
     [
