@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import instant
 from marketloom.functions.joins import lookup_join
-from marketloom.functions.ranking import over_report, ranked, top_per_group
+from marketloom.functions.ranking import top_per_group, with_row_number
 from marketloom.sources.files import csv_reader
 from marketloom.sources.schemas import INPUT_TABLES, USER_DOCUMENT, conform
 
@@ -55,5 +55,6 @@ def users_in_segment(documents: DataFrame, name: str | None = None, size: int =
 def segment_counts(documents: DataFrame) -> DataFrame:
     """Users per segment name, with the overall total. Segments that share a name merge."""
     counts = documents.groupBy("segment_name").agg(F.count("*").alias("user_count"))
-    counts = counts.withColumn("total_users", over_report(F.sum("user_count")))
-    return ranked(counts, F.desc("user_count"), "segment_name")
+    ranks = with_row_number(counts, "position", F.desc("user_count"), "segment_name")
+    total = ranks.agg(F.sum("user_count")).scalar().alias("total_users")
+    return ranks.select(*counts.columns, total, F.expr("int(position + 1) as rank_no"))

@@ -1,4 +1,7 @@
-"""Queries and jobs that describe, export and publish the segments in ``segment_labels``."""
+"""Queries and jobs that describe, export and publish the segments in ``segment_labels``.
+
+Given ``documents_dir``, the ``out_dir`` of ``segment_publish_job``, lookups read only its table.
+"""
 
 from __future__ import annotations
 
@@ -68,15 +71,24 @@ def segment_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return description.weekly_revenue(_labels(spark, data_dir), sessions)
 
 
-def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_counts(
+    spark: SparkSession, data_dir: str, documents_dir: str | None = None
+) -> DataFrame:
     """The number of users under each published segment name."""
-    return publishing.segment_counts(_labels(spark, data_dir))
+    users = _published(spark, documents_dir) if documents_dir else _labels(spark, data_dir)
+    return publishing.segment_counts(users)
 
 
 def users_in_segment(
-    spark: SparkSession, data_dir: str, name: str | None = None, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    name: str | None = None,
+    size: int = 10,
+    documents_dir: str | None = None,
 ) -> DataFrame:
     """Some users of the segment published as ``name``, or of each segment name."""
+    if documents_dir:
+        return publishing.users_in_segment(_published(spark, documents_dir), name, size)
     labels = _labels(spark, data_dir)
     documents = publishing.user_documents(labels, _statistics(spark, data_dir, labels), RUN_TIME)
     return publishing.users_in_segment(documents, name, size)
@@ -108,7 +120,7 @@ def segment_publish_job(
     else:
         lines = read_table(spark, data_dir, "segment_labels")
     labels = current_labels(lines)
-    table = KeyedTable(spark, f"{folder}/user_documents", USER_DOCUMENT, ["user_id"])
+    table = _document_table(spark, folder)
     statistics = _statistics(spark, data_dir, labels)
     table.replace(publishing.user_documents(labels, statistics, created_at))
     stored = table.read()
@@ -119,6 +131,17 @@ def segment_publish_job(
     return stored
 
 
+def _document_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/user_documents", USER_DOCUMENT, ["user_id"])
+
+
+def _published(spark: SparkSession, documents_dir: str) -> DataFrame:
+    table = _document_table(spark, documents_dir)
+    if not table.exists():
+        raise FileNotFoundError(f"No user documents have been published in {documents_dir}")
+    return table.read()
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_labels(read_table(spark, data_dir, "segment_labels"))
 

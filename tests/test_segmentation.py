@@ -1,10 +1,11 @@
 import json
+from collections import Counter
 from datetime import date
 
 import numpy as np
 import pytest
 
-from marketloom.plans import segmentation, segments_sql
+from marketloom.plans import segmentation, segments, segments_sql
 from tests import brute_force
 from tests.builders import session, write_tables
 from tests.comparison import rows_of, run_sql
@@ -75,6 +76,18 @@ def test_keyword_segments_are_a_good_clustering_with_the_right_names(spark, smal
     assert sorted(set(zip(labels, names))) == rows_of(expected)
 
 
+def test_a_fresh_segmentation_is_looked_up_in_what_was_published(spark, persona_dir, tmp_path):
+    folder = str(tmp_path)
+    assigned = segmentation.segment_users(spark, persona_dir, folder, k=3).collect()
+    segments.segment_publish_job(spark, persona_dir, folder, f"{folder}/assignments")
+    names = Counter(row.segment_name for row in assigned)
+    counts = segments.segment_counts(spark, "no such folder", documents_dir=folder)
+    assert {row.segment_name: row.user_count for row in counts.collect()} == names
+    users = segments.users_in_segment(spark, "no such folder", min(names), 3, folder)
+    expected = sorted((row.user_id,) for row in assigned if row.segment_name == min(names))
+    assert rows_of(users.select("user_id")) == expected[:3]
+
+
 def test_two_kinds_of_identical_users_are_too_few(spark, tmp_path):
     sessions = [session(str(at), "2024-12-01", ["yoga", "laptop"][at % 2]) for at in range(8)]
     with pytest.raises(ValueError, match="3 distinct profiles"):
