@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 
 
-def exact_ratio(
+def exact_ratio(numerator: str, denominator: str, **rounding: int) -> Column:
+    """``exact_ratio_sql`` as a column."""
+    return F.expr(exact_ratio_sql(numerator, denominator, **rounding))
+
+
+def exact_ratio_sql(
     numerator: str,
     denominator: str,
     *,
     places: int = 2,
     precision: int = 20,
     half_even: bool = False,
-) -> Column:
+) -> str:
     """The quotient of two amounts or counts as a decimal, rounded once; null if dividing by 0.
 
     Spark rounds a wide decimal quotient to six places, so rounding that again can be a cent
@@ -32,8 +37,8 @@ def exact_ratio(
     whole = f"try_divide({dividend} - {remainder}, {divisor})"
     quarters = f"({whole} * 4 + 2 + int(sign({remainder} * 2 - {divisor})))"
     sign = f"int(sign({numerator}) * sign({denominator}))"
-    rounded = F.expr(f"{rule}({quarters} * {sign} / {4 * scale}, {places})")
-    return rounded.cast(f"decimal({precision},{places})")
+    rounded = f"{rule}({quarters} * {sign} / {4 * scale}, {places})"
+    return f"cast({rounded} as decimal({precision},{places}))"
 
 
 def percentage(part: str, whole: str) -> Column:

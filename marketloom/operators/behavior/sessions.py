@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import instant
 from marketloom.functions.ranking import with_running_total
 from marketloom.functions.text import stripped
+from marketloom.workspace import materialize
 
 MIN_QUERY_LENGTH = 3
 
@@ -49,6 +50,7 @@ def session_history(
             history = history.join(users, "user_id", "left_semi")
     elif users:
         history = history.where(F.col("user_id").isin(*users))
+    history = materialize(history)
     instants = history.groupBy("searched_at").count()
     ranks = with_running_total(instants, "later", "count", F.desc("searched_at"))
     recency_rank = (F.col("later") + 1).alias("recency_rank")

@@ -43,16 +43,13 @@ def product_demand(shop: Shop) -> DataFrame:
 
 def gmv_by_country(shop: Shop) -> DataFrame:
     """GMV per country, and its share of all sales, including those of unknown stores."""
-    by_store = (
-        product_demand(shop)
-        .join(shop.catalog(), "product_id")
-        .groupBy("store_id")
-        .agg(F.expr("sum(units * unit_price) as gmv"))
-    )
     by_country = (
-        by_store.join(shop.located_stores(), "store_id", "left")
+        shop.with_store(product_demand(shop).join(shop.catalog(), "product_id"), "left")
+        .withColumn("country_id", F.expr("if(country is null, null, country_id)"))
         .groupBy("country_id", F.col("country").alias("country_name"))
-        .agg(F.sum("gmv").cast(MONEY).alias("gmv"))
+        .agg(F.expr(f"cast(sum(units * unit_price) as {MONEY}) as gmv"))
+        # There is one row per country, so shares and ranks need no further shuffle.
+        .coalesce(1)
         .withColumn("percentage", percentage("gmv", "sum(gmv) over ()"))
     )
     return ranked(by_country.where("country_id is not null"), F.desc("gmv"), "country_id")

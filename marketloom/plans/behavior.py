@@ -1,4 +1,7 @@
-"""Queries over the search sessions, and the job that exports user behaviour."""
+"""Queries over the search sessions, and the job that exports user behaviour.
+
+Given ``layout_dir``, the ``out_dir`` of ``session_layout_job``, a window reads only its own days.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.operators.behavior import features, metrics, reports, sessions
 from marketloom.plans.defaults import AS_OF
 from marketloom.sources.files import write_csv, write_parquet
+from marketloom.sources.layout import open_sessions
 from marketloom.sources.tables import create_table_if_absent, read_shop, read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
@@ -21,10 +25,12 @@ def session_history(
     as_of: date = AS_OF,
     days_back: int = 30,
     users: list[str] | None = None,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """The recent sessions of ``users``, by default those in ``segment_labels``, ranked by time."""
     listed = read_table(spark, data_dir, "segment_labels") if users is None else users
-    return sessions.session_history(_sessions(spark, data_dir), as_of, days_back, listed)
+    stored = open_sessions(spark, data_dir, layout_dir, as_of, days_back)
+    return sessions.session_history(stored, as_of, days_back, listed)
 
 
 def user_behavior_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +84,7 @@ def behavior_extraction_job(
     out_dir: str | None = None,
     as_of: date = AS_OF,
     days_back: int = 60,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """Export recent sessions, user metrics and features as CSV, with three report tables.
 
@@ -85,7 +92,8 @@ def behavior_extraction_job(
     """
     folder = output_folder(spark, out_dir, "behavior")
     create_table_if_absent(spark, data_dir, "user_sessions")
-    window = sessions.in_window(_sessions(spark, data_dir), as_of, days_back)
+    stored = open_sessions(spark, data_dir, layout_dir, as_of, days_back)
+    window = sessions.in_window(stored, as_of, days_back)
     exported, _ = run_together(
         spark,
         partial(_export_user_behavior, window, folder),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators import cohorts, retention
 from marketloom.operators.sales import REPORTING_START
 from marketloom.sources.files import write_csv, write_parquet
+from marketloom.sources.layout import open_shop
 from marketloom.sources.tables import read_shop, read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
@@ -75,11 +76,15 @@ def user_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_analysis_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = REPORTING_START
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: date = REPORTING_START,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """Export each store's weekly activity as CSV, with four summary tables beside it."""
     folder = output_folder(spark, out_dir, "cohorts")
-    activity = materialize(cohorts.cohort_activity(read_shop(spark, data_dir), since))
+    activity = materialize(cohorts.cohort_activity(open_shop(spark, data_dir, layout_dir), since))
     summaries = {
         "active_stores_by_country": cohorts.active_stores_by_country(activity),
         "new_stores_by_month": cohorts.new_stores_by_month(activity),

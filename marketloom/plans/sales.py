@@ -1,4 +1,7 @@
-"""Sales queries, the standard sales report and the reporting views."""
+"""Sales queries, the standard sales report and the reporting views.
+
+Given ``layout_dir``, the ``out_dir`` of ``shop_layout_job``, they read its sorted copies.
+"""
 
 from __future__ import annotations
 
@@ -10,75 +13,87 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.ranking import ranked
 from marketloom.operators import sales
 from marketloom.operators.sales import REPORTING_START
-from marketloom.sources.files import write_parquet
-from marketloom.sources.tables import read_shop
+from marketloom.operators.sales_views import VIEWS, view_definition
+from marketloom.session import configure
+from marketloom.sources.files import qualified, write_parquet
+from marketloom.sources.layout import open_shop, table_paths
 from marketloom.workspace import output_folder
 
-VIEWS = {
-    "v_gmv_by_country": sales.country_summary,
-    "v_store_performance": sales.store_performance,
-    "v_monthly_trends": sales.monthly_trends,
-}
-
 
-def gmv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmv_by_country(spark: SparkSession, data_dir: str, layout_dir: str | None = None) -> DataFrame:
     """Gross merchandise value (GMV) per country and its share of all sales."""
-    return sales.gmv_by_country(read_shop(spark, data_dir))
+    return sales.gmv_by_country(open_shop(spark, data_dir, layout_dir))
 
 
-def top_stores(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def top_stores(
+    spark: SparkSession, data_dir: str, size: int = 10, layout_dir: str | None = None
+) -> DataFrame:
     """The stores with the highest GMV."""
-    return sales.top_stores(read_shop(spark, data_dir), size)
+    return sales.top_stores(open_shop(spark, data_dir, layout_dir), size)
 
 
-def weekly_activity(spark: SparkSession, data_dir: str, since: date = REPORTING_START) -> DataFrame:
+def weekly_activity(
+    spark: SparkSession, data_dir: str, since: date = REPORTING_START, layout_dir: str | None = None
+) -> DataFrame:
     """Active stores, order volume and GMV per week."""
-    return sales.weekly_activity(read_shop(spark, data_dir), since)
+    return sales.weekly_activity(open_shop(spark, data_dir, layout_dir), since)
 
 
-def revenue_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_price_band(
+    spark: SparkSession, data_dir: str, layout_dir: str | None = None
+) -> DataFrame:
     """Revenue per product category, which is guessed from the price."""
-    return sales.revenue_by_price_band(read_shop(spark, data_dir))
+    return sales.revenue_by_price_band(open_shop(spark, data_dir, layout_dir))
 
 
-def monthly_trends(spark: SparkSession, data_dir: str, since: date = REPORTING_START) -> DataFrame:
+def monthly_trends(
+    spark: SparkSession, data_dir: str, since: date = REPORTING_START, layout_dir: str | None = None
+) -> DataFrame:
     """Orders, active stores, units and revenue per month."""
-    return sales.monthly_trends(read_shop(spark, data_dir), since)
+    return sales.monthly_trends(open_shop(spark, data_dir, layout_dir), since)
 
 
-def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_summary(spark: SparkSession, data_dir: str, layout_dir: str | None = None) -> DataFrame:
     """GMV, selling stores and orders per country."""
-    return sales.country_summary(read_shop(spark, data_dir))
+    return sales.country_summary(open_shop(spark, data_dir, layout_dir))
 
 
-def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_performance(
+    spark: SparkSession, data_dir: str, layout_dir: str | None = None
+) -> DataFrame:
     """GMV, orders, units and products sold for every selling store."""
-    return sales.store_performance(read_shop(spark, data_dir))
+    return sales.store_performance(open_shop(spark, data_dir, layout_dir))
 
 
-def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_share(spark: SparkSession, data_dir: str, layout_dir: str | None = None) -> DataFrame:
     """Each country's share of the GMV that can be credited to a country."""
-    return sales.country_share(country_summary(spark, data_dir))
+    return sales.country_share(country_summary(spark, data_dir, layout_dir))
 
 
-def store_leaderboard(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def store_leaderboard(
+    spark: SparkSession, data_dir: str, size: int = 5, layout_dir: str | None = None
+) -> DataFrame:
     """The leading stores by GMV, with the units they sold."""
-    return sales.store_leaderboard(store_performance(spark, data_dir), size)
+    return sales.store_leaderboard(store_performance(spark, data_dir, layout_dir), size)
 
 
-def recent_months(spark: SparkSession, data_dir: str, size: int = 6) -> DataFrame:
+def recent_months(
+    spark: SparkSession, data_dir: str, size: int = 6, layout_dir: str | None = None
+) -> DataFrame:
     """Sales of the latest months, newest first."""
-    return sales.recent_months(monthly_trends(spark, data_dir), size)
+    return sales.recent_months(monthly_trends(spark, data_dir, layout_dir), size)
 
 
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, data_dir: str, layout_dir: str | None = None) -> DataFrame:
     """The amount of every order; an empty one comes to 0."""
-    return sales.order_totals(read_shop(spark, data_dir))
+    return sales.order_totals(open_shop(spark, data_dir, layout_dir))
 
 
-def sales_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_report_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout_dir: str | None = None
+) -> DataFrame:
     """Write ``sales_report``: all countries, five top stores, price bands and three last months."""
-    shop = read_shop(spark, data_dir)
+    shop = open_shop(spark, data_dir, layout_dir)
     months = ranked(sales.recent_months(sales.monthly_trends(shop), 3), "month_str")
     report = _stack(
         ["line_count"],
@@ -96,10 +111,13 @@ def sales_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_parquet(report, output_folder(spark, out_dir, "sales"), "sales_report")
 
 
-def reporting_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_views_job(
+    spark: SparkSession, data_dir: str, layout_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the reporting views and read country shares, top stores and recent months."""
-    publish_views(spark, data_dir)
-    countries, stores, months = map(spark.table, VIEWS)
+    publish_views(spark, data_dir, layout_dir, database)
+    prefix = f"{database}." if database else ""
+    countries, stores, months = (spark.table(prefix + name) for name in VIEWS)
     return _stack(
         ["total_orders", "total_items_sold", "avg_order_value"],
         _section(
@@ -125,15 +143,18 @@ def reporting_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_views(spark: SparkSession, data_dir: str) -> None:
-    """Create or replace the ``VIEWS`` in this session, for use by name in SQL.
+def publish_views(
+    spark: SparkSession, data_dir: str, layout_dir: str | None = None, database: str | None = None
+) -> None:
+    """Create or replace the ``VIEWS``, which store nothing and always show the current tables.
 
-    They store nothing and read the shop tables on every query. As with any Spark table, files
-    that another process has added show after ``REFRESH TABLE <view>``.
+    They last for this session, or are kept in the catalog's ``database`` if one is named.
     """
-    shop = read_shop(spark, data_dir)
-    for name, report in VIEWS.items():
-        report(shop).createOrReplaceTempView(name)
+    configure(spark)
+    paths = {name: qualified(spark, at) for name, at in table_paths(data_dir, layout_dir).items()}
+    for name in VIEWS:
+        view = f"view {database}.{name}" if database else f"temporary view {name}"
+        spark.sql(f"create or replace {view} as {view_definition(name, paths)}")
 
 
 def _section(name: str, rows: DataFrame, label: str, amount: str, *more: str) -> DataFrame:

@@ -22,6 +22,7 @@ from marketloom.operators.segments.report import Quality, export_segments
 from marketloom.plans.defaults import AS_OF
 from marketloom.plans.embeddings import default_encoder
 from marketloom.sources.files import write_parquet
+from marketloom.sources.layout import open_sessions
 from marketloom.sources.tables import read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
@@ -41,6 +42,7 @@ def segment_users(
     seed: int = 42,
     algorithm: str = "kmeans",
     k: int | None = None,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """Profile, cluster and name the recent users; without an ``encoder``, by keyword topics.
 
@@ -53,7 +55,8 @@ def segment_users(
     if k is not None and k < 2:
         raise ValueError(f"k must be at least 2, not {k}")
     folder = output_folder(spark, out_dir, "segmentation")
-    sessions = in_window(read_table(spark, data_dir, "user_sessions"), as_of, days_back)
+    stored = open_sessions(spark, data_dir, layout_dir, as_of, days_back)
+    sessions = in_window(stored, as_of, days_back)
     features, queries = run_together(
         spark,
         lambda: materialize(unscaled_features(user_behavior(sessions)).drop(*_UNUSED_FEATURES)),
@@ -90,10 +93,13 @@ def user_segmentation_job(
     seed: int = 42,
     algorithm: str = "kmeans",
     k: int | None = None,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """``segment_users`` with the encoder in ``word_vectors``. Returns the exported assignments."""
     encoder = default_encoder(spark, data_dir)
-    users = segment_users(spark, data_dir, out_dir, encoder, as_of, days_back, seed, algorithm, k)
+    users = segment_users(
+        spark, data_dir, out_dir, encoder, as_of, days_back, seed, algorithm, k, layout_dir
+    )
     return users.drop("profile")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import month_label
 from marketloom.operators import integrity, table_statistics
 from marketloom.sources import layout, loader
-from marketloom.sources.tables import read_shop
+from marketloom.sources.tables import read_shop, read_table
 from marketloom.workspace import output_folder
 
 
@@ -27,6 +27,13 @@ def shop_layout_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return layout.describe_layouts(stored)
 
 
+def session_layout_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sessions in daily folders, so that a date window reads only its own days."""
+    folder = output_folder(spark, out_dir, "session-layout")
+    stored = layout.write_session_layout(read_table(spark, data_dir, "user_sessions"), folder)
+    return stored.groupBy("day").count().withColumnRenamed("count", "row_count")
+
+
 def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a key, a reference or an order rule."""
     return integrity.integrity_violations(read_shop(spark, data_dir))

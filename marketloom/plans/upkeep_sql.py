@@ -63,3 +63,6 @@ union select 'order_items', id, 'duplicate_product' from order_items
 union select 'order_items', i.id, 'foreign_product'
       from order_items i join shop_orders o on o.id = order_id join products p on p.id = product_id
       where o.store_id != p.store_id"""
+
+SESSIONS_PER_DAY = """
+select searched_at::date as day, count(*) as row_count from user_sessions group by all"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -49,19 +50,38 @@ def write_json_document(record: DataFrame, folder: str, name: str) -> DataFrame:
     return record.sparkSession.read.schema(record.schema).json(path)
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for CSV in which an empty field is null and a quoted one is the empty string."""
+def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+    """A reader for CSV in which an empty field is null and a quoted one is the empty string.
+
+    If fields may span lines, each file has to be parsed by a single task.
+    """
     # Spark tells the two apart only if its marker for null is something other than empty text.
-    return spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return spark.read.options(**_CSV_DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
 
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths in ``folder`` that match a glob ``pattern``."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, glob = _resolve(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with the scheme of the file system that Spark would use."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def _replacing(frame: DataFrame) -> DataFrameWriter:
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -1,4 +1,4 @@
-"""Copies of the shop tables arranged for the ways they are read.
+"""Copies of the shop tables and of the sessions, arranged for the ways they are read.
 
 Sorted Parquet does the work of database indexes: each file covers a narrow range of its leading
 column, so a filter on that column skips most files by their min/max statistics.
@@ -6,15 +6,17 @@ column, so a filter on that column skips most files by their min/max statistics.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_label
+from marketloom.session import configure
 from marketloom.sources.files import write_parquet
-from marketloom.sources.schemas import INPUT_TABLES
-from marketloom.sources.tables import Shop
+from marketloom.sources.schemas import INPUT_TABLES, SHOP_TABLES
+from marketloom.sources.tables import Shop, read_shop, read_table
 from marketloom.workspace import run_together
 
 # Each dataset's source table and sort order; a leading minus sorts descending.
@@ -26,6 +28,15 @@ LAYOUTS = {
     "products_by_price": ("products", ("price", "store_id")),
 }
 
+# The dataset from which reports read each table.
+REPORT_LAYOUTS = {
+    "shop_orders": "orders_by_time",
+    "order_items": "items_by_order",
+    "products": "products_by_store",
+}
+
+SESSION_LAYOUT = "sessions_by_day"
+
 
 def write_layouts(spark: SparkSession, shop: Shop, folder: str) -> dict[str, DataFrame]:
     """Write every dataset of ``LAYOUTS``, orders in monthly folders, and return them as stored."""
@@ -36,20 +47,51 @@ def write_layouts(spark: SparkSession, shop: Shop, folder: str) -> dict[str, Dat
 def read_laid_out(spark: SparkSession, shop: Shop, folder: str, *months: str) -> Shop:
     """``shop`` reading from its layouts. Given ``months`` (YYYY-MM), no other is touched."""
 
-    def stored(dataset: str, more_columns: str = "") -> DataFrame:
-        schema = INPUT_TABLES[LAYOUTS[dataset][0]] + more_columns
-        return spark.read.schema(schema).parquet(f"{folder}/{dataset}")
+    def stored(table: str, more_columns: str = "") -> DataFrame:
+        schema = INPUT_TABLES[table] + more_columns
+        return configure(spark).read.schema(schema).parquet(f"{folder}/{REPORT_LAYOUTS[table]}")
 
-    orders = stored("orders_by_time", ", month string")
+    orders = stored("shop_orders", ", month string")
     if months:
         orders = orders.where(F.col("month").isin(*months))
     return shop.replacing(
         shop_orders=orders.drop("month"),
-        order_items=stored("items_by_order"),
-        products=stored("products_by_store"),
+        order_items=stored("order_items"),
+        products=stored("products"),
     )
 
 
+def open_shop(spark: SparkSession, data_dir: str, layout_dir: str | None) -> Shop:
+    """The shop in ``data_dir``, read from its layouts if there is a ``layout_dir``."""
+    shop = read_shop(spark, data_dir)
+    return read_laid_out(spark, shop, layout_dir) if layout_dir else shop
+
+
+def table_paths(data_dir: str, layout_dir: str | None) -> dict[str, str]:
+    """Where ``open_shop`` finds each table."""
+    paths = {table: f"{data_dir}/{table}.parquet" for table in SHOP_TABLES}
+    if layout_dir:
+        paths |= {table: f"{layout_dir}/{dataset}" for table, dataset in REPORT_LAYOUTS.items()}
+    return paths
+
+
+def write_session_layout(sessions: DataFrame, folder: str) -> DataFrame:
+    """Write the sessions in a folder per ``day``. Rebalancing splits a day that has very many."""
+    dated = sessions.withColumn("day", F.to_date("searched_at")).hint("rebalance", "day")
+    return write_parquet(dated, folder, SESSION_LAYOUT, "day")
+
+
+def open_sessions(
+    spark: SparkSession, data_dir: str, layout_dir: str | None, as_of: date, days_back: int
+) -> DataFrame:
+    """Sessions that include all of a date window. From a layout, no other day is read."""
+    if not layout_dir:
+        return read_table(spark, data_dir, "user_sessions")
+    reader = configure(spark).read.schema(f"{INPUT_TABLES['user_sessions']}, day date")
+    in_range = F.col("day").between(as_of - timedelta(days=days_back), as_of)
+    return reader.parquet(f"{layout_dir}/{SESSION_LAYOUT}").where(in_range).drop("day")
+
+
 def describe_layouts(stored: dict[str, DataFrame]) -> DataFrame:
     """Row counts and id ranges per dataset and month, which is 'all' where there are no months."""
     parts = (

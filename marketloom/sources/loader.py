@@ -41,7 +41,7 @@ def read_export(spark: SparkSession, export_dir: str, table: str, export_format:
     if not paths:
         raise FileNotFoundError(f"No {export_format} export of {table} in {export_dir}")
     declared = StructType.fromDDL(INPUT_TABLES[table])
-    raw = _READERS[export_format](spark, paths[0], declared.names)
+    raw = _READERS[export_format](spark, paths[0], declared)
     missing = [name for name in declared.names if name not in raw.columns]
     if missing:
         raise ValueError(f"The export of {table} lacks the columns {missing}")
@@ -63,13 +63,17 @@ def _as_text(names: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]])
 
 
-def _read_csv(spark: SparkSession, path: str, _: list[str]) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Only text can hold a line break, so a file without text columns is split among tasks."""
     header = csv_reader(spark).csv(path).columns
-    return csv_reader(spark).schema(_as_text(header)).csv(path, enforceSchema=False)
+    plain = {field.name for field in declared if field.dataType != StringType()}
+    reader = csv_reader(spark, multi_line=not plain.issuperset(header))
+    return reader.schema(_as_text(header)).csv(path, enforceSchema=False)
 
 
-def _read_json(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+def _read_json(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """JSON has no header, so a column counts as missing if there are records and none has it."""
+    names = declared.names
     keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys")).dropna()
     first = keys.first()
     unseen = [name for name in names if first and name not in first.keys]
@@ -77,7 +81,7 @@ def _read_json(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     return spark.read.schema(_as_text(names)).json(path).drop(*absent)
 
 
-def _read_parquet(spark: SparkSession, path: str, _: list[str]) -> DataFrame:
+def _read_parquet(spark: SparkSession, path: str, _: StructType) -> DataFrame:
     return spark.read.parquet(path).withColumn(_UNPARSED, F.expr("string(null)"))
 
 

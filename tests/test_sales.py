@@ -1,6 +1,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from marketloom.operators import sales
 from marketloom.plans import sales as plans
 from tests.builders import shop_of, write_tables
@@ -57,5 +59,16 @@ def test_views_answer_sql_and_follow_the_tables(spark, tmp_path):
     question = "select total_items_sold from v_store_performance where store_name = 'early'"
     assert rows_of(spark.sql(question)) == [(1,)]
     write_tables(tmp_path, order_items=[(99, 13, 30, 6)])
-    spark.sql("refresh table v_store_performance")
     assert rows_of(spark.sql(question)) == [(7,)]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_catalog_views_hold_the_reports_for_other_sessions(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    spark.sql(f"create database {tables} location '{tmp_path}'")
+    plans.publish_views(spark, data_dir, database=tables)
+    reports = plans.country_summary, plans.store_performance, plans.monthly_trends
+    for view, report in zip(plans.VIEWS, reports):
+        found, expected = spark.newSession().table(f"{tables}.{view}"), report(spark, data_dir)
+        assert found.dtypes == expected.dtypes
+        assert_same_rows(found, expected)
