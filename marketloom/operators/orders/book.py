@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.ranking import with_row_number
 from marketloom.operators.orders import intake
+from marketloom.operators.orders.documents import order_documents
+from marketloom.operators.orders.sync import DocumentTable
 from marketloom.operators.sales import with_order_totals
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.sources.schemas import INPUT_TABLES, ORDER_DOCUMENT, conform
+from marketloom.sources.schemas import INPUT_TABLES, conform
 from marketloom.sources.tables import Shop
-from marketloom.workspace import materialize, run_together, with_known_size
+from marketloom.workspace import broadcast_if_few, materialize, run_together
 
 ORDER = f"{INPUT_TABLES['shop_orders']}, origin string, request_id bigint"
-DOCUMENT = ORDER_DOCUMENT.replace("order_id bigint,", "order_id bigint, request_id bigint,")
 REJECTION = f"{INPUT_TABLES['order_requests']}, reason string, item_position int"
 RECEIPT = """
     request_id bigint, order_id bigint, total_amount decimal(38,2), total_items bigint,
@@ -32,18 +35,20 @@ class OrderBook:
         self.spark = spark
         self.orders = KeyedTable(spark, f"{folder}/orders", ORDER, ["id"])
         self.lines = KeyedTable(spark, f"{folder}/lines", INPUT_TABLES["order_items"], ["order_id"])
-        self.documents = KeyedTable(spark, f"{folder}/order_documents", DOCUMENT, ["order_id"])
+        self.documents = DocumentTable(spark, folder)
         self.receipts = KeyedTable(spark, f"{folder}/receipts", RECEIPT, ["request_id"])
         self.rejections = KeyedTable(spark, f"{folder}/rejections", REJECTION, ["request_id"])
+        self._line_counter = KeyedTable(spark, f"{folder}/line_counter", "last bigint", ["last"])
 
-    def open_with(self, shop: Shop) -> None:
-        """Start from copies of the shop's orders and lines, unless the book already has them."""
+    def open_with(self, shop: Shop, synced_at: datetime) -> None:
+        """Start from the shop's orders, lines and documents, unless the book already has them."""
         orders, lines = shop.table("shop_orders"), shop.table("order_items")
         kept = orders.selectExpr("*", "'kept' as origin", "bigint(null) as request_id")
         run_together(
             self.spark,
             lambda: self.orders.create_if_absent(kept),
             lambda: self.lines.create_if_absent(lines),
+            lambda: self.documents.create_if_absent(order_documents(shop, synced_at)),
         )
 
     def take_in(self, requests: DataFrame, judged: DataFrame) -> None:
@@ -83,10 +88,11 @@ class OrderBook:
 
     def apply(self, pending: DataFrame) -> None:
         """Insert or replace the ``pending`` orders, with their lines and documents."""
+        emptied = pending.where("size(lines) = 0")
         run_together(
             self.spark,
-            lambda: self.lines.upsert(self._with_line_ids(_lines_of(pending))),
-            lambda: self.documents.upsert(intake.request_documents(pending)),
+            lambda: self.lines.upsert(self._with_line_ids(_lines_of(pending)), emptied),
+            lambda: self.documents.take_in(intake.request_documents(pending)),
         )
         self.orders.upsert(pending.withColumnRenamed("order_id", "id"))
 
@@ -95,11 +101,11 @@ class OrderBook:
         orders, lines = self.orders.read(), self.lines.read()
         if pending is not None:
             new_orders = conform(pending.withColumnRenamed("order_id", "id"), ORDER)
-            new_orders = with_known_size(new_orders)
-            orders = orders.join(new_orders, "id", "left_anti").unionByName(new_orders)
-            untouched = lines.join(new_orders.selectExpr("id as order_id"), "order_id", "left_anti")
+            ids = broadcast_if_few(pending.select("order_id"))
+            orders = orders.join(ids.toDF("id"), "id", "left_anti").unionByName(new_orders)
+            untouched = lines.join(ids, "order_id", "left_anti")
             lines = untouched.unionByName(_lines_of(pending), allowMissingColumns=True)
-        return shop.replacing(shop_orders=orders, order_items=lines.where("product_id is not null"))
+        return shop.replacing(shop_orders=orders, order_items=lines)
 
     def summary(self, shop: Shop) -> DataFrame:
         """Every stored order, with where it came from and its totals."""
@@ -110,17 +116,20 @@ class OrderBook:
         return with_order_totals(orders, merged)
 
     def _with_line_ids(self, lines: DataFrame) -> DataFrame:
-        next_id = self.lines.read().agg(F.expr("coalesce(max(id), 0) + 1")).scalar()
+        """Number new lines from a stored counter. Ids that a stopped run took stay unused."""
+        counted = self._line_counter.exists()
+        used = self._line_counter.read() if counted else self.lines.read().selectExpr("id as last")
+        last = used.agg(F.max("last")).first()[0] or 0
         numbered = with_row_number(lines, "id")
-        return numbered.withColumn("id", F.col("id") + next_id)
+        self._line_counter.replace(numbered.agg((F.count("*") + last).alias("last")))
+        return numbered.withColumn("id", F.col("id") + last + 1)
 
 
 def _lines_of(pending: DataFrame) -> DataFrame:
-    """An order without items gets one row with no product, which displaces its old lines."""
-    lines = pending.select("order_id", F.inline_outer("lines"))
+    lines = pending.select("order_id", F.inline("lines"))
     return lines.select("order_id", "product_id", "quantity")
 
 
 def _rejections(requests: DataFrame, judged: DataFrame) -> DataFrame:
     reasons = judged.where("not accepted").select("request_id", "reason", "item_position")
-    return requests.join(with_known_size(reasons), "request_id").distinct()
+    return requests.join(broadcast_if_few(reasons), "request_id").distinct()

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import month_start
+from marketloom.functions.dates import instant, month_start
 from marketloom.operators.sales import REPORTING_START, monthly_trends
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.tables import Shop
-from marketloom.workspace import with_known_size
+from marketloom.workspace import materialize
 
 MONTH = """
     month date, total_orders bigint, distinct_orders bigint, active_stores bigint,
@@ -34,18 +34,30 @@ class MonthlySalesTable:
     def refresh(self, merged: Shop, pending: DataFrame) -> None:
         """Recompute from ``merged`` the months that the ``pending`` orders enter or leave."""
         times = pending.select(F.explode(F.array("created_at", "previous_created_at")).alias("at"))
-        months = times.select(month_start("at").alias("month")).dropna().distinct()
-        touched = with_known_size(months)
-        dated = merged.orders().withColumn("month", month_start("created_at"))
-        # There is at most one row per calendar month to broadcast.
-        affected = dated.join(F.broadcast(touched), "month", "left_semi").select("order_id")
-        fresh = monthly_trends(merged.only_orders(with_known_size(affected)), self.since)
+        touched = materialize(times.select(month_start("at").alias("month")).dropna().distinct())
+        # There is at most one row per calendar month to collect.
+        months = [row.month for row in touched.collect()]
+        fresh = materialize(monthly_trends(_within_months(merged, months), self.since))
         opening = self.table.read().select("month", "opening_revenue")
-        # A month that lost all its lines is stored without figures, which hides it from ``read``.
-        self.table.upsert(touched.join(fresh, "month", "left").join(opening, "month", "left"))
+        emptied = touched.join(fresh, "month", "left_anti")
+        self.table.upsert(fresh.join(opening, "month", "left"), emptied)
 
     def read(self) -> DataFrame:
         """The months with sales, and how each one's revenue changed since the table was opened."""
         change = F.expr("monthly_revenue - coalesce(opening_revenue, 0)")
-        months = self.table.read().where("total_orders is not null")
-        return months.withColumn("revenue_change", change).drop("opening_revenue")
+        return self.table.read().withColumn("revenue_change", change).drop("opening_revenue")
+
+
+def _within_months(shop: Shop, months: list[date]) -> Shop:
+    """The orders of ``months`` and the lines near their ids, by filters that let scans skip pages.
+
+    Stored tables are sorted by order id, and ids mostly grow with time.
+    """
+    time, in_months = F.col("created_at"), F.lit(False)
+    for month in months:
+        in_months |= (time >= instant(month)) & (time < F.add_months(instant(month), 1))
+    orders, near_ids = shop.table("shop_orders").where(in_months), F.lit(False)
+    id_ranges = orders.groupBy(month_start(time)).agg(F.min("id"), F.max("id"))
+    for _, lowest, highest in id_ranges.collect():
+        near_ids |= F.col("order_id").between(lowest, highest)
+    return shop.replacing(shop_orders=orders, order_items=shop.table("order_items").where(near_ids))

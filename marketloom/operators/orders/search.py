@@ -13,6 +13,12 @@ from marketloom.workspace import with_known_size
 
 DEFAULT_HITS = 10
 
+# Up to this size, Spark cuts a top list before the shuffle.
+_EARLY_LIMIT = 1000
+
+# Every document is filed under the key that stands for any, so each key is split so many ways.
+_KEY_SHARDS = 64
+
 HIT_COLUMNS = ("order_id", "created_at", "country", "order_type_label", "total_amount")
 
 
@@ -53,9 +59,15 @@ def recent_orders(
 
 
 def find_orders(documents: DataFrame, where: Column | str, size: int = DEFAULT_HITS) -> DataFrame:
-    """The newest hits of a single search, each with the exact number of matches."""
-    total = documents.where(where).agg(F.count("*")).scalar().alias("total_matches")
-    return recent_orders(documents, where, size).select("rank_no", total, *HIT_COLUMNS)
+    """The newest hits of a single search, each with the exact number of matches.
+
+    Without hits there is one row with ``rank_no`` 0, which carries that number.
+    """
+    matches = documents.where(where).select(*HIT_COLUMNS)
+    total = matches.agg(F.count("*").alias("total_matches"))
+    hits = top(matches, max(size, 0), *_newest_first())
+    found = total.join(hits, F.lit(True), "left").fillna(0, "rank_no")
+    return found.select("rank_no", "total_matches", *HIT_COLUMNS)
 
 
 def run_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
@@ -73,7 +85,10 @@ def run_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
         "max_amount",
         f"coalesce(max_hits, {DEFAULT_HITS}) as max_hits",
     )
-    most_hits = searches.agg(F.max("max_hits")).first()[0] or 0
+    is_short = F.col("max_hits") <= _EARLY_LIMIT
+    longest_short, longest = searches.agg(
+        F.max(F.when(is_short, F.col("max_hits"))), F.max("max_hits")
+    ).first()
     keyed = _with_search_keys(documents.select(*HIT_COLUMNS, F.to_date("created_at").alias("day")))
     search = Window.partitionBy("search_id")
     days = with_known_size(
@@ -85,10 +100,17 @@ def run_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
         .where("newer < greatest(max_hits, 1)")
     )
     candidates = _matches(keyed, days, "day")
+
+    def newest(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+        return top_per_group(rows, ["search_id", "day", *keys], size, *_newest_first())
+
     # A search that asks for no hits keeps its first one, to carry the number of matches.
+    best = newest(candidates.where(is_short), max(longest_short or 0, 1))
+    if (longest or 0) > _EARLY_LIMIT:
+        # Long lists are cut in each shard first, so that no task sorts a whole day of matches.
+        best = best.union(newest(newest(candidates.where(~is_short), longest, "shard"), longest))
     hits = (
-        top_per_group(candidates, ["search_id", "day"], max(most_hits, 1), *_newest_first())
-        .withColumn("rank_no", F.expr("int(newer + rank_no)"))
+        best.withColumn("rank_no", F.expr("int(newer + rank_no)"))
         .where("rank_no <= greatest(max_hits, 1)")
         .withColumn("hit", F.when(F.col("max_hits") > 0, F.struct("rank_no", *HIT_COLUMNS)))
         .select("search_id", "total_matches", "hit")
@@ -162,14 +184,17 @@ def _with_search_keys(documents: DataFrame) -> DataFrame:
 
     That turns optional filters into an equi-join.
     """
-    return documents.withColumn(
-        "country_key", F.expr("explode(array_distinct(array(country, '')))")
-    ).withColumn("label_key", F.expr("explode(array(order_type_label, ''))"))
+    return (
+        documents.withColumn("shard", F.pmod(F.hash("order_id"), F.lit(_KEY_SHARDS)))
+        .withColumn("country_key", F.expr("explode(array_distinct(array(country, '')))"))
+        .withColumn("label_key", F.expr("explode(array(order_type_label, ''))"))
+    )
 
 
 def _matches(keyed: DataFrame, searches: DataFrame, *more_keys: str) -> DataFrame:
+    in_every_shard = searches.selectExpr("*", f"explode(sequence(0, {_KEY_SHARDS - 1})) as shard")
     return (
-        keyed.join(searches, ["country_key", "label_key", *more_keys])
+        keyed.join(in_every_shard, ["country_key", "label_key", "shard", *more_keys])
         .where("min_amount is null or total_amount >= min_amount")
         .where("max_amount is null or total_amount <= max_amount")
     )

@@ -15,7 +15,9 @@ from marketloom.operators.orders.documents import documents_for
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import ORDER_DOCUMENT, conform
 from marketloom.sources.tables import Shop
-from marketloom.workspace import materialize, with_known_size
+from marketloom.workspace import broadcast_if_few, materialize, with_known_size
+
+REQUEST_DOCUMENT = ORDER_DOCUMENT.replace("order_id bigint,", "order_id bigint, request_id bigint,")
 
 # Why an order has no document, and when that applies. The first reason that applies is given.
 GAP_REASONS = {
@@ -27,10 +29,14 @@ GAP_REASONS = {
 
 
 class DocumentTable:
-    """The stored order documents, keyed by ``order_id``."""
+    """The stored order documents, keyed by ``order_id``, which sync and intake both write.
+
+    A document from intake has a ``request_id``. It is newer than the shop tables, so no sync
+    replaces it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{ORDER_DOCUMENT}, last_called_at timestamp"
+        schema = f"{ORDER_DOCUMENT}, last_called_at timestamp, request_id bigint"
         self.table = KeyedTable(spark, f"{folder}/order_documents", schema, ["order_id"])
 
     def exists(self) -> bool:
@@ -40,18 +46,34 @@ class DocumentTable:
         return conform(self.table.read(), ORDER_DOCUMENT)
 
     def rebuild(self, documents: DataFrame) -> None:
-        """Replace the whole table. Readers see the old one until the new one is complete."""
-        self.table.replace(documents.withColumn("last_called_at", F.expr("timestamp(null)")))
+        """Replace all synced documents. Readers see the old ones until the new are complete."""
+        taken_in = self.table.read().where("request_id is not null")
+        synced = documents.join(taken_in, "order_id", "left_anti")
+        self.table.replace(taken_in.unionByName(synced, allowMissingColumns=True))
+
+    def create_if_absent(self, documents: DataFrame) -> None:
+        if not self.exists():
+            self.rebuild(documents)
+
+    def take_in(self, documents: DataFrame) -> None:
+        """Insert or replace the documents of accepted requests."""
+        self.table.upsert(documents.withColumn("last_called_at", F.expr("timestamp(null)")))
+
+    def taken_in(self) -> DataFrame:
+        """The documents that came from intake, with their ``request_id``."""
+        return conform(self.table.read().where("request_id is not null"), REQUEST_DOCUMENT)
 
     def resync(self, shop: Shop, calls: DataFrame) -> DataFrame:
         """Rebuild the orders named in sync calls, and return the ids that have no document.
 
         A document gives way only to a later call, so calls may come again or in any order.
         """
-        called = with_known_size(called_orders(calls))
+        called = broadcast_if_few(called_orders(calls))
         rebuilt = documents_for(shop, called).withColumn("last_called_at", F.col("synced_at"))
         rebuilt = materialize(rebuilt)
-        self.table.upsert(self.table.newer(rebuilt, "last_called_at"))
+        taken_in = self.table.matching(rebuilt).where("request_id is not null")
+        due = self.table.newer(rebuilt, "last_called_at").join(taken_in, "order_id", "left_anti")
+        self.table.upsert(due.withColumn("request_id", F.expr("bigint(null)")))
         return called.join(rebuilt, "order_id", "left_anti")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,18 @@ STAGE_RECORD = "stage_no int, job string, output_rows bigint"
 def full_analytics_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run layout, views, cohorts, order sync and segmentation, each into a folder of its name.
 
+    The later jobs read the layouts. The views do not, since they must follow the live tables.
     Each finished stage is noted in ``run_record``, and the first failure ends the run. Starting
     again with the same ``out_dir`` skips the finished stages, so use a new one for new data.
     """
     folder = output_folder(spark, out_dir, "full-run")
+    layout_dir = f"{folder}/shop_layout_job"
     stages = {
-        "shop_layout_job": upkeep.shop_layout_job,
+        "shop_layout_job": _layouts,
         "reporting_views_job": _reporting_views,
-        "cohort_analysis_job": cohorts.cohort_analysis_job,
-        "order_full_sync": orders.order_full_sync,
-        "user_segmentation_job": segmentation.user_segmentation_job,
+        "cohort_analysis_job": partial(cohorts.cohort_analysis_job, layout_dir=layout_dir),
+        "order_full_sync": partial(orders.order_full_sync, layout_dir=layout_dir),
+        "user_segmentation_job": partial(segmentation.user_segmentation_job, layout_dir=layout_dir),
     }
     record = KeyedTable(spark, f"{folder}/run_record", STAGE_RECORD, ["stage_no"])
     finished = {stage.job for stage in record.read().collect()}
@@ -45,5 +48,10 @@ def full_analytics_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return record.read().orderBy("stage_no")
 
 
+def _layouts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    upkeep.session_layout_job(spark, data_dir, out_dir)
+    return upkeep.shop_layout_job(spark, data_dir, out_dir)
+
+
 def _reporting_views(spark: SparkSession, data_dir: str, _out_dir: str) -> DataFrame:
     return sales.reporting_views_job(spark, data_dir)

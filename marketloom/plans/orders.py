@@ -1,7 +1,7 @@
 """Order sync and intake jobs, and queries over the order documents.
 
-Document queries take ``documents_dir``, the ``out_dir`` of a sync job. Without it they derive
-from the shop tables what that job would have stored, computing only the columns they use.
+Document queries take ``documents_dir``, the ``out_dir`` of a sync or intake job. Without it they
+derive from the shop tables what a sync would have stored, computing only the columns they use.
 """
 
 from __future__ import annotations
@@ -20,15 +20,21 @@ from marketloom.operators.orders.monthly_table import MonthlySalesTable
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.plans.defaults import BACKFILL_TIME, RUN_TIME
 from marketloom.sources.files import write_parquet
+from marketloom.sources.layout import open_shop
 from marketloom.sources.tables import Shop, read_shop, read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
 
 def order_full_sync(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, synced_at: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    synced_at: datetime = RUN_TIME,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the whole document table, and write its ``sync_status`` beside it."""
-    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "order-sync")
+    shop = open_shop(spark, data_dir, layout_dir)
+    folder = output_folder(spark, out_dir, "order-sync")
     table = DocumentTable(spark, folder)
     table.rebuild(documents.order_documents(shop, synced_at))
     stored = table.read()
@@ -138,7 +144,22 @@ def find_orders(
 ) -> DataFrame:
     """One search by country, type and amount: its newest hits and its number of matches."""
     where = search.order_filter(country, order_type_label, min_amount, max_amount)
-    return search.find_orders(_all_documents(spark, data_dir, documents_dir), where, size)
+    searched = _all_documents(spark, data_dir, documents_dir)
+    if not documents_dir:
+        searched = materialize(searched.where(where).select(*search.HIT_COLUMNS))
+    return search.find_orders(searched, where, size)
+
+
+def large_express_orders(
+    spark: SparkSession,
+    data_dir: str,
+    documents_dir: str | None = None,
+    min_amount: Decimal = Decimal(500),
+) -> DataFrame:
+    """The newest Express orders of ``min_amount`` or more, and how many there are."""
+    return find_orders(
+        spark, data_dir, documents_dir, order_type_label="Express", min_amount=min_amount
+    )
 
 
 def recent_orders(
@@ -191,7 +212,7 @@ def _open_and_judge(book: OrderBook, shop: Shop, requests: DataFrame) -> DataFra
     judged, _ = run_together(
         book.spark,
         lambda: materialize(intake.judge_requests(requests, shop)),
-        lambda: book.open_with(shop),
+        lambda: book.open_with(shop, RUN_TIME),
     )
     return judged
 

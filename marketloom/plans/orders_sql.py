@@ -190,6 +190,14 @@ select rank_no, (select count(*) from ({ORDER_DOCUMENTS})) as total_matches, ord
        country, order_type_label, total_amount
 from ({RECENT_ORDERS})"""
 
+LARGE_EXPRESS_ORDERS = f"""
+with matches as (
+    select row_number() over (order by created_at desc, order_id)::int as rank_no, *
+    from ({ORDER_DOCUMENTS}) where order_type_label = 'Express' and total_amount >= 500)
+select coalesce(rank_no, 0) as rank_no, total_matches, order_id, created_at, country,
+       order_type_label, total_amount
+from (select count(*) as total_matches from matches) left join matches on rank_no <= 10"""
+
 ORDER_PAGES = f"""
 select order_id, place // 1000 + 1 as page_no, (place % 1000 + 1)::int as page_position,
        created_at, total_amount

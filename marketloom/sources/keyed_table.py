@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.sources.files import list_paths
+from marketloom.sources.files import list_paths, size_of
 from marketloom.sources.schemas import conform, empty_table
-from marketloom.workspace import with_known_size
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "changes-since-"
+
+# The keys of a batch are broadcast up to the first number, and named to the scan up to the second.
+_BROADCAST_KEYS = 100_000
+_NAMED_KEYS = 1000
+
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.page.row.count.limit": "2048",
+}
+# Each further candidate halves the smallest Bloom filter that Parquet may choose for a small file.
+_KEY_OPTIONS = {
+    "parquet.bloom.filter.enabled": "true",
+    "parquet.bloom.filter.candidates.number": "12",
+}
 
 
 class KeyedTable:
@@ -22,8 +38,11 @@ class KeyedTable:
     writes its own rows rather than the whole table. The rows that a write holds for a key
     replace all earlier rows of that key. Keys must not be null, and there is one writer at a time.
 
-    After ``max_changes`` writes the folders are merged into a new snapshot, which keeps reads
-    cheap. Nothing is ever deleted: ``obsolete_folders`` lists what a retention policy may expire.
+    Files are sorted by key and carry Parquet's Bloom filters and page indexes, so looking up a
+    small batch reads only the pages that hold its keys.
+
+    After ``max_changes`` writes the latest folders are merged, which keeps reads cheap. Nothing is
+    ever deleted: ``obsolete_folders`` lists what a retention policy may expire.
     """
 
     def __init__(
@@ -45,26 +64,31 @@ class KeyedTable:
         folders = self._live_folders()
         if not folders:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            # Only changed keys are aggregated, so while they are few the snapshot is not shuffled.
-            latest = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
-            rows = rows.join(latest, self.key, "left").where("_write = coalesce(_last, _write)")
-        return conform(rows, self.schema)
+        return conform(self._latest(folders).where("_removed is null"), self.schema)
 
     def matching(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the key, or in ``columns`` of it.
+        """The stored rows that agree with one of ``rows`` in the key, or in its first ``columns``.
 
         For a small batch the table is filtered where it lies instead of being shuffled.
         """
         if not self.exists():
             return self.read()
         on = list(columns) or self.key
-        return self.read().join(with_known_size(rows.select(on).distinct()), on, "left_semi")
+        keys = rows.select(on).distinct()
+        held = keys.limit(_BROADCAST_KEYS + 1).toArrow()
+        if len(held) > _BROADCAST_KEYS:
+            return self.read().join(keys, on, "left_semi")
+        leading, named = F.col(on[0]), pc.unique(held[0])
+        if len(named) <= _NAMED_KEYS:
+            possible = leading.isin(named.to_pylist())
+        else:
+            possible = leading.between(pc.min(named).as_py(), pc.max(named).as_py())
+        keys = F.broadcast(self.spark.createDataFrame(held, keys.schema))
+        return self.read().where(possible).join(keys, on, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOT)
+        self._write(conform(rows, self.schema), _SNAPSHOT)
 
     def clear(self) -> bool:
         """Empty the table. Returns whether there was one."""
@@ -77,12 +101,20 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace by key."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert or replace by key, and in the same write take out the keys in ``removed``."""
         folders = self._live_folders()
         if len(folders) > self.max_changes:
-            self.replace(self.read())
-        self._write(rows, _CHANGES if folders else _SNAPSHOT)
+            self._merge(folders)
+        changes = conform(rows, self.schema)
+        if removed is not None:
+            marks = removed.select(*self.key, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        self._write(changes, _CHANGES if folders else _SNAPSHOT)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet."""
+        self.upsert(rows.join(self.matching(rows), self.key, "left_anti"))
 
     def newer(self, rows: DataFrame, version: str) -> DataFrame:
         """The ``rows`` whose ``version`` is above the stored one, or that have none stored.
@@ -93,30 +125,60 @@ class KeyedTable:
         compared = rows.join(stored, self.key, "left")
         return compared.where(f"_stored is null or {version} > _stored").drop("_stored")
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        self.upsert(rows.join(self.matching(rows), self.key, "left_anti"))
-
     def obsolete_folders(self) -> list[str]:
-        """The folders before the current snapshot, which new reads no longer use."""
+        """The folders that were merged into later ones or never finished. No new read uses them."""
         live = self._live_folders()
-        return [folder for folder in self._all_folders() if live and folder < live[0]]
+        return [old for old in self._all_folders() if live and old < live[-1] and old not in live]
+
+    def _merge(self, folders: list[str]) -> None:
+        """Merge from the first folder that is no larger than all after it together.
+
+        A row is thus rewritten only when its folder can double, and never for a few small batches.
+        """
+        sizes = [size_of(self.spark, folder) for folder in folders]
+        later = [sum(sizes) - so_far for so_far in accumulate(sizes)]
+        first = next((at for at, size in enumerate(sizes) if size <= later[at]), len(sizes) - 2)
+        rows = self._latest(folders[first:]).repartitionByRange(*self.key)
+        if first == 0:
+            self.replace(rows.where("_removed is null"))
+        else:
+            self._write(rows, f"{_MERGED}{_number(folders[first])}")
 
     def _all_folders(self) -> list[str]:
         return list_paths(self.spark, self.path, "[0-9]*-*")
 
     def _live_folders(self) -> list[str]:
-        markers = list_paths(self.spark, self.path, "[0-9]*-*/_SUCCESS")
-        finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        snapshots = [at for at, folder in enumerate(finished) if folder.endswith(_SNAPSHOT)]
-        return finished[snapshots[-1] :] if snapshots else []
+        live = []
+        for marker in list_paths(self.spark, self.path, "[0-9]*-*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            kind = folder.rsplit("/", 1)[1].split("-", 1)[1]
+            if kind != _CHANGES:
+                first = 0 if kind == _SNAPSHOT else int(kind.removeprefix(_MERGED))
+                live = [earlier for earlier in live if _number(earlier) < first]
+            live.append(folder)
+        return live
+
+    def _latest(self, folders: list[str]) -> DataFrame:
+        """For each key, its rows or its mark of removal from the last folder that has it."""
+        rows = self._scan(folders)
+        if len(folders) == 1:
+            return rows
+        # Only changed keys are aggregated, so while they are few the snapshot is not shuffled.
+        latest = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
+        current = rows.join(latest, self.key, "left").where("_write = coalesce(_last, _write)")
+        return current.drop("_last")
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _write int").parquet(*folders)
+        schema = f"{self.schema}, _removed boolean, _write int"
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        taken = [int(folder.rsplit("/", 1)[1].split("-")[0]) for folder in self._all_folders()]
-        number = max(taken, default=0) + 1
-        writer = conform(rows, self.schema).withColumn("_write", F.lit(number)).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:09d}-{kind}")
+        number = max(map(_number, self._all_folders()), default=0) + 1
+        writer = rows.withColumn("_write", F.lit(number)).sortWithinPartitions(self.key).write
+        for option, value in _KEY_OPTIONS.items():
+            writer = writer.option(f"{option}#{self.key[0]}", value)
+        writer.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{number:09d}-{kind}")
+
+
+def _number(folder: str) -> int:
+    return int(folder.rsplit("/", 1)[1].split("-")[0])

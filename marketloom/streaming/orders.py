@@ -15,7 +15,7 @@ from marketloom.sources.schemas import ORDER_DOCUMENT, conform
 from marketloom.sources.tables import read_shop, stream_table
 from marketloom.streaming.runner import run_stream
 from marketloom.streaming.totals import RunningTotals
-from marketloom.workspace import materialize, output_folder, run_together, with_known_size
+from marketloom.workspace import broadcast_if_few, materialize, output_folder, run_together
 
 COUNTED_ORDER = """
     order_id bigint, request_id bigint, country string, order_type_label string,
@@ -40,7 +40,7 @@ def stream_order_intake(
 
     requests = stream_table(spark, data_dir, "order_requests", files_per_batch)
     run_stream(requests, folder, store_batch, poll_seconds)
-    return book.documents.read()
+    return book.documents.taken_in()
 
 
 def stream_order_analytics(
@@ -126,7 +126,7 @@ def stream_order_resync(
     unsynced = KeyedTable(spark, f"{folder}/unsynced_ids", UNSYNCED_ID, ["order_id"])
 
     def store_batch(called: DataFrame, _: int) -> None:
-        rebuilt = materialize(documents_for(shop, with_known_size(called)))
+        rebuilt = materialize(documents_for(shop, broadcast_if_few(called)))
         run_together(
             spark,
             lambda: documents.upsert(rebuilt),

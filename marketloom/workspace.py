@@ -59,6 +59,16 @@ def with_known_size(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_if_few(ids: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Materialize a table of a few short columns, and broadcast it if it has up to ``limit`` rows.
+
+    Unlike ``with_known_size`` this leaves only a checkpoint, which Spark cleans up by itself, so a
+    stream can use it in every batch.
+    """
+    ids = materialize(ids)
+    return ids.hint("broadcast") if ids.count() <= limit else ids
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster.
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.sources.schemas import INPUT_TABLES
 
@@ -43,6 +44,17 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -25,6 +25,7 @@ from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 STATEMENTS = {
     upkeep.shop_layout_job: upkeep_sql.LAYOUT_CONTENTS,
+    upkeep.session_layout_job: upkeep_sql.SESSIONS_PER_DAY,
     upkeep.integrity_violations: upkeep_sql.INTEGRITY_VIOLATIONS,
     upkeep.orders_per_month: upkeep_sql.ORDERS_PER_MONTH,
     upkeep.products_per_store: upkeep_sql.PRODUCTS_PER_STORE,
@@ -68,6 +69,7 @@ STATEMENTS = {
     orders.lookup_orders: orders_sql.LOOKUP_ORDERS,
     orders.search_orders: orders_sql.SEARCH_ORDERS,
     orders.find_orders: orders_sql.FIND_ORDERS,
+    orders.large_express_orders: orders_sql.LARGE_EXPRESS_ORDERS,
     orders.recent_orders: orders_sql.RECENT_ORDERS,
     orders.order_pages: orders_sql.ORDER_PAGES,
     orders.order_kpis: orders_sql.ORDER_KPIS,

@@ -66,6 +66,16 @@ def test_changes_are_merged_into_a_snapshot_and_nothing_is_deleted(stored, rows)
     assert len(list(Path(stored.path).iterdir())) == 6
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, stored, rows):
+    stored.replace(spark.range(50_000).selectExpr("int(id) as key", "0 as version"))
+    for version in range(1, 7):
+        stored.upsert(rows((0, version), (1, version)), removed=rows((version + 1, 0)))
+    stored.upsert(rows((3, 9)), removed=rows((1, 0)))
+    assert rows_of(stored.read().where("key < 9")) == [(0, 6), (3, 9), (8, 0)]
+    assert len(list(Path(stored.path).glob("*-snapshot"))) == 1
+    assert len(stored.obsolete_folders()) >= 6 and "snapshot" not in stored.obsolete_folders()[0]
+
+
 def test_running_totals_add_each_batch_once(spark, tmp_path, rows):
     totals = RunningTotals(spark, str(tmp_path), keys="key int", measures="version bigint")
     totals.add(rows((1, 5), (1, 5), (2, 1)), batch_id=0)

@@ -86,6 +86,9 @@ def test_in_a_single_search_zero_is_a_bound_but_empty_text_is_no_filter(spark, o
 
     assert hits(country="", max_amount=Decimal(0)) == [(9, 2)]
     assert hits(country="Avalon", order_type_label="Premium", min_amount=Decimal(-100)) == [(3, 1)]
+    assert hits(country="Nowhere") == [(None, 0)]
+    counted = orders.find_orders(spark, odd_dir, max_amount=Decimal(0), size=0)
+    assert rows_of(counted.select("rank_no", "total_matches")) == [(0, 2)]
 
 
 def test_equal_times_may_straddle_pages(spark):

@@ -5,7 +5,9 @@ import pytest
 
 from marketloom.operators.orders import intake
 from marketloom.operators.orders.book import OrderBook
+from marketloom.operators.orders.sync import DocumentTable
 from marketloom.plans import orders, orders_sql
+from marketloom.plans.defaults import RUN_TIME
 from marketloom.sources.tables import read_shop
 from marketloom.streaming.orders_sql import REQUEST_DOCUMENTS
 from tests.builders import failing_write, table
@@ -101,24 +103,47 @@ def test_a_price_in_the_body_is_ignored(spark, odd_dir):
 @pytest.mark.parametrize("stop_at", ["order_documents", "orders", "rejections"])
 def test_intake_completes_every_table_after_a_stop(spark, odd_dir, tmp_path, stop_at):
     book = OrderBook(spark, str(tmp_path))
-    book.open_with(read_shop(spark, odd_dir))
+    book.open_with(read_shop(spark, odd_dir), RUN_TIME)
     with failing_write(stop_at):
         orders.order_intake_job(spark, odd_dir, str(tmp_path))
     merged = orders.order_intake_job(spark, odd_dir, str(tmp_path))
 
     assert_same_rows(merged, run_sql(odd_dir, orders_sql.MERGED_ORDERS))
-    assert_same_rows(book.documents.read().drop("synced_at"), run_sql(odd_dir, REQUEST_DOCUMENTS))
+    taken_in = book.documents.taken_in().drop("synced_at")
+    assert_same_rows(taken_in, run_sql(odd_dir, REQUEST_DOCUMENTS))
     assert [row[0] for row in rows_of(book.receipts.read())] == [1, 2, 3, 4, 5, 7, 16]
     rejections = rows_of(book.rejections.read().select("request_id", "body", "reason"))
     assert [row[0] for row in rejections] == [6, *range(8, 16)]
     assert (13, '{"items": []}', "missing_store_id") in rejections
-    line_ids = [row[0] for row in rows_of(book.lines.read())]
-    assert len(set(line_ids)) == len(line_ids)
+    lines = rows_of(book.lines.read())
+    assert len({line[0] for line in lines}) == len(lines) and not any(None in x for x in lines)
+
+
+def test_synced_and_new_orders_are_searched_together(spark, odd_dir, tmp_path):
+    folder = str(tmp_path)
+    totals = "order_id", "total_amount"
+    expected = dict(rows_of(orders.order_full_sync(spark, odd_dir, folder).select(*totals)))
+    expected |= dict(rows_of(run_sql(odd_dir, REQUEST_DOCUMENTS).select(totals)))
+    stored = DocumentTable(spark, folder).table
+    steps = [
+        lambda: orders.order_intake_job(spark, odd_dir, folder),
+        lambda: orders.order_resync_upsert(spark, odd_dir, folder),
+        lambda: stored._merge(stored._live_folders()),
+        lambda: orders.order_full_sync(spark, odd_dir, folder),
+    ]
+    for step in steps:
+        step()
+        found = orders.find_orders(spark, odd_dir, folder, size=100)
+        assert rows_of(found.select(*totals)) == sorted(expected.items())
+    kpis = orders.order_kpis(spark, odd_dir, folder).first()
+    assert kpis[:2] == (len(expected), sum(expected.values()))
+    answers = orders.lookup_orders(spark, odd_dir, folder).where("source = 'documents'")
+    assert dict(rows_of(answers.select(*totals))).items() <= expected.items()
 
 
 @pytest.mark.parametrize("stop_at", ["order_documents", "orders"])
 def test_the_monthly_refresh_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path, stop_at):
-    OrderBook(spark, str(tmp_path)).open_with(read_shop(spark, odd_dir))
+    OrderBook(spark, str(tmp_path)).open_with(read_shop(spark, odd_dir), RUN_TIME)
     with failing_write(stop_at):
         orders.monthly_trends_refresh(spark, odd_dir, str(tmp_path))
     for _ in range(2):

@@ -1,17 +1,24 @@
 """Properties of the plans that matter on large data but do not show in any result."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketloom.functions.joins import lookup_join, salted_join
 from marketloom.operators import sales as sales_reports
-from marketloom.plans import behavior, orders, sales, segments
+from marketloom.operators.orders.book import OrderBook
+from marketloom.operators.orders.intake import judge_requests
+from marketloom.operators.orders.search import run_searches
+from marketloom.plans import behavior, orders, sales, segments, upkeep
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.sources.tables import Shop
-from marketloom.workspace import with_known_size
-from tests.comparison import assert_same_rows, physical_plan, rows_of
+from marketloom.sources.layout import open_sessions, open_shop
+from marketloom.sources.loader import read_export
+from marketloom.sources.tables import Shop, read_shop
+from marketloom.workspace import materialize, with_known_size
+from tests.builders import table
+from tests.comparison import assert_same_rows, physical_plan, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -84,6 +91,76 @@ def test_a_small_batch_does_not_shuffle_the_stored_table(spark, tmp_path, sessio
     assert "SortMergeJoin" not in physical_plan(stored.matching(spark.range(3)))
 
 
+def test_an_intake_batch_scans_no_more_of_a_book_that_is_ten_times_larger(spark, odd_dir, tmp_path):
+    shop, scanned = read_shop(spark, odd_dir), []
+    body = '{"store_id": 1, "items": [{"product_id": 10, "quantity": 1}]}'
+    for size in (50_000, 500_000):
+        book, ids = OrderBook(spark, f"{tmp_path}/{size}"), spark.range(size).repartition(4)
+        kept = ids.selectExpr("id", "1 order_type", "now() created_at", "1 store_id")
+        book.orders.replace(kept.selectExpr("*", "'kept' origin", "0 request_id"))
+        book.lines.replace(ids.selectExpr("id", "id order_id", "10 product_id", "1 quantity"))
+
+        def take_in(first):
+            rows = [(n, 37 * n, "2025-01-01", body) for n in range(first, first + 10)]
+            requests = table(spark, "order_requests", rows)
+            book.take_in(requests, materialize(judge_requests(requests, shop)))
+
+        take_in(1)
+        scanned.append(rows_scanned(spark, lambda: take_in(11)))
+        assert book.orders.read().where("origin = 'replaced'").count() == 20
+    assert scanned[1] <= 1.5 * scanned[0] < 25_000
+
+
+def test_a_date_window_scans_only_its_days_of_the_session_layout(spark, medium_dir, tmp_path):
+    days = upkeep.session_layout_job(spark, medium_dir, str(tmp_path))
+    in_window = days.where("day between '2024-11-01' and '2024-12-01'").agg(F.sum("row_count"))
+    options = {"as_of": date(2024, 12, 1), "days_back": 30}
+    stored = open_sessions(spark, medium_dir, str(tmp_path), **options)
+    assert rows_scanned(spark, stored.toArrow) == in_window.first()[0]
+    assert_same_rows(
+        behavior.session_history(spark, medium_dir, layout_dir=str(tmp_path), **options),
+        behavior.session_history(spark, medium_dir, **options),
+    )
+
+
+def test_a_date_filter_skips_the_earlier_orders_of_the_layout(spark, medium_dir, tmp_path):
+    upkeep.shop_layout_job(spark, medium_dir, str(tmp_path))
+    late = open_shop(spark, medium_dir, str(tmp_path)).orders().where("created_at >= '2024-12-01'")
+    assert rows_scanned(spark, late.toArrow) == late.count() > 0
+    report = sales.weekly_activity(spark, medium_dir, layout_dir=str(tmp_path))
+    assert not any("shop_orders" in path for path in report.inputFiles())
+    assert_same_rows(report, sales.weekly_activity(spark, medium_dir))
+
+
+def test_one_large_export_of_lines_is_parsed_by_many_tasks(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "64k"})
+    lines = (f"{n},{n // 3},{n % 50},1\r\n" for n in range(30_000))
+    header = "id,order_id,product_id,quantity\r\n"
+    (tmp_path / "order_items.csv").write_text(header + "".join(lines))
+    export = read_export(spark, str(tmp_path), "order_items", "csv")
+    assert export.rdd.getNumPartitions() >= 4 and export.where("reason is null").count() == 30_000
+
+
+def test_a_search_for_many_hits_leaves_the_early_limit_to_the_others(spark):
+    documents = spark.range(3000).selectExpr(
+        "id as order_id",
+        "timestamp_seconds(id * 40) as created_at",
+        "'Avalon' as country",
+        "'Express' as order_type_label",
+        "1.0 as total_amount",
+    )
+    saved = [(n, None, None, None, None, size) for n, size in enumerate([3, 1001])]
+    hits = run_searches(documents, table(spark, "order_searches", saved))
+    assert re.search(r"WindowGroupLimit.*, 3, Partial", physical_plan(hits))
+    expected = [(n, rank, 3000 - rank) for n, *_, size in saved for rank in range(1, size + 1)]
+    assert rows_of(hits.select("search_id", "rank_no", "order_id")) == expected
+
+
+def test_sales_by_country_take_two_shuffles(spark, small_dir):
+    plan = physical_plan(sales.gmv_by_country(spark, small_dir))
+    assert len(re.findall(r"\bExchange", plan)) == 2
+
+
 def test_date_filters_and_column_choices_reach_the_scan(spark, small_dir, session_settings):
     session_settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(sales.weekly_activity(spark, small_dir))
