@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -59,23 +60,24 @@ _OPTION_TYPES = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plan and stream modules that return a DataFrame, by name."""
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules`` that take a session and return a DataFrame, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
         and get_type_hints(function)["return"] is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("marketloom", description="Marketplace analytics on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         text = inspect.getdoc(function).replace("``", "")
         job = jobs.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         job.add_argument("--data-dir", required=True, help="the folder of the input tables")
@@ -86,13 +88,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     name, rows, path, explain = map(options.pop, ("job", "show", "save", "explain"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketloom").setLevel(logging.INFO)
     spark = build_session(f"marketloom {name}")
-    result = commands()[name](spark, **options)
+    result = commands(modules)[name](spark, **options)
     if explain:
         result.explain("formatted")
     if path:
