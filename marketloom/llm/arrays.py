@@ -75,11 +75,3 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     for batch in batches:
         for span in spans(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[span]
-
-
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: a one-to-one map of 64-bit integers that looks random."""
-    bits = numbers.view(np.uint64)
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return bits ^ (bits >> 31)

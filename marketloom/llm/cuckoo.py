@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from marketloom.llm.arrays import scramble
+from marketloom.functions.hashing import scramble
 
 SLOTS = 4
 

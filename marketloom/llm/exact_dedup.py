@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.hashing import scramble
 from marketloom.functions.joins import salted_join
-from marketloom.llm.arrays import scramble
 from marketloom.llm.corpus import utf8
 from marketloom.llm.scratch import stored
 
@@ -86,11 +86,13 @@ def find_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker()) -> Data
 
 def verified(docs: DataFrame, chunker: Chunker) -> Chunker:
     """``chunker``, with identifiers widened until no two different chunks of ``docs`` share one."""
-    while not distinct_chunks(docs, chunker).groupBy("chunk_id").count().where("count > 1").isEmpty():
+    while True:
+        contents_per_id = distinct_chunks(docs, chunker).groupBy("chunk_id").count()
+        if contents_per_id.where("count > 1").isEmpty():
+            return chunker
         if chunker.id_bytes >= hashlib.sha256().digest_size:
             raise RuntimeError("Two different chunks have the same SHA-256")
         chunker = replace(chunker, id_bytes=2 * chunker.id_bytes)
-    return chunker
 
 
 def distinct_chunks(docs: DataFrame, chunker: Chunker) -> DataFrame:
@@ -98,7 +100,8 @@ def distinct_chunks(docs: DataFrame, chunker: Chunker) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = [chunk for text in batch["text"] for chunk in chunker.cut(text.as_py().lower())]
+            lowered = (text.as_py().lower() for text in batch["text"])
+            chunks = [chunk for text in lowered for chunk in chunker.cut(text)]
             ids = pa.array(map(chunker.identify, chunks), pa.binary())
             yield pa.record_batch({"chunk_id": ids, "content": pa.array(chunks, pa.binary())})
 

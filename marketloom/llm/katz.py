@@ -32,7 +32,7 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 
 @dataclass(frozen=True)
 class Discounts:
-    """What an n-gram seen 0, 1, 2, ... times gives up, in units. The last entry holds from there."""
+    """What an n-gram seen 0, 1, 2, ... times gives up, in units. The last entry repeats."""
 
     amounts: tuple[int, ...]
 
@@ -153,7 +153,7 @@ def _probabilities(
     return np.where(count > 0, discounts[-1].kept(count) / total, weight * shorter), total
 
 
-def _fit_level(corpus: _Corpus, shorter: Sequence[Level], shards: int, reliable_above: int) -> Level:
+def _fit_level(corpus: _Corpus, shorter: list[Level], shards: int, reliable_above: int) -> Level:
     length = len(shorter) + 1
     shorter_discounts = shorter[-1].discounts if shorter else Discounts((0,))
 

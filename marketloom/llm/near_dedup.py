@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.hashing import scramble
 from marketloom.functions.joins import lookup_join
-from marketloom.llm.arrays import groups, scramble, text_blocks, values
+from marketloom.llm.arrays import groups, text_blocks, values
 from marketloom.llm.corpus import digest, pick_rows, utf8
 from marketloom.llm.probminhash import ShingleBags
 from marketloom.llm.scratch import shuffle_partitions, stored
@@ -114,8 +115,8 @@ class NearDuplicates:
             for block in text_blocks(batches, self.block_bytes // 2):
                 texts = pa.concat_arrays([block["central_text"], block["text"]]).dictionary_encode()
                 bags = ShingleBags.of(texts.dictionary, self.shingle_words)
-                linked = [self._linked(bags, *pair) for pair in values(texts.indices).reshape(2, -1).T]
-                yield block.select(["a", "b"]).filter(linked)
+                pairs = values(texts.indices).reshape(2, -1).T
+                yield block.select(["a", "b"]).filter([self._linked(bags, *pair) for pair in pairs])
 
         company = entries.groupBy("node").agg(F.sum("size").alias("company"))
         centre = F.max(F.struct("company", "node"))["node"].alias("centre")

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from marketloom.llm.arrays import offsets, ranges, run_bounds, scramble, split_words
+from marketloom.functions.hashing import scramble
+from marketloom.llm.arrays import offsets, ranges, run_bounds, split_words
 
 # SplitMix64's increment, 2^64 over the golden ratio.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -78,7 +79,7 @@ class ShingleBags:
             runs = run_bounds(text)
             deadline = earliest.reshape(-1, slots)[text[runs[:-1]]].max(axis=1)
             running = np.flatnonzero(time < np.repeat(deadline, np.diff(runs)))
-            text, shingle, rate, time = text[running], shingle[running], rate[running], time[running]
+            text, shingle, rate, time = (part[running] for part in (text, shingle, rate, time))
         return winners.reshape(-1, slots)
 
     def similarity(self, first: int, second: int) -> float:

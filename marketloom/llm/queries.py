@@ -48,7 +48,8 @@ def quality_scores(
 ) -> DataFrame:
     """How likely each document is to be good, learnt from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents")
-    return fit_quality_classifier(docs, data_dir).score(docs).select(
+    scored = fit_quality_classifier(docs, data_dir).score(docs)
+    return scored.select(
         "doc_id",
         in_fold("doc_id", QUALITY_FOLDS).alias("held_out"),
         "score",
@@ -112,7 +113,8 @@ def boilerplate_removal(
 ) -> DataFrame:
     """What each document loses when the lines found in ``min_docs`` documents are removed."""
     cleaned = strip_boilerplate(read_table(spark, data_dir, "documents"), out_dir, min_docs)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8(), 256).alias("kept_sha256"))
+    kept_sha256 = F.sha2(utf8(), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept_sha256)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketloom.functions.ranking import top_per_group
@@ -22,6 +22,10 @@ Postings = dict[int, tuple[np.ndarray, np.ndarray]]
 # So many queries are scored side by side, which keeps their score arrays in the CPU's cache.
 _LANES = 32
 
+# Beyond this, a task works through several tiles.
+_MAX_TASKS = 100_000
+
+_TILE = ("query_block", "candidate_block")
 _HITS = pa.schema(dict.fromkeys(["query_row", "query_id", "vec_id", "score"], pa.int64()))
 
 
@@ -59,13 +63,13 @@ def top_k_search(
         raise ValueError("k must be at least 1")
     asking, query_blocks = _in_blocks(queries, block_entries)
     offered, candidate_blocks = _in_blocks(candidates, block_entries)
+    tasks = min(query_blocks * candidate_blocks, _MAX_TASKS)
 
-    def tiles(rows: DataFrame, own: str, other: str, others: int):
+    def tiles(rows: DataFrame, own: str, other: str, others: int) -> GroupedData:
         every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1)))
         tiled = rows.withColumnRenamed("block", own).withColumn(other, every_other)
         # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
-        keys = "query_block", "candidate_block"
-        return tiled.repartition(min(query_blocks * candidate_blocks, 1 << 20), *keys).groupBy(*keys)
+        return tiled.repartition(tasks, *_TILE).groupBy(*_TILE)
 
     hits = (
         tiles(asking, "query_block", "candidate_block", candidate_blocks)

@@ -17,7 +17,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from marketloom.llm.arrays import groups, offsets, scramble, values
+from marketloom.functions.hashing import scramble
+from marketloom.llm.arrays import groups, offsets, values
 from marketloom.llm.scratch import bucketed
 
 PACKETS = "sender long, shard long, payload binary"

@@ -56,8 +56,9 @@ def tokenize(
 
     flag = F.coalesce(F.lit(training), F.lit(False)).alias("training")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"), flag)
-    blocks = texts.mapInArrow(to_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-    return bucketed(blocks, "block", shuffle_partitions(docs.sparkSession))
+    blocks = texts.mapInArrow(to_blocks, _BLOCK)
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    return bucketed(numbered, "block", shuffle_partitions(docs.sparkSession))
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import spans, values
+from marketloom.sources.files import qualified
 
 ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".index.jsonl"
@@ -50,7 +51,7 @@ def normalize_archives(
     empty one, and a damaged one stops the job with its name. A file gets its final name only when
     it is complete, the index last, so a task or the whole job can be run again.
     """
-    out_dir = _qualified(spark, out_dir)
+    out_dir = qualified(spark, out_dir)
     files, folder = _open_location(out_dir)
     files.create_dir(folder)
 
@@ -60,8 +61,8 @@ def normalize_archives(
                 _normalize(location, out_dir, level)
             yield batch
 
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.gz", recursiveFileLookup=True)
-    paths = reader.load(source).select("path")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    paths = reader.load(source, pathGlobFilter="*.gz").select("path")
     paths.mapInArrow(rewrite, paths.schema).write.format("noop").mode("append").save()
     return read_index(spark, out_dir)
 
@@ -69,7 +70,7 @@ def normalize_archives(
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the normalized archives in ``folder``, with the columns ``INDEX``."""
     rows = spark.read.schema(INDEX).json(folder, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
-    return rows.withColumn("archive", F.concat(F.lit(f"{_qualified(spark, folder)}/"), "archive"))
+    return rows.withColumn("archive", F.concat(F.lit(f"{qualified(spark, folder)}/"), "archive"))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -187,13 +188,6 @@ def _published(out_dir: str, name: str) -> Iterator[BinaryIO]:
     files.move(draft, f"{folder}/{name}")
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """``folder`` with the scheme of the file system on which Spark would look for it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-    return path.getFileSystem(hadoop).makeQualified(path).toString()
-
-
 def _open_location(location: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = location.partition(":")
     if scheme == "file":

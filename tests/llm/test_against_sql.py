@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from marketloom import cli
 from marketloom.llm import queries, queries_sql
 from tests.comparison import assert_same_rows
 from tests.llm.samples import LONG_TEXT, ODD_TEXTS, run_sql, write_corpus
@@ -46,3 +47,9 @@ def test_query_agrees_with_its_statement(spark, request, query, corpus):
     found, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[query])
     assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
+
+
+def test_a_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    cli.main(["exact_duplicates", "--data-dir", small_dir, "--save", f"{tmp_path}/out"], [queries])
+    expected = run_sql(small_dir, queries_sql.EXACT_DUPLICATES)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)

@@ -37,7 +37,8 @@ def test_the_sample_corpus_is_encoded_as_by_tiktoken(spark, medium_dir, expected
     for doc_id, text in table_rows(medium_dir, "documents", "doc_id", "text"):
         ids = expected_ids(text)
         parts = ",".join(map(str, ids)), text
-        expected.append((doc_id, len(ids), *(hashlib.sha256(p.encode()).hexdigest() for p in parts)))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in parts)
+        expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.token_round_trip(spark, medium_dir)) == sorted(expected)
 
 

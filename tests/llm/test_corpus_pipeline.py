@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_dir, tmp_p
     assert set(mixed.text) < set(distinct.text) and 1 < mixed.doc_id.value_counts().max() <= 3
     assert sorted(encoded.doc_id) == sorted(mixed.doc_id)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    not_callable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_callable)
     assert rows_of(corpus_pipeline.run(spark, medium_dir, str(tmp_path))) == result
 
 

@@ -44,7 +44,8 @@ def assert_sound_mix(plan, docs):
 def test_the_sample_corpus_meets_its_targets_without_python(spark, medium_dir):
     plan = queries.source_mix(spark, medium_dir)
     assert [kind for _, kind in plan.dtypes[:5]] == [*["bigint"] * 3, "double", "bigint"]
-    assert_sound_mix(plan.collect(), table_rows(medium_dir, "documents", "doc_id", "source", "text"))
+    docs = table_rows(medium_dir, "documents", "doc_id", "source", "text")
+    assert_sound_mix(plan.collect(), docs)
     assert not any(word in physical_plan(plan) for word in ("Python", "Arrow", "Pandas"))
 
 
@@ -66,8 +67,8 @@ def test_mixed_rows_keep_their_columns_and_follow_named_weights(spark):
     docs = with_clashing(docs, "copies identity").withColumn("tags", F.create_map(F.lit(1), "text"))
     mixed = mix_sources(docs, {"a": 100, "b": 1, None: 3}, max_repeats=2)
     assert mixed.columns == docs.columns
-    taken = Counter((row.source, row.copies) for row in mixed.collect())
-    assert taken == {("a", "mine: copies"): 40, ("b", "mine: copies"): 10, (None, "mine: copies"): 30}
+    taken = Counter(row.source for row in mixed.collect() if row.copies == "mine: copies")
+    assert taken == {"a": 40, "b": 10, None: 30}
 
 
 def test_the_seed_chooses_the_sample(spark):

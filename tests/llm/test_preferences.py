@@ -32,12 +32,14 @@ def by_hand(chosen, rejected):
 
     pairs = {}
     for conv_id in {row[0] for row in chosen + rejected}:
-        sides = [sorted({row[1:] for row in rows if row[0] == conv_id}) for rows in (chosen, rejected)]
+        sides = [
+            sorted({row[1:] for row in rows if row[0] == conv_id}) for rows in (chosen, rejected)
+        ]
         shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*sides))))
         pairs[conv_id] = [render(sides[0][:shared])]
         for turns in sides:
-            trained = [f"{text}<|im_end|>" for _, role, text in turns[shared:] if role == "assistant"]
-            pairs[conv_id] += [render(turns[shared:]), trained]
+            answers = [text for _, role, text in turns[shared:] if role == "assistant"]
+            pairs[conv_id] += [render(turns[shared:]), [f"{text}<|im_end|>" for text in answers]]
     return pairs
 
 
@@ -49,7 +51,8 @@ def test_random_pairs_match_formatting_by_hand(spark, piece_turns):
             text = draw.choice(["yes", "", "😀 né", "<|im_end|>\n<|im_start|>assistant\n"])
             row = (conv_id, turn, draw.choice(["user", "assistant", "tool"]), text)
             chosen += [row] * draw.choice([0, 2, *[1] * 15])
-            rejected += draw.choice([[], [(*row[:3], "no")], [row, (*row[:3], "tie")], *[[row]] * 15])
+            departures = [[], [(*row[:3], "no")], [row, (*row[:3], "tie")]]
+            rejected += draw.choice(departures + [[row]] * 15)
     draw.shuffle(chosen)
     assert formatted(spark, chosen, rejected, piece_turns=piece_turns) == by_hand(chosen, rejected)
 

@@ -26,7 +26,9 @@ def brute_force(queries, candidates, k):
     return sorted(hits)
 
 
-@pytest.mark.parametrize(("block_entries", "k", "weight"), [(10**6, 7, 3), (150, 7, 3), (400, 500, 10**8)])
+@pytest.mark.parametrize(
+    ("block_entries", "k", "weight"), [(10**6, 7, 3), (150, 7, 3), (400, 500, 10**8)]
+)
 def test_sparse_rows_match_brute_force(spark, block_entries, k, weight):
     draw = random.Random(3)
     rows = [
