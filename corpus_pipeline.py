@@ -7,6 +7,7 @@ empty tables pass through every stage; what becomes of them is stated with each.
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from marketloom.llm.corpus import private_name, read_table
 from marketloom.llm.mixing import mix_sources
 from marketloom.llm.near_dedup import NearDuplicates
 from marketloom.llm.scratch import stored
+from marketloom.session import build_session
 from marketloom.sources.files import list_paths
 from marketloom.workspace import output_folder
 
@@ -86,3 +88,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         else:
             docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}/{uuid.uuid4().hex}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of documents and labels")
+    parser.add_argument("--out-dir", required=True, help="gets a folder for each stage's result")
+    options = parser.parse_args()
+    tokens = run(build_session("corpus pipeline"), options.data_dir, options.out_dir)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
