@@ -64,10 +64,13 @@ def find_orders(documents: DataFrame, where: Column | str, size: int = DEFAULT_H
     Without hits there is one row with ``rank_no`` 0, which carries that number.
     """
     matches = documents.where(where).select(*HIT_COLUMNS)
-    total = matches.agg(F.count("*").alias("total_matches"))
-    hits = top(matches, max(size, 0), *_newest_first())
-    found = total.join(hits, F.lit(True), "left").fillna(0, "rank_no")
-    return found.select("rank_no", "total_matches", *HIT_COLUMNS)
+    total = matches.count()
+    if total and size > 0:
+        hits = top(matches, size, *_newest_first())
+    else:
+        blank = documents.sparkSession.sql("select 0 as rank_no")
+        hits = blank.unionByName(matches.limit(0), allowMissingColumns=True)
+    return hits.select("rank_no", F.lit(total).cast("long").alias("total_matches"), *HIT_COLUMNS)
 
 
 def run_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
