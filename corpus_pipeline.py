@@ -40,9 +40,11 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     aside = {name: private_name() for name in docs.columns if name.lower() in _LINE_COUNTS}
     cleaned = queries.strip_boilerplate(docs.withColumnsRenamed(aside))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    cleaned = cleaned.withColumn("n_chars", n_chars).drop(*_LINE_COUNTS)
-    return cleaned.withColumnsRenamed({private: name for name, private in aside.items()})
+    if "n_chars" in docs.columns:
+        n_chars = F.expr("if(n_dropped > 0, length(text), n_chars)")
+        cleaned = cleaned.withColumn("n_chars", n_chars)
+    restored = {private: name for name, private in aside.items()}
+    return cleaned.drop(*_LINE_COUNTS).withColumnsRenamed(restored)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
