@@ -20,7 +20,7 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or f"{shared_folder(spark)}/{_new_name()}"
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -30,7 +30,7 @@ def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
     spark, name = frame.sparkSession, _new_name()
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = frame.write.bucketBy(buckets, key).option("compression", "zstd")
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         writer.saveAsTable(name, format="parquet", path=f"{shared_folder(spark)}/{name}")
     table = spark.table(name)
     # The DataFrame remembers files and buckets, and dropping an external table keeps the files.
@@ -43,7 +43,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a write's shuffle files when it ends; nothing reads them again."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.scratch import stored
+from marketloom.llm.scratch import releasing_shuffles, stored
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -35,7 +35,8 @@ def write_archives(
     rows = rows.join(stored(originals.where("copies > 1")), "digest", "left")
     # These files are read once and rewritten, so speed counts for more than size.
     writer = rows.select(_record(captured_at)).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression="gzip", lineSep=2 * CRLF)
+    with releasing_shuffles(pages.sparkSession):
+        writer.text(folder, compression="gzip", lineSep=2 * CRLF)
 
 
 def _record(captured_at: datetime) -> Column:

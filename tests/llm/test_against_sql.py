@@ -17,6 +17,7 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def odd_corpus(spark, tmp_path_factory):
+    """Made-up rows with nulls, repeats, ties and text that imitates archive headers."""
     texts = [*ODD_TEXTS, *ODD_TEXTS, LONG_TEXT.upper(), "É", "é", "X"]
     texts += [f"own {n}\n{' ' * n}Menu\r\n\nÉ{'x' * (n == 0)}\n \nmenu" for n in range(10)]
     docs = [*enumerate(texts), (3, "x"), (3, "y"), (None, "x"), (None, "alone")]
