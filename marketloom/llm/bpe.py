@@ -74,7 +74,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = 12 <<
         blocks = spans(values(pc.binary_length(texts)), block_bytes)
         return pa.concat_arrays([_encode_block(texts[span], vocabulary) for span in blocks])
 
-    return docs.withColumn("token_ids", F.arrow_udf(encode_batch, "array<int>")(utf8()))
+    # Without the mark, Spark repeats the encoding inside every function that reads its result.
+    encoder = F.arrow_udf(encode_batch, "array<int>").asNondeterministic()
+    return docs.withColumn("token_ids", encoder(utf8()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketloom.llm import bpe, queries
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, frame, table_rows, with_clashing
 
 
@@ -78,6 +78,10 @@ def test_lists_that_are_not_tokens_decode_to_null(spark, vocabulary):
     assert decoded == [None, None, None, None, b"", b"\xc3"]
 
 
+def test_a_round_trip_encodes_each_text_once(spark, small_dir):
+    assert physical_plan(queries.token_round_trip(spark, small_dir)).count("encode_batch(") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert queries.encode_and_verify(documents(spark, [])).collect() == []
 
