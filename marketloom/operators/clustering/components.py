@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketloom.workspace import materialize, with_known_size
 
-# A task follows the edges of so many Arrow batches at a time.
+# A task gets about so many edges, and follows those of so many Arrow batches at a time.
+_TASK_EDGES = 250_000
 _BATCHES_AT_ONCE = 32
 
 
@@ -24,8 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge is left are logarithmic in number. Labels then flow back from the last round to the first.
     """
     rounds, edges = [], _simplified(edges)
-    while not edges.isEmpty():
-        merges = with_known_size(_contract(edges, len(rounds)))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    while count := edges.count():
+        tasks = max(cores, count // _TASK_EDGES)
+        merges = with_known_size(_contract(edges.coalesce(tasks), len(rounds)))
         rounds.append(merges)
         edges = _simplified(_relabel(_relabel(edges, "a", merges), "b", merges))
     labels = rounds.pop() if rounds else edges.toDF("node", "component")
@@ -64,10 +67,7 @@ def _contract(edges: DataFrame, round_no: int) -> DataFrame:
             options = [nodes.take(order), nodes.take(lowest), hashes[lowest]]
             yield pa.record_batch(options, ["node", "option", "hash"])
 
-    # Sorting brings a node's edges together, yet spreads those of a hub over many tasks.
-    hashed = edges.orderBy("a", "b").withColumns(
-        {f"{end}_hash": F.xxhash64(end, F.lit(round_no)) for end in "ab"}
-    )
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(round_no)) for end in "ab"})
     options = hashed.mapInArrow(follow, hashed.drop("b_hash").toDF("node", "option", "hash").schema)
     lowest = F.min(F.struct("hash", "option"))["option"]
     return options.groupBy("node").agg(lowest.alias("component"))
