@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def utf8(name: str = "text") -> Column:
     """The bytes of a text column, with null as the empty text."""
-    return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(name).cast("string").cast("binary"), F.lit(b""))
 
 
 def digest(value: Column) -> Column:

@@ -29,6 +29,9 @@ from marketloom.operators.clustering.components import connected_components
 
 _SKETCH = "doc_id long, text_key binary, bag binary, bands array<long>, marks binary"
 
+# This keeps rounding from separating two texts that are exactly at the threshold.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -174,13 +177,14 @@ class NearDuplicates:
             for position, row in enumerate(tile[1:], 1):
                 others = tile[:position][label[tile[:position]] != label[row]]
                 agreeing = (marks[others] == marks[row]).sum(axis=1)
-                likely = agreeing >= self._least_agreement()
-                if not likely.any():
-                    continue
-                others = others[likely][np.argsort(-agreeing[likely])]
+                others = others[agreeing >= self._least_agreement()]
                 # A pair that shares several buckets is looked at only in the first of them.
                 first_shared = bands[row, (bands[others] == bands[row]).argmax(axis=1)]
-                for other in others[first_shared == bucket[row]]:
+                others = others[first_shared == bucket[row]]
+                if not len(others):
+                    continue
+                ceilings = bags.ceilings(text_of[row], text_of[others])
+                for other in others[ceilings >= self.threshold - _ROUNDING]:
                     apart = label[other] != label[row]
                     if apart and self._linked(bags, text_of[row], text_of[other]):
                         links.append((label[row], label[other]))
@@ -188,7 +192,7 @@ class NearDuplicates:
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     def _linked(self, bags: ShingleBags, first: int, second: int) -> bool:
-        return bags.similarity(first, second) >= self.threshold - 1e-9
+        return bags.similarity(first, second) >= self.threshold - _ROUNDING
 
     def _least_agreement(self) -> float:
         """Five standard deviations below the equal slots of a pair at the threshold."""

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
@@ -96,3 +97,17 @@ class ShingleBags:
         x, y = x[order], y[order]
         x_part, y_part = all_x.sum() - x.sum() + x.cumsum(), all_y.sum() - y.cumsum()
         return float(np.sum(1 / (x_part / x + y_part / y)))
+
+    def ceilings(self, text: int, others: np.ndarray) -> np.ndarray:
+        """Upper bounds of the ``similarity`` to many texts at once; exact if all weights are equal.
+
+        If the shared shingles carry the shares p and q of two texts' weights, concavity keeps their
+        similarity at or below 1 / (1 / p + 1 / q - 1).
+        """
+        (shingles, weights), sizes = self.bag(text), self.bounds[others + 1] - self.bounds[others]
+        theirs, starts = ranges(self.bounds[others], sizes), offsets(sizes)[:-1]
+        x = np.append(weights, 0)[pd.Index(shingles).get_indexer(self.shingles[theirs])]
+        y = self.weights[theirs]
+        p = np.add.reduceat(x, starts) / weights.sum()
+        q = np.add.reduceat(y * (x > 0), starts) / np.add.reduceat(y, starts)
+        return p * q / np.maximum(p + q - p * q, 1e-300)
