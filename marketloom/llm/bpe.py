@@ -10,10 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +25,9 @@ from marketloom.llm.corpus import utf8
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# In UTF-8, every white space character begins with one of these bytes.
+_MAY_START_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+
 # Stands for no token, and as a rank for a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 
@@ -98,15 +98,36 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Texts are lists of chunks, chunks of words and words of tokens; each is worked out once."""
+    chunked = _chunks(texts, cut=vocabulary.pattern == SPLIT_PATTERN)
+    chunks = chunked.values.dictionary_encode()
     split = regex.compile(vocabulary.pattern).findall
-    code_of, codes, bounds = defaultdict(count().__next__), array("i"), [0]
-    for text in texts:
-        codes.extend(map(code_of.__getitem__, split(text.as_py().decode(errors="replace"))))
-        bounds.append(len(codes))
-    words = [word.encode() for word in code_of]
-    code_of.clear()
-    spelled = _Replay(words, vocabulary).run().take(np.asarray(codes))
-    return pa.ListArray.from_arrays(spelled.offsets.take(bounds), spelled.values)
+    matches = (split(chunk.decode(errors="replace")) for chunk in values(chunks.dictionary))
+    worded = pa.array(matches, pa.list_(pa.binary()), size=len(chunks.dictionary))
+    words = worded.values.dictionary_encode()
+    tokens = _Replay(values(words.dictionary), vocabulary).run()
+    for lists, codes in ((worded, words.indices), (chunked, chunks.indices)):
+        spelled = tokens.take(codes)
+        tokens = pa.ListArray.from_arrays(spelled.offsets.take(lists.offsets), spelled.values)
+    return tokens
+
+
+def _chunks(texts: pa.Array, cut: bool) -> pa.ListArray:
+    """Each text as one chunk or, if asked to ``cut``, broken where ``SPLIT_PATTERN`` must break.
+
+    That is before every space that is surely not followed by more white space.
+    """
+    content = pa.py_buffer(b"".join(values(texts)))
+    data, text_bounds = np.frombuffer(content, np.uint8), offsets(values(pc.binary_length(texts)))
+    is_bound = np.zeros(len(data) + 1, bool)
+    if cut:
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_bound[spaces] = ~np.isin(data[spaces + 1], _MAY_START_WHITE_SPACE)
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), content]
+    chunks = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return pa.ListArray.from_arrays(bounds.searchsorted(text_bounds).astype(np.int32), chunks)
 
 
 class _Replay:

@@ -60,6 +60,19 @@ def test_any_text_is_encoded_as_by_tiktoken(vocabulary, expected_ids, texts):
     assert replayed(texts, vocabulary) == [expected_ids(text) for text in texts]
 
 
+def test_every_kind_of_white_space_splits_as_by_tiktoken(vocabulary, expected_ids):
+    draw = random.Random(0)
+    alphabet = [chr(point) for point in range(0x3100) if chr(point).isspace()]
+    alphabet += [" "] * 30 + ["a", "é", "1", "'s", ".", "€", "«", "\u200b"] * 3
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(5000)]
+    assert replayed(texts, vocabulary) == list(map(expected_ids, texts))
+
+
+def test_another_pattern_may_match_across_spaces():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256}
+    assert replayed(["a b\na"], bpe.Vocabulary(ranks, r".+|\n")) == [[256, 98, 10, 97]]
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_ranks_in_any_order_are_merged_as_by_tiktoken(seed):
     draw = random.Random(seed)
