@@ -10,21 +10,23 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import groups, offsets, ranges, spans, values
-from marketloom.llm.corpus import utf8
+from marketloom.llm.corpus import private_name, utf8
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_BYTES = 12 << 20
+
 # In UTF-8, every white space character begins with one of these bytes.
 _MAY_START_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -47,6 +49,9 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NONE)]).T.copy()
+        by_id = {rank: token for token, rank in ranks.items()}
+        # Unused ids are null, and so is one more at the end, which stands for any unknown id.
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
     @classmethod
     def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -61,7 +66,7 @@ class Vocabulary:
         return np.where(self._pairs[at] == pairs, self._merged[at], _NONE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = 12 << 20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole ``text``, without special tokens.
 
     ``block_bytes`` of text share one replay, which sets a task's memory but never the result.
@@ -69,14 +74,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = 12 <<
     ranked pairs the leftmost merges first. Every row and column is kept, repeated ones too, except
     that an earlier ``token_ids`` is replaced.
     """
-
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        blocks = spans(values(pc.binary_length(texts)), block_bytes)
-        return pa.concat_arrays([_encode_block(texts[span], vocabulary) for span in blocks])
-
-    # Without the mark, Spark repeats the encoding inside every function that reads its result.
-    encoder = F.arrow_udf(encode_batch, "array<int>").asNondeterministic()
-    return docs.withColumn("token_ids", encoder(utf8()))
+    ids = _per_block(lambda texts: _encode_block(texts, vocabulary), "array<int>", block_bytes)
+    return docs.withColumn("token_ids", ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -84,19 +83,47 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null where the list is null, or holds a null or an id outside the vocabulary.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
 
     def decode_batch(lists: pa.Array) -> pa.Array:
-        ids = values(lists.flatten().fill_null(unknown))
-        pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        bounds = offsets(values(pc.list_value_length(lists).fill_null(0))).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+        return _decode_block(lists, vocabulary)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode_batch, "binary")("token_ids"))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, from one Python worker instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode_block(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decode_block(ids, vocabulary)], added)
+
+    name, added = private_name(), ["token_ids", "decoded"]
+    pair = _per_block(both, "token_ids array<int>, decoded binary", block_bytes)
+    fields = {field: F.col(name)[field] for field in added}
+    return docs.withColumn(name, pair).withColumns(fields).drop(name)
+
+
+def _per_block(function: Callable[[pa.Array], pa.Array], kind: str, block_bytes: int) -> Column:
+    def encode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for span in spans(values(pc.binary_length(texts)), block_bytes):
+                yield function(texts[span])
+                pa.default_memory_pool().release_unused()
+
+    # Without the mark, Spark repeats the encoding inside every function that reads its result.
+    return F.arrow_udf(encode_batch, kind).asNondeterministic()(utf8())
+
+
+def _decode_block(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    unknown = len(vocabulary.tokens) - 1
+    ids = values(lists.flatten().fill_null(unknown))
+    pieces = vocabulary.tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    bounds = offsets(values(pc.list_value_length(lists).fill_null(0))).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+
+
 def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Texts are lists of chunks, chunks of words and words of tokens; each is worked out once."""
     chunked = _chunks(texts, cut=vocabulary.pattern == SPLIT_PATTERN)

@@ -49,6 +49,7 @@ def test_odd_rows_round_trip_in_small_blocks(spark, vocabulary, expected_ids):
     assert result.columns == docs.columns
     rows = result.collect()
     assert [row.text for row in rows] == texts
+    assert bpe.round_trip(docs, vocabulary, block_bytes=100).collect() == rows
     for row in rows:
         assert row.token_ids == expected_ids(row.text or "")
         assert row.decoded == (row.text or "").encode()
