@@ -185,18 +185,19 @@ select row_number() over (order by created_at desc, order_id)::int as rank_no, o
        created_at, store_name, country, order_type_label, total_amount, total_items, items
 from ({ORDER_DOCUMENTS}) qualify rank_no <= 10"""
 
-FIND_ORDERS = f"""
-select rank_no, (select count(*) from ({ORDER_DOCUMENTS})) as total_matches, order_id, created_at,
-       country, order_type_label, total_amount
-from ({RECENT_ORDERS})"""
+_NEWEST_MATCHES = """
+select coalesce(rank_no, 0) as rank_no, total_matches, order_id, created_at, country,
+       order_type_label, total_amount
+from (select count(*) as total_matches from matches)
+left join (select row_number() over (order by created_at desc, order_id)::int as rank_no, *
+           from matches) on rank_no <= 10"""
+
+FIND_ORDERS = f"with matches as ({ORDER_DOCUMENTS}) {_NEWEST_MATCHES}"
 
 LARGE_EXPRESS_ORDERS = f"""
 with matches as (
-    select row_number() over (order by created_at desc, order_id)::int as rank_no, *
-    from ({ORDER_DOCUMENTS}) where order_type_label = 'Express' and total_amount >= 500)
-select coalesce(rank_no, 0) as rank_no, total_matches, order_id, created_at, country,
-       order_type_label, total_amount
-from (select count(*) as total_matches from matches) left join matches on rank_no <= 10"""
+    select * from ({ORDER_DOCUMENTS}) where order_type_label = 'Express' and total_amount >= 500)
+{_NEWEST_MATCHES}"""
 
 ORDER_PAGES = f"""
 select order_id, place // 1000 + 1 as page_no, (place % 1000 + 1)::int as page_position,

@@ -81,7 +81,7 @@ def recent_months(
     spark: SparkSession, data_dir: str, size: int = 6, layout_dir: str | None = None
 ) -> DataFrame:
     """Sales of the latest months, newest first."""
-    return sales.recent_months(monthly_trends(spark, data_dir, layout_dir), size)
+    return sales.recent_months(monthly_trends(spark, data_dir, layout_dir=layout_dir), size)
 
 
 def order_totals(spark: SparkSession, data_dir: str, layout_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ def spark():
         "spark.driver.memory": "4g",
         # Queries this short end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Every sort and aggregate would otherwise clear tens of megabytes for a handful of rows.
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
