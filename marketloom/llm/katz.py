@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.scratch import stored
+from marketloom.llm.scratch import bucketed, shuffle_partitions
 from marketloom.llm.sharded import PACKETS, Layout, ShardedTable
 from marketloom.llm.token_blocks import START, Grams, TokenBlock
 
@@ -234,9 +234,10 @@ class _Corpus:
                     ["freed", "covered"],
                 )
             )
-        if more_to_come:
-            replies = stored(replies)
         known = replies if self.replies is None else self.replies.union(replies)
+        if more_to_come:
+            buckets = shuffle_partitions(known.sparkSession)
+            known = bucketed(known.repartition(buckets, "sender"), "sender", buckets)
         return _Corpus(self.blocks, known, level.counts.layout.shards)
 
 

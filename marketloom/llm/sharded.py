@@ -112,7 +112,10 @@ class ShardedTable:
             if not len(asked):
                 return _packet_table([], [], [])
             rows, shards = layout.rows(held), values(asked["shard"])
-            rows["row_id"] = np.arange(len(rows)) * layout.shards + shards[0] + FIRST_ROW_ID
+            if "row_id" in wanted:
+                # The rows with the largest sums get the smallest ids, which then compress well.
+                place = rows[layout.sums[0]].rank(method="first", ascending=False).astype(int) - 1
+                rows["row_id"] = place * layout.shards + shards[0] + FIRST_ROW_ID
             parts = [unpack(payload, len(keys)) for payload in values(asked["payload"])]
             cuts = offsets([part.shape[1] for part in parts])[1:-1]
             questions = pd.DataFrame(np.concatenate(parts, axis=1).T, columns=keys, copy=False)
