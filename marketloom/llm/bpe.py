@@ -72,7 +72,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_
     ``block_bytes`` of text share one replay, which sets a task's memory but never the result.
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Of equally
     ranked pairs the leftmost merges first. Every row and column is kept, repeated ones too, except
-    that an earlier ``token_ids`` is replaced.
+    that an earlier ``token_ids`` is replaced. A text longer than a block is still encoded whole,
+    and no rows give no rows.
     """
     ids = _per_block(lambda texts: _encode_block(texts, vocabulary), "array<int>", block_bytes)
     return docs.withColumn("token_ids", ids)

@@ -65,7 +65,7 @@ def find_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker()) -> Data
 
     A null text is empty, and empty texts are one group. A null id is smaller than any other. Of
     rows that tie for the largest id, as repeated rows do, exactly one is kept. Other columns are
-    ignored, and no rows give no rows.
+    ignored, a very long text just has a longer recipe, and no rows give no rows.
     """
     described = recipes(docs, verified(docs, chunker))
     rows = stored(described.withColumn("row_no", F.monotonically_increasing_id()))

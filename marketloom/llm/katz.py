@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.scratch import bucketed, shuffle_partitions
@@ -75,6 +75,8 @@ class Level:
 
 @dataclass(frozen=True)
 class KatzModel:
+    """The ``levels`` from unigrams up, and the ``tokens`` and ``texts`` that they counted."""
+
     levels: tuple[Level, ...]
     tokens: int
     texts: int
@@ -101,6 +103,36 @@ class KatzModel:
                 corpus = corpus.knowing(levels[-1], length, more_to_come=True, backoffs=False)
         return cls(tuple(levels), tokens, texts)
 
+    def save(self, folder: str) -> None:
+        """Write the model into the new ``folder``, so that it outlasts the scratch files."""
+        for length, level in enumerate(self.levels, 1):
+            level.counts.packets.write.parquet(f"{folder}/counts_{length}")
+            level.backoffs.packets.write.parquet(f"{folder}/backoffs_{length}")
+        unigrams = self.levels[0].counts
+        summary = {
+            "tokens": self.tokens,
+            "texts": self.texts,
+            "shards": unigrams.layout.shards,
+            "discounts": [level.discounts.amounts for level in self.levels],
+            "sizes": [level.size for level in self.levels],
+        }
+        spark = unigrams.packets.sparkSession
+        spark.createDataFrame(pa.Table.from_pylist([summary])).write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        summary, levels = spark.read.parquet(f"{folder}/summary").first(), []
+
+        def table(layout: Layout, name: str) -> ShardedTable:
+            packets = spark.read.schema(PACKETS).parquet(f"{folder}/{name}")
+            return ShardedTable(layout, bucketed(packets, "shard", layout.shards))
+
+        for length, (amounts, size) in enumerate(zip(summary.discounts, summary.sizes), 1):
+            counts = table(_count_layout(summary.shards), f"counts_{length}")
+            backoffs = table(_backoff_layout(summary.shards), f"backoffs_{length}")
+            levels.append(Level(counts, backoffs, Discounts(tuple(amounts)), size))
+        return cls(tuple(levels), summary.tokens, summary.texts)
+
     def score(self, blocks: DataFrame, *, base_smoothing: float = 0.1) -> DataFrame:
         """Score every text in the blocks of ``tokenize``, whether or not it was trained on.
 
@@ -110,7 +142,8 @@ class KatzModel:
 
         Scores are always finite. All unknown words are one event, which gets what the unigrams
         free. A history that frees nothing counts as seen once more, and frees that. An empty text
-        is its end token. Null and repeated ids pass through, and no texts give no rows.
+        is its end token, and a very long one is scored whole. Null and repeated ids pass through, and
+    no texts give no rows.
         """
         corpus, order = _Corpus(blocks), len(self.levels)
         for length, level in enumerate(self.levels, 1):

@@ -117,7 +117,8 @@ class LineIndex:
 
         Lines end at line feeds. A null or empty text is one blank line and stays as it is, and a
         text that loses all its lines becomes empty. Every row and column is kept, repeated ones
-        too, except that the two added columns replace any of the same name.
+        too, except that the two added columns replace any of the same name. Texts and lines may be
+        of any length, and no rows give no rows.
         """
         lines = _keyed_lines(docs, digest(utf8())).withColumn("shard", self._shard())
         suspects = stored(self._passing_filters(lines, broadcast_bytes).distinct())

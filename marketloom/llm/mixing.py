@@ -48,7 +48,8 @@ def plan_mix(
 
     Null is a source of its own and comes last. A null or blank text has size 0 and is never taken.
     Null and repeated ids are allowed, and repeated rows are drawn separately. Documents of equal
-    size are lined up by a hash. Other columns are ignored, and no rows give no rows.
+    size are lined up by a hash. A text is taken whole or not at all, even if it is longer than the
+    target. Other columns are ignored, and no rows give no rows.
     """
     plan = _plan(docs, F.lit(None).cast("binary"), weights, share, max_repeats, seed)
     taken = (F.col("size") * F.col("copies")).alias("taken")

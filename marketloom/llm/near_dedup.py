@@ -57,7 +57,7 @@ class NearDuplicates:
 
         Words are separated by ASCII white space, with A-Z lower-cased. Texts shorter than a shingle
         match only if their words are equal, so null and blank texts are one class. Other columns
-        are ignored, and no rows give no rows.
+        are ignored, very long texts are compared by all their shingles, and no rows give no rows.
         """
         return self._classified(docs).select("doc_id", "class_id", "class_size", "kept")
 

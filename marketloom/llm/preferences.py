@@ -69,7 +69,7 @@ def format_preferences(
     role is ``unknown_role``. Repeated rows count once, and turns that tie in number are ordered by
     role and text. Equal conversations have empty completions, and a missing one counts as empty.
     Texts are not escaped; masks come from positions, so markers inside a text cannot shift them.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, very long texts are not cut, and no rows give no rows.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
     turns = turns.withColumn("piece", F.expr(f"turn div {piece_turns:d}"))

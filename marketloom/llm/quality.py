@@ -76,7 +76,8 @@ class CompressionClassifier:
         """Add ``score``, the probability that the whole ``text`` is good. Nothing else is read.
 
         A null text scores like an empty one, and equal texts score alike. Every row and column is
-        kept, except that an earlier ``score`` is replaced.
+        kept, except that an earlier ``score`` is replaced. All parts of a very long text count
+        alike, and no rows give no rows.
         """
         return docs.withColumn("score", self._probability())
 

@@ -35,6 +35,7 @@ def tokenize(
     Words are separated by ASCII white space, with A-Z lower-cased, and are known by a 64-bit hash.
     A null text is empty. ``training`` marks the rows that a model may learn from; null is no.
     ``block_bytes`` of text make a block, which sets the memory of a task but never a result.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ def write_archives(
     Null html is an empty payload, and a null or empty url becomes ``about:blank``. White space and
     control characters in a url become ``%20``. A null id counts as the largest, and rows that tie
     for the smallest id are all responses. A repeated row repeats its record, name included. Other
-    columns are ignored, and no rows give no records.
+    columns are ignored, very long pages are written whole, and no rows give no records.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
