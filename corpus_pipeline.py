@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, clean, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given, extra ones included. Nulls, repeated rows and
-empty tables pass through every stage; what becomes of them is stated with each.
+the last return the columns that they were given, extra ones included, whatever their names. Every
+stage reads texts of any length whole, and gives no rows for no rows. What becomes of nulls, ties
+and repeated rows is stated with each.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ _LINE_COUNTS = ("n_lines", "n_dropped")
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects.
 
-    A null text is judged as an empty one. Without labelled examples, nothing is rejected.
+    A null text is judged as an empty one, repeated rows share their fate, and a score right at the
+    threshold stays. Without labelled examples, nothing is rejected.
     """
     return queries.fit_quality_classifier(docs, sf_dir).keep_good(docs, queries.QUALITY_THRESHOLD)
 
@@ -36,7 +38,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten documents share, and bring ``n_chars`` up to date.
 
-    Every row stays, even if it loses all its lines. Null texts stay null.
+    Every row stays, even if it loses all its lines. Null texts stay null, and rows that share an id
+    count as one document.
     """
     aside = {name: private_name() for name in docs.columns if name.lower() in _LINE_COUNTS}
     cleaned = queries.strip_boilerplate(docs.withColumnsRenamed(aside))
@@ -59,12 +62,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights.
 
     A repeated document keeps its id. Texts without words go, and null is a source of its own.
+    Repeated rows are drawn separately, and documents of equal size are lined up by a hash.
     """
     return mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into its id and tokens, with digests. A null or empty text has no tokens."""
+    """Turn each row into its id and tokens, with digests.
+
+    A null or empty text has no tokens, and a repeated row is returned each time.
+    """
     return queries.encode_and_verify(docs)
 
 
