@@ -142,8 +142,8 @@ class KatzModel:
 
         Scores are always finite. All unknown words are one event, which gets what the unigrams
         free. A history that frees nothing counts as seen once more, and frees that. An empty text
-        is its end token, and a very long one is scored whole. Null and repeated ids pass through, and
-    no texts give no rows.
+        is its end token, and a very long one is scored whole. Null and repeated ids pass through,
+        and no texts give no rows.
         """
         corpus, order = _Corpus(blocks), len(self.levels)
         for length, level in enumerate(self.levels, 1):
