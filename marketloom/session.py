@@ -32,6 +32,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs with many stages would otherwise evict and recompile their own generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each sort and aggregate clears a whole page before its first row, by default up to 64 MB.
+    # With pages of this size, a task can still hold 32 GB.
+    "spark.buffer.pageSize": "4m",
+    # No job adds classes of its own, so sessions can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams never expire their state, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
