@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +38,35 @@ _ROUNDING = 1e-9
 class NearDuplicates:
     """Two texts are linked if their shingles have a probability Jaccard of ``threshold`` or more.
 
-    Every link is verified exactly. With the defaults, a pair right at the threshold is overlooked
-    with a probability of 0.00006, and one at 0.9 with less than 0.0000000001. ``block_nodes`` and
-    ``block_bytes`` size the work of a task and never change the result.
+    Every link is verified exactly. A signature of up to ``slots`` is cut into bands such that a
+    pair right at the threshold is overlooked with a probability of at most ``max_miss``. The
+    defaults give 32 bands of 6, which overlook a pair at 0.9 less than once in ten billion.
+    ``block_nodes`` and ``block_bytes`` size the work of a task and never change the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
-    band_slots: int = 6
+    slots: int = 192
+    max_miss: float = 1e-4
     block_nodes: int = 256
     block_bytes: int = 4 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        if self._miss(1) > self.max_miss:
+            raise ValueError(f"A threshold of {self.threshold} needs more than {self.slots} slots")
+
+    @cached_property
+    def band_slots(self) -> int:
+        """The widest band that keeps to ``max_miss``, since wider bands give fewer candidates."""
+        widths = range(1, self.slots + 1)
+        return max(width for width in widths if self._miss(width) <= self.max_miss)
+
+    @property
+    def bands(self) -> int:
+        return self.slots // self.band_slots
+
     def classes(self, docs: DataFrame) -> DataFrame:
         """Every row's ``doc_id``, its ``class_id``, ``class_size``, and whether it is ``kept``.
 
@@ -194,6 +212,10 @@ class NearDuplicates:
     def _linked(self, bags: ShingleBags, first: int, second: int) -> bool:
         return bags.similarity(first, second) >= self.threshold - _ROUNDING
 
+    def _miss(self, width: int) -> float:
+        """The probability that a pair at the threshold agrees in no band of ``width`` slots."""
+        return (1 - self.threshold**width) ** (self.slots // width)
+
     def _least_agreement(self) -> float:
         """Five standard deviations below the equal slots of a pair at the threshold."""
         expected = self.threshold * self.bands * self.band_slots
