@@ -49,16 +49,20 @@ def normalize_archives(
     Records keep their bytes and their order, and may be of any size, since they are copied piece by
     piece. Input that already has several members is read just the same. An empty archive gives an
     empty one, and a damaged one stops the job with its name. A file gets its final name only when
-    it is complete, the index last, so a task or the whole job can be run again.
+    it is complete, the index last, so a task or the whole job can be run again. ``out_dir`` may lie
+    inside ``source``; its files are never taken for input.
     """
     out_dir = qualified(spark, out_dir)
+    if out_dir == qualified(spark, source):
+        raise ValueError(f"The archives in {source} must be rewritten into another folder")
     files, folder = _open_location(out_dir)
     files.create_dir(folder)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for location in values(batch["path"]):
-                _normalize(location, out_dir, level)
+                if posixpath.dirname(location) != out_dir:
+                    _normalize(location, out_dir, level)
             yield batch
 
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)

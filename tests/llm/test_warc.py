@@ -77,3 +77,12 @@ def test_a_revisit_points_to_the_response_that_holds_its_payload(spark, tmp_path
     assert revisit.headers["warc-refers-to"] == response.headers["warc-record-id"]
     assert response.headers["warc-target-uri"] == "http://example.com/a%20b"
     assert response.headers["warc-date"] == "2024-05-06T07:08:09Z"
+
+
+def test_a_rerun_does_not_take_its_own_output_for_input(spark, tmp_path):
+    source = archive_in(tmp_path / "a crawl", gzip.compress(RECORDS[0] + RECORDS[1]))
+    first = rows_of(warc.normalize_archives(spark, source, f"{source}/seekable"))
+    assert len(first) == 2
+    assert rows_of(warc.normalize_archives(spark, source, f"{source}/seekable/")) == first
+    with pytest.raises(ValueError, match="another folder"):
+        warc.normalize_archives(spark, source, source)
