@@ -53,9 +53,9 @@ class CompressionClassifier:
         Each dictionary is built from at most ``max_pieces`` pieces, drawn from anywhere in those
         texts. The calibration sees every sampled text whole, through dictionaries built without it.
 
-        Labels other than 0 and 1, null ids and ids with both labels are ignored. A repeated id
-        counts once, with its greatest text. If a class has no example, every text gets the same
-        score: the smoothed share of good examples.
+        Labels other than 0 and 1, null ids, ids with both labels and ids that ``docs`` lacks are
+        ignored. A repeated id counts once, with its greatest text. If a class has no example, every
+        text gets the same score: the smoothed share of good examples.
         """
         examples, weights = _sample_examples(docs, labels, max_examples)
         pieces = [_sample_pieces(examples, label, max_pieces) for label in (0, 1)]
@@ -136,7 +136,8 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, size: int) -> tuple[Dat
     """Texts with ``quality`` and ``fold``, and how many labels one of each class stands for."""
     valid = labels.where("doc_id is not null and quality in (0, 1)")
     agreed = valid.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    agreed = stored(agreed.where("quality in (0, 1)").selectExpr("doc_id", "int(quality)"))
+    agreed = agreed.where("quality in (0, 1)").selectExpr("doc_id", "int(quality)")
+    agreed = stored(agreed.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
     totals = dict(agreed.groupBy("quality").count().collect())
     weights = np.array([max(1.0, totals.get(label, 0) / size) for label in (0, 1)])
     bad, good = (
@@ -163,7 +164,9 @@ def _calibrate(features: np.ndarray, label: np.ndarray, weight: np.ndarray) -> t
     """Intercept and slopes of a weighted, lightly regularized logistic fit, by Newton's method."""
     order = np.lexsort([label, *features.T])
     features, label, weight = features[order], label[order], weight[order] / weight.mean()
-    center, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3)
+    # Evidence keeps its own scale of 0 to 1. Standardized, a slight difference in length between
+    # the classes would get a steep slope, and decide the score of every much longer text.
+    center, spread = features.mean(axis=0), np.array([max(features[:, 0].std(), 1e-3), 1.0])
     design = np.column_stack([np.ones(len(label)), (features - center) / spread])
     slopes = np.zeros(design.shape[1])
     for _ in range(200):

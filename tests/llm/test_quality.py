@@ -80,3 +80,13 @@ def test_without_both_classes_all_scores_are_equal(spark, labels, expected):
     fitted = CompressionClassifier.fit(docs, frame(spark, labels, LABELS))
     assert [row.score for row in fitted.score(docs).collect()] == pytest.approx([expected] * 3)
     assert fitted.score(documents(spark, [])).isEmpty()
+
+
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark):
+    docs = documents(spark, [(n, prose(n, 99) if n % 2 else junk(n, 99)) for n in range(20)])
+
+    def fit_with_labels(count):
+        labels = frame(spark, [(n, n % 2) for n in range(count)], LABELS)
+        return CompressionClassifier.fit(docs, labels, max_examples=10)
+
+    assert fit_with_labels(5000) == fit_with_labels(20)
