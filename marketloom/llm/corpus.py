@@ -43,6 +43,13 @@ def digest(value: Column) -> Column:
     return F.unhex(F.sha2(value, 256).substr(1, 32))
 
 
+def row_digest() -> Column:
+    """A ``digest`` of all of a row's columns, with times to the microsecond."""
+    time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    exact = {"timestampFormat": f"{time}XXXXX", "timestampNTZFormat": time}
+    return digest(F.to_json(F.struct("*"), {**exact, "ignoreNullFields": "false"}))
+
+
 def in_fold(key: str, folds: int) -> Column:
     """Whether a row is in the held-out fold: CRC-32 of its key as text divides by ``folds``.
 

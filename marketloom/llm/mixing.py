@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import digest, pick_rows
+from marketloom.llm.corpus import pick_rows, row_digest
+from marketloom.llm.prefix_sums import with_sums_before
 from marketloom.llm.scratch import stored
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -28,9 +29,8 @@ def mix_sources(
     docs: DataFrame, weights: Weights, *, share: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, as often as ``plan_mix`` takes them."""
-    identity = digest(F.to_json(F.struct("*")))
-    plan = _plan(docs, identity, weights, share, max_repeats, seed)
-    return pick_rows(docs, identity, plan.select("identity", "copies"))
+    plan = _plan(docs, row_digest(), weights, share, max_repeats, seed)
+    return pick_rows(docs, row_digest(), plan.select("identity", "copies"))
 
 
 def plan_mix(
@@ -64,10 +64,10 @@ def source_targets(sizes: DataFrame, weights: Weights, share: float, max_repeats
     would stop, so no iteration is needed.
     """
     by_name = [F.asc_nulls_last("source")]
-    numbered = _with_sums_before(sizes, F.lit(0), by_name, source_no=F.lit(1))
+    numbered = with_sums_before(sizes, F.lit(0), by_name, source_no=F.lit(1))
     cap, weight = F.col("source_size") * max_repeats, _weight(weights)
     by_fill = [F.try_divide(cap, weight).asc_nulls_last(), F.col("source_no")]
-    filling = _with_sums_before(stored(numbered), F.lit(0), by_fill, full=cap, spent=weight)
+    filling = with_sums_before(stored(numbered), F.lit(0), by_fill, full=cap, spent=weight)
     words, all_weight = filling.agg(F.sum("source_size"), F.sum(weight)).first()
     level = F.try_divide(share * (words or 0) - F.col("full"), F.lit(all_weight) - F.col("spent"))
     highest = filling.where(weight > 0).agg(F.max(level)).first()[0] or 0.0
@@ -99,7 +99,7 @@ def _plan(
     expected = F.when(F.col("size") > 0, rate).otherwise(0).cast(_COPIES)
     # ``row_no`` only parts rows that are equal in all else, so it cannot change the result.
     line = ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id", "identity", "row_no"]
-    summed = _with_sums_before(rows, F.col("source_no"), line, before=expected)
+    summed = with_sums_before(rows, F.col("source_no"), line, before=expected)
     offset = (F.pmod(F.xxhash64("source", F.lit(seed)), 10**9) / 10**9).cast(_COPIES)
     start = F.col("before") + offset
     copies = F.floor(start + expected) - F.floor(start)
@@ -117,33 +117,3 @@ def _weight(weights: Weights) -> Column:
         named = F.coalesce(F.try_element_at(by_name, F.col("source")), F.lit(0.0))
         return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(named)
     return F.lit([float(weight) for weight in listed])[F.col("source_no") % len(listed)]
-
-
-def _with_sums_before(
-    frame: DataFrame, group: Column, order: Sequence[Column | str], **terms: Column
-) -> DataFrame:
-    """Add, under each name in ``terms``, its sum over the earlier rows of the same ``group``.
-
-    A group is cut into ranges, one per partition, so it may be of any size. Each range sums its own
-    rows and adds the totals of the ranges before it. The ranges are stored first, because a retried
-    task must not see other boundaries.
-    """
-    arranged = frame.withColumn("_group", group).repartitionByRange("_group", *order)
-    rows = stored(arranged.withColumn("_range", F.spark_partition_id()))
-    keys = ["_group", "_range"]
-    earlier = Window.unboundedPreceding, -1
-    ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(*earlier)
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*earlier)
-
-    def sum_over(term: Column, window: Window) -> Column:
-        return F.coalesce(F.sum(term).over(window), F.lit(0))
-
-    starts = rows.groupBy(*keys).agg(
-        *(sum_over(F.sum(term), ranges).alias(f"_{name}") for name, term in terms.items())
-    )
-    types = dict(rows.agg(*(F.sum(term).alias(name) for name, term in terms.items())).dtypes)
-    sums = (
-        (F.col(f"_{name}").cast(types[name]) + sum_over(term, within)).alias(name)
-        for name, term in terms.items()
-    )
-    return rows.join(starts, keys).select(*frame.columns, *sums)
