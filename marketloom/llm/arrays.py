@@ -22,16 +22,20 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A-Z and split UTF-8 texts at ASCII white space."""
-    lowered = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))
-    pieces = pc.ascii_split_whitespace(lowered)
-    flat = pieces.flatten().view(pa.binary())
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    coded = flat.filter(is_word).dictionary_encode()
+    words, per_text = word_lists(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    coded = words.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, values(coded.dictionary)), np.uint64)
-    per_text = np.diff(offsets(is_word)[pieces.offsets.to_numpy()])
     return Words(hashes, coded.indices.to_numpy(), per_text)
 
 
+def word_lists(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words between ASCII white space, text after text, and how many each text has."""
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    flat = pieces.flatten().view(pa.binary())
+    is_word = pc.binary_length(flat).to_numpy() > 0
+    return flat.filter(is_word), np.diff(offsets(is_word)[pieces.offsets.to_numpy()])
+
+
 def values(array: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return array.to_numpy(zero_copy_only=False)
 
