@@ -14,7 +14,10 @@ from marketloom.llm.exact_dedup import find_exact_duplicates
 from marketloom.llm.katz import KatzModel
 from marketloom.llm.line_dedup import LineIndex
 from marketloom.llm.near_dedup import NearDuplicates
+from marketloom.llm.periodic_runs import PeriodicRuns, longest_run
+from marketloom.llm.prefix_trie import FIGURES, NODE, PrefixTrie
 from marketloom.llm.quality import CompressionClassifier
+from marketloom.llm.sharding import KdSharding
 from marketloom.llm.token_blocks import tokenize
 from marketloom.llm.warc_export import write_archives
 from marketloom.workspace import output_folder
@@ -127,6 +130,54 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8)
     return NearDuplicates(threshold).classes(read_table(spark, data_dir, "documents"))
 
 
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with the bytes that sharing it would save."""
+    return describe_prefixes(read_table(spark, data_dir, "conversations"))
+
+
+def repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document falls into a loop of words, and its longest loop."""
+    return describe_runs(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Each document's place in shards of near equal bytes, cut by source, language and length."""
+    sharding = KdSharding(["source", "lang", F.log1p("n_chars")], shards=shards)
+    return sharding.plan(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def describe_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of a ``PrefixTrie``, each with a digest of the conversations that end there."""
+    trie = PrefixTrie.build(turns, conv_ids)
+    ends_sha256 = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    described = trie.nodes.join(trie.ending_digests(), list(NODE), "left")
+    return described.select(*NODE, "parent_conv_id", *FIGURES, ends_sha256)
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each text's number of runs, its longest, and digests of all runs and of what they leave."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    found = PeriodicRuns().detect(docs.select("doc_id", "text"))
+    return found.withColumn("longest", longest_run()).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def fit_quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
     """A classifier that has seen no label of the held-out fifth of the ids."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
