@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -79,3 +79,17 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     for batch in batches:
         for span in spans(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[span]
+
+
+def batches_by_size[T](
+    items: Iterable[T], size_of: Callable[[T], int], limit: int
+) -> Iterator[list[T]]:
+    """Like ``spans``, for items whose sizes are known only as they come."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        if (size := size + size_of(item)) >= limit:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch

@@ -1,136 +1,92 @@
 """A word n-gram language model with Good-Turing discounts and backoff (Katz, 1987).
 
-Every n-gram of the training texts is counted; nothing is pruned. Each length has two sharded
-tables: the counts, and the backoff weight of every history. A weight is kept as the two integer
-sums that define it, so each distribution adds up to one whatever the order of summation.
+Every n-gram of the training texts is counted; nothing is pruned. Each length has a partitioned
+table of counts and backoff weights. A weight is kept as the two integer sums that define it, so
+each distribution adds up to one whatever the order of summation.
 
-Texts stay where they were stored. A block of them asks the shards for its distinct n-grams and
-histories, one length after another, and evaluates the recursion for each of its tokens.
+Texts stay where they were stored. A block of them asks the tables for its distinct n-grams, one
+length after another, and evaluates the recursion for each of its tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.scratch import bucketed, shuffle_partitions
-from marketloom.llm.sharded import PACKETS, Layout, ShardedTable
-from marketloom.llm.token_blocks import START, Grams, TokenBlock
-
-# Discounted counts are integers, in so many parts of one occurrence.
-UNIT = 1 << 16
+from marketloom.llm.arrays import groups, values
+from marketloom.llm.discounts import UNIT, Discounts
+from marketloom.llm.gram_tables import START, Dealing, GramTable, reply_columns
+from marketloom.llm.packets import PACKETS, pack, unpack
+from marketloom.llm.scratch import stored
+from marketloom.llm.token_blocks import Grams, TokenBlock
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-
-@dataclass(frozen=True)
-class Discounts:
-    """What an n-gram seen 0, 1, 2, ... times gives up, in units. The last entry repeats."""
-
-    amounts: tuple[int, ...]
-
-    @classmethod
-    def good_turing(cls, grams_seen: Mapping[int, int], reliable_above: int) -> Discounts:
-        """Katz's discounts, given how many n-grams were seen once, twice and so on.
-
-        Repeated texts distort those numbers. A count whose estimate is not between zero and itself
-        stays whole.
-        """
-        mass = [times * grams_seen.get(times, 0) for times in range(reliable_above + 2)]
-        amounts = [0] * (reliable_above + 2)
-        for times in range(1, reliable_above + 1):
-            if mass[times] and mass[-1] < mass[1]:
-                reliable = mass[-1] / mass[1]
-                ratio = (mass[times + 1] / mass[times] - reliable) / (1 - reliable)
-                amounts[times] = int((1 - ratio) * times * UNIT) if 1 / UNIT < ratio < 1 else 0
-        return cls(tuple(amounts))
-
-    def freed(self, counts: np.ndarray) -> np.ndarray:
-        return np.take(self.amounts, counts, mode="clip")
-
-    def kept(self, counts: np.ndarray) -> np.ndarray:
-        return counts * UNIT - self.freed(counts)
-
-
-@dataclass(frozen=True)
-class Level:
-    """The model's n-grams of one length.
-
-    For each history, ``backoffs`` holds what the words seen after it have ``freed``, and how much
-    of the shorter history's discounted counts those words have ``covered``.
-    """
-
-    counts: ShardedTable
-    backoffs: ShardedTable
-    discounts: Discounts
-    size: int
+# A history may fill this share of a shard before it is spread over more.
+_HISTORY_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """The ``levels`` from unigrams up, and the ``tokens`` and ``texts`` that they counted."""
 
-    levels: tuple[Level, ...]
+    levels: tuple[GramTable, ...]
     tokens: int
     texts: int
 
     @classmethod
-    def fit(
-        cls, blocks: DataFrame, order: int, *, reliable_above: int = 5, shard_tokens: int = 1 << 21
-    ) -> KatzModel:
+    def fit(cls, blocks: DataFrame, order: int, **options: int) -> KatzModel:
         """Count the n-grams of up to ``order`` tokens in the training blocks of ``tokenize``.
 
-        Counts over ``reliable_above`` are not discounted. There is a shard for every
-        ``shard_tokens`` tokens, which sets the memory of a task but never a score. Repeated texts
-        count each time. Without training texts, every token is unknown and has probability 1.
+        Counts over the option ``reliable_above``, 5 by default, give up only a small reserve. There
+        is a shard for every ``shard_tokens`` tokens, which sets the memory of a task but never a
+        score. Repeated texts count each time. Without training texts, every token is unknown and
+        has probability 1.
         """
-        if order < 1:
-            raise ValueError("order must be at least 1")
-        corpus = _Corpus(blocks.where("training"))
-        tokens, texts = corpus.totals()
-        cores = blocks.sparkSession.sparkContext.defaultParallelism
-        shards, levels = max(cores, tokens // shard_tokens + 1), []
-        for length in range(1, order + 1):
-            levels.append(_fit_level(corpus, levels, shards, reliable_above))
-            if length < order:
-                corpus = corpus.knowing(levels[-1], length, more_to_come=True, backoffs=False)
-        return cls(tuple(levels), tokens, texts)
+        return _fit(blocks, order, **options)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, blocks: DataFrame, order: int, *, base_smoothing: float = 0.1, **options: int
+    ) -> tuple[KatzModel, DataFrame]:
+        """``fit`` and then ``score`` the same blocks, at about half the cost.
+
+        A training text never backs off, and learns the counts that it needs while they are summed.
+        """
+        model, trained = _fit(blocks, order, **options)
+        others = model.score(blocks.where("not training"), base_smoothing=base_smoothing)
+        return model, stored(model._evaluate(trained, base_smoothing)).union(stored(others))
 
     def save(self, folder: str) -> None:
         """Write the model into the new ``folder``, so that it outlasts the scratch files."""
-        for length, level in enumerate(self.levels, 1):
-            level.counts.packets.write.parquet(f"{folder}/counts_{length}")
-            level.backoffs.packets.write.parquet(f"{folder}/backoffs_{length}")
-        unigrams = self.levels[0].counts
+        for level in self.levels:
+            level.shards.write.parquet(f"{folder}/shards_{level.length}")
+            level.spread_sums.write.parquet(f"{folder}/spread_sums_{level.length}")
         summary = {
             "tokens": self.tokens,
             "texts": self.texts,
-            "shards": unigrams.layout.shards,
+            "dealing": asdict(self.levels[0].dealing),
             "discounts": [level.discounts.amounts for level in self.levels],
             "sizes": [level.size for level in self.levels],
         }
-        spark = unigrams.packets.sparkSession
+        spark = self.levels[0].shards.sparkSession
         spark.createDataFrame(pa.Table.from_pylist([summary])).write.parquet(f"{folder}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
         summary, levels = spark.read.parquet(f"{folder}/summary").first(), []
-
-        def table(layout: Layout, name: str) -> ShardedTable:
-            packets = spark.read.schema(PACKETS).parquet(f"{folder}/{name}")
-            return ShardedTable(layout, bucketed(packets, "shard", layout.shards))
-
+        dealing = Dealing(**summary.dealing.asDict())
         for length, (amounts, size) in enumerate(zip(summary.discounts, summary.sizes), 1):
-            counts = table(_count_layout(summary.shards), f"counts_{length}")
-            backoffs = table(_backoff_layout(summary.shards), f"backoffs_{length}")
-            levels.append(Level(counts, backoffs, Discounts(tuple(amounts)), size))
+            shards = spark.read.parquet(f"{folder}/shards_{length}")
+            sums = spark.read.parquet(f"{folder}/spread_sums_{length}")
+            levels.append(GramTable(length, dealing, Discounts(tuple(amounts)), size, shards, sums))
         return cls(tuple(levels), summary.tokens, summary.texts)
 
     def score(self, blocks: DataFrame, *, base_smoothing: float = 0.1) -> DataFrame:
@@ -141,21 +97,23 @@ class KatzModel:
         raised by ``base_smoothing``.
 
         Scores are always finite. All unknown words are one event, which gets what the unigrams
-        free. A history that frees nothing counts as seen once more, and frees that. An empty text
-        is its end token, and a very long one is scored whole. Null and repeated ids pass through,
-        and no texts give no rows.
+        free. An empty text is its end token, and a very long one is scored whole. Null and repeated
+        ids pass through, and no texts give no rows.
         """
-        corpus, order = _Corpus(blocks), len(self.levels)
-        for length, level in enumerate(self.levels, 1):
-            corpus = corpus.knowing(level, length, more_to_come=length < order, backoffs=True)
+        corpus = _Corpus(blocks, self.levels[0].dealing, self.tokens, self.texts)
+        for level in self.levels:
+            requests = corpus.map_blocks(partial(_Block.requests, length=level.length), PACKETS)
+            corpus = corpus.knowing(stored(level.lookup(requests)), level.length, backoffs=True)
+        return self._evaluate(corpus, base_smoothing)
+
+    def _evaluate(self, corpus: _Corpus, base_smoothing: float) -> DataFrame:
         discounts = [level.discounts for level in self.levels]
-        tokens, texts = self.tokens, self.texts
-        base_total = tokens + base_smoothing * (self.levels[0].size + 1)
+        base_total = self.tokens + base_smoothing * (self.levels[0].size + 1)
 
         def score_block(block: _Block) -> pa.Table:
-            counts = block.counts(1)
+            counts = block.known(1)["count"]
             base = np.log10((counts + base_smoothing) / base_total)
-            probability, _ = _probabilities(block, discounts, tokens, texts)
+            probability = _probabilities(block, discounts, np.arange(len(block.codes)))
             scores = {
                 "doc_id": block.doc_ids,
                 "n_tokens": block.lengths,
@@ -168,147 +126,138 @@ class KatzModel:
         return corpus.map_blocks(score_block, _SCORES)
 
 
-def _probabilities(
-    block: _Block, discounts: Sequence[Discounts], tokens: int, texts: int
-) -> tuple[np.ndarray | float, np.ndarray | int]:
-    """Each token's probability at the length of ``discounts``, and its history's total in units."""
+def _probabilities(block: _Block, discounts: Sequence[Discounts], tokens: np.ndarray) -> np.ndarray:
+    """The probability of each of these ``tokens``, from n-grams as long as ``discounts``."""
     length = len(discounts)
     if not length:
-        return 1.0, 1
-    shorter, shorter_total = _probabilities(block, discounts[:-1], tokens, texts)
-    grams = block.grams(length)
-    history, count = grams.histories[grams.at_token], block.counts(length)[grams.at_token]
-    freed, covered = block.backoffs(length)
-    seen = UNIT * (np.append(texts, block.counts(length - 1)) if length > 1 else tokens)
-    extra = np.where(freed == 0, UNIT, 0)
-    total = (seen + extra)[history]
-    weight = (freed + extra)[history] / total * (shorter_total / (shorter_total - covered[history]))
-    return np.where(count > 0, discounts[-1].kept(count) / total, weight * shorter), total
-
-
-def _fit_level(corpus: _Corpus, shorter: list[Level], shards: int, reliable_above: int) -> Level:
-    length = len(shorter) + 1
-    shorter_discounts = shorter[-1].discounts if shorter else Discounts((0,))
-
-    def count_block(block: _Block) -> pa.Table:
-        at_token = block.grams(length).at_token
-        counts = np.bincount(at_token)
-        suffix_counts = np.zeros_like(counts)
+        return np.ones(len(tokens))
+    known, gram = block.known(length), block.grams(length).at_token[tokens]
+    count, total = known["count"][gram], UNIT * block.history_counts(length)[gram]
+    probability = discounts[-1].kept(count) / np.maximum(total, 1)
+    if (unseen := count == 0).any():
+        tokens, gram, total = tokens[unseen], gram[unseen], total[unseen]
+        weight = np.divide(known["freed"][gram], total, np.ones(len(total)), where=total > 0)
         if length > 1:
-            suffix_counts[at_token] = block.counts(length - 1)[block.grams(length - 1).at_token]
-        return _count_layout(shards).packets([*block.keys(length), counts, suffix_counts])
-
-    def counts_of_counts(rows: pd.DataFrame) -> pa.Table:
-        grams = np.bincount(np.minimum(rows["count"], reliable_above + 2))
-        return pa.table({"times": np.arange(len(grams)), "grams": grams})
-
-    counts = ShardedTable.summing(_count_layout(shards), corpus.map_blocks(count_block, PACKETS))
-    histogram = counts.map_shards(counts_of_counts, "times long, grams long")
-    grams_seen = dict(histogram.groupBy("times").sum("grams").collect())
-    discounts = Discounts.good_turing(grams_seen, reliable_above)
-
-    def sum_histories(rows: pd.DataFrame) -> pa.Table:
-        rows["freed"] = discounts.freed(rows["count"].to_numpy())
-        rows["covered"] = shorter_discounts.kept(rows["suffix_count"].to_numpy())
-        sums = rows.groupby("history", as_index=False)[["freed", "covered"]].sum()
-        return _backoff_layout(shards).packets(sums.to_numpy().T)
-
-    sums = counts.map_shards(sum_histories, PACKETS)
-    backoffs = ShardedTable.summing(_backoff_layout(shards), sums)
-    return Level(counts, backoffs, discounts, sum(grams_seen.values()))
-
-
-def _count_layout(shards: int) -> Layout:
-    return Layout(shards, keys=("history", "word"), sums=("count",), attributes=("suffix_count",))
-
-
-def _backoff_layout(shards: int) -> Layout:
-    return Layout(shards, keys=("history",), sums=("freed", "covered"))
+            suffix = block.grams(length - 1).at_token[tokens]
+            shorter_total = np.maximum(UNIT * block.history_counts(length - 1)[suffix], 1)
+            weight *= shorter_total / (shorter_total - known["covered"][gram])
+        probability[unseen] = weight * _probabilities(block, discounts[:-1], tokens)
+    return probability
+
+
+def _fit(
+    blocks: DataFrame, order: int, *, reliable_above: int = 5, shard_tokens: int = 1 << 20
+) -> tuple[KatzModel, _Corpus]:
+    if order < 1 or reliable_above < 2:
+        raise ValueError("order must be at least 1, and reliable_above at least 2")
+    training = blocks.where("training")
+    totals = training.agg(F.sum("tokens"), F.sum(F.size("doc_ids"))).first()
+    tokens, texts = (total or 0 for total in totals)
+    shards = max(blocks.sparkSession.sparkContext.defaultParallelism, tokens // shard_tokens + 1)
+    dealing = Dealing(shards, int(tokens / shards * _HISTORY_SHARE) + 1)
+    corpus, levels = _Corpus(training, dealing, tokens, texts), []
+    for length in range(1, order + 1):
+        shorter = levels[-1].discounts if levels else Discounts()
+        packets_of = partial(corpus.count_packets, length)
+        level, replies = GramTable.count(packets_of, length, dealing, shorter, reliable_above)
+        corpus = corpus.knowing(replies, length, backoffs=False)
+        levels.append(level)
+    return KatzModel(tuple(levels), tokens, texts), corpus
 
 
 @dataclass(frozen=True)
 class _Corpus:
-    """Token blocks, and the replies that the model's tables have sent them so far."""
+    """Token blocks, what a model has counted, and the replies that its tables have sent so far."""
 
     blocks: DataFrame
+    dealing: Dealing
+    tokens: int
+    texts: int
     replies: DataFrame | None = None
-    shards: int = 0
 
-    def totals(self) -> tuple[int, int]:
-        """The numbers of tokens and of texts."""
-        totals = self.blocks.agg(F.sum("tokens"), F.sum(F.size("doc_ids"))).first()
-        return totals[0] or 0, totals[1] or 0
+    def knowing(self, replies: DataFrame, length: int, *, backoffs: bool) -> _Corpus:
+        known = replies.withColumns({"length": F.lit(length), "backoffs": F.lit(backoffs)})
+        return replace(self, replies=known if self.replies is None else self.replies.union(known))
+
+    def count_packets(self, length: int, shards: range) -> DataFrame:
+        return self.map_blocks(lambda block: block.counts(length, shards), PACKETS)
 
     def map_blocks(self, function: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
-        blocks, shards = self.blocks.groupBy("block"), self.shards
+        blocks = self.blocks.groupBy("block")
+        unpacked = partial(_Block, self.dealing, self.tokens, self.texts)
         if self.replies is None:
-            return blocks.applyInArrow(lambda row: function(_Block(row, None, shards)), schema)
+            return blocks.applyInArrow(lambda row: function(unpacked(row, None)), schema)
         return blocks.cogroup(self.replies.groupBy("sender")).applyInArrow(
-            lambda row, replies: function(_Block(row, replies, shards)), schema
+            lambda row, replies: function(unpacked(row, replies)), schema
         )
 
-    def knowing(self, level: Level, length: int, *, more_to_come: bool, backoffs: bool) -> _Corpus:
-        """Look up the n-grams of one length. Longer ones are keyed by the ids in these replies."""
-
-        def ask(table: ShardedTable, keys: Callable, topic: str, wanted: list[str]) -> DataFrame:
-            deal = table.layout.packets
-            requests = self.map_blocks(lambda block: deal(keys(block), block.number), PACKETS)
-            labels = {"topic": F.lit(f"{topic} {length}"), "width": F.lit(len(wanted))}
-            return table.lookup(requests, wanted).withColumns(labels)
-
-        wanted = ["count", "row_id"] if more_to_come else ["count"]
-        replies = ask(level.counts, lambda block: block.keys(length), "counts", wanted)
-        if backoffs:
-            replies = replies.union(
-                ask(
-                    level.backoffs,
-                    lambda block: [block.history_ids(length)],
-                    "backoffs",
-                    ["freed", "covered"],
-                )
-            )
-        known = replies if self.replies is None else self.replies.union(replies)
-        if more_to_come:
-            buckets = shuffle_partitions(known.sparkSession)
-            known = bucketed(known.repartition(buckets, "sender"), "sender", buckets)
-        return _Corpus(self.blocks, known, level.counts.layout.shards)
-
 
 class _Block(TokenBlock):
     """A token block inside a task, with the replies that it has received."""
 
-    def __init__(self, row: pa.Table, replies: pa.Table | None, shards: int) -> None:
+    def __init__(
+        self, dealing: Dealing, tokens: int, texts: int, row: pa.Table, replies: pa.Table | None
+    ) -> None:
         super().__init__(row)
-        self._replies, self._shards = replies, shards
-        self._grams, self._entries = [self.unigrams()], {}
+        self._dealing, self._tokens, self._texts, self._replies = dealing, tokens, texts, replies
+        self._grams, self._known = [self.unigrams()], {}
+        if replies is not None:
+            # With its words in the order of their ids, a block lists its n-grams in sorted order.
+            order = np.argsort(self.known(1)["word_id"], kind="stable")
+            self._known[1] = {name: column[order] for name, column in self._known[1].items()}
+            self.words, self.codes = self._known[1]["word_id"], np.argsort(order)[self.codes]
+            self._grams = [self.unigrams()]
 
     def grams(self, length: int) -> Grams:
         while len(self._grams) < length:
             self._grams.append(self.extend(self._grams[-1]))
         return self._grams[length - 1]
 
-    def history_ids(self, length: int) -> np.ndarray:
-        return np.append(START, self._entry(length - 1)[1]) if length > 1 else np.array([START])
-
-    def keys(self, length: int) -> list[np.ndarray]:
-        """History and word of each n-gram. A word is its hash at first, and from then on its id."""
-        grams = self.grams(length)
-        words = self._entry(1)[1] if length > 1 else self.words
-        return [self.history_ids(length)[grams.histories], words[grams.words]]
-
-    def counts(self, length: int) -> np.ndarray:
-        return self._entry(length)[0]
-
-    def backoffs(self, length: int) -> np.ndarray:
-        layout = _backoff_layout(self._shards)
-        return self._answers(layout, [self.history_ids(length)], f"backoffs {length}")
-
-    def _entry(self, length: int) -> np.ndarray:
-        if length not in self._entries:
-            layout = _count_layout(self._shards)
-            self._entries[length] = self._answers(layout, self.keys(length), f"counts {length}")
-        return self._entries[length]
-
-    def _answers(self, layout: Layout, keys: list[np.ndarray], topic: str) -> np.ndarray:
-        replies = self._replies.filter(pc.equal(self._replies["topic"], topic))
-        return layout.in_order(keys, replies, replies["width"][0].as_py())
+    def known(self, length: int) -> dict[str, np.ndarray]:
+        """What the table of that length has answered, for each of ``grams``."""
+        if length not in self._known:
+            replies = self._replies.filter(pc.equal(self._replies["length"], length))
+            names = reply_columns(length) + ["freed", "covered"] * replies["backoffs"][0].as_py()
+            payloads = values(replies.sort_by("shard")["payload"])
+            answers = np.hstack([unpack(payload, len(names)) for payload in payloads])
+            shards = self._dealing.shard(self._keys(length), self.history_counts(length))
+            answers[:, np.argsort(shards, kind="stable")] = answers.copy()
+            self._known[length] = dict(zip(names, answers))
+        return self._known[length]
+
+    def history_counts(self, length: int) -> np.ndarray:
+        """How often the history of each of ``grams`` was followed by a token in training."""
+        if length == 1:
+            return np.full(len(self.words), self._tokens)
+        return np.append(self._texts, self.known(length - 1)["count"])[self.grams(length).histories]
+
+    def counts(self, length: int, shards: range) -> pa.Table:
+        """The packets that ``GramTable.count`` takes."""
+        at_token = self.grams(length).at_token
+        counts = np.bincount(at_token)
+        suffix_counts = np.zeros_like(counts)
+        if length > 1:
+            suffix = self.grams(length - 1).at_token
+            suffix_counts[at_token] = self.known(length - 1)["count"][suffix]
+        spread = self._dealing.spread(self.history_counts(length))
+        return self._packets(length, shards, counts, suffix_counts, spread)
+
+    def requests(self, length: int) -> pa.Table:
+        return self._packets(length, range(self._dealing.shards))
+
+    def _keys(self, length: int) -> list[np.ndarray]:
+        if length == 1:
+            return [np.full(len(self.words), START), self.words]
+        grams, earlier = self.grams(length), self._keys(length - 1)[1 - length :]
+        history = [np.append(START, ids)[grams.histories] for ids in earlier]
+        return [*history, self.words[grams.words]]
+
+    def _packets(self, length: int, shards: range, *figures: np.ndarray) -> pa.Table:
+        keys = self._keys(length)
+        dealt = {
+            shard: pack([column[rows] for column in (*keys, *figures)])
+            for shard, rows in groups(self._dealing.shard(keys, self.history_counts(length)))
+            if shard in shards
+        }
+        schema = pa.schema({"shard": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
+        return pa.table([[*dealt], [self.number] * len(dealt), [*dealt.values()]], schema=schema)

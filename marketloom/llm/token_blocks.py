@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import offsets, split_words, text_blocks, values
 from marketloom.llm.corpus import utf8
-from marketloom.llm.scratch import bucketed, shuffle_partitions
-from marketloom.llm.sharded import pack, unpack
-
-# The id of the history that holds no word: that of a first token, or of any unigram.
-START = 1
+from marketloom.llm.packets import pack, unpack
+from marketloom.llm.scratch import bucketed
 
 # The token that ends a text is the empty word, which no text contains.
 _END = xxhash.xxh3_64_intdigest(b"")
@@ -42,31 +39,39 @@ def tokenize(
         for batch in batches:
             for flag in (True, False):
                 chosen = batch.filter(values(batch["training"]) == flag)
-                for rows in text_blocks([chosen], block_bytes):
-                    hashes, codes, per_text = split_words(rows["text"])
-                    doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
-                    block = {
-                        "training": [flag],
-                        "tokens": [len(codes) + len(rows)],
-                        "doc_ids": doc_ids,
-                        "lengths": [pack(per_text + 1)],
-                        "words": [pack(np.append(hashes, np.uint64(_END)).view(np.int64))],
-                        "codes": [pack(np.insert(codes, np.cumsum(per_text), len(hashes)))],
-                    }
-                    yield pa.record_batch(block)
+                yield from map(_to_block, text_blocks([chosen], block_bytes))
 
     flag = F.coalesce(F.lit(training), F.lit(False)).alias("training")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"), flag)
     blocks = texts.mapInArrow(to_blocks, _BLOCK)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return bucketed(numbered, "block", shuffle_partitions(docs.sparkSession))
+    # A bucket is a task of every later step, so their number has to follow the corpus.
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return bucketed(numbered, "block", max(cores, size // block_bytes + 1))
+
+
+def _to_block(rows: pa.RecordBatch) -> pa.RecordBatch:
+    hashes, codes, per_text = split_words(rows["text"])
+    codes = np.insert(codes, np.cumsum(per_text), len(hashes))
+    # Frequent words get small codes, which compress well.
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    block = {
+        "training": rows["training"][:1],
+        "tokens": [len(codes)],
+        "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
+        "lengths": [pack([per_text + 1])],
+        "words": [pack([np.append(hashes, np.uint64(_END)).view(np.int64)[by_frequency]])],
+        "codes": [pack([np.argsort(by_frequency)[codes]])],
+    }
+    return pa.record_batch(block)
 
 
 @dataclass(frozen=True)
 class Grams:
     """The distinct n-grams of one length in a block, and which of them ends at each token.
 
-    A history is 0 for ``START``, or else 1 more than a position among the next shorter n-grams.
+    A history is 0 at the start of a text, or else 1 more than a place among the shorter n-grams.
     """
 
     histories: np.ndarray
