@@ -7,9 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import digest
-from marketloom.llm.scratch import stored
-
 SIDES = ("chosen", "rejected")
 
 
@@ -49,21 +46,16 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    *,
-    piece_turns: int = 1024,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Render the turns that two conversations begin with once, and what follows for each of them.
 
-    Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``, and pair up by ``conv_id``. The
-    prompt ends at the first turn that differs in number, role or text. Returns ``conv_id``,
-    ``piece``, ``prompt_turns``, ``prompt``, the completions ``chosen`` and ``rejected``, and their
-    loss masks ``chosen_mask`` and ``rejected_mask``. The prompt carries no loss.
-
-    A pair is one row per ``piece_turns`` turn numbers, so that no conversation has to fit in one
-    row. Ordinary pairs are piece 0 alone; the pieces of a longer one join up in their order.
+    Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``, and pair up by ``conv_id``. Turn
+    numbers only put each side in order: the prompt ends at the first position where role or text
+    differ. Returns one row per pair, which therefore has to fit in a row: ``conv_id``,
+    ``prompt_turns``, ``prompt``, the completions ``chosen`` and ``rejected``, their loss masks
+    ``chosen_mask`` and ``rejected_mask``, and ``trainable``, which is false unless both masks
+    cover something. The prompt carries no loss.
 
     Rows with a null id or turn have no place and are left out. A null text is empty, and a null
     role is ``unknown_role``. Repeated rows count once, and turns that tie in number are ordered by
@@ -72,27 +64,19 @@ def format_preferences(
     Other columns are ignored, very long texts are not cut, and no rows give no rows.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    turns = turns.withColumn("piece", F.expr(f"turn div {piece_turns:d}"))
-
-    # Only pairs of several pieces need to learn in which piece they part. Digests tell that.
-    outlines = _pieces(turns.withColumn("text", digest(F.col("text"))))
-    parted = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("piece")))
-    forks = outlines.groupBy("conv_id").agg(parted.alias("fork"), F.max("piece").alias("last"))
-    forks = stored(forks.where("fork < last").drop("last"))
-    pieces = _pieces(turns).join(forks, "conv_id", "left")
-
+    pairs = turns.groupBy("conv_id").agg(*map(_in_order, SIDES))
     same = F.zip_with("chosen", "rejected", lambda left, right: left.eqNullSafe(right))
-    alike = F.array_position(F.array_append(same, False), False) - 1
-    shared = F.when(F.col("piece") > F.col("fork"), 0).otherwise(alike).cast("int")
+    shared = F.array_position(F.array_append(same, False), False) - 1
     endings = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}
-    return pieces.withColumn("prompt_turns", shared).select(
+    formatted = pairs.withColumn("prompt_turns", shared.cast("int")).select(
         "conv_id",
-        "piece",
         "prompt_turns",
         template.render(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt"),
         *(template.render(ending).alias(side) for side, ending in endings.items()),
         *(template.mask(ending).alias(f"{side}_mask") for side, ending in endings.items()),
     )
+    fewest_spans = F.least(*(F.size(f"{side}_mask") for side in SIDES))
+    return formatted.withColumn("trainable", fewest_spans > 0)
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
@@ -105,12 +89,7 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
     )
 
 
-def _pieces(turns: DataFrame) -> DataFrame:
-    """One row per pair and piece, with the ordered turns of each side."""
-    turn = F.struct("turn", "role", "text")
-    return turns.groupBy("conv_id", "piece").agg(
-        *(
-            F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side)
-            for side in SIDES
-        )
-    )
+def _in_order(side: str) -> Column:
+    """The role and text of one side's turns."""
+    numbered = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
+    return F.transform(F.sort_array(numbered), lambda turn: turn.dropFields("turn")).alias(side)
