@@ -26,6 +26,9 @@ COMPRESSION_LEVEL = 3
 # A text of this length counts half. Shorter ones say little, and get scores near a common value.
 HALF_EVIDENCE_BYTES = 256
 
+# Up to this much text leaves the trainer nothing to choose from, and is a dictionary as it is.
+MIN_TRAINING_BYTES = 16 * PIECE_BYTES
+
 _FOLDS = 4
 _RIDGE = 0.1
 
@@ -51,7 +54,8 @@ class CompressionClassifier:
 
         The fit reads a sample of at most ``max_examples`` labels of each class, drawn by a hash.
         Each dictionary is built from at most ``max_pieces`` pieces, drawn from anywhere in those
-        texts. The calibration sees every sampled text whole, through dictionaries built without it.
+        texts; if those hold no more than ``MIN_TRAINING_BYTES``, they are the dictionary, whole.
+        The calibration sees every sampled text whole, through dictionaries built without it.
 
         Labels other than 0 and 1, null ids, ids with both labels and ids that ``docs`` lacks are
         ignored. A repeated id counts once, with its greatest text. If a class has no example, every
@@ -78,6 +82,9 @@ class CompressionClassifier:
         A null text scores like an empty one, and equal texts score alike. Every row and column is
         kept, except that an earlier ``score`` is replaced. All parts of a very long text count
         alike, and no rows give no rows.
+
+        A text of a few words compresses alike under both dictionaries, junk or not. It gets about
+        the score of the empty text, which is low only if the labels mark short texts as bad.
         """
         return docs.withColumn("score", self._probability())
 
@@ -124,12 +131,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _build_dictionary(pieces: list[bytes], size: int) -> bytes:
-    try:
-        trained = zstandard.train_dictionary(size, pieces, k=200, d=8, level=COMPRESSION_LEVEL)
-    except zstandard.ZstdError:
-        # There is too little text to choose from, so all of it serves as the dictionary.
-        return b"".join(pieces)[:size]
-    return trained.as_bytes()
+    if sum(map(len, pieces)) <= MIN_TRAINING_BYTES:
+        return b"".join(pieces)
+    return zstandard.train_dictionary(size, pieces, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:

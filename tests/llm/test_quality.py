@@ -1,6 +1,8 @@
+import math
 import zlib
 
 import pytest
+import zstandard
 
 from marketloom.llm import queries
 from marketloom.llm.quality import CompressionClassifier
@@ -66,6 +68,42 @@ def test_a_text_is_judged_as_a_whole(spark, classifier):
     assert classifier.keep_good(docs, 0.3).collect() == docs.where("doc_id = 1").collect()
 
 
+def test_scores_follow_from_the_sizes_under_both_dictionaries(spark, classifier):
+    def size(text, dictionary):
+        content, count = zstandard.ZstdCompressionDict(dictionary), math.ceil(len(text) / 1024)
+        compress = zstandard.ZstdCompressor(3, content, write_dict_id=False).compress
+        cuts = [len(text) * n // count for n in range(count + 1)]
+        return sum(len(compress(text[start:end])) for start, end in zip(cuts, cuts[1:]))
+
+    bad, good = classifier.dictionaries
+    intercept, per_gain, per_evidence = classifier.coefficients
+    texts = [f"{prose(n, 7 * n * n)} é {junk(n, 30 * n)}" for n in range(12)]
+    for row in classifier.score(documents(spark, enumerate(texts))).collect():
+        text = row.text.encode()
+        weighed = per_gain * (size(text, bad) - size(text, good)) + per_evidence * len(text)
+        odds = math.exp(intercept + weighed / (len(text) + 256))
+        assert row.score == pytest.approx(odds / (1 + odds))
+
+
+@pytest.mark.parametrize("short_label", [0, 1])
+def test_short_junk_shares_the_fate_of_the_short_examples(spark, short_label):
+    rows = [(n, prose(n, 99) if n % 2 else junk(n, 99)) for n in range(60)]
+    rows += [(n, f"note {n}") for n in range(60, 90)]
+    labels = frame(spark, [(n, n % 2 if n < 60 else short_label) for n in range(90)], LABELS)
+    fitted = CompressionClassifier.fit(documents(spark, rows), labels)
+    short = documents(spark, enumerate(["", "$$$ !!! ### @@@ %%% ^^^ &&& ***"]))
+    assert fitted.keep_good(short, 0.3).count() == 2 * short_label
+
+
+def test_a_little_text_is_its_own_dictionary_and_training_errors_are_not_hidden(spark):
+    labels = frame(spark, [(0, 0), (1, 1)], LABELS)
+    few = CompressionClassifier.fit(documents(spark, enumerate(["!!$", "fine"])), labels)
+    assert few.dictionaries == (b"!!$", b"fine")
+    plenty = documents(spark, enumerate([junk(0, 9000), prose(1, 9000)]))
+    with pytest.raises(zstandard.ZstdError):
+        CompressionClassifier.fit(plenty, labels, dictionary_bytes=10)
+
+
 def test_odd_texts_get_scores(spark, classifier):
     docs = with_clashing(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "score")
     scored = classifier.score(docs)
