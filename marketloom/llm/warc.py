@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import spans, values
+from marketloom.llm.arrays import batches_by_size, values
 from marketloom.sources.files import qualified
 
 ARCHIVE_SUFFIX = ".warc.gz"
@@ -82,17 +82,22 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Returns ``headers`` and ``http_headers``, both with lower-case names, and the ``payload`` as it
     was sent. If a record holds no HTTP message, its whole block is the payload.
+
+    A task holds a few megabytes of inflated records at a time, or one longer record, which has to
+    fit in a row. Index rows with a null archive, offset or length point nowhere and are left out,
+    and a repeated one gives its record again.
     """
     fields = pa.map_(pa.string(), pa.string())
     schema = pa.schema({"headers": fields, "http_headers": fields, "payload": pa.binary()})
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in spans(values(batch["length"]), _BATCH_BYTES):
-                records = [_parse(member) for member in _members(batch[span].to_pylist())]
-                yield pa.RecordBatch.from_pylist(records, schema)
+        members = _members(entry for batch in batches for entry in batch.to_pylist())
+        records = (zlib.decompress(member, _GZIP_FORMAT) for member in members)
+        for some in batches_by_size(records, len, _BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(list(map(_parse, some)), schema)
 
-    return index.select("archive", "offset", "length").mapInArrow(
+    entries = index.select("archive", "offset", "length").dropna()
+    return entries.mapInArrow(
         fetch, "headers map<string,string>, http_headers map<string,string>, payload binary"
     )
 
@@ -152,7 +157,7 @@ def _copy_record(head: bytes, size: int, stream: BinaryIO, archive: BinaryIO, le
     return written + archive.write(member.compress(_RECORD_END) + member.flush())
 
 
-def _members(entries: list[dict]) -> Iterator[bytes]:
+def _members(entries: Iterator[dict]) -> Iterator[bytes]:
     for location, wanted in groupby(entries, key=lambda entry: entry["archive"]):
         files, path = _open_location(location)
         with files.open_input_file(path) as archive:
@@ -160,8 +165,7 @@ def _members(entries: list[dict]) -> Iterator[bytes]:
                 yield archive.read_at(entry["length"], entry["offset"])
 
 
-def _parse(member: bytes) -> dict:
-    record = zlib.decompress(member, _GZIP_FORMAT)
+def _parse(record: bytes) -> dict:
     head = _read_head(io.BytesIO(record))
     headers, http_head, payload = _fields(head), b"", record[len(head) : -len(_RECORD_END)]
     if headers.get("content-type", "").startswith("application/http"):
