@@ -4,8 +4,10 @@
 2. Nodes whose signatures agree in a whole band share a bucket.
 3. Each node is verified against one central node of its buckets. That joins a family of near copies
    in linear work, however large it is.
-4. Only buckets that still hold several classes are searched in full, in tiles of bounded size, and
-   only across classes. A tile reports just enough links to join what belongs together.
+4. Where many families crowd a bucket, as the pages of a template do, their rarest shingles tell
+   which of them can be linked at all. The bucket is cut down to those.
+5. Only buckets that still hold several families are searched in full, in tiles of bounded size, and
+   only across families. A tile reports just enough links to join what belongs together.
 """
 
 from __future__ import annotations
@@ -24,11 +26,14 @@ from marketloom.functions.hashing import scramble
 from marketloom.functions.joins import lookup_join
 from marketloom.llm.arrays import groups, text_blocks, values
 from marketloom.llm.corpus import digest, pick_rows, utf8
+from marketloom.llm.prefix_filter import neighbourhoods
 from marketloom.llm.probminhash import ShingleBags
 from marketloom.llm.scratch import shuffle_partitions, stored
 from marketloom.operators.clustering.components import connected_components
 
 _SKETCH = "doc_id long, text_key binary, bag binary, bands array<long>, marks binary"
+_CLASS = ("doc_id", "class_id", "class_size", "kept")
+_LINK = "a long, b long, similarity double"
 
 # This keeps rounding from separating two texts that are exactly at the threshold.
 _ROUNDING = 1e-9
@@ -41,7 +46,8 @@ class NearDuplicates:
     Every link is verified exactly. A signature of up to ``slots`` is cut into bands such that a
     pair right at the threshold is overlooked with a probability of at most ``max_miss``. The
     defaults give 32 bands of 6, which overlook a pair at 0.9 less than once in ten billion.
-    ``block_nodes`` and ``block_bytes`` size the work of a task and never change the result.
+    ``block_nodes`` and ``block_bytes`` size the work of a task, and a bucket with more than
+    ``crowd`` nodes outside its largest family is filtered first. None of the three changes a class.
     """
 
     threshold: float = 0.8
@@ -50,6 +56,7 @@ class NearDuplicates:
     max_miss: float = 1e-4
     block_nodes: int = 256
     block_bytes: int = 4 << 20
+    crowd: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -77,15 +84,34 @@ class NearDuplicates:
         match only if their words are equal, so null and blank texts are one class. Other columns
         are ignored, very long texts are compared by all their shingles, and no rows give no rows.
         """
-        return self._classified(docs).select("doc_id", "class_id", "class_size", "kept")
+        return self._classified(docs)[0].select(*_CLASS)
+
+    def classes_and_links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``classes``, and the verified links that hold each class together.
+
+        Rows with the same shingles are represented by their smallest id, which each has as
+        ``copy_of``. A link is the ids ``a`` and ``b`` of two representatives, with their exact
+        ``similarity``. Each row also gets ``n_links``, the number of its representative's links.
+        Texts that other links already connect are not compared, and so have no link of their own.
+        """
+        members, links = self._classified(docs)
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+        names = stored(members.groupBy("node").agg(F.min("doc_id").alias("copy_of")))
+        counted = names.join(ends.groupBy("node").count(), "node", "left")
+        for end in "ab":
+            named = links.join(names.toDF(end, "copy_of"), end)
+            links = named.withColumn(end, F.col("copy_of")).select(links.columns)
+        figures = "copy_of", F.coalesce("count", F.lit(0)).alias("n_links")
+        return lookup_join(members, counted, "node").select(*_CLASS, *figures), links
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The rows that ``classes`` keeps, with all their columns."""
-        keepers = self._classified(docs).where("kept")
+        keepers = self._classified(docs)[0].where("kept")
         picks = keepers.select(F.struct("doc_id", "text_key"), F.lit(1))
         return pick_rows(docs, F.struct(*_identity()), picks)
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
+    def _classified(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every row with its node and class, and the links between nodes."""
         texts = docs.select(*_identity(), utf8().alias("text"))
         sketched = texts.mapInArrow(self._sketch, _SKETCH)
         rows = stored(sketched.withColumn("row_no", F.monotonically_increasing_id()))
@@ -94,9 +120,12 @@ class NearDuplicates:
         entries = _shared_buckets(sketches)
         profiles = _with_texts(sketches.join(entries.select("node").distinct(), "node"), texts)
 
-        families = stored(connected_components(self._central_links(entries, profiles)))
-        entries = _labelled(entries, "node", families, "family")
-        merged = stored(connected_components(self._remaining_links(stored(entries), profiles)))
+        central = stored(self._central_links(entries, profiles))
+        families = stored(connected_components(central))
+        entries = stored(_labelled(entries, "node", families, "family"))
+        remaining = stored(self._remaining_links(self._thinned(entries, profiles), profiles))
+        bridges = _labelled(_labelled(remaining, "a", families, "from"), "b", families, "to")
+        merged = stored(connected_components(bridges.select("from", "to").toDF("a", "b")))
 
         members = rows.select("doc_id", "text_key", "row_no", "bag").join(nodes, "bag")
         members = _labelled(members, "node", families, "family")
@@ -107,7 +136,8 @@ class NearDuplicates:
             first["row_no"].alias("head"),
             F.count("*").alias("class_size"),
         )
-        return lookup_join(members, heads, "class").withColumn("kept", F.expr("row_no = head"))
+        members = lookup_join(members, heads, "class").withColumn("kept", F.expr("row_no = head"))
+        return members, central.union(remaining)
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bucket of each band, and one byte per slot from which similarity is estimated."""
@@ -137,7 +167,9 @@ class NearDuplicates:
                 texts = pa.concat_arrays([block["central_text"], block["text"]]).dictionary_encode()
                 bags = ShingleBags.of(texts.dictionary, self.shingle_words)
                 pairs = values(texts.indices).reshape(2, -1).T
-                yield block.select(["a", "b"]).filter([self._linked(bags, *pair) for pair in pairs])
+                exact = np.array([bags.similarity(*pair) for pair in pairs])
+                measured = block.select(["a", "b"]).append_column("similarity", pa.array(exact))
+                yield measured.filter(exact >= self.threshold - _ROUNDING)
 
         company = entries.groupBy("node").agg(F.sum("size").alias("company"))
         centre = F.max(F.struct("company", "node"))["node"].alias("centre")
@@ -147,7 +179,27 @@ class NearDuplicates:
         pairs = options.groupBy("node", "centre").count().groupBy("node").agg(best).toDF("b", "a")
         with_own = pairs.join(profiles.selectExpr("node as b", "text"), "b")
         with_both = with_own.join(profiles.selectExpr("node as a", "text as central_text"), "a")
-        return with_both.mapInArrow(verify, "a long, b long")
+        return with_both.mapInArrow(verify, _LINK)
+
+    def _thinned(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The entries of buckets with several families, each in a ``bucket`` of its own band.
+
+        A crowded bucket is split by neighbourhood, and loses the nodes that have none.
+        """
+        parts = entries.groupBy("band", "family").count()
+        outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+        buckets = stored(parts.groupBy("band").agg(outsiders).where("outsiders > 0"))
+        is_crowded = F.col("outsiders") > self.crowd
+        roomy = entries.join(buckets.where(~is_crowded), "band", "semi")
+        thinned = roomy.withColumn("bucket", F.col("band"))
+        if not buckets.where(is_crowded).isEmpty():
+            crowded = entries.join(buckets.where(is_crowded), "band", "semi")
+            texts = profiles.join(stored(crowded.select("node", "family").distinct()), "node")
+            options = self.threshold - 2 * _ROUNDING, self.shingle_words, self.block_bytes
+            near = crowded.join(neighbourhoods(texts, *options), "node")
+            split = near.withColumn("bucket", F.xxhash64("band", "neighbourhood"))
+            thinned = thinned.union(split.select(thinned.columns))
+        return stored(thinned)
 
     def _remaining_links(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
         """Links between the families that share a bucket.
@@ -157,60 +209,60 @@ class NearDuplicates:
         """
         sized = entries.join(profiles.select("node", "bytes"), "node")
         load = F.sum(F.greatest(F.lit(1 / self.block_nodes), F.col("bytes") / self.block_bytes))
-        parts = sized.groupBy("band", "family").agg(load.alias("load"))
+        lowest = F.min("node").alias("node")
+        parts = sized.groupBy("bucket", "family").agg(load.alias("load"), lowest)
         largest = F.max(F.struct("load", "family"))
-        buckets = parts.groupBy("band").agg(
+        buckets = parts.groupBy("bucket").agg(
             F.count("*").alias("families"),
+            F.min("node").alias("anchor"),
             largest["family"].alias("main"),
             F.ceil(largest["load"]).alias("inner"),
             F.ceil(F.sum("load") - largest["load"]).alias("outer"),
             F.sum("load").alias("load"),
         )
         mixed = stored(buckets.where("families > 1"))
-        # Most tiles are tiny, so they are handed out in bundles of about one block.
-        work = mixed.agg(F.sum(F.col("load") * F.col("outer"))).first()[0] or 0
-        bundles = max(math.ceil(work), shuffle_partitions(entries.sparkSession))
-        placed = entries.join(mixed, "band").selectExpr(
-            "band",
-            "node",
-            "family",
+        placed = entries.join(mixed, "bucket").selectExpr(
+            "*",
             "if(family = main, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
             " as own",
             "explode(sequence(0, if(family = main, outer, outer + inner) - 1)) as other",
         )
-        tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
-        tiled = placed.where("own != other").select("band", "node", "family", tile.alias("tile"))
-        loaded = tiled.join(profiles, "node").withColumn("bundle", F.pmod("tile", F.lit(bundles)))
-        return loaded.groupBy("bundle").applyInArrow(
-            lambda bundle: self._search_bundle(bundle), "a long, b long"
-        )
+        # Most tiles are tiny, so they are handed out in bundles of about one block. Buckets with
+        # the same least node have many nodes in common, whose texts a bundle gets only once.
+        work = mixed.agg(F.sum(F.col("load") * F.col("outer"))).first()[0] or 0
+        bundles = max(math.ceil(work), shuffle_partitions(entries.sparkSession))
+        blocks = F.least("own", "other"), F.greatest("own", "other")
+        bundle = F.pmod(F.xxhash64("anchor", *blocks), F.lit(bundles)).cast("int").alias("bundle")
+        tiles = F.collect_list(F.struct("band", F.xxhash64("bucket", *blocks))).alias("tiles")
+        tiled = placed.where("own != other").groupBy(bundle, "node", "family").agg(tiles)
+        loaded = tiled.join(profiles, "node").repartitionById(bundles, "bundle")
+        return loaded.groupBy("bundle").applyInArrow(lambda rows: self._search_bundle(rows), _LINK)
 
     def _search_bundle(self, rows: pa.Table) -> pa.Table:
-        _, firsts, text_of = np.unique(values(rows["node"]), return_index=True, return_inverse=True)
-        bags = ShingleBags.of(rows["text"].take(firsts).combine_chunks(), self.shingle_words)
+        bags = ShingleBags.of(rows["text"].combine_chunks(), self.shingle_words)
         marks = np.frombuffer(b"".join(values(rows["marks"])), np.uint8).reshape(len(rows), -1)
         bands = values(rows["bands"].combine_chunks().flatten()).reshape(len(rows), -1)
-        bucket, label, links = values(rows["band"]), values(rows["family"]).copy(), []
-        for _, tile in groups(values(rows["tile"])):
+        tiles = rows["tiles"].combine_chunks()
+        row_of = values(tiles.value_parent_indices())
+        band_of, tile_of = map(values, tiles.flatten().flatten())
+        node, label, links = values(rows["node"]), values(rows["family"]).copy(), []
+        for _, entries in groups(tile_of):
+            tile, band = row_of[entries], band_of[entries[0]]
             for position, row in enumerate(tile[1:], 1):
                 others = tile[:position][label[tile[:position]] != label[row]]
                 agreeing = (marks[others] == marks[row]).sum(axis=1)
                 others = others[agreeing >= self._least_agreement()]
                 # A pair that shares several buckets is looked at only in the first of them.
-                first_shared = bands[row, (bands[others] == bands[row]).argmax(axis=1)]
-                others = others[first_shared == bucket[row]]
+                others = others[bands[row, (bands[others] == bands[row]).argmax(axis=1)] == band]
                 if not len(others):
                     continue
-                ceilings = bags.ceilings(text_of[row], text_of[others])
-                for other in others[ceilings >= self.threshold - _ROUNDING]:
-                    apart = label[other] != label[row]
-                    if apart and self._linked(bags, text_of[row], text_of[other]):
-                        links.append((label[row], label[other]))
+                for other in others[bags.ceilings(row, others) >= self.threshold - _ROUNDING]:
+                    exact = bags.similarity(row, other) if label[other] != label[row] else 0
+                    if exact >= self.threshold - _ROUNDING:
+                        links.append({"a": node[other], "b": node[row], "similarity": exact})
                         label[label == label[row]] = label[other]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
-
-    def _linked(self, bags: ShingleBags, first: int, second: int) -> bool:
-        return bags.similarity(first, second) >= self.threshold - _ROUNDING
+        schema = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+        return pa.Table.from_pylist(links, schema)
 
     def _miss(self, width: int) -> float:
         """The probability that a pair at the threshold agrees in no band of ``width`` slots."""
