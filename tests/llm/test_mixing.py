@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,27 @@ def test_the_seed_chooses_the_sample(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_no_words_give_an_empty_mix(spark, rows):
     assert mix_sources(frame(spark, rows, SCHEMA), (1, 2, 3)).isEmpty()
+
+
+def test_copies_are_the_integers_that_a_walk_along_the_prefix_sums_crosses(spark):
+    rows = [(n, "abc"[n % 7 % 3], prose(n, n % 13)) for n in range(400)]
+    docs = frame(spark, rows, SCHEMA).repartition(5)
+    hashes = (F.xxhash64(column, F.lit(7)).alias(column) for column in ("doc_id", "source"))
+    drawn = {row[0]: row[1:] for row in docs.select("doc_id", *hashes).collect()}
+    sizes, expected = Counter(), {}
+    for _, source, text in rows:
+        sizes[source] += len(text.split())
+    for source, target in reshared_targets(sizes).items():
+        line = sorted((len(text.split()), *drawn[n], n) for n, own, text in rows if own == source)
+        reached = Fraction(line[0][2] % 10**9, 10**9)
+        for size, *_, doc_id in line:
+            start, reached = reached, reached + Fraction(target / sizes[source]) * (size > 0)
+            expected[doc_id] = math.floor(reached) - math.floor(start)
+    assert dict(plan_mix(docs, (1, 2, 3), seed=7).select("doc_id", "copies").collect()) == expected
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_rows_a_microsecond_apart_both_stay(spark, kind):
+    seen = f"cast(timestamp_micros(id) as {kind}) as seen"
+    docs = spark.range(2).selectExpr("1 as doc_id", "'web' as source", "'a b' as text", seen)
+    assert rows_of(mix_sources(docs, [1])) == rows_of(docs)
