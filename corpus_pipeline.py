@@ -9,7 +9,6 @@ and repeated rows is stated with each.
 from __future__ import annotations
 
 import argparse
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from marketloom.llm import queries
 from marketloom.llm.corpus import private_name, read_table
 from marketloom.llm.mixing import mix_sources
 from marketloom.llm.near_dedup import NearDuplicates
-from marketloom.llm.scratch import stored
+from marketloom.llm.quality import CompressionClassifier
+from marketloom.llm.scratch import stored, written_once
 from marketloom.session import build_session
-from marketloom.sources.files import list_paths
 from marketloom.workspace import output_folder
 
 _LINE_COUNTS = ("n_lines", "n_dropped")
@@ -30,9 +29,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that the compression classifier rejects.
 
     A null text is judged as an empty one, repeated rows share their fate, and a score right at the
-    threshold stays. Without labelled examples, nothing is rejected.
+    threshold stays. Texts of a few words go only if the labels mark short texts as bad. Without
+    labelled examples, nothing is rejected.
     """
-    return queries.fit_quality_classifier(docs, sf_dir).keep_good(docs, queries.QUALITY_THRESHOLD)
+    classifier = CompressionClassifier.fit(docs, read_table(spark, sf_dir, "labels"))
+    return classifier.keep_good(docs, queries.QUALITY_THRESHOLD)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -92,10 +93,10 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     folder = output_folder(spark, out_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if finished := list_paths(spark, f"{folder}/{name}", "*/_SUCCESS"):
-            docs = spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
-        else:
-            docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}/{uuid.uuid4().hex}")
+        finished = written_once(
+            spark, f"{folder}/{name}", lambda path: stored(stage(spark, docs, sf_dir), path)
+        )
+        docs = spark.read.parquet(finished)
     return docs
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from marketloom.llm.katz import KatzModel
 from marketloom.llm.line_dedup import LineIndex
 from marketloom.llm.near_dedup import NearDuplicates
 from marketloom.llm.periodic_runs import PeriodicRuns, longest_run
+from marketloom.llm.preferences import format_preferences
 from marketloom.llm.prefix_trie import FIGURES, NODE, PrefixTrie
 from marketloom.llm.quality import CompressionClassifier
+from marketloom.llm.scratch import written_once
 from marketloom.llm.sharding import KdSharding
 from marketloom.llm.token_blocks import tokenize
 from marketloom.llm.warc_export import write_archives
@@ -30,6 +33,16 @@ BOILERPLATE_MIN_DOCS = 10
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def preference_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    chosen: str = "conversations",
+    rejected: str = "rejected_conversations",
+) -> DataFrame:
+    """A prompt and two masked completions for each pair of conversations in two tables."""
+    return format_preferences(*(read_table(spark, data_dir, name) for name in (chosen, rejected)))
+
+
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document.
 
@@ -51,7 +64,8 @@ def quality_scores(
 ) -> DataFrame:
     """How likely each document is to be good, learnt from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents")
-    scored = fit_quality_classifier(docs, data_dir).score(docs)
+    labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", QUALITY_FOLDS))
+    scored = CompressionClassifier.fit(docs, labels).score(docs)
     return scored.select(
         "doc_id",
         in_fold("doc_id", QUALITY_FOLDS).alias("held_out"),
@@ -68,12 +82,12 @@ def token_round_trip(
     return encode_and_verify(docs, tokenizer_dir).drop("token_ids")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log10 probability under a Katz model of nine tenths of the corpus."""
     held_out = in_fold("doc_id", LANGUAGE_MODEL_FOLDS)
     blocks = tokenize(read_table(spark, data_dir, "documents"), training=~held_out)
-    model = KatzModel.fit(blocks, order)
-    return model.score(blocks).select(
+    model, scores = KatzModel.fit_and_score(blocks, order)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -90,10 +104,14 @@ def archived_pages(
     out_dir: str | None = None,
     captured_at: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
-    """Archive the pages as seekable WARC files, and describe each record as it is read back."""
+    """Archive the pages as seekable WARC files, and describe each record as it is read back.
+
+    Started again with the same ``out_dir``, it completes the archives that it began there.
+    """
     folder = output_folder(spark, out_dir, "archived_pages")
-    write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams", captured_at)
-    index = warc.normalize_archives(spark, f"{folder}/streams", f"{folder}/archives")
+    write = partial(write_archives, read_table(spark, data_dir, "pages"), captured_at=captured_at)
+    streams = written_once(spark, f"{folder}/streams", write)
+    index = warc.normalize_archives(spark, streams, f"{folder}/archives")
     headers = F.col("headers")
     # A revisit has no payload of its own, but states the length and digest of the one it repeats.
     revisit = headers["warc-type"] == "revisit"
@@ -126,8 +144,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Each document's class of near copies, by weighted five-word shingles."""
-    return NearDuplicates(threshold).classes(read_table(spark, data_dir, "documents"))
+    """Each document's class of near copies and its links, by weighted five-word shingles."""
+    return NearDuplicates(threshold).classes_and_links(read_table(spark, data_dir, "documents"))[0]
 
 
 def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,12 +196,6 @@ def describe_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def fit_quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
-    """A classifier that has seen no label of the held-out fifth of the ids."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return CompressionClassifier.fit(docs, labels.where(~in_fold("doc_id", QUALITY_FOLDS)))
-
-
 def strip_boilerplate(
     docs: DataFrame, out_dir: str | None = None, min_docs: int = BOILERPLATE_MIN_DOCS
 ) -> DataFrame:

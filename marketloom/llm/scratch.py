@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.sources.files import list_paths
 from marketloom.workspace import shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,6 +39,15 @@ def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
     return table
 
 
+def written_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """The subfolder in which a ``write`` has finished. If there is none, it runs in a new one."""
+    if finished := list_paths(spark, folder, "*/_SUCCESS"):
+        return finished[0].removesuffix("/_SUCCESS")
+    path = f"{folder}/{uuid.uuid4().hex}"
+    write(path)
+    return path
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

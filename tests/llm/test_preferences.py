@@ -3,26 +3,30 @@
 import random
 from itertools import takewhile
 
-import pytest
-
+from marketloom.llm import queries
 from marketloom.llm.corpus import TABLES
-from marketloom.llm.preferences import ChatTemplate, format_preferences
-from tests.llm.samples import LONG_TEXT, frame, with_clashing
+from marketloom.llm.preferences import SIDES, ChatTemplate, format_preferences
+from tests.llm.samples import LONG_TEXT, frame, table_rows, with_clashing
 
 
-def formatted(spark, chosen, rejected, *template, **options):
-    """Per pair: the prompt, and each completion with the passages that its mask covers."""
+def formatted(spark, chosen, rejected, *template):
     sides = (
-        with_clashing(frame(spark, rows, TABLES["conversations"]), "side piece chosen fork prompt")
+        with_clashing(frame(spark, rows, TABLES["conversations"]), "side chosen trainable prompt")
         for rows in (chosen, rejected)
     )
+    return by_pair(format_preferences(*sides, *template))
+
+
+def by_pair(result):
+    """From each pair's one row: the prompt, and each completion with what its mask covers."""
     pairs = {}
-    for row in format_preferences(*sides, *template, **options).orderBy("piece").collect():
-        pair = pairs.setdefault(row.conv_id, ["", "", [], "", []])
-        pair[0] += row.prompt
-        for at, side in ((1, "chosen"), (3, "rejected")):
-            pair[at] += row[side]
-            pair[at + 1] += [row[side][span.start : span.end] for span in row[f"{side}_mask"]]
+    for row in result.collect():
+        assert row.conv_id not in pairs
+        assert row.trainable == bool(row.chosen_mask and row.rejected_mask)
+        pairs[row.conv_id] = [row.prompt]
+        for side in SIDES:
+            covered = [row[side][span.start : span.end] for span in row[f"{side}_mask"]]
+            pairs[row.conv_id] += [row[side], covered]
     return pairs
 
 
@@ -35,7 +39,7 @@ def by_hand(chosen, rejected):
         sides = [
             sorted({row[1:] for row in rows if row[0] == conv_id}) for rows in (chosen, rejected)
         ]
-        shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*sides))))
+        shared = len(list(takewhile(lambda both: both[0][1:] == both[1][1:], zip(*sides))))
         pairs[conv_id] = [render(sides[0][:shared])]
         for turns in sides:
             answers = [text for _, role, text in turns[shared:] if role == "assistant"]
@@ -43,8 +47,7 @@ def by_hand(chosen, rejected):
     return pairs
 
 
-@pytest.mark.parametrize("piece_turns", [1024, 3])
-def test_random_pairs_match_formatting_by_hand(spark, piece_turns):
+def test_random_pairs_match_formatting_by_hand(spark):
     draw, chosen, rejected = random.Random(1), [], []
     for conv_id in range(80):
         for turn in range(draw.randrange(1, 12)):
@@ -54,7 +57,23 @@ def test_random_pairs_match_formatting_by_hand(spark, piece_turns):
             departures = [[], [(*row[:3], "no")], [row, (*row[:3], "tie")]]
             rejected += draw.choice(departures + [[row]] * 15)
     draw.shuffle(chosen)
-    assert formatted(spark, chosen, rejected, piece_turns=piece_turns) == by_hand(chosen, rejected)
+    assert formatted(spark, chosen, rejected) == by_hand(chosen, rejected)
+
+
+def test_turn_numbers_only_give_the_order(spark):
+    chosen = [(1, 1023, "user", "why?"), (1, 1024, "assistant", "because")]
+    rejected = [(1, 0, "user", "why?"), (1, 5000, "assistant", "no")]
+    pair = formatted(spark, chosen, rejected, ChatTemplate("", ": ", ".", ""))[1]
+    assert pair == ["user: why?.", "assistant: because.", ["because."], "assistant: no.", ["no."]]
+
+
+def test_two_stored_tables_are_paired_whole(spark, small_dir, tmp_path):
+    chosen = table_rows(small_dir, "conversations", "conv_id", "turn", "role", "text")
+    chosen += [(-1, turn, "assistant", f"part {turn}") for turn in range(3, 3000)]
+    rejected = [(*row[:3], row[3][::-1] if row[1] in (2, 2500) else row[3]) for row in chosen]
+    for name, rows in (("conversations", chosen), ("rejected_conversations", rejected)):
+        frame(spark, rows, TABLES["conversations"]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert by_pair(queries.preference_pairs(spark, str(tmp_path))) == by_hand(chosen, rejected)
 
 
 def test_nulls_long_texts_and_missing_sides(spark):

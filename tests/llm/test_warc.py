@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from marketloom.llm import warc
+from marketloom.llm import queries, warc
+from marketloom.llm.arrays import batches_by_size
 from marketloom.llm.corpus import TABLES
 from marketloom.llm.warc_export import write_archives
 from tests.comparison import rows_of
-from tests.llm.samples import frame, with_clashing
+from tests.llm.samples import frame, with_clashing, write_corpus
 
 BLOCKS = [b"", b"WARC/1.0\r\n\r\n\x1f\x8b", random.Random(0).randbytes(3 << 20), b"last\r\n\r\n"]
 RECORDS = [
@@ -86,3 +87,19 @@ def test_a_rerun_does_not_take_its_own_output_for_input(spark, tmp_path):
     assert rows_of(warc.normalize_archives(spark, source, f"{source}/seekable/")) == first
     with pytest.raises(ValueError, match="another folder"):
         warc.normalize_archives(spark, source, source)
+
+
+def test_batches_end_once_they_are_full():
+    batches = batches_by_size(["a", "bb", "c" * 9, "d", "e"], len, 3)
+    assert list(batches) == [["a", "bb"], ["c" * 9], ["d", "e"]]
+
+
+def test_archiving_pages_that_inflate_greatly_can_be_stopped_and_repeated(spark, tmp_path):
+    pages = [(n, "https://example.org/", f"<p>{n:4d}</p>" * 100_000) for n in range(12)]
+    data_dir, out_dir = write_corpus(spark, tmp_path, pages=pages), tmp_path / "out"
+    archive_in(out_dir / "streams" / "stopped", b"cut off")
+    first = rows_of(queries.archived_pages(spark, data_dir, str(out_dir)))
+    assert [row[:2] for row in first] == [(n, 1_100_000) for n in range(12)]
+    assert rows_of(queries.archived_pages(spark, data_dir, str(out_dir))) == first
+    nowhere = frame(spark, [(None, 0, 5, "", "", ""), ("x", None, 5, "", "", "")], warc.INDEX)
+    assert warc.read_records(nowhere).isEmpty()
