@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+IN_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 # Results are wrong without these.
 REQUIRED_SETTINGS = {
     # Stored times are UTC, and so are the weeks, months and hours derived from them.
@@ -22,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the INT96 default, this type has min/max statistics for time filters to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Parquet skips pages by each key of a list only up to this length, which is 10 by default.
+    IN_LIST_SETTING: "128",
 }
 
 # Only ``build_session`` applies these.

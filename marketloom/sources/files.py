@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -31,6 +32,24 @@ def write_parquet(frame: DataFrame, folder: str, name: str, *partition_by: str)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_bucketed(
+    frame: DataFrame,
+    folder: str,
+    name: str,
+    key: str,
+    buckets: int,
+    sort_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Write Parquet with one sorted file per bucket of ``key`` in each partition."""
+    spark, entry = frame.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = _replacing(frame.repartition(buckets, key)).bucketBy(buckets, key).sortBy(*sort_by)
+    path = qualified(spark, f"{folder}/{name}")
+    writer.saveAsTable(entry, "parquet", partitionBy=list(partition_by) or None, path=path)
+    # Spark writes buckets only for a catalog table. Dropping an external one keeps its files.
+    spark.sql(f"drop table {entry}")
+
+
 def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write UTF-8 CSV files with headers. Nested columns become JSON text."""
     nested = {
@@ -61,9 +80,16 @@ def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths in ``folder`` that match a glob ``pattern``."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, glob = _resolve(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def count_paths(spark: SparkSession, folder: str, pattern: str) -> int:
+    return len(_matches(spark, folder, pattern))
+
+
+def glob_literal(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
@@ -78,6 +104,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, glob = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
+    return file_system.globStatus(glob) or []
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

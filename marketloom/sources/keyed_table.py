@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketloom.sources.files import list_paths, size_of
+from marketloom.sources.files import count_paths, glob_literal, list_paths, qualified, size_of
+from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.schemas import conform, empty_table
 
 _SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "changes-since-"
+_IN_SNAPSHOT = f"-{_SNAPSHOT}/[^/]*$"
 
-# The keys of a batch are broadcast up to the first number, and named to the scan up to the second.
-_BROADCAST_KEYS = 100_000
-_NAMED_KEYS = 1000
+# A folder of more files than this lists their key ranges, so that a lookup need not open them all.
+_UNLISTED_FILES = 32
+_KEY_RANGES = "_lookup/key_ranges"
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.page.row.count.limit": "2048",
+    "parquet.page.row.count.limit": "256",
 }
 # Each further candidate halves the smallest Bloom filter that Parquet may choose for a small file.
 _KEY_OPTIONS = {
@@ -38,8 +40,8 @@ class KeyedTable:
     writes its own rows rather than the whole table. The rows that a write holds for a key
     replace all earlier rows of that key. Keys must not be null, and there is one writer at a time.
 
-    Files are sorted by key and carry Parquet's Bloom filters and page indexes, so looking up a
-    small batch reads only the pages that hold its keys.
+    A snapshot is partitioned by key range, and all files are sorted and cut into small pages. A
+    ``KeyBatch`` thus reads about one page for each of its keys, however large the table is.
 
     After ``max_changes`` writes the latest folders are merged, which keeps reads cheap. Nothing is
     ever deleted: ``obsolete_folders`` lists what a retention policy may expire.
@@ -61,34 +63,45 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
-        folders = self._live_folders()
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return conform(self._latest(folders).where("_removed is null"), self.schema)
+        return self._current([[folder] for folder in self._live_folders()])
 
-    def matching(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the key, or in its first ``columns``.
+    def rows_with(self, keys: KeyBatch) -> DataFrame:
+        """The stored rows that have one of ``keys`` as their key, or as its first columns."""
+        writes = [self._paths_with(keys, folder) for folder in self._live_folders()]
+        return keys.restrict(self._current(writes), *self.key[: len(keys.columns)])
 
-        For a small batch the table is filtered where it lies instead of being shuffled.
-        """
+    def matching(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """``rows_with`` the keys that ``rows`` have in the key columns, or in other ``columns``."""
         if not self.exists():
             return self.read()
-        on = list(columns) or self.key
-        keys = rows.select(on).distinct()
-        held = keys.limit(_BROADCAST_KEYS + 1).toArrow()
-        if len(held) > _BROADCAST_KEYS:
-            return self.read().join(keys, on, "left_semi")
-        leading, named = F.col(on[0]), pc.unique(held[0])
-        if len(named) <= _NAMED_KEYS:
-            possible = leading.isin(named.to_pylist())
-        else:
-            possible = leading.between(pc.min(named).as_py(), pc.max(named).as_py())
-        keys = F.broadcast(self.spark.createDataFrame(held, keys.schema))
-        return self.read().where(possible).join(keys, on, "left_semi")
+        return self.rows_with(KeyBatch(rows, *(columns or self.key)))
+
+    def as_sql(self) -> str:
+        """A query for a view that, unlike ``read``, also shows the writes that are yet to come.
+
+        Like any view over Parquet, it sees a write from when Spark moves the files into place.
+        Only a snapshot without any rows goes unnoticed.
+        """
+        live = self._live_folders()
+        if not live:
+            raise FileNotFoundError(f"There is no table in {self.path}")
+        root = glob_literal(qualified(self.spark, self.path)).replace("`", "``")
+        counted = f"_write in ({', '.join(str(_number(folder)) for folder in live)})"
+        counted += f" or _write > {_number(live[-1])}"
+        key, columns = ", ".join(self.key), ", ".join(StructType.fromDDL(self.schema).names)
+        base = f"(select coalesce(max(_write), 0) from writes where _file rlike '{_IN_SNAPSHOT}')"
+        return f"""
+            with writes as (
+                select *, _metadata.file_path as _file from parquet.`{root}/[0-9]*-*`
+                where {counted})
+            select {columns} from (select * from writes where _write >= {base})
+            left join (select {key}, max(_write) as _last from writes
+                       where _file not rlike '{_IN_SNAPSHOT}' group by {key}) using ({key})
+            where _write >= coalesce(_last, 0) and _removed is null"""
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(conform(rows, self.schema), _SNAPSHOT)
+        """Make ``rows`` the whole table. Finding the key ranges runs their last stage twice."""
+        self._write(conform(rows, self.schema).repartitionByRange(*self.key), _SNAPSHOT)
 
     def clear(self) -> bool:
         """Empty the table. Returns whether there was one."""
@@ -138,11 +151,11 @@ class KeyedTable:
         sizes = [size_of(self.spark, folder) for folder in folders]
         later = [sum(sizes) - so_far for so_far in accumulate(sizes)]
         first = next((at for at, size in enumerate(sizes) if size <= later[at]), len(sizes) - 2)
-        rows = self._latest(folders[first:]).repartitionByRange(*self.key)
+        rows = self._latest([[folder] for folder in folders[first:]])
         if first == 0:
             self.replace(rows.where("_removed is null"))
         else:
-            self._write(rows, f"{_MERGED}{_number(folders[first])}")
+            self._write(rows.repartitionByRange(*self.key), f"{_MERGED}{_number(folders[first])}")
 
     def _all_folders(self) -> list[str]:
         return list_paths(self.spark, self.path, "[0-9]*-*")
@@ -158,26 +171,47 @@ class KeyedTable:
             live.append(folder)
         return live
 
-    def _latest(self, folders: list[str]) -> DataFrame:
-        """For each key, its rows or its mark of removal from the last folder that has it."""
-        rows = self._scan(folders)
-        if len(folders) == 1:
+    def _paths_with(self, keys: KeyBatch, folder: str) -> list[str]:
+        """The files of ``folder`` whose range holds one of ``keys``, or else the whole folder."""
+        if not (keys.is_small and list_paths(self.spark, folder, f"{_KEY_RANGES}/_SUCCESS")):
+            return [folder]
+        # This has a row per file, which is less than Spark holds once it has listed the folder.
+        ranges = self.spark.read.parquet(f"{folder}/{_KEY_RANGES}").toArrow().to_pydict().values()
+        return [f"{folder}/{name}" for name, *ends in zip(*ranges) if keys.any_between(*ends)]
+
+    def _current(self, writes: list[list[str]]) -> DataFrame:
+        if not any(writes):
+            return empty_table(self.spark, self.schema)
+        rows = self._latest(list(filter(None, writes)))
+        return conform(rows.where("_removed is null"), self.schema)
+
+    def _latest(self, writes: list[list[str]]) -> DataFrame:
+        """Given the paths of some writes, each key's rows or mark of removal from its last one."""
+        rows = self._scan(writes)
+        if len(writes) == 1:
             return rows
         # Only changed keys are aggregated, so while they are few the snapshot is not shuffled.
-        latest = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
+        latest = self._scan(writes[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
         current = rows.join(latest, self.key, "left").where("_write = coalesce(_last, _write)")
         return current.drop("_last")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, writes: list[list[str]]) -> DataFrame:
         schema = f"{self.schema}, _removed boolean, _write int"
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*chain.from_iterable(writes))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max(map(_number, self._all_folders()), default=0) + 1
+        folder, leading = f"{self.path}/{number:09d}-{kind}", self.key[0]
+        if "_removed" not in rows.columns:
+            rows = rows.withColumn("_removed", F.expr("boolean(null)"))
         writer = rows.withColumn("_write", F.lit(number)).sortWithinPartitions(self.key).write
         for option, value in _KEY_OPTIONS.items():
-            writer = writer.option(f"{option}#{self.key[0]}", value)
-        writer.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{number:09d}-{kind}")
+            writer = writer.option(f"{option}#{leading}", value)
+        writer.options(**_WRITE_OPTIONS).parquet(folder)
+        if count_paths(self.spark, folder, "*.parquet") > _UNLISTED_FILES:
+            files = self._scan([[folder]]).groupBy("_metadata.file_name")
+            ranges = files.agg(F.min(leading).alias("lowest"), F.max(leading).alias("highest"))
+            ranges.write.parquet(f"{folder}/{_KEY_RANGES}")
 
 
 def _number(folder: str) -> int:

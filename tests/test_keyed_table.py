@@ -76,6 +76,17 @@ def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, stor
     assert len(stored.obsolete_folders()) >= 6 and "snapshot" not in stored.obsolete_folders()[0]
 
 
+def test_a_view_follows_upserts_removals_merges_and_replacements(spark, stored, rows):
+    stored.replace(rows((9, 0)))
+    stored.replace(spark.range(50_000).selectExpr("int(id) as key", "0 as version"))
+    view = f"select * from ({stored.as_sql()}) where key < 9"
+    for version in range(1, 5):
+        stored.upsert(rows((0, version), (0, -version)), removed=rows((version, 0)))
+        assert rows_of(spark.sql(view)) == rows_of(stored.read().where("key < 9"))
+    stored.replace(rows((1, 7)))
+    assert rows_of(spark.sql(view)) == [(1, 7)]
+
+
 def test_running_totals_add_each_batch_once(spark, tmp_path, rows):
     totals = RunningTotals(spark, str(tmp_path), keys="key int", measures="version bigint")
     totals.add(rows((1, 5), (1, 5), (2, 1)), batch_id=0)
