@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import instant, month_label, whole_seconds
 from marketloom.functions.rounding import MONEY
 from marketloom.functions.rules import first_match
+from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.schemas import ORDER_DOCUMENT, conform
 from marketloom.sources.tables import Shop
 
@@ -29,11 +30,12 @@ def order_documents(shop: Shop, synced_at: datetime) -> DataFrame:
 
 
 def documents_for(shop: Shop, wanted: DataFrame) -> DataFrame:
-    """The documents of the orders in ``wanted``, without nesting the lines of any other order.
+    """The documents of the orders in ``wanted``, reading only the rows that they are made of.
 
     ``wanted`` has one row per ``order_id``, with its ``synced_at``. Other columns are kept.
     """
-    return _assemble(shop.only_orders(wanted), shop.orders().join(wanted, "order_id"))
+    part = shop.only_orders(KeyBatch(wanted, "order_id"))
+    return _assemble(part, part.orders().join(wanted, "order_id"))
 
 
 def with_items(summaries: DataFrame, shop: Shop) -> DataFrame:

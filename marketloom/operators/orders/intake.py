@@ -15,7 +15,9 @@ from marketloom.functions.rounding import MONEY
 from marketloom.functions.rules import first_match
 from marketloom.operators.orders.documents import ITEM_FIELDS, with_search_fields
 from marketloom.session import configure
+from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.tables import LINE_TOTAL, Shop
+from marketloom.workspace import materialize, run_together
 
 DEFAULT_ORDER_TYPE = 1
 
@@ -38,6 +40,14 @@ ITEM_RULES = {
 }
 REASONS = (*REQUEST_RULES, *ITEM_RULES)
 
+# What has to be kept of a judged request in order to act on it later.
+JUDGED = """
+    request_id bigint, order_id bigint, created_at timestamp, store_id bigint, store_name string,
+    country string, order_type int, total_amount decimal(38,2), total_items bigint,
+    lines array<struct<product_id: bigint, product_slug: string, quantity: int,
+                       unit_price: decimal(10,2), line_total: decimal(20,2), item_position: int>>,
+    accepted boolean, reason string, item_position int"""
+
 _REQUEST_COLUMNS = ("request_id", "order_id", "created_at", "deliveries")
 
 
@@ -48,31 +58,19 @@ def judge_requests(requests: DataFrame, shop: Shop) -> DataFrame:
     fault. ``deliveries`` counts the request's copies. The store's fields, the ``lines`` at
     catalogue prices and their totals are meaningful for accepted requests only.
     """
-    configure(requests.sparkSession)
-    distinct = requests.groupBy("request_id", "order_id", "created_at", "body").agg(
-        F.count("*").alias("deliveries")
-    )
-    headers = shop.with_store(_parse_bodies(distinct), "left")
-    items = (
-        _parse_items(headers)
-        .join(shop.catalog(), ["product_id", "store_id"], "left")
-        .withColumn("line_total", F.expr(LINE_TOTAL))
-    )
-    line = F.when(F.col("line_total").isNotNull(), F.struct(*ITEM_FIELDS, "item_position"))
-    judged = items.groupBy(
-        *_REQUEST_COLUMNS, "store_id", "store_name", "country", "order_type"
-    ).agg(
-        F.min(_failure_rank()).alias("failure"),
-        F.sort_array(F.collect_list(line)).alias("lines"),
-        F.expr("coalesce(sum(line_total), 0)").cast(MONEY).alias("total_amount"),
-        F.expr("coalesce(sum(quantity), 0) as total_items"),
+    return _judge(_parse_items(shop.with_store(_parse_bodies(requests), "left")), shop)
+
+
+def judge_batch(requests: DataFrame, shop: Shop) -> DataFrame:
+    """Like ``judge_requests``, but reading only the stores and products that the batch names."""
+    items = materialize(_parse_items(_parse_bodies(requests)))
+    stores, products = run_together(
+        requests.sparkSession,
+        lambda: shop.rows_with("stores", KeyBatch(items, "store_id")),
+        lambda: shop.rows_with("products", KeyBatch(items, "product_id")),
     )
-    verdict = {
-        "accepted": F.col("failure").isNull(),
-        "reason": F.get(F.lit(list(REASONS)), (F.col("failure") % len(REASONS)).cast("int")),
-        "item_position": F.expr(f"cast(nullif(failure div {len(REASONS)}, 0) as int)"),
-    }
-    return judged.withColumns(verdict).drop("failure")
+    named = shop.replacing(stores=stores, products=products)
+    return _judge(named.with_store(items, "left"), named)
 
 
 def verdicts(judged: DataFrame) -> DataFrame:
@@ -101,6 +99,26 @@ def request_documents(accepted: DataFrame) -> DataFrame:
     return with_search_fields(stamped)
 
 
+def _judge(parsed_items: DataFrame, shop: Shop) -> DataFrame:
+    items = parsed_items.join(shop.catalog(), ["product_id", "store_id"], "left")
+    items = items.withColumn("line_total", F.expr(LINE_TOTAL))
+    line = F.when(F.col("line_total").isNotNull(), F.struct(*ITEM_FIELDS, "item_position"))
+    judged = items.groupBy(
+        *_REQUEST_COLUMNS, "store_id", "store_name", "country", "order_type"
+    ).agg(
+        F.min(_failure_rank()).alias("failure"),
+        F.sort_array(F.collect_list(line)).alias("lines"),
+        F.expr("coalesce(sum(line_total), 0)").cast(MONEY).alias("total_amount"),
+        F.expr("coalesce(sum(quantity), 0) as total_items"),
+    )
+    verdict = {
+        "accepted": F.col("failure").isNull(),
+        "reason": F.get(F.lit(list(REASONS)), (F.col("failure") % len(REASONS)).cast("int")),
+        "item_position": F.expr(f"cast(nullif(failure div {len(REASONS)}, 0) as int)"),
+    }
+    return judged.withColumns(verdict).drop("failure")
+
+
 def _json_type(value: str) -> Column:
     """The type of a variant, such as BIGINT or STRING; null if it is absent or a JSON null."""
     return F.expr(f"if(is_variant_null({value}), null, schema_of_variant({value}))")
@@ -116,6 +134,11 @@ def _given_but_unusable(value: str, parsed: str) -> Column:
 
 
 def _parse_bodies(requests: DataFrame) -> DataFrame:
+    """One row per distinct request."""
+    configure(requests.sparkSession)
+    distinct = requests.groupBy("request_id", "order_id", "created_at", "body").agg(
+        F.count("*").alias("deliveries")
+    )
     # Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed
     # inside a list that ends with its own hash, which is the second element only if the body is
     # exactly one value.
@@ -136,7 +159,7 @@ def _parse_bodies(requests: DataFrame) -> DataFrame:
     # A list first differs from its distinct values at its first repeat.
     unrepeated = F.expr("zip_with(product_ids, array_distinct(product_ids), (a, b) -> a <=> b)")
     return (
-        requests.withColumn("sealed", sealed)
+        distinct.withColumn("sealed", sealed)
         .withColumn("request", F.when(intact, F.try_variant_get("sealed", "$[0]", BODY_SCHEMA)))
         .withColumns(typed)
         .withColumn("product_ids", product_ids)

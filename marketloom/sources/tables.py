@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.dates import instant
 from marketloom.session import configure
-from marketloom.sources.files import list_paths
+from marketloom.sources.files import glob_literal, list_paths
+from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.schemas import INPUT_TABLES, empty_table
 
 LINE_TOTAL = "cast(quantity * unit_price as decimal(20,2))"
 
+# A file that is written anew under its old name differs in one of the other two.
+FILE_IDENTITY = ("path", "length", "modified_at")
+
 
 class Shop:
     """The five shop tables, opened on first use, and views of them whose keys are named alike.
@@ -61,9 +67,16 @@ class Shop:
         columns = ("id as order_id", "order_type", "created_at", "store_id")
         return self.table("shop_orders").selectExpr(*columns)
 
+    def orders_since(self, since: date) -> DataFrame:
+        return self.orders().where(F.col("created_at") >= instant(since))
+
     def lines(self) -> DataFrame:
         return self.table("order_items").select("order_id", "product_id", "quantity")
 
+    def lines_by_product(self) -> DataFrame:
+        """The ``lines``, from a copy that is sorted by product if there is one."""
+        return self.lines()
+
     def priced(self, lines: DataFrame) -> DataFrame:
         """The lines of known products at today's price. ``seller_id`` is the product's store."""
         products = self.catalog().withColumnRenamed("store_id", "seller_id")
@@ -72,13 +85,31 @@ class Shop:
     def priced_lines(self) -> DataFrame:
         return self.priced(self.lines())
 
-    def only_orders(self, wanted: DataFrame) -> Shop:
-        """The shop with just the orders whose ``order_id`` is in ``wanted``, and their lines."""
-        ids = wanted.select("order_id")
-        return self.replacing(
-            shop_orders=self.table("shop_orders").join(ids.toDF("id"), "id", "left_semi"),
-            order_items=self.table("order_items").join(ids, "order_id", "left_semi"),
-        )
+    def order_lines(self, orders: DataFrame) -> DataFrame:
+        """The ``priced_lines`` of some of the ``orders``, with the columns of those."""
+        return self.priced_lines().join(orders, "order_id")
+
+    def order_sums(self, orders: DataFrame, *sums: Column) -> DataFrame:
+        """Those ``orders`` that have ``priced_lines``, with aggregates over them."""
+        return orders.join(self.priced_lines().groupBy("order_id").agg(*sums), "order_id")
+
+    def rows_with(self, name: str, keys: KeyBatch) -> DataFrame:
+        """The rows of a table that have one of some ids. Lines go by the id of their order."""
+        return keys.restrict(self.table(name), "order_id" if name == "order_items" else "id")
+
+    def only_orders(self, ids: KeyBatch) -> Shop:
+        """Some orders and their lines, with no more of the catalogue than they need."""
+
+        def open_table(name: str) -> DataFrame:
+            if name == "stores" and ids.is_small:
+                return self.rows_with(name, KeyBatch(part.table("shop_orders"), "store_id"))
+            if name == "products" and ids.is_small:
+                return self.rows_with(name, KeyBatch(part.table("order_items"), "product_id"))
+            by_order = name in ("shop_orders", "order_items")
+            return self.rows_with(name, ids) if by_order else self.table(name)
+
+        part = Shop(open_table)
+        return part
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,6 +117,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``FILE_IDENTITY`` of each file of an input table. None of them is opened."""
+    listed = configure(spark).read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return listed.select("path", "length", "modificationTime").toDF(*FILE_IDENTITY)
+
+
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Some of the ``table_files`` of an input table, under its declared schema."""
+    if not paths:
+        return empty_table(spark, INPUT_TABLES[name])
+    return configure(spark).read.schema(INPUT_TABLES[name]).parquet(*map(glob_literal, paths))
+
+
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     return Shop(partial(read_table, spark, data_dir))
 
