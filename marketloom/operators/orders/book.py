@@ -12,12 +12,13 @@ from marketloom.operators.orders import intake
 from marketloom.operators.orders.documents import order_documents
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.operators.sales import with_order_totals
+from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import INPUT_TABLES, conform
+from marketloom.sources.stored_shop import ORDER, StoredShop
 from marketloom.sources.tables import Shop
 from marketloom.workspace import broadcast_if_few, materialize, run_together
 
-ORDER = f"{INPUT_TABLES['shop_orders']}, origin string, request_id bigint"
 REJECTION = f"{INPUT_TABLES['order_requests']}, reason string, item_position int"
 RECEIPT = """
     request_id bigint, order_id bigint, total_amount decimal(38,2), total_items bigint,
@@ -32,9 +33,8 @@ class OrderBook:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.orders = KeyedTable(spark, f"{folder}/orders", ORDER, ["id"])
-        self.lines = KeyedTable(spark, f"{folder}/lines", INPUT_TABLES["order_items"], ["order_id"])
+        self.spark, self.shop = spark, StoredShop(spark, folder)
+        self.orders, self.lines = self.shop.orders, self.shop.lines
         self.documents = DocumentTable(spark, folder)
         self.receipts = KeyedTable(spark, f"{folder}/receipts", RECEIPT, ["request_id"])
         self.rejections = KeyedTable(spark, f"{folder}/rejections", REJECTION, ["request_id"])
@@ -42,12 +42,9 @@ class OrderBook:
 
     def open_with(self, shop: Shop, synced_at: datetime) -> None:
         """Start from the shop's orders, lines and documents, unless the book already has them."""
-        orders, lines = shop.table("shop_orders"), shop.table("order_items")
-        kept = orders.selectExpr("*", "'kept' as origin", "bigint(null) as request_id")
         run_together(
             self.spark,
-            lambda: self.orders.create_if_absent(kept),
-            lambda: self.lines.create_if_absent(lines),
+            lambda: self.shop.create_if_absent(shop, "shop_orders", "order_items"),
             lambda: self.documents.create_if_absent(order_documents(shop, synced_at)),
         )
 
@@ -70,30 +67,43 @@ class OrderBook:
     def pending(self, judged: DataFrame) -> DataFrame:
         """Each order's latest accepted request, if it is later than the stored version.
 
+        So is the stored version itself, if a sync has since replaced or removed its document.
         ``previous_created_at`` is the time of the version that it would replace.
         """
-        stored = self.orders.matching(judged.selectExpr("order_id as id")).selectExpr(
+        ids = KeyBatch(judged.where("accepted"), "order_id")
+        stored = self.orders.rows_with(ids).selectExpr(
             "id as order_id",
             "origin as previous_origin",
             "request_id as previous_request",
             "created_at as previous_created_at",
         )
+        shown = self.documents.table.rows_with(ids).selectExpr("order_id", "request_id as shown")
         origin = "if(previous_origin in ('kept', 'replaced'), 'replaced', 'inserted')"
         return materialize(
             intake.latest_versions(judged)
             .join(stored, "order_id", "left")
-            .where("previous_request is null or request_id > previous_request")
+            .join(shown, "order_id", "left")
+            .where(
+                """previous_request is null or request_id > previous_request
+                   or (request_id = previous_request and not shown <=> request_id)"""
+            )
             .withColumn("origin", F.expr(origin))
         )
 
     def apply(self, pending: DataFrame) -> None:
         """Insert or replace the ``pending`` orders, with their lines and documents."""
-        emptied = pending.where("size(lines) = 0")
         run_together(
             self.spark,
-            lambda: self.lines.upsert(self._with_line_ids(_lines_of(pending)), emptied),
+            lambda: self.replace_lines(pending),
             lambda: self.documents.take_in(intake.request_documents(pending)),
         )
+        self.replace_orders(pending)
+
+    def replace_lines(self, pending: DataFrame) -> None:
+        emptied = pending.where("size(lines) = 0")
+        self.lines.upsert(self._with_line_ids(_lines_of(pending)), emptied)
+
+    def replace_orders(self, pending: DataFrame) -> None:
         self.orders.upsert(pending.withColumnRenamed("order_id", "id"))
 
     def as_shop(self, shop: Shop, pending: DataFrame | None = None) -> Shop:

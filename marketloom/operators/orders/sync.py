@@ -12,10 +12,11 @@ from marketloom.functions.joins import lookup_join
 from marketloom.functions.rounding import short_percentage
 from marketloom.functions.rules import first_match
 from marketloom.operators.orders.documents import documents_for
+from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import ORDER_DOCUMENT, conform
 from marketloom.sources.tables import Shop
-from marketloom.workspace import broadcast_if_few, materialize, with_known_size
+from marketloom.workspace import broadcast_if_few, materialize
 
 REQUEST_DOCUMENT = ORDER_DOCUMENT.replace("order_id bigint,", "order_id bigint, request_id bigint,")
 
@@ -31,8 +32,7 @@ GAP_REASONS = {
 class DocumentTable:
     """The stored order documents, keyed by ``order_id``, which sync and intake both write.
 
-    A document from intake has a ``request_id``. It is newer than the shop tables, so no sync
-    replaces it.
+    A document has a ``request_id`` if its last write came from intake.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -45,11 +45,19 @@ class DocumentTable:
     def read(self) -> DataFrame:
         return conform(self.table.read(), ORDER_DOCUMENT)
 
+    def read_with_requests(self) -> DataFrame:
+        return conform(self.table.read(), REQUEST_DOCUMENT)
+
+    def fetch(self, ids: KeyBatch) -> DataFrame:
+        return conform(self.table.rows_with(ids), ORDER_DOCUMENT)
+
     def rebuild(self, documents: DataFrame) -> None:
-        """Replace all synced documents. Readers see the old ones until the new are complete."""
-        taken_in = self.table.read().where("request_id is not null")
-        synced = documents.join(taken_in, "order_id", "left_anti")
-        self.table.replace(taken_in.unionByName(synced, allowMissingColumns=True))
+        """Replace all documents. Readers see the old ones until the new are complete."""
+        self.table.replace(_as_synced(documents))
+
+    def repair(self, documents: DataFrame, removed: DataFrame) -> None:
+        """Insert or replace ``documents``, and take out those of the ``removed`` orders."""
+        self.table.upsert(_as_synced(documents), removed)
 
     def create_if_absent(self, documents: DataFrame) -> None:
         if not self.exists():
@@ -61,7 +69,7 @@ class DocumentTable:
 
     def taken_in(self) -> DataFrame:
         """The documents that came from intake, with their ``request_id``."""
-        return conform(self.table.read().where("request_id is not null"), REQUEST_DOCUMENT)
+        return self.read_with_requests().where("request_id is not null")
 
     def resync(self, shop: Shop, calls: DataFrame) -> DataFrame:
         """Rebuild the orders named in sync calls, and return the ids that have no document.
@@ -71,8 +79,7 @@ class DocumentTable:
         called = broadcast_if_few(called_orders(calls))
         rebuilt = documents_for(shop, called).withColumn("last_called_at", F.col("synced_at"))
         rebuilt = materialize(rebuilt)
-        taken_in = self.table.matching(rebuilt).where("request_id is not null")
-        due = self.table.newer(rebuilt, "last_called_at").join(taken_in, "order_id", "left_anti")
+        due = self.table.newer(rebuilt, "last_called_at")
         self.table.upsert(due.withColumn("request_id", F.expr("bigint(null)")))
         return called.join(rebuilt, "order_id", "left_anti")
 
@@ -115,27 +122,26 @@ def sync_gaps(shop: Shop, documents: DataFrame) -> DataFrame:
 
 
 def lookup_orders(
-    calls: DataFrame, shop: Shop, documents_of: Callable[[Shop], DataFrame]
+    calls: DataFrame, shop: Shop, fetch: Callable[[KeyBatch], DataFrame]
 ) -> DataFrame:
     """Answer each ``get`` call from the documents, else from the shop tables, else not at all.
 
-    ``documents_of`` gives the documents. It is passed the shop cut down to the orders asked for,
-    so that it need not build any other.
+    ``fetch`` gives the documents of some order ids. The shop is read only for the other ids.
     """
-    header = F.struct("order_type", "created_at", "store_id", "store_name", "country")
+    header = ("order_type", "created_at", "store_id", "store_name", "country")
     contents = ("total_amount", "total_items", "items")
-    asked = calls.where("call_kind = 'get'").select("call_id", "order_id").distinct()
-    ids = with_known_size(asked.select("order_id").distinct())
-    shop = shop.only_orders(ids)
-    stored = documents_of(shop).join(ids, "order_id", "left_semi")
-    current = shop.with_store(shop.orders().withColumn("created_at", whole_seconds("created_at")))
-    answers = stored.select("order_id", header.alias("stored"), *contents).join(
-        current.select("order_id", header.alias("current")), "order_id", "full"
-    )
-    sources = [(F.isnotnull("stored"), "documents"), (F.isnotnull("current"), "tables")]
-    return (
-        lookup_join(asked, answers, "order_id", "left")
-        .withColumn("source", first_match(sources, "not_found"))
-        .withColumn("header", F.coalesce("stored", "current"))
-        .select("call_id", "order_id", "source", "header.*", *contents)
+    asked = materialize(calls.where("call_kind = 'get'").select("call_id", "order_id").distinct())
+    stored = materialize(fetch(KeyBatch(asked, "order_id")).select("order_id", *header, *contents))
+    missed = asked.select("order_id").distinct().join(stored, "order_id", "left_anti")
+    rest = shop.only_orders(KeyBatch(missed, "order_id"))
+    current = rest.with_store(rest.orders().withColumn("created_at", whole_seconds("created_at")))
+    answers = stored.withColumn("source", F.lit("documents")).unionByName(
+        current.select("order_id", *header, F.lit("tables").alias("source")),
+        allowMissingColumns=True,
     )
+    answered = lookup_join(asked, answers, "order_id", "left").fillna("not_found", ["source"])
+    return answered.select("call_id", "order_id", "source", *header, *contents)
+
+
+def _as_synced(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("*", "timestamp(null) last_called_at", "bigint(null) request_id")

@@ -10,3 +10,9 @@ RUN_TIME = datetime(2025, 1, 1)
 
 # An incremental job that has stored nothing yet first loads everything from before this time.
 BACKFILL_TIME = datetime(2024, 12, 1)
+
+# The last day of sessions that a segment model is fitted on.
+FIT_AS_OF = date(2024, 11, 30)
+
+# The time that repaired documents are stamped with.
+REPAIR_TIME = datetime(2025, 1, 16)

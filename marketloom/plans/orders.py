@@ -2,6 +2,8 @@
 
 Document queries take ``documents_dir``, the ``out_dir`` of a sync or intake job. Without it they
 derive from the shop tables what a sync would have stored, computing only the columns they use.
+Jobs that work by key take ``shop_dir``, the ``out_dir`` of ``shop_store_job``, and then read only
+the shop rows that they need.
 """
 
 from __future__ import annotations
@@ -17,10 +19,12 @@ from marketloom.functions.dates import instant
 from marketloom.operators.orders import documents, intake, search, sync
 from marketloom.operators.orders.book import OrderBook
 from marketloom.operators.orders.monthly_table import MonthlySalesTable
+from marketloom.operators.orders.reconciliation import Reconciliation
 from marketloom.operators.orders.sync import DocumentTable
-from marketloom.plans.defaults import BACKFILL_TIME, RUN_TIME
+from marketloom.plans.defaults import BACKFILL_TIME, REPAIR_TIME, RUN_TIME
 from marketloom.sources.files import write_parquet
 from marketloom.sources.layout import open_shop
+from marketloom.sources.stored_shop import StoredShop, current_shop
 from marketloom.sources.tables import Shop, read_shop, read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
@@ -47,12 +51,14 @@ def order_resync_upsert(
     data_dir: str,
     out_dir: str | None = None,
     backfill_before: datetime = BACKFILL_TIME,
+    shop_dir: str | None = None,
 ) -> DataFrame:
     """Upsert the documents of the orders named in sync calls, and list the ``unsynced_ids``.
 
     If there is no document table yet, it first gets the orders from before ``backfill_before``.
     """
-    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "order-sync")
+    shop = current_shop(spark, data_dir, shop_dir)
+    folder = output_folder(spark, out_dir, "order-sync")
     table = DocumentTable(spark, folder)
     if not table.exists():
         earlier = shop.table("shop_orders").where(F.col("created_at") < instant(backfill_before))
@@ -63,14 +69,68 @@ def order_resync_upsert(
     return table.read()
 
 
-def order_intake_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_intake_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shop_dir: str | None = None
+) -> DataFrame:
     """Merge the accepted order requests into stored copies of the orders, lines and documents."""
-    shop, requests = read_shop(spark, data_dir), read_table(spark, data_dir, "order_requests")
+    shop = current_shop(spark, data_dir, shop_dir)
+    requests = read_table(spark, data_dir, "order_requests")
     book = OrderBook(spark, output_folder(spark, out_dir, "order-intake"))
     book.take_in(requests, _open_and_judge(book, shop, requests))
     return book.summary(shop)
 
 
+def order_service_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shop_dir: str | None = None
+) -> DataFrame:
+    """Keep synced and newly accepted orders in one document table, and answer all reads from it.
+
+    The first run in a folder syncs the shop's orders, and every run merges the requests. It then
+    writes ``search_hits``, ``lookups``, ``order_kpis`` and ``order_facets``. A lookup without a
+    document falls back to the merged orders. Returns the documents with their ``request_id``.
+    """
+    shop = current_shop(spark, data_dir, shop_dir)
+    folder = output_folder(spark, out_dir, "order-service")
+    requests, searches, calls = (
+        read_table(spark, data_dir, f"order_{name}") for name in ("requests", "searches", "calls")
+    )
+    book = OrderBook(spark, folder)
+    book.take_in(requests, _open_and_judge(book, shop, requests))
+    stored = book.documents.read()
+    answers = {
+        "search_hits": lambda: search.run_searches(stored, searches),
+        "lookups": lambda: sync.lookup_orders(calls, book.shop.over(shop), book.documents.fetch),
+        "order_kpis": lambda: search.order_kpis(stored),
+        "order_facets": lambda: search.order_facets(stored),
+    }
+
+    def write(name: str) -> None:
+        write_parquet(answers[name](), folder, name)
+
+    run_together(spark, *(partial(write, name) for name in answers))
+    return book.documents.read_with_requests()
+
+
+def order_reconciliation_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    shop_dir: str | None = None,
+    synced_at: datetime = REPAIR_TIME,
+) -> DataFrame:
+    """Compare the documents in ``out_dir`` with the shop tables, and repair those that differ.
+
+    Orders and lines that intake has stored in that folder take the place of the shop's own. The
+    ``findings`` are written before the repair, so a run that stops has changed no document.
+    """
+    folder = output_folder(spark, out_dir, "order-reconciliation")
+    shop = StoredShop(spark, folder).over(current_shop(spark, data_dir, shop_dir))
+    reconciliation = Reconciliation(DocumentTable(spark, folder), shop, synced_at)
+    findings = write_parquet(reconciliation.findings(), folder, "findings")
+    reconciliation.repair()
+    return findings
+
+
 def monthly_trends_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -116,10 +176,17 @@ def sync_gaps(spark: SparkSession, data_dir: str, documents_dir: str | None = No
 def lookup_orders(
     spark: SparkSession, data_dir: str, documents_dir: str | None = None
 ) -> DataFrame:
-    """Answer order lookups from the documents, or from the shop tables where there is none."""
+    """Answer order lookups from the documents, or from the shop tables where there is none.
+
+    Shop tables that are stored in ``documents_dir``, as after intake, take the place of the given.
+    """
     shop, calls = read_shop(spark, data_dir), read_table(spark, data_dir, "order_calls")
-    documents_of = partial(_resynced_documents, spark, data_dir, documents_dir=documents_dir)
-    return sync.lookup_orders(calls, shop, documents_of)
+    if documents_dir:
+        merged = StoredShop(spark, documents_dir).over(shop)
+        return sync.lookup_orders(calls, merged, _document_table(spark, documents_dir).fetch)
+    return sync.lookup_orders(
+        calls, shop, lambda ids: _resynced_documents(spark, data_dir, shop.only_orders(ids), None)
+    )
 
 
 def search_orders(
@@ -201,7 +268,7 @@ def top_products_by_country(
 ) -> DataFrame:
     """The best-selling products among the document items of each country."""
     if documents_dir:
-        sales = documents.product_sales_in(_stored_documents(spark, documents_dir))
+        sales = documents.product_sales_in(_document_table(spark, documents_dir).read())
     else:
         sales = documents.product_sales(read_shop(spark, data_dir))
     return search.top_products_by_country(sales, size)
@@ -211,7 +278,7 @@ def _open_and_judge(book: OrderBook, shop: Shop, requests: DataFrame) -> DataFra
     """Judge the requests while the book copies the shop's orders, if it has not done so before."""
     judged, _ = run_together(
         book.spark,
-        lambda: materialize(intake.judge_requests(requests, shop)),
+        lambda: materialize(intake.judge_batch(requests, shop)),
         lambda: book.open_with(shop, RUN_TIME),
     )
     return judged
@@ -222,17 +289,17 @@ def _judged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.judge_requests(requests, read_shop(spark, data_dir))
 
 
-def _stored_documents(spark: SparkSession, documents_dir: str) -> DataFrame:
+def _document_table(spark: SparkSession, documents_dir: str) -> DocumentTable:
     table = DocumentTable(spark, documents_dir)
     if not table.exists():
         raise FileNotFoundError(f"No sync job has stored order documents in {documents_dir}")
-    return table.read()
+    return table
 
 
 def _all_documents(spark: SparkSession, data_dir: str, documents_dir: str | None) -> DataFrame:
     """The stored documents, or else those that ``order_full_sync`` would store."""
     if documents_dir:
-        return _stored_documents(spark, documents_dir)
+        return _document_table(spark, documents_dir).read()
     return documents.order_documents(read_shop(spark, data_dir), RUN_TIME)
 
 
@@ -241,7 +308,7 @@ def _resynced_documents(
 ) -> DataFrame:
     """The stored documents, or else those of the orders that ``order_resync_upsert`` covers."""
     if documents_dir:
-        return _stored_documents(spark, documents_dir)
+        return _document_table(spark, documents_dir).read()
     called = sync.called_orders(read_table(spark, data_dir, "order_calls")).toDF("id", "called_at")
     is_covered = F.isnotnull("called_at") | (F.col("created_at") < instant(BACKFILL_TIME))
     covered = shop.table("shop_orders").join(called, "id", "left").where(is_covered)

@@ -1,6 +1,6 @@
 """The order queries stated plainly in DuckDB SQL, for the tests to compare with."""
 
-from marketloom.plans.sales_sql import LINES, months_of, rounded_quotient
+from marketloom.plans.sales_sql import LINES, VIEW_READINGS, months_of, rounded_quotient
 
 
 def document_columns(synced_at: str) -> str:
@@ -117,9 +117,26 @@ merged_orders as (
            request_id, store_id, order_type, created_at
     from winners),
 merged_lines as (
-    select order_id, quantity, value from priced anti join winners using (order_id)
+    select order_id, product_id, quantity, value from priced anti join winners using (order_id)
     union all
-    select order_id, quantity, value from winners join checked_items using (request_id))"""
+    select order_id, product_id, quantity, value
+    from winners join checked_items using (request_id))"""
+
+
+def after_intake(statement: str) -> str:
+    """SQL for what a statement over the shop tables gives once the requests are merged."""
+    return f"""
+    with {_MERGED_TABLES}
+    from (with shop_orders as (
+              select order_id as id, order_type, created_at, store_id from merged_orders),
+          order_items as (select order_id, product_id, quantity from merged_lines)
+          from ({statement}))"""
+
+
+VIEW_READINGS_AROUND_INTAKE = f"""
+select 'before' as phase, * from ({VIEW_READINGS})
+union all
+select 'after', * from ({after_intake(VIEW_READINGS)})"""
 
 MERGED_ORDERS = f"""
 with {_MERGED_TABLES}

@@ -134,3 +134,30 @@ union all
 select 'recent_months', rank_no, month_str, null, monthly_revenue, null, total_orders, null,
        avg_order_value
 from ({RECENT_MONTHS})"""
+
+VIEW_READINGS = f"""
+select 'v_gmv_by_country' as view_name, country_id::text as row_key, gmv as amount,
+       orders_count as total_orders
+from ({COUNTRY_SUMMARY})
+union all
+select 'v_store_performance', store_id::text, gmv, total_orders from ({STORE_PERFORMANCE})
+union all
+select 'v_monthly_trends', strftime(month, '%Y-%m'), monthly_revenue, total_orders
+from ({MONTHLY_TRENDS})"""
+
+STANDARD_REPORTS = f"""
+select 'gmv_by_country' as report, rank_no, country_name as label, gmv as amount, percentage
+from ({GMV_BY_COUNTRY})
+union all by name
+select 'top_stores' as report, rank_no, store_name as label, gmv as amount,
+       total_orders as order_count, total_items_sold as line_count
+from ({TOP_STORES})
+union all by name
+select 'weekly_activity' as report, row_number() over (order by week_start)::int as rank_no,
+       week_start::text as label, weekly_gmv as amount, distinct_orders as order_count,
+       total_orders as line_count, active_stores
+from ({WEEKLY_ACTIVITY})
+union all by name
+select 'revenue_by_price_band' as report, rank_no, category as label, revenue as amount,
+       items_sold as line_count, avg_price
+from ({REVENUE_BY_PRICE_BAND})"""

@@ -22,6 +22,20 @@ select * exclude (synced_at)
 from (select order_id, request_id, {document_columns("null")}
       from winners join contents using (request_id))"""
 
+# The same, together with the synced documents that no request has replaced.
+SERVED_DOCUMENTS = f"""
+with taken_in as ({REQUEST_DOCUMENTS})
+from taken_in
+union all by name
+select * exclude (synced_at) from ({ORDER_DOCUMENTS}) anti join taken_in using (order_id)"""
+
+REQUEST_OUTCOMES = f"""
+with {JUDGED_REQUESTS}
+select request_id, order_id, reason,
+       if(reason is null, coalesce(sum(value), 0), null) as total_amount,
+       request_id in (select request_id from winners) as is_current
+from judged left join checked_items using (request_id) group by 1, 2, 3"""
+
 ORDER_ANALYTICS = f"""
 select facet, bucket, {ORDER_FIGURES}
 from (select total_amount, unnest(['all', 'country', 'order_type', 'hour']) as facet,

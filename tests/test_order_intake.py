@@ -127,9 +127,7 @@ def test_synced_and_new_orders_are_searched_together(spark, odd_dir, tmp_path):
     stored = DocumentTable(spark, folder).table
     steps = [
         lambda: orders.order_intake_job(spark, odd_dir, folder),
-        lambda: orders.order_resync_upsert(spark, odd_dir, folder),
         lambda: stored._merge(stored._live_folders()),
-        lambda: orders.order_full_sync(spark, odd_dir, folder),
     ]
     for step in steps:
         step()
