@@ -11,8 +11,9 @@ from marketloom.operators.behavior.sessions import identified
 from marketloom.operators.retention import with_cohort_week
 from marketloom.operators.sales import REPORTING_START
 from marketloom.sources.keyed_table import KeyedTable
+from marketloom.sources.session_table import SessionTable
 from marketloom.sources.tables import read_shop, stream_table
-from marketloom.streaming.runner import run_stream
+from marketloom.streaming.runner import run_stream, start_stream, wait_for
 from marketloom.streaming.totals import RunningTotals
 from marketloom.workspace import materialize, output_folder
 
@@ -55,6 +56,23 @@ def stream_store_retention(
     return activity.read().where("orders_count > 0")
 
 
+def stream_session_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Append arriving sessions, however late, to a table kept by day, and describe its days.
+
+    Jobs with a date window read that table if they are given ``out_dir`` as their ``layout_dir``.
+    """
+    table = SessionTable(spark, output_folder(spark, out_dir, "sessions"))
+    sessions = stream_table(spark, data_dir, "user_sessions", files_per_batch)
+    wait_for(start_stream(table.appender(sessions), table.folder, poll_seconds))
+    return table.describe_days()
+
+
 def stream_user_metrics(
     spark: SparkSession,
     data_dir: str,

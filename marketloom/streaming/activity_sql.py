@@ -20,3 +20,9 @@ select line.segment_name,
        count(distinct user_id) filter (line.segment_name = labels.segment_name) as user_count,
        count(distinct user_id) filter (line.segment_name != labels.segment_name) as former_users
 from segment_labels line join labels using (user_id) group by 1"""
+
+SESSION_DAYS = """
+select coalesce(strftime(searched_at, '%Y-%m-%d'), 'undated') as day, count(*) as row_count,
+       count(distinct user_id) as user_count, min(searched_at) as first_at,
+       max(searched_at) as last_at
+from user_sessions group by 1"""

@@ -6,24 +6,27 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketloom.sources.schemas import empty_table
 from marketloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+StoreBatch = Callable[[DataFrame, int], None]
+
 
 def run_stream(
-    stream: DataFrame,
-    folder: str,
-    store_batch: Callable[[DataFrame, int], None],
-    poll_seconds: int | None = None,
+    stream: DataFrame, folder: str, store_batch: StoreBatch, poll_seconds: int | None = None
 ) -> None:
+    """Run ``batch_writer`` as ``start_stream`` does, and wait for its end."""
+    wait_for(start_stream(batch_writer(stream, store_batch), folder, poll_seconds))
+
+
+def batch_writer(stream: DataFrame, store_batch: StoreBatch) -> DataStreamWriter:
     """Pass each micro-batch of new or updated rows, with its number, to ``store_batch``.
 
-    Returns once the files present at the start are processed or, given ``poll_seconds``, runs
-    until stopped. Progress is kept in ``folder``. After a stop the last batch may come again, so
-    ``store_batch`` must be safe to repeat.
+    After a stop the last batch may come again, so ``store_batch`` must be safe to repeat.
     """
     # A stateful stream hands out its batches in a copy of the session that has adaptive execution
     # switched off. Appending them to this table moves them to the caller's session, where joins
@@ -32,14 +35,24 @@ def run_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_batch(no_rows.union(materialize(batch)), batch_id)
-        log.info("Stored batch %d in %s", batch_id, folder)
+        log.info("Stored batch %d", batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle)
+
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+def start_stream(writer: DataStreamWriter, folder: str, poll_seconds: int | None) -> StreamingQuery:
+    """Process the files that are there or, given ``poll_seconds``, go on until stopped.
+
+    Progress is kept in ``folder``.
+    """
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{folder}/stream_progress").start()
+    return writer.option("checkpointLocation", f"{folder}/stream_progress").start()
+
+
+def wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
