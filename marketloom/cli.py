@@ -24,6 +24,7 @@ from marketloom.plans import (
     full_run,
     orders,
     sales,
+    scoring,
     segmentation,
     segments,
     sketches,
@@ -42,6 +43,7 @@ _MODULES = (
     embeddings,
     clustering,
     segmentation,
+    scoring,
     segments,
     sketches,
     order_streams,

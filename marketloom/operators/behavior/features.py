@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.behavior.metrics import METRIC_PLACES, SENSITIVITY_LEVELS
@@ -36,20 +37,35 @@ def unscaled_features(behavior: DataFrame) -> DataFrame:
     )
 
 
-def with_min_max_scaling(users: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_normalized`` between 0 and 1; it is 0 for nulls and for constant columns.
+@dataclass(frozen=True)
+class MinMaxScaler:
+    """The least and greatest value of some columns among the users that it was fitted on."""
 
-    This reads ``users`` once for the bounds, so pass a materialized table.
-    """
-    bounds = users.agg(*(F.expr(f"array(min({name}), max({name}))") for name in columns)).first()
-    scaled = {}
-    for name, (low, high) in zip(columns, bounds):
+    bounds: dict[str, tuple[float | None, float | None]]
+
+    @classmethod
+    def fit(cls, users: DataFrame, columns: Sequence[str]) -> MinMaxScaler:
+        ends = users.agg(*(F.expr(f"array(min({name}), max({name}))") for name in columns)).first()
+        return cls(dict(zip(columns, map(tuple, ends))))
+
+    def scaled(self, name: str) -> Column:
+        """A column with its bounds at 0 and 1, which other users may pass.
+
+        It is 0 for nulls, and for all if the bounds are equal.
+        """
+        low, high = self.bounds[name]
         value = F.lit(0.0) if low == high else (F.col(name) - low) / (high - low)
-        scaled[f"{name}_normalized"] = F.coalesce(value, F.lit(0.0))
-    return users.withColumns(scaled)
+        return F.coalesce(value, F.lit(0.0))
+
 
+def ml_features(behavior: DataFrame, scaler: MinMaxScaler | None = None) -> DataFrame:
+    """All features, scaled over these users unless there is a fitted ``scaler``.
 
-def ml_features(behavior: DataFrame) -> DataFrame:
-    """All features. Nulls become 0 only after scaling, so they never lower a minimum."""
-    users = materialize(unscaled_features(behavior))
-    return with_min_max_scaling(users, SCALED_FEATURES).fillna(0)
+    Nulls become 0 only after scaling, so they never lower a minimum.
+    """
+    users = unscaled_features(behavior)
+    if not scaler:
+        users = materialize(users)
+        scaler = MinMaxScaler.fit(users, SCALED_FEATURES)
+    scaled = {f"{name}_normalized": scaler.scaled(name) for name in SCALED_FEATURES}
+    return users.withColumns(scaled).fillna(0)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.behavior.features import with_min_max_scaling
-from marketloom.operators.clustering.pca import reduction
+from marketloom.operators.behavior.features import MinMaxScaler
+from marketloom.operators.clustering.pca import Projection, reduction
 from marketloom.operators.clustering.vector_table import VectorTable
 from marketloom.workspace import materialize, run_together
 
@@ -39,33 +42,61 @@ def reduce_embeddings(embeddings: DataFrame, width: int = PROFILE_WIDTH) -> Data
     return users.rows.select("user_id", project("embedding").alias("reduced"))
 
 
-def user_profiles(
-    features: DataFrame,
-    embeddings: DataFrame,
-    behavior_weight: float = 0.3,
-    embedding_weight: float = 0.7,
-) -> DataFrame:
-    """The weighted element-wise sum of each user's behaviour and reduced embedding.
+@dataclass(frozen=True)
+class Profiler:
+    """Makes profiles: the weighted element-wise sum of scaled behaviour and a reduced embedding.
 
-    ``features`` are ``unscaled_features``. They are scaled over all their users before those
-    without an embedding drop out; if none is left, that is a ``ValueError``. Profiles keep twelve
-    decimals, so that users who behave alike are equal whatever order their sums were added in.
+    Profiles keep twelve decimals, so that users who behave alike are equal whatever order their
+    sums were added in.
     """
-    behavior = features.select("user_id", *PROFILE_MEASURES, *PROFILE_INDICATORS)
-    users = materialize(behavior.join(embeddings.select("user_id", "embedding"), "user_id", "left"))
-    embedded = VectorTable(users.where("embedding is not null"), "embedding")
-    scaled, project = run_together(
-        users.sparkSession,
-        lambda: with_min_max_scaling(users, PROFILE_MEASURES),
-        lambda: reduction(embedded.moments, PROFILE_WIDTH),
-    )
-    traits = F.array(*(f"{name}_normalized" for name in PROFILE_MEASURES), *PROFILE_INDICATORS)
-    profile = F.zip_with(
-        traits,
-        project("embedding"),
-        lambda trait, axis: _twelve_decimals(trait * behavior_weight + axis * embedding_weight),
-    )
-    return scaled.where("embedding is not null").select("user_id", profile.alias("profile"))
+
+    scaler: MinMaxScaler
+    project: Projection
+    behavior_weight: float = 0.3
+    embedding_weight: float = 0.7
+
+    @classmethod
+    def fit_transform(
+        cls,
+        features: DataFrame,
+        embeddings: DataFrame,
+        scaled: Sequence[str] = PROFILE_MEASURES,
+        **weights: float,
+    ) -> tuple[Profiler, DataFrame]:
+        """A profiler fitted on these users, and their profiles.
+
+        ``features`` are ``unscaled_features``. The ``scaled`` ones get their bounds from all users,
+        before those without an embedding drop out; if none is left, that is a ``ValueError``.
+        """
+        behavior = features.select("user_id", *scaled, *PROFILE_INDICATORS)
+        vectors = embeddings.select("user_id", "embedding")
+        users = materialize(behavior.join(vectors, "user_id", "left"))
+        embedded = VectorTable(users.where("embedding is not null"), "embedding")
+        scaler, project = run_together(
+            users.sparkSession,
+            lambda: MinMaxScaler.fit(users, scaled),
+            lambda: reduction(embedded.moments, PROFILE_WIDTH),
+        )
+        profiler = cls(scaler, project, **weights)
+        return profiler, profiler._blend(embedded.rows)
+
+    def transform(self, features: DataFrame, embeddings: DataFrame) -> DataFrame:
+        """The profiles of any users. Each depends on that user alone."""
+        return self._blend(features.join(embeddings.select("user_id", "embedding"), "user_id"))
+
+    def _blend(self, users: DataFrame) -> DataFrame:
+        traits = F.array(*map(self.scaler.scaled, PROFILE_MEASURES), *PROFILE_INDICATORS)
+
+        def weighted(trait: Column, axis: Column) -> Column:
+            return _twelve_decimals(trait * self.behavior_weight + axis * self.embedding_weight)
+
+        profile = F.zip_with(traits, self.project("embedding"), weighted)
+        return users.select("user_id", profile.alias("profile"))
+
+
+def user_profiles(features: DataFrame, embeddings: DataFrame, **weights: float) -> DataFrame:
+    """Each user's profile, by a ``Profiler`` that is fitted on these very users."""
+    return Profiler.fit_transform(features, embeddings, **weights)[1]
 
 
 def _twelve_decimals(value: Column) -> Column:

@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.joins import lookup_join
 from marketloom.functions.vectors import elementwise
+from marketloom.operators.behavior.sessions import identified, with_clean_query
 from marketloom.operators.embeddings.encoders import Encoder, StoredEncoder
+from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.workspace import materialize, with_known_size
+from marketloom.sources.tables import FILE_IDENTITY
+from marketloom.workspace import materialize, run_together
 
 QUERY_VECTOR = "query string, embedding array<double>, encoded_in int"
 USER_VECTOR = """
     user_id string, query_count bigint, embedding array<double>,
     fresh_queries bigint, added_in int, updated_in int"""
 STORE_STATE = "encoder string, width int, last_run int"
+SEARCH = "user_id string, search_query string, added_in int"
+FILE_READ = "path string, length bigint, modified_at timestamp, read_in int"
+
+_SEARCH_KEY = ["user_id", "search_query"]
 
 
 def query_embeddings(queries: DataFrame, encoder: Encoder) -> DataFrame:
@@ -38,16 +46,22 @@ def user_embeddings(queries: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 class VectorStore:
-    """Query and user vectors kept between runs, so that no query is encoded twice.
+    """Query and user vectors kept between runs, so that a run costs what its new sessions cost.
+
+    The store remembers which files it has read, and which raw texts each user has searched. A
+    user's vector and count give the sum so far, to which a run adds only the texts that are new to
+    that user. No query is encoded twice. Sessions are never taken back.
 
     A store belongs to the encoder that first used it; opening it with another is an error.
     Runs are numbered. Repeating one, also after it stopped midway, gives the same tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, encoder: Encoder) -> None:
-        self.encoder = encoder
+        self.spark, self.encoder = spark, encoder
         self.queries = KeyedTable(spark, f"{folder}/query_vectors", QUERY_VECTOR, ["query"])
         self.users = KeyedTable(spark, f"{folder}/user_vectors", USER_VECTOR, ["user_id"])
+        self.searches = KeyedTable(spark, f"{folder}/searches", SEARCH, _SEARCH_KEY)
+        self.files = KeyedTable(spark, f"{folder}/files_read", FILE_READ, list(FILE_IDENTITY))
         self._state = KeyedTable(spark, f"{folder}/store_state", STORE_STATE, ["encoder"])
         state = self._state.read().first()
         if not state:
@@ -60,28 +74,44 @@ class VectorStore:
                 f"{encoder.name!r} with {encoder.width}; use another folder for these"
             )
 
-    def encode_new_queries(self, queries: DataFrame, run: int) -> None:
-        unseen = queries.select("query").distinct().join(self.queries.read(), "query", "left_anti")
-        self.queries.upsert(self.encoder.encode(unseen).withColumn("encoded_in", F.lit(run)))
-
-    def refresh(self, queries: DataFrame, run: int) -> None:
-        """Catch up with all ``query_spellings`` so far, rewriting only users who gained some."""
-        queries = materialize(queries)
-        self.encode_new_queries(queries, run)
-        stored = self.queries.read()
-        fresh = stored.where(F.col("encoded_in") == run).selectExpr("query", "query as fresh")
-        changed = with_known_size(
-            queries.join(fresh, "query", "left")
-            .groupBy("user_id")
-            .agg(F.count("*").alias("total"), F.count_distinct("fresh").alias("fresh_queries"))
-            .join(self.users.read().select("user_id", "query_count", "added_in"), "user_id", "left")
-            .where("query_count is null or total > query_count")
-            .selectExpr("user_id", "fresh_queries", f"coalesce(added_in, {run:d}) as added_in")
+    def files_for(self, run: int, listed: DataFrame) -> list[str]:
+        """The paths that ``run`` has to read, given the ``table_files`` that there are now.
+
+        They are settled when the run first starts, so that it reads the same ones after a stop.
+        """
+        own = self.files.read().where(F.col("read_in") == run)
+        if own.isEmpty() and run > self.last_run:
+            self.files.upsert(self.unread(listed).withColumn("read_in", F.lit(run)))
+            own = self.files.read().where(F.col("read_in") == run)
+        return own.select("path").toArrow()["path"].to_pylist()
+
+    def unread(self, listed: DataFrame) -> DataFrame:
+        return listed.join(self.files.read(), list(FILE_IDENTITY), "left_anti")
+
+    def encode_new_queries(self, queries: DataFrame, run: int) -> DataFrame:
+        """Store a vector for each ``query`` that has none, and return the stored rows of all."""
+        distinct = materialize(queries.select("query").distinct())
+        wanted = KeyBatch(distinct, "query")
+        unseen = distinct.join(self.queries.rows_with(wanted), "query", "left_anti")
+        encoded = self.encoder.encode(unseen.repartitionByRange("query"))
+        self.queries.upsert(encoded.withColumn("encoded_in", F.lit(run)))
+        return self.queries.rows_with(wanted)
+
+    def refresh(self, sessions: DataFrame, run: int) -> None:
+        """Take in more sessions, which may repeat earlier ones. Only users who gain are written."""
+        if run <= self.last_run:
+            return
+        typed = materialize(with_clean_query(identified(sessions).select(_SEARCH_KEY).distinct()))
+        earlier = self.searches.matching(typed).where(F.col("added_in") < run)
+        gained = materialize(typed.join(earlier, _SEARCH_KEY, "left_anti"))
+        vectors = materialize(self.encode_new_queries(gained, run))
+        noted = gained.withColumn("added_in", F.lit(run)).repartitionByRange(*_SEARCH_KEY)
+        run_together(
+            self.spark,
+            lambda: self.searches.upsert(noted),
+            lambda: self.users.upsert(self._users_with(gained, vectors, run)),
         )
-        encoder = StoredEncoder(self.encoder.name, stored, self.encoder.width)
-        vectors = user_embeddings(queries.join(changed, "user_id", "left_semi"), encoder)
-        self.users.upsert(vectors.join(changed, "user_id").withColumn("updated_in", F.lit(run)))
-        self._finish(max(run, self.last_run))
+        self._finish(run)
 
     def users_after(self, run: int) -> DataFrame:
         """The stored users, with what the latest run did to each of them."""
@@ -94,6 +124,30 @@ class VectorStore:
             "embedding",
         )
 
+    def _users_with(self, gained: DataFrame, vectors: DataFrame, run: int) -> DataFrame:
+        """The rows of the users who ``gained`` searches, unless this run has written them."""
+        fresh = vectors.where(F.col("encoded_in") == run).select("query")
+        counted = F.count_distinct("query").alias("fresh")
+        fresh_counts = lookup_join(gained, fresh, "query").groupBy("user_id").agg(counted)
+        encoder = StoredEncoder(self.encoder.name, vectors, self.encoder.width)
+        added = user_embeddings(gained, encoder).toDF("user_id", "gain", "gain_mean")
+        blended = "(old * query_count + new * gain) / (query_count + gain)"
+        updated = (
+            added.join(fresh_counts, "user_id", "left")
+            .join(self.users.matching(gained), "user_id", "left")
+            .where(f"updated_in is null or updated_in < {run:d}")
+            .selectExpr(
+                "user_id",
+                "coalesce(query_count, 0) + gain as query_count",
+                f"""coalesce(zip_with(embedding, gain_mean, (old, new) -> {blended}), gain_mean)
+                    as embedding""",
+                "coalesce(fresh, 0) as fresh_queries",
+                f"coalesce(added_in, {run:d}) as added_in",
+                f"{run:d} as updated_in",
+            )
+        )
+        return updated.repartitionByRange("user_id")
+
     def _finish(self, run: int) -> None:
         values = [self.encoder.name, self.encoder.width, run]
         state = self._state.spark.sql("select ? as encoder, ? as width, ? as last_run", args=values)

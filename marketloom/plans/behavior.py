@@ -1,6 +1,7 @@
 """Queries over the search sessions, and the job that exports user behaviour.
 
-Given ``layout_dir``, the ``out_dir`` of ``session_layout_job``, a window reads only its own days.
+Given ``layout_dir``, the ``out_dir`` of ``session_layout_job`` or of ``stream_session_ingest``, a
+window reads only its own days.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.behavior import features, metrics, reports, sessions
+from marketloom.operators.segments.model import SegmentModel
 from marketloom.plans.defaults import AS_OF
 from marketloom.sources.files import write_csv, write_parquet
-from marketloom.sources.layout import open_sessions
+from marketloom.sources.session_table import open_sessions
 from marketloom.sources.tables import create_table_if_absent, read_shop, read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
@@ -43,9 +45,13 @@ def user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.user_preferences(_sessions(spark, data_dir))
 
 
-def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's metrics, indicators and scores for clustering, raw and scaled."""
-    return features.ml_features(metrics.user_behavior(_sessions(spark, data_dir)))
+def ml_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each user's metrics, indicators and scores for clustering, raw and scaled.
+
+    The scale is that of these users, or of the segment model in ``model_dir``.
+    """
+    scaler = SegmentModel.load(spark, model_dir).profiler.scaler if model_dir else None
+    return features.ml_features(metrics.user_behavior(_sessions(spark, data_dir)), scaler)
 
 
 def user_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries and jobs that turn search sessions into vectors and profiles.
 
-Where an ``encoder`` can be passed, the default is the one in the ``word_vectors`` table.
+Where an ``encoder`` can be passed, the default is the one in the ``word_vectors`` table. Given
+``model_dir``, the ``out_dir`` of ``segment_fit_job``, scales and axes are that model's.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from marketloom.operators.embeddings.encoders import (
     WordVectorEncoder,
     sentence_transformer,
 )
+from marketloom.operators.segments.model import SegmentModel
 from marketloom.plans.defaults import BACKFILL_TIME
-from marketloom.sources.tables import read_table
+from marketloom.sources.tables import read_files, read_table, table_files
 from marketloom.workspace import output_folder
 
 
@@ -77,20 +79,23 @@ def user_embeddings_refresh(
     run: int | None = None,
     backfill_before: datetime = BACKFILL_TIME,
 ) -> DataFrame:
-    """Bring stored query and user vectors up to date, encoding only queries not seen before.
+    """Bring stored query and user vectors up to date, reading only the session files that are new.
 
     Each call is the next run, unless ``run`` asks to repeat one. If there are no stored vectors
-    yet, a run 0 first stores those of the sessions from before ``backfill_before``.
+    yet, a run 0 first stores those of the sessions from before ``backfill_before``. A run that had
+    stopped is completed first, and files that have come since make one more.
     """
-    sessions = read_table(spark, data_dir, "user_sessions")
     encoder = encoder or default_encoder(spark, data_dir)
     store = users.VectorStore(spark, output_folder(spark, out_dir, "vectors"), encoder)
     if store.last_run < 0:
-        earlier = sessions.where(F.col("searched_at") < instant(backfill_before))
-        store.refresh(query_spellings(earlier), run=0)
-    run = store.last_run + 1 if run is None else run
-    store.refresh(query_spellings(sessions), run)
-    return store.users_after(run)
+        sessions = read_table(spark, data_dir, "user_sessions")
+        store.refresh(sessions.where(F.col("searched_at") < instant(backfill_before)), run=0)
+    files = table_files(spark, data_dir, "user_sessions")
+    while True:
+        current = store.last_run + 1 if run is None else run
+        store.refresh(read_files(spark, "user_sessions", store.files_for(current, files)), current)
+        if run is not None or store.unread(files).isEmpty():
+            return store.users_after(current)
 
 
 def topic_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +109,27 @@ def topic_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_embeddings(_queries(spark, data_dir), topic_vectors)
 
 
-def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduce_embeddings(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The user embeddings reduced to their first twelve principal components."""
-    return profiles.reduce_embeddings(user_embeddings(spark, data_dir))
+    if not model_dir:
+        return profiles.reduce_embeddings(user_embeddings(spark, data_dir))
+    model = SegmentModel.load(spark, model_dir)
+    embeddings = model.embed(_queries(spark, data_dir), default_encoder(spark, data_dir))
+    return embeddings.select("user_id", model.profiler.project("embedding").alias("reduced"))
 
 
-def user_profiles(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
+def user_profiles(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The twelve numbers of behaviour and interests on which each user is clustered."""
     features = unscaled_features(user_behavior(read_table(spark, data_dir, "user_sessions")))
-    return profiles.user_profiles(features, user_embeddings(spark, data_dir, encoder))
+    if not model_dir:
+        return profiles.user_profiles(features, user_embeddings(spark, data_dir, encoder))
+    model = SegmentModel.load(spark, model_dir)
+    embeddings = model.embed(_queries(spark, data_dir), encoder or default_encoder(spark, data_dir))
+    return model.profiler.transform(features, embeddings)
 
 
 def _queries(spark: SparkSession, data_dir: str) -> DataFrame:

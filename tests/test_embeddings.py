@@ -1,4 +1,5 @@
 import sys
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,8 +11,8 @@ from marketloom.operators.embeddings.encoders import ModelEncoder, WordVectorEnc
 from marketloom.plans import behavior, behavior_sql, embeddings, embeddings_sql
 from marketloom.sources.tables import read_table
 from tests import brute_force
-from tests.builders import by_user, failing_write, vectors, write_tables
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.builders import by_user, failing_write, session, vectors, write_tables
+from tests.comparison import assert_same_rows, rows_of, rows_scanned, run_sql
 from tests.odd_tables import ODD_TABLES
 
 
@@ -108,6 +109,32 @@ def test_the_refresh_completes_after_a_stop(spark, odd_dir, tmp_path):
     assert rows_of(later.select("status", "fresh_queries").distinct()) == [("unchanged", 0)]
 
 
+def test_a_refresh_reads_only_new_files_and_adds_them_once_across_a_stop(
+    spark, medium_dir, tmp_path
+):
+    data_dir, folder = write_tables(tmp_path, user_sessions=[]), f"{tmp_path}/vectors"
+    (tmp_path / "word_vectors.parquet").symlink_to(f"{medium_dir}/word_vectors.parquet")
+    old = tmp_path / "user_sessions.parquet" / "old [1].parquet"
+    old.symlink_to(f"{medium_dir}/user_sessions.parquet")
+    known = embeddings.user_embeddings_refresh(spark, data_dir, folder).first().user_id
+
+    def deliver(*searches):
+        sessions = [session(user, "2024-10-01", text) for user, text in searches]
+        write_tables(tmp_path, user_sessions=sessions)
+
+    deliver((known, "cheap YOGA laptop"), ("newcomer", "laptop"))
+    refresh = partial(embeddings.user_embeddings_refresh, spark, data_dir, folder)
+    assert rows_scanned(spark, refresh) < read_table(spark, data_dir, "user_sessions").count() / 3
+
+    deliver((known, "cheap YOGA laptop"), (known, "Cheap yoga laptop"))
+    with failing_write("store_state"):
+        embeddings.user_embeddings_refresh(spark, data_dir, folder)
+    deliver((known, "gaming for less"))
+    users = embeddings.user_embeddings_refresh(spark, data_dir, folder)
+    expected = run_sql(data_dir, embeddings_sql.USER_EMBEDDINGS)
+    assert_same_rows(users.select(expected.column_names), expected)
+
+
 def test_a_topic_without_a_vector_is_an_error(spark, odd_dir):
     known = read_table(spark, odd_dir, "topic_vectors")
     with pytest.raises(ValueError, match="garden"):
