@@ -11,9 +11,14 @@ from marketloom.functions.dates import instant
 from marketloom.functions.joins import lookup_join
 from marketloom.functions.ranking import top_per_group, with_row_number
 from marketloom.sources.files import csv_reader
+from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import INPUT_TABLES, USER_DOCUMENT, conform
 
 
+def document_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/user_documents", USER_DOCUMENT, ["user_id"])
+
+
 def read_assignment_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read assignment CSV files with a header. A wrong header or a bad line fails the job.
 

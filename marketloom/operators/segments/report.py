@@ -35,11 +35,12 @@ class Quality(NamedTuple):
 
 
 class SegmentExports(NamedTuple):
-    """The exported files, read back."""
+    """The exported files, read back, and the described ``segments`` behind them."""
 
     assignments: DataFrame
     characteristics: DataFrame
     report: DataFrame
+    segments: DataFrame
 
 
 def comparison(segments: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def export_segments(
         lambda: write_csv(_characteristics_sheet(segments), folder, "characteristics"),
         lambda: write_json_document(segment_report(segments, quality), folder, "report"),
     )
-    return SegmentExports(*written)
+    return SegmentExports(*written, segments)
 
 
 def _characteristics_sheet(segments: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketloom.functions.joins import lookup_join
 from marketloom.operators.behavior.features import unscaled_features
 from marketloom.operators.behavior.metrics import user_behavior
 from marketloom.operators.behavior.sessions import in_window, query_spellings
@@ -17,12 +20,14 @@ from marketloom.operators.embeddings.encoders import Encoder
 from marketloom.operators.embeddings.profiles import user_profiles
 from marketloom.operators.embeddings.topics import topic_embeddings
 from marketloom.operators.embeddings.users import user_embeddings
+from marketloom.operators.segments import publishing
 from marketloom.operators.segments.description import describe_segments
-from marketloom.operators.segments.report import Quality, export_segments
-from marketloom.plans.defaults import AS_OF
+from marketloom.operators.segments.labels import NOISE
+from marketloom.operators.segments.report import Quality, SegmentExports, export_segments
+from marketloom.plans.defaults import AS_OF, RUN_TIME
 from marketloom.plans.embeddings import default_encoder
 from marketloom.sources.files import write_parquet
-from marketloom.sources.layout import open_sessions
+from marketloom.sources.session_table import open_sessions
 from marketloom.sources.tables import read_table
 from marketloom.workspace import materialize, output_folder, run_together
 
@@ -32,6 +37,16 @@ ALGORITHMS = ("kmeans", "dbscan")
 _UNUSED_FEATURES = ("num_peak_hours", "search_query_complexity", "brand_loyalty_score")
 
 
+@dataclass(frozen=True)
+class _Segmentation:
+    """What one run found. ``assignments`` may have further columns that tell how."""
+
+    folder: str
+    profiles: DataFrame
+    assignments: DataFrame
+    exports: SegmentExports
+
+
 def segment_users(
     spark: SparkSession,
     data_dir: str,
@@ -50,13 +65,104 @@ def segment_users(
     ``coordinates`` of a segment map. K-means chooses its number of segments unless given ``k``.
     Returns each user's profile with their assignment as exported.
     """
+    sessions = _recent_sessions(spark, data_dir, layout_dir, as_of, days_back)
+    found = _segment(sessions, data_dir, out_dir, encoder, algorithm, k, seed)
+    return found.profiles.join(found.exports.assignments, "user_id")
+
+
+def user_segmentation_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    days_back: int = 60,
+    seed: int = 42,
+    algorithm: str = "kmeans",
+    k: int | None = None,
+    layout_dir: str | None = None,
+) -> DataFrame:
+    """``segment_users`` with the encoder in ``word_vectors``. Returns the exported assignments."""
+    sessions = _recent_sessions(spark, data_dir, layout_dir, as_of, days_back)
+    encoder = default_encoder(spark, data_dir)
+    return _segment(sessions, data_dir, out_dir, encoder, algorithm, k, seed).exports.assignments
+
+
+def dbscan_segmentation_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    days_back: int = 60,
+    seed: int = 42,
+    layout_dir: str | None = None,
+) -> DataFrame:
+    """``user_segmentation_job`` by density, returning how the users were clustered and how well.
+
+    Outliers are assigned and mapped, but are no segment. While there are any, the clustering has no
+    silhouette and no Calinski-Harabasz index. Only the fallback to k-means has an inertia.
+    """
+    sessions = _recent_sessions(spark, data_dir, layout_dir, as_of, days_back)
+    encoder = default_encoder(spark, data_dir)
+    found = _segment(sessions, data_dir, out_dir, encoder, "dbscan", None, seed)
+    method = found.assignments.select(F.struct("method", "eps", "min_samples")).limit(1)
+    figures = F.struct("total_users_segmented", "number_of_segments", "segmentation_quality.*")
+    shared = {"how": method.scalar(), "figures": found.exports.report.select(figures).scalar()}
+    users = found.exports.assignments
+    return users.withColumns(shared).select(*users.columns, "how.*", "figures.*")
+
+
+def segment_serving_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    days_back: int = 60,
+    seed: int = 42,
+    k: int | None = None,
+    layout_dir: str | None = None,
+    created_at: datetime = RUN_TIME,
+    size: int = 10,
+) -> DataFrame:
+    """Run ``user_segmentation_job`` and publish its export as one document per user.
+
+    The documents carry their segment's figures for this window, and replace all earlier ones at
+    once. ``users_in_segment`` and ``segment_counts`` serve them later, given ``out_dir`` as their
+    ``documents_dir``. Returns each document with those two answers: the users under its name, and
+    its rank if it is among the first ``size`` of them.
+    """
+    sessions = _recent_sessions(spark, data_dir, layout_dir, as_of, days_back)
+    encoder = default_encoder(spark, data_dir)
+    found = _segment(sessions, data_dir, out_dir, encoder, "kmeans", k, seed)
+    table, exports = publishing.document_table(spark, found.folder), found.exports
+    table.replace(publishing.user_documents(exports.assignments, exports.segments, created_at))
+    stored = table.read()
+    counts = publishing.segment_counts(stored).select("segment_name", "user_count")
+    ranks = publishing.users_in_segment(stored, size=size).select("user_id", "rank_no")
+    answered = lookup_join(stored, counts, "segment_name").join(ranks, "user_id", "left")
+    return answered.select(*stored.columns, "user_count", "rank_no")
+
+
+def _recent_sessions(
+    spark: SparkSession, data_dir: str, layout_dir: str | None, as_of: date, days_back: int
+) -> DataFrame:
+    return in_window(open_sessions(spark, data_dir, layout_dir, as_of, days_back), as_of, days_back)
+
+
+def _segment(
+    sessions: DataFrame,
+    data_dir: str,
+    out_dir: str | None,
+    encoder: Encoder | None,
+    algorithm: str,
+    k: int | None,
+    seed: int,
+) -> _Segmentation:
     if algorithm not in ALGORITHMS:
         raise ValueError(f"algorithm must be one of {ALGORITHMS}, not {algorithm!r}")
     if k is not None and k < 2:
         raise ValueError(f"k must be at least 2, not {k}")
+    spark = sessions.sparkSession
     folder = output_folder(spark, out_dir, "segmentation")
-    stored = open_sessions(spark, data_dir, layout_dir, as_of, days_back)
-    sessions = in_window(stored, as_of, days_back)
     features, queries = run_together(
         spark,
         lambda: materialize(unscaled_features(user_behavior(sessions)).drop(*_UNUSED_FEATURES)),
@@ -81,26 +187,7 @@ def segment_users(
         ),
         lambda: write_parquet(maps.principal_map(profiles, assignments), folder, "coordinates"),
     )
-    return profiles.rows.join(exports.assignments, "user_id")
-
-
-def user_segmentation_job(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    as_of: date = AS_OF,
-    days_back: int = 60,
-    seed: int = 42,
-    algorithm: str = "kmeans",
-    k: int | None = None,
-    layout_dir: str | None = None,
-) -> DataFrame:
-    """``segment_users`` with the encoder in ``word_vectors``. Returns the exported assignments."""
-    encoder = default_encoder(spark, data_dir)
-    users = segment_users(
-        spark, data_dir, out_dir, encoder, as_of, days_back, seed, algorithm, k, layout_dir
-    )
-    return users.drop("profile")
+    return _Segmentation(folder, profiles.rows, assignments, exports)
 
 
 def _by_kmeans(
@@ -116,5 +203,10 @@ def _by_kmeans(
 
 def _by_density(profiles: VectorTable, settings: KMeansSettings) -> tuple[DataFrame, Quality]:
     assignments = materialize(dbscan.dbscan_with_fallback(profiles, settings=settings))
+    method, lowest = assignments.agg(F.first("method"), F.min("segment_id")).first()
+    if lowest == NOISE:
+        # Leaving the outliers out would flatter the scores, and they are not a segment either.
+        return assignments, Quality(None, None, None)
     scores = cluster_quality(profiles.rows, assignments, seed=settings.seed).first()
-    return assignments, Quality(scores.silhouette, scores.calinski_harabasz, scores.inertia)
+    inertia = scores.inertia if method == "kmeans" else None
+    return assignments, Quality(scores.silhouette, scores.calinski_harabasz, inertia)

@@ -17,8 +17,6 @@ from marketloom.operators.segments import description, publishing, report
 from marketloom.operators.segments.labels import current_labels
 from marketloom.plans.defaults import RUN_TIME
 from marketloom.sources.files import write_parquet
-from marketloom.sources.keyed_table import KeyedTable
-from marketloom.sources.schemas import USER_DOCUMENT
 from marketloom.sources.tables import read_table
 from marketloom.workspace import output_folder
 
@@ -120,7 +118,7 @@ def segment_publish_job(
     else:
         lines = read_table(spark, data_dir, "segment_labels")
     labels = current_labels(lines)
-    table = _document_table(spark, folder)
+    table = publishing.document_table(spark, folder)
     statistics = _statistics(spark, data_dir, labels)
     table.replace(publishing.user_documents(labels, statistics, created_at))
     stored = table.read()
@@ -131,12 +129,8 @@ def segment_publish_job(
     return stored
 
 
-def _document_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/user_documents", USER_DOCUMENT, ["user_id"])
-
-
 def _published(spark: SparkSession, documents_dir: str) -> DataFrame:
-    table = _document_table(spark, documents_dir)
+    table = publishing.document_table(spark, documents_dir)
     if not table.exists():
         raise FileNotFoundError(f"No user documents have been published in {documents_dir}")
     return table.read()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from marketloom.plans import segmentation, segments, segments_sql
+from marketloom.plans.defaults import RUN_TIME
 from tests import brute_force
 from tests.builders import session, write_tables
 from tests.comparison import rows_of, run_sql
@@ -88,6 +89,54 @@ def test_a_fresh_segmentation_is_looked_up_in_what_was_published(spark, persona_
     assert rows_of(users.select("user_id")) == expected[:3]
 
 
+def test_noise_leaves_a_density_segmentation_without_scores(spark, medium_dir, tmp_path):
+    result = segmentation.dbscan_segmentation_job(spark, medium_dir, str(tmp_path)).collect()
+    members = [row for row in result if row.segment_id != -1]
+    assert 0 < len(members) < len(result)
+    assert {row.segment_name for row in result if row.segment_id == -1} == {"Unknown"}
+    counts = len(members), len({row.segment_id for row in members})
+    shared = ("dbscan", result[0].eps, len(result) // 20, *counts, None, None, None)
+    assert {tuple(row[3:]) for row in result} == {shared}
+    assert set(read_report(tmp_path)["segmentation_quality"].values()) == {None}
+    assert spark.read.parquet(f"{tmp_path}/coordinates").count() == len(result) + counts[1]
+
+
+def test_without_noise_only_the_fallback_to_kmeans_has_an_inertia(spark, persona_dir, tmp_path):
+    dense = segmentation.dbscan_segmentation_job(spark, persona_dir).first()
+    assert (dense.method, dense.inertia) == ("dbscan", None)
+    assert dense.silhouette > 0.9 and dense.calinski_harabasz > 100
+    twins = [session(str(at), "2024-12-01", "yoga", session_duration=at // 2) for at in range(20)]
+    fallback = segmentation.dbscan_segmentation_job(spark, platform(tmp_path, twins)).first()
+    assert (fallback.method, fallback.number_of_segments) == ("kmeans", 5)
+    assert fallback.inertia == pytest.approx(20 * 2 * (0.3 / 9 / 2) ** 2)
+
+
+def test_served_figures_come_from_the_window_and_replace_earlier_ones(spark, odd_dir, tmp_path):
+    def visit(user, time, query, bought):
+        return session(user, time, query, session_duration=len(user), conversion_event=bought)
+
+    buyers, others = [f"b{'x' * at}" for at in range(12)], ["Z", "é", "ab"]
+    sessions = [visit(user, "2024-12-01", "gaming laptop", True) for user in buyers]
+    sessions += [visit(user, "2024-12-01", "yoga", False) for user in others]
+    sessions += [visit(user, "2024-10-31", "cheap", user in others) for user in buyers + others]
+    folder = str(tmp_path)
+    segments.segment_publish_job(spark, odd_dir, folder)
+    served = segmentation.segment_serving_job(spark, platform(tmp_path, sessions), folder, k=2)
+
+    def documents(users, segment, name, conversion):
+        figures = (pytest.approx(0.6 * conversion), conversion, "general", "low")
+        return [
+            (user, segment, name, 1.0, RUN_TIME, figures, len(users), rank if rank <= 10 else None)
+            for rank, user in enumerate(sorted(users), 1)
+        ]
+
+    expected = documents(buyers, 0, "Tech Enthusiasts", 1)
+    expected += documents(others, 1, "Casual Browsers", 0)
+    assert rows_of(served) == sorted(expected)
+    counts = segments.segment_counts(spark.newSession(), "no such folder", folder)
+    assert rows_of(counts) == [("Casual Browsers", 3, 15, 2), ("Tech Enthusiasts", 12, 15, 1)]
+
+
 def test_two_kinds_of_identical_users_are_too_few(spark, tmp_path):
     sessions = [session(str(at), "2024-12-01", ["yoga", "laptop"][at % 2]) for at in range(8)]
     with pytest.raises(ValueError, match="3 distinct profiles"):
