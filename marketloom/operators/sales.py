@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import instant, month_label, month_start, week_start
+from marketloom.functions.dates import month_label, month_start, week_start
 from marketloom.functions.ranking import ranked, top
 from marketloom.functions.rounding import MONEY, exact_ratio, percentage
 from marketloom.functions.rules import first_match
@@ -36,7 +36,7 @@ PRICE_BANDS = (
 
 def product_demand(shop: Shop) -> DataFrame:
     """The number of order ``lines`` and of ``units`` for each product that was ordered."""
-    return shop.lines().groupBy("product_id").agg(
+    return shop.lines_by_product().groupBy("product_id").agg(
         F.expr("count(*) as lines"), F.expr("sum(quantity) as units")
     )
 
@@ -155,7 +155,8 @@ def recent_months(months: DataFrame, size: int = 6) -> DataFrame:
 def with_order_totals(orders: DataFrame, shop: Shop) -> DataFrame:
     """Add ``line_count``, ``total_items`` and ``total_amount``, all 0 for an empty order."""
     totals = ("line_count", "total_items", "total_amount")
-    return orders.join(_order_sums(shop), "order_id", "left").fillna(0, totals)
+    sums = shop.priced_lines().groupBy("order_id").agg(*_line_sums())
+    return orders.join(sums, "order_id", "left").fillna(0, totals)
 
 
 def order_totals(shop: Shop) -> DataFrame:
@@ -165,7 +166,7 @@ def order_totals(shop: Shop) -> DataFrame:
 
 def _sold_lines(shop: Shop) -> DataFrame:
     """The priced lines of existing orders, with the seller as ``store_id``."""
-    lines = shop.priced_lines().join(shop.orders().select("order_id"), "order_id")
+    lines = shop.order_lines(shop.orders().select("order_id"))
     return lines.withColumnRenamed("seller_id", "store_id")
 
 
@@ -182,23 +183,17 @@ def _per_selling_store(shop: Shop, *measures: Column) -> DataFrame:
     return shop.with_store(sales).select("store_id", "store_name", "country", *sales.columns[1:])
 
 
-def _order_sums(shop: Shop) -> DataFrame:
-    return (
-        shop.priced_lines()
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("total_items"),
-            F.sum("line_total").cast(MONEY).alias("total_amount"),
-        )
-    )
+def _line_sums() -> list[Column]:
+    return [
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("total_items"),
+        F.sum("line_total").cast(MONEY).alias("total_amount"),
+    ]
 
 
 def _per_period(shop: Shop, period: Column, since: date) -> DataFrame:
     return (
-        shop.orders()
-        .where(F.col("created_at") >= instant(since))
-        .join(_order_sums(shop), "order_id")
+        shop.order_sums(shop.orders_since(since).drop("order_type"), *_line_sums())
         .groupBy(period)
         .agg(
             F.count_distinct("store_id").alias("active_stores"),

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_label
-from marketloom.operators import integrity, table_statistics
+from marketloom.operators import cascade, integrity, table_statistics
 from marketloom.sources import layout, loader
+from marketloom.sources.files import qualified, write_parquet
+from marketloom.sources.session_table import SessionTable
+from marketloom.sources.stored_shop import StoredShop
 from marketloom.sources.tables import read_shop, read_table
-from marketloom.workspace import output_folder
+from marketloom.workspace import output_folder, run_together
 
 
 def shop_tables_load(
@@ -20,18 +25,61 @@ def shop_tables_load(
     return loader.load_shop_tables(spark, data_dir, folder, export_format)
 
 
-def shop_layout_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write sorted copies of orders, lines and products, so that selective reads skip files."""
-    folder = output_folder(spark, out_dir, "shop-layout")
-    stored = layout.write_layouts(spark, read_shop(spark, data_dir), folder)
-    return layout.describe_layouts(stored)
+def shop_layout_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bucket_lines: int = layout.BUCKET_LINES,
+) -> DataFrame:
+    """Write sorted copies of orders, lines and products, so that selective reads skip files.
+
+    Orders and lines are bucketed alike, with a bucket for every ``bucket_lines`` lines.
+    """
+    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "shop-layout")
+    return layout.describe_layouts(layout.write_layouts(spark, shop, folder, bucket_lines))
+
+
+def shop_store_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the shop tables by key, so that order jobs and streams read only the rows they need.
+
+    A later run replaces the catalogue, which a running live intake then follows. Stored orders and
+    lines stay, since intake may have added to them. Returns the rows of each table.
+    """
+    shop = read_shop(spark, data_dir)
+    stored = StoredShop(spark, output_folder(spark, out_dir, "stored-shop"))
+    run_together(
+        spark,
+        lambda: stored.replace_catalog(shop),
+        lambda: stored.create_if_absent(shop, "shop_orders", "order_items"),
+    )
+    counts = (
+        table.read().selectExpr(f"'{name}' as table_name", "count(*) as row_count")
+        for name, table in stored.tables.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def shop_cascade_cleanup_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write shop tables in which every reference holds, and quarantine the rows that must go.
+
+    ``out_dir`` can then serve as the ``data_dir`` of other shop jobs, and ``cleanup_summary`` in it
+    counts the rows. Returns what became of each row.
+    """
+    folder = output_folder(spark, out_dir, "clean-shop")
+    if qualified(spark, folder) == qualified(spark, data_dir):
+        raise ValueError(f"The clean tables would replace those in {data_dir}; name another folder")
+    outcomes = cascade.clean_shop(spark, read_shop(spark, data_dir), folder)
+    write_parquet(cascade.cleanup_summary(outcomes), folder, "cleanup_summary")
+    return outcomes
 
 
 def session_layout_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sessions in daily folders, so that a date window reads only its own days."""
-    folder = output_folder(spark, out_dir, "session-layout")
-    stored = layout.write_session_layout(read_table(spark, data_dir, "user_sessions"), folder)
-    return stored.groupBy("day").count().withColumnRenamed("count", "row_count")
+    table = SessionTable(spark, output_folder(spark, out_dir, "session-layout"))
+    table.replace(read_table(spark, data_dir, "user_sessions"))
+    return table.read().groupBy("day").count().withColumnRenamed("count", "row_count")
 
 
 def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:

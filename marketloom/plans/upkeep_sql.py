@@ -66,3 +66,27 @@ union select 'order_items', i.id, 'foreign_product'
 
 SESSIONS_PER_DAY = """
 select searched_at::date as day, count(*) as row_count from user_sessions group by all"""
+
+SHOP_ROW_COUNTS = " union all ".join(
+    f"select '{table}' as table_name, count(*) as row_count from {table}" for table in SHOP_TABLES
+)
+
+CASCADE_OUTCOMES = f"""
+with recursive
+all_rows(table_name, row_id) as (
+    {" union all ".join(f"select '{table}', id from {table}" for table in SHOP_TABLES)}),
+parents(table_name, row_id, parent_table, parent_id, place) as (
+    select 'stores', id, 'countries', country_id, 1 from stores
+    union all select 'products', id, 'stores', store_id, 1 from products
+    union all select 'shop_orders', id, 'stores', store_id, 1 from shop_orders
+    union all select 'order_items', id, 'shop_orders', order_id, 1 from order_items
+    union all select 'order_items', id, 'products', product_id, 2 from order_items),
+broken as (
+    select p.*, 'parent_absent' as outcome
+    from parents p anti join all_rows r on r.table_name = parent_table and r.row_id = parent_id
+    union
+    select p.*, 'parent_removed'
+    from parents p join broken b on b.table_name = p.parent_table and b.row_id = p.parent_id)
+select table_name, row_id, coalesce(outcome, 'kept') as outcome, parent_table, parent_id
+from all_rows left join broken using (table_name, row_id)
+qualify row_number() over (partition by table_name, row_id order by place) = 1"""

@@ -1,22 +1,25 @@
-"""Copies of the shop tables and of the sessions, arranged for the ways they are read.
+"""Copies of the shop tables, arranged for the ways they are read.
 
-Sorted Parquet does the work of database indexes: each file covers a narrow range of its leading
-column, so a filter on that column skips most files by their min/max statistics.
+Sorted Parquet does the work of database indexes: each file or page covers a narrow range of its
+leading column, so a filter on that column skips most of them by their min/max statistics. Orders
+and their lines are also bucketed alike by order id, so joining them shuffles neither.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from functools import partial, reduce
+import hashlib
+from datetime import date
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_label
 from marketloom.session import configure
-from marketloom.sources.files import write_parquet
+from marketloom.sources.files import qualified, write_bucketed, write_parquet
+from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import INPUT_TABLES, SHOP_TABLES
-from marketloom.sources.tables import Shop, read_shop, read_table
+from marketloom.sources.tables import Shop, read_shop
 from marketloom.workspace import run_together
 
 # Each dataset's source table and sort order; a leading minus sorts descending.
@@ -28,6 +31,10 @@ LAYOUTS = {
     "products_by_price": ("products", ("price", "store_id")),
 }
 
+# The datasets that are bucketed alike, and the column that holds the order id in each.
+BUCKET_COLUMNS = {"orders_by_time": "id", "items_by_order": "order_id"}
+BUCKET_LINES = 4_000_000
+
 # The dataset from which reports read each table.
 REPORT_LAYOUTS = {
     "shop_orders": "orders_by_time",
@@ -35,30 +42,92 @@ REPORT_LAYOUTS = {
     "products": "products_by_store",
 }
 
-SESSION_LAYOUT = "sessions_by_day"
-
 
-def write_layouts(spark: SparkSession, shop: Shop, folder: str) -> dict[str, DataFrame]:
-    """Write every dataset of ``LAYOUTS``, orders in monthly folders, and return them as stored."""
-    writes = (partial(_write_layout, shop, folder, name) for name in LAYOUTS)
-    return dict(zip(LAYOUTS, run_together(spark, *writes)))
+class LaidOutShop(Shop):
+    """A shop whose orders, lines and products are those that ``write_layouts`` has stored.
+
+    Spark learns of buckets only from its catalog, so the two bucketed datasets are entered there as
+    external tables named ``layout_...``.
+    """
+
+    def __init__(self, spark: SparkSession, shop: Shop, folder: str) -> None:
+        super().__init__(self._open)
+        self.spark, self.folder, self._others = configure(spark), folder, shop
+        settings = _settings(spark, folder).read().first()
+        if not settings:
+            raise FileNotFoundError(f"{folder} holds no finished layout of the shop")
+        self.buckets = settings.buckets
+
+    def in_months(self, months: Column) -> Shop:
+        """The shop with only the folders of orders whose ``month``, as YYYY-MM, passes a test."""
+        return self.replacing(shop_orders=self._monthly_orders.where(months).drop("month"))
+
+    def orders_since(self, since: date) -> DataFrame:
+        month = F.col("month")
+        later = (month >= since.isoformat()[:7]) | month.startswith("+")
+        return self.in_months(later).orders_since(since)
+
+    def order_lines(self, orders: DataFrame) -> DataFrame:
+        # Joining the products first could scatter the lines before they meet their orders.
+        return self.priced(orders.join(self.lines(), "order_id"))
+
+    def order_sums(self, orders: DataFrame, *sums: Column) -> DataFrame:
+        return self.order_lines(orders).groupBy(orders.columns).agg(*sums)
+
+    def lines_by_product(self) -> DataFrame:
+        return self.dataset("items_by_product").select("order_id", "product_id", "quantity")
+
+    def dataset(self, name: str) -> DataFrame:
+        """One of the ``LAYOUTS`` as it is stored."""
+        table, columns = LAYOUTS[name]
+        schema, path = INPUT_TABLES[table], qualified(self.spark, f"{self.folder}/{name}")
+        if name not in BUCKET_COLUMNS:
+            return self.spark.read.schema(schema).parquet(path)
+        entry = f"layout_{name}_{self.buckets}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        monthly, location = "month" in columns, path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"""create table if not exists {entry} ({schema}) using parquet
+                {"partitioned by (month string)" if monthly else ""}
+                clustered by ({BUCKET_COLUMNS[name]}) into {self.buckets} buckets
+                location '{location}'"""
+        )
+        if monthly:
+            self.spark.sql(f"repair table {entry} sync partitions")
+        self.spark.catalog.refreshTable(entry)
+        return self.spark.table(entry)
+
+    @cached_property
+    def _monthly_orders(self) -> DataFrame:
+        return self.dataset(REPORT_LAYOUTS["shop_orders"])
+
+    def _open(self, name: str) -> DataFrame:
+        if name == "shop_orders":
+            return self._monthly_orders.drop("month")
+        if name in REPORT_LAYOUTS:
+            return self.dataset(REPORT_LAYOUTS[name])
+        return self._others.table(name)
+
+
+def write_layouts(
+    spark: SparkSession, shop: Shop, folder: str, bucket_lines: int = BUCKET_LINES
+) -> LaidOutShop:
+    """Write every dataset of ``LAYOUTS``, with a bucket for every ``bucket_lines`` order lines.
+
+    The number of buckets is withdrawn first and stored last, so half a layout cannot be opened.
+    """
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(shop.table("order_items").count() // bucket_lines + 1, most)
+    settings = _settings(spark, folder)
+    settings.clear()
+    run_together(spark, *(partial(_write_layout, shop, folder, name, buckets) for name in LAYOUTS))
+    settings.replace(spark.sql("select ? as buckets", args=[buckets]))
+    return LaidOutShop(spark, shop, folder)
 
 
 def read_laid_out(spark: SparkSession, shop: Shop, folder: str, *months: str) -> Shop:
     """``shop`` reading from its layouts. Given ``months`` (YYYY-MM), no other is touched."""
-
-    def stored(table: str, more_columns: str = "") -> DataFrame:
-        schema = INPUT_TABLES[table] + more_columns
-        return configure(spark).read.schema(schema).parquet(f"{folder}/{REPORT_LAYOUTS[table]}")
-
-    orders = stored("shop_orders", ", month string")
-    if months:
-        orders = orders.where(F.col("month").isin(*months))
-    return shop.replacing(
-        shop_orders=orders.drop("month"),
-        order_items=stored("order_items"),
-        products=stored("products"),
-    )
+    laid_out = LaidOutShop(spark, shop, folder)
+    return laid_out.in_months(F.col("month").isin(*months)) if months else laid_out
 
 
 def open_shop(spark: SparkSession, data_dir: str, layout_dir: str | None) -> Shop:
@@ -75,30 +144,13 @@ def table_paths(data_dir: str, layout_dir: str | None) -> dict[str, str]:
     return paths
 
 
-def write_session_layout(sessions: DataFrame, folder: str) -> DataFrame:
-    """Write the sessions in a folder per ``day``. Rebalancing splits a day that has very many."""
-    dated = sessions.withColumn("day", F.to_date("searched_at")).hint("rebalance", "day")
-    return write_parquet(dated, folder, SESSION_LAYOUT, "day")
-
-
-def open_sessions(
-    spark: SparkSession, data_dir: str, layout_dir: str | None, as_of: date, days_back: int
-) -> DataFrame:
-    """Sessions that include all of a date window. From a layout, no other day is read."""
-    if not layout_dir:
-        return read_table(spark, data_dir, "user_sessions")
-    reader = configure(spark).read.schema(f"{INPUT_TABLES['user_sessions']}, day date")
-    in_range = F.col("day").between(as_of - timedelta(days=days_back), as_of)
-    return reader.parquet(f"{layout_dir}/{SESSION_LAYOUT}").where(in_range).drop("day")
-
-
-def describe_layouts(stored: dict[str, DataFrame]) -> DataFrame:
+def describe_layouts(shop: LaidOutShop) -> DataFrame:
     """Row counts and id ranges per dataset and month, which is 'all' where there are no months."""
     parts = (
-        rows.selectExpr(
-            f"'{name}' as dataset", "month" if "month" in rows.columns else "'all' as month", "id"
+        shop.dataset(name).selectExpr(
+            f"'{name}' as dataset", "month" if "month" in columns else "'all' as month", "id"
         )
-        for name, rows in stored.items()
+        for name, (_, columns) in LAYOUTS.items()
     )
     return (
         reduce(DataFrame.union, parts)
@@ -107,15 +159,22 @@ def describe_layouts(stored: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _write_layout(shop: Shop, folder: str, name: str) -> DataFrame:
+def _settings(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/layout_settings", "buckets int", ["buckets"])
+
+
+def _write_layout(shop: Shop, folder: str, name: str, buckets: int) -> None:
     table, columns = LAYOUTS[name]
     rows, folders = shop.table(table), []
     if "month" in columns:
         rows, folders = rows.withColumn("month", month_label("created_at")), ["month"]
-    # With the unique id as the last key, ranges can split a hot month, product or store.
+    # With the unique id as the last key, ranges can split a hot product or store.
     order = [*map(_direction, columns), F.asc("id")]
-    arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return write_parquet(arranged, folder, name, *folders)
+    if name in BUCKET_COLUMNS:
+        within_files = [*columns[len(folders) :], "id"]
+        write_bucketed(rows, folder, name, BUCKET_COLUMNS[name], buckets, within_files, folders)
+    else:
+        write_parquet(rows.repartitionByRange(*order).sortWithinPartitions(*order), folder, name)
 
 
 def _direction(column: str) -> Column:
