@@ -6,11 +6,18 @@ a SQL view anew for every query, so these always show the tables as they are.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from marketloom.functions.rounding import MONEY, exact_ratio_sql
 from marketloom.operators.sales import REPORTING_START
+from marketloom.session import configure
+from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import INPUT_TABLES
+from marketloom.sources.stored_shop import StoredShop
 from marketloom.sources.tables import LINE_TOTAL
 
 _PRICED_LINES = f"""
@@ -64,14 +71,51 @@ VIEWS = {
     "v_monthly_trends": MONTH_VIEW,
 }
 
+_DEFINITION = "name string, query string"
+
+
+class SavedViews:
+    """View definitions kept in a folder, beside the ``StoredShop`` that they read.
+
+    A definition names the shop tables but no path, so the folder may be moved. Any session can open
+    it; no catalog has to outlive the process.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.shop = configure(spark), StoredShop(spark, folder)
+        self.definitions = KeyedTable(spark, f"{folder}/views", _DEFINITION, ["name"])
+
+    def save(self, views: Mapping[str, str] = VIEWS) -> None:
+        """Add or replace queries over the shop tables and ``priced_lines``, if they are valid."""
+        tables = self._tables()
+        for name, query in views.items():
+            if not name.isidentifier():
+                raise ValueError(f"{name!r} cannot be the name of a view")
+            self.spark.sql(over_tables(query, tables))
+        rows = pa.table({"name": list(views), "query": list(views.values())})
+        self.definitions.upsert(self.spark.createDataFrame(rows).coalesce(1))
+
+    def open(self) -> list[str]:
+        """Make the saved views known to this session's SQL, and return their names."""
+        if not self.definitions.exists():
+            raise FileNotFoundError(f"No views are saved in {self.shop.folder}")
+        tables, saved = self._tables(), sorted(self.definitions.read().collect())
+        for name, query in saved:
+            self.spark.sql(f"create or replace temp view {name} as {over_tables(query, tables)}")
+        return [name for name, _ in saved]
+
+    def _tables(self) -> dict[str, str]:
+        return {name: table.as_sql() for name, table in self.shop.tables.items()}
+
 
-def view_definition(name: str, paths: dict[str, str]) -> str:
-    """The query of one of the ``VIEWS``, given the Parquet path of each shop table."""
-    tables = (f"{table} as ({_typed_rows(table, path)})" for table, path in paths.items())
-    return f"with {', '.join(tables)}, priced_lines as ({_PRICED_LINES}) {VIEWS[name]}"
+def over_tables(query: str, tables: Mapping[str, str]) -> str:
+    """Complete a query like those of ``VIEWS``, given a query for each shop table."""
+    named = ", ".join(f"{table} as ({rows})" for table, rows in tables.items())
+    return f"with {named}, priced_lines as ({_PRICED_LINES}) select * from ({query})"
 
 
-def _typed_rows(table: str, path: str) -> str:
+def typed_rows(table: str, path: str) -> str:
+    """A query for a shop table in plain Parquet files."""
     fields = StructType.fromDDL(INPUT_TABLES[table])
     columns = (f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in fields)
     return f"select {', '.join(columns)} from parquet.`{path.replace('`', '``')}`"

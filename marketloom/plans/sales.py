@@ -12,12 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.ranking import ranked
 from marketloom.operators import sales
+from marketloom.operators.orders.book import OrderBook
+from marketloom.operators.orders.intake import judge_batch
 from marketloom.operators.sales import REPORTING_START
-from marketloom.operators.sales_views import VIEWS, view_definition
+from marketloom.operators.sales_views import VIEWS, SavedViews, over_tables, typed_rows
+from marketloom.plans.defaults import RUN_TIME
 from marketloom.session import configure
 from marketloom.sources.files import qualified, write_parquet
-from marketloom.sources.layout import open_shop, table_paths
-from marketloom.workspace import output_folder
+from marketloom.sources.keyed_table import KeyedTable
+from marketloom.sources.layout import open_shop, table_paths, write_layouts
+from marketloom.sources.stored_shop import CATALOG_TABLES
+from marketloom.sources.tables import read_shop, read_table
+from marketloom.workspace import materialize, output_folder, run_together, sibling_session
+
+VIEW_READING = "view_name string, row_key string, amount decimal(38,2), total_orders bigint"
+
+# For each view, what identifies a row, and its amount and number of orders.
+_READINGS = {
+    "v_gmv_by_country": ("string(country_id)", "gmv", "orders_count"),
+    "v_store_performance": ("string(store_id)", "gmv", "total_orders"),
+    "v_monthly_trends": ("date_format(month, 'yyyy-MM')", "monthly_revenue", "total_orders"),
+}
 
 
 def gmv_by_country(spark: SparkSession, data_dir: str, layout_dir: str | None = None) -> DataFrame:
@@ -111,6 +126,88 @@ def sales_report_job(
     return write_parquet(report, output_folder(spark, out_dir, "sales"), "sales_report")
 
 
+def shop_optimization_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: date = REPORTING_START,
+    layout_dir: str | None = None,
+) -> DataFrame:
+    """Lay the shop out, and write the four ``standard_reports`` from those layouts.
+
+    Given the ``layout_dir`` of an earlier run, it only reports. Orders meet their lines without a
+    shuffle, and the weekly report opens no month before that of ``since``.
+    """
+    folder = output_folder(spark, out_dir, "shop-optimization")
+    shop = open_shop(spark, data_dir, layout_dir)
+    if not layout_dir:
+        shop = write_layouts(spark, shop, folder)
+    reports = _union(
+        _section("gmv_by_country", sales.gmv_by_country(shop), "country_name", "gmv", "percentage"),
+        _section(
+            "top_stores",
+            sales.top_stores(shop),
+            "store_name",
+            "gmv",
+            "total_orders as order_count",
+            "total_items_sold as line_count",
+        ),
+        _section(
+            "weekly_activity",
+            ranked(sales.weekly_activity(shop, since), "week_start"),
+            "string(week_start)",
+            "weekly_gmv",
+            "distinct_orders as order_count",
+            "total_orders as line_count",
+            "active_stores",
+        ),
+        _section(
+            "revenue_by_price_band",
+            sales.revenue_by_price_band(shop),
+            "category",
+            "revenue",
+            "items_sold as line_count",
+            "avg_price",
+        ),
+    )
+    return write_parquet(reports.withColumnRenamed("section", "report"), folder, "standard_reports")
+
+
+def stored_views_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the reporting views over a stored shop, then merge the order requests into that shop.
+
+    ``SavedViews(spark, out_dir).open()`` gives any later session the views by name. Returns what
+    they showed ``before`` the first merge, and what a new session finds in them ``after`` this one.
+    """
+    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "stored-views")
+    book, views = OrderBook(spark, folder), SavedViews(spark, folder)
+    before, after = (
+        KeyedTable(spark, f"{folder}/readings_{phase}", VIEW_READING, ["view_name", "row_key"])
+        for phase in ("before", "after")
+    )
+    run_together(
+        spark,
+        lambda: book.open_with(shop, RUN_TIME),
+        lambda: book.shop.create_if_absent(shop, *CATALOG_TABLES),
+    )
+    if not before.exists():
+        views.save()
+        before.replace(_read_saved_views(spark, folder))
+    requests = read_table(spark, data_dir, "order_requests")
+    book.take_in(requests, materialize(judge_batch(requests, book.shop.over(shop))))
+    after.replace(_read_saved_views(spark, folder))
+    earlier = before.read().selectExpr("'before' as phase", "*")
+    return earlier.union(after.read().selectExpr("'after'", "*"))
+
+
+def query_saved_views(
+    spark: SparkSession, data_dir: str, query: str = "select * from v_gmv_by_country"
+) -> DataFrame:
+    """Run SQL over the views that ``stored_views_job`` saved; ``data_dir`` is its ``out_dir``."""
+    SavedViews(spark, data_dir).open()
+    return spark.sql(query)
+
+
 def reporting_views_job(
     spark: SparkSession, data_dir: str, layout_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -151,10 +248,22 @@ def publish_views(
     They last for this session, or are kept in the catalog's ``database`` if one is named.
     """
     configure(spark)
-    paths = {name: qualified(spark, at) for name, at in table_paths(data_dir, layout_dir).items()}
-    for name in VIEWS:
+    paths = table_paths(data_dir, layout_dir)
+    tables = {table: typed_rows(table, qualified(spark, path)) for table, path in paths.items()}
+    for name, query in VIEWS.items():
         view = f"view {database}.{name}" if database else f"temporary view {name}"
-        spark.sql(f"create or replace {view} as {view_definition(name, paths)}")
+        spark.sql(f"create or replace {view} as {over_tables(query, tables)}")
+
+
+def _read_saved_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the views, as read by a new session that knows nothing but the folder."""
+    session = sibling_session(spark)
+    SavedViews(session, folder).open()
+    readings = (
+        f"select '{name}' view_name, {key} row_key, {amount} amount, {n} total_orders from {name}"
+        for name, (key, amount, n) in _READINGS.items()
+    )
+    return materialize(session.sql(" union all ".join(readings)))
 
 
 def _section(name: str, rows: DataFrame, label: str, amount: str, *more: str) -> DataFrame:
@@ -163,7 +272,10 @@ def _section(name: str, rows: DataFrame, label: str, amount: str, *more: str) ->
     )
 
 
+def _union(*sections: DataFrame) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
+
+
 def _stack(last_columns: list[str], *sections: DataFrame) -> DataFrame:
-    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
     first_columns = ("section", "rank_no", "label", "country", "amount", "percentage")
-    return report.select(*first_columns, *last_columns)
+    return _union(*sections).select(*first_columns, *last_columns)

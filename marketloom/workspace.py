@@ -40,6 +40,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings and shared folder, but none of the temporary views."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    shared_folder(spark)
+    return session
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)

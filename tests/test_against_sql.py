@@ -25,6 +25,8 @@ from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 STATEMENTS = {
     upkeep.shop_layout_job: upkeep_sql.LAYOUT_CONTENTS,
+    upkeep.shop_store_job: upkeep_sql.SHOP_ROW_COUNTS,
+    upkeep.shop_cascade_cleanup_job: upkeep_sql.CASCADE_OUTCOMES,
     upkeep.session_layout_job: upkeep_sql.SESSIONS_PER_DAY,
     upkeep.integrity_violations: upkeep_sql.INTEGRITY_VIOLATIONS,
     upkeep.orders_per_month: upkeep_sql.ORDERS_PER_MONTH,
@@ -44,6 +46,8 @@ STATEMENTS = {
     sales.order_totals: sales_sql.ORDER_TOTALS,
     sales.sales_report_job: sales_sql.SALES_REPORT,
     sales.reporting_views_job: sales_sql.VIEW_READS,
+    sales.stored_views_job: orders_sql.VIEW_READINGS_AROUND_INTAKE,
+    sales.shop_optimization_job: sales_sql.STANDARD_REPORTS,
     cohorts.store_cohorts: cohorts_sql.STORE_COHORTS,
     cohorts.active_stores_by_country: cohorts_sql.ACTIVE_STORES_BY_COUNTRY,
     cohorts.new_stores_by_month: cohorts_sql.NEW_STORES_BY_MONTH,
