@@ -1,4 +1,8 @@
-"""Streams over order requests and sync calls."""
+"""Streams over order requests and sync calls.
+
+Given ``shop_dir``, the ``out_dir`` of ``shop_store_job``, a batch reads only the shop rows that it
+names. All but ``stream_live_catalog_intake`` expect the catalogue not to change while they run.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +16,10 @@ from marketloom.operators.orders.book import OrderBook
 from marketloom.operators.orders.documents import documents_for, with_search_fields
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import ORDER_DOCUMENT, conform
-from marketloom.sources.tables import read_shop, stream_table
-from marketloom.streaming.runner import run_stream
+from marketloom.sources.stored_shop import current_shop
+from marketloom.sources.tables import stream_table
+from marketloom.streaming.live_intake import LiveIntake
+from marketloom.streaming.runner import run_stream, wait_for
 from marketloom.streaming.totals import RunningTotals
 from marketloom.workspace import broadcast_if_few, materialize, output_folder, run_together
 
@@ -30,31 +36,52 @@ def stream_order_intake(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    shop_dir: str | None = None,
 ) -> DataFrame:
     """Validate and price order requests as they arrive, keeping one document per order."""
-    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "order-intake")
+    shop = current_shop(spark, data_dir, shop_dir)
+    folder = output_folder(spark, out_dir, "order-intake")
     book = OrderBook(spark, folder)
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        book.take_in(batch, materialize(intake.judge_requests(batch, shop)))
+        book.take_in(batch, materialize(intake.judge_batch(batch, shop)))
 
     requests = stream_table(spark, data_dir, "order_requests", files_per_batch)
     run_stream(requests, folder, store_batch, poll_seconds)
     return book.documents.taken_in()
 
 
+def stream_live_catalog_intake(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+    shop_dir: str | None = None,
+) -> DataFrame:
+    """Take in order requests while the catalogue changes, each at the prices of its arrival.
+
+    A request is judged once, so its rejection or its prices stand. Returns every request's outcome.
+    """
+    live = LiveIntake(spark, data_dir, output_folder(spark, out_dir, "live-intake"), shop_dir)
+    wait_for(live.start(files_per_batch, poll_seconds))
+    return live.outcomes()
+
+
 def stream_order_analytics(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    shop_dir: str | None = None,
 ) -> DataFrame:
     """Keep orders and revenue current, overall and by country, type and hour.
 
     A corrected order takes its earlier version out of the totals.
     """
-    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "order-analytics")
+    shop = current_shop(spark, data_dir, shop_dir)
+    folder = output_folder(spark, out_dir, "order-analytics")
     counted = KeyedTable(spark, f"{folder}/counted_orders", COUNTED_ORDER, ["order_id"])
     totals = RunningTotals(
         spark,
@@ -64,7 +91,7 @@ def stream_order_analytics(
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = with_search_fields(intake.judge_requests(batch, shop).where("accepted"))
+        accepted = with_search_fields(intake.judge_batch(batch, shop).where("accepted"))
         before = counted.matching(batch)
         versions = before.union(conform(accepted, COUNTED_ORDER))
         after = materialize(top_per_group(versions, ["order_id"], 1, F.desc("request_id")))
@@ -82,9 +109,11 @@ def stream_intake_monitor(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    shop_dir: str | None = None,
 ) -> DataFrame:
     """Keep the number of order requests and of their deliveries current, per hour and outcome."""
-    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "intake-monitor")
+    shop = current_shop(spark, data_dir, shop_dir)
+    folder = output_folder(spark, out_dir, "intake-monitor")
     seen = KeyedTable(spark, f"{folder}/seen_requests", "request_id bigint", ["request_id"])
     totals = RunningTotals(
         spark,
@@ -95,7 +124,7 @@ def stream_intake_monitor(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes = materialize(
-            intake.judge_requests(batch, shop)
+            intake.judge_batch(batch, shop)
             .join(seen.matching(batch).withColumn("seen", F.lit(True)), "request_id", "left")
             .selectExpr(
                 "request_id",
@@ -119,9 +148,11 @@ def stream_order_resync(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    shop_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild an order's document whenever a sync call names it, or list it in ``unsynced_ids``."""
-    shop, folder = read_shop(spark, data_dir), output_folder(spark, out_dir, "order-resync")
+    shop = current_shop(spark, data_dir, shop_dir)
+    folder = output_folder(spark, out_dir, "order-resync")
     documents = KeyedTable(spark, f"{folder}/order_documents", CALLED_DOCUMENT, ["order_id"])
     unsynced = KeyedTable(spark, f"{folder}/unsynced_ids", UNSYNCED_ID, ["order_id"])
 
