@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -18,15 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketloom.functions.ranking import with_running_total
 from marketloom.functions.vectors import Targets, elementwise, pieces, to_matrix
+from marketloom.operators.clustering.kd_tree import CUTS, NODES, Tree, divide
 from marketloom.operators.clustering.vector_table import VectorTable
-from marketloom.workspace import materialize
+from marketloom.workspace import materialize, with_known_size
 
 CELL_SIZE = 2048
 
+# The top of the tree is cut until no region holds more than one part in this many of the profiles.
+# With twelve dimensions, that keeps it under about 3 MB.
+REGIONS = 2048
+
 Batches = Iterator[pa.RecordBatch]
 Visit = Callable[[pa.RecordBatch, Batches], Batches]
-NodeTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # A cell with more visitors than this is shared among several tasks.
 TASK_VISITORS = 65_536
@@ -35,22 +39,19 @@ TASK_VISITORS = 65_536
 _CELLS_PER_CUT = 256
 _SAMPLE_PER_CELL = 32
 
-_CUTS = "cell int, parent long, axis long, cut double"
-
 
 @dataclass(frozen=True)
 class Cells:
-    """A k-d tree (Bentley, 1975) as arrays over its nodes. Its leaves are the cells.
+    """The leaves of a k-d tree in two levels, of which only the bounded ``top`` goes to every task.
 
-    A node covers the box from ``low`` (exclusive) to ``high`` (inclusive). An inner node's children
-    are ``first_child`` and the node after that; a leaf has -1 there, and its cell ``number``.
-    ``fitted`` holds the corners of the smaller boxes that just enclose each node's residents.
+    The top's leaves are *regions*. While there are few profiles, those are the cells. Otherwise
+    each has a tree of its own, as rows of ``subtrees`` that only the tasks of that region get, and
+    its cells are numbered from its entry in ``first_cells``.
     """
 
-    low: np.ndarray
-    high: np.ndarray
-    first_child: np.ndarray
-    fitted: tuple[np.ndarray, np.ndarray] | None = None
+    top: Tree
+    subtrees: DataFrame | None = None
+    first_cells: np.ndarray | None = None
 
     @classmethod
     def covering(cls, profiles: VectorTable, cell_size: int = CELL_SIZE) -> Cells:
@@ -59,127 +60,117 @@ class Cells:
         Each round counts all residents, and tasks cut the cells that are too large. Equal profiles
         cannot be cut apart, so the caller must have merged them.
         """
-        everywhere = np.full((1, profiles.width), np.inf)
-        cells, sizes = cls(-everywhere, everywhere, np.array([-1])), np.array([profiles.size])
-        oversized = sizes > cell_size
-        while oversized.any():
-            cuts = cells._cuts(profiles.rows, sizes * oversized, cell_size)
-            if not len(cuts):
-                break
-            cells = cells._grown(cuts)
-            cells, census = cells.fitted_to(cells.settle(profiles.rows), F.count("*").alias("size"))
-            sizes = np.bincount(census["cell"].to_numpy(), census["size"].to_numpy(), cells.count)
-            oversized = sizes > 2 * cell_size
-        return cells
-
-    @cached_property
-    def number(self) -> np.ndarray:
-        return np.cumsum(self.first_child < 0, dtype=np.int32) - 1
+        spark, whole = profiles.spark, Tree.one_cell(profiles.width)
+        if profiles.size <= cell_size:
+            return cls(whole)
+        region_size = max(cell_size, profiles.size // REGIONS)
+        sizes = spark.sql("select 0 as cell, ? as size", args=[profiles.size])
+        regions, sizes = cls(whole)._refined(profiles.rows, sizes, region_size)
+        if region_size == cell_size:
+            return regions
+        each = F.explode(F.sequence(F.lit(0), F.lit(regions.count - 1))).alias("region")
+        roots = spark.createDataFrame(whole.to_rows()).select("*", each)
+        two_levels = cls(regions.top, roots, np.arange(regions.count + 1))
+        return two_levels._refined(profiles.rows, sizes, cell_size)[0]
 
     @property
     def count(self) -> int:
-        return int(self.number[-1]) + 1
+        return len(self.top.leaves) if self.subtrees is None else int(self.first_cells[-1])
+
+    def region(self) -> Column:
+        """The region of a row's ``cell``."""
+        starts = self.first_cells
+
+        @F.arrow_udf("int")
+        def region_of(cells: pa.Array) -> pa.Array:
+            return pa.array(starts.searchsorted(cells, "right") - 1, pa.int32())
+
+        return F.col("cell") if self.subtrees is None else region_of("cell")
 
     def settle(self, profiles: DataFrame) -> DataFrame:
         """Add the ``cell`` in which each profile resides."""
+        top = self.top
 
         @F.arrow_udf("int")
         def home(vectors: pa.Array) -> pa.Array:
-            points = to_matrix(vectors)
-
-            def inside(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-                at = points[rows]
-                return ((at > self.low[nodes]) & (at <= self.high[nodes])).all(axis=1)
-
-            rows, leaves = self._descend(len(points), inside)
-            return pa.array(self.number[leaves[np.argsort(rows)]])
-
-        return profiles.withColumn("cell", home("profile"))
-
-    def fitted_to(self, residents: DataFrame, *figures: Column) -> tuple[Cells, pa.Table]:
-        """The tree with boxes around the settled ``residents``, and ``figures`` for each cell."""
-        width, ends = self.low.shape[1], ("min", "max")
-        corners = (elementwise(end + "(profile[{i}])", width).alias(end) for end in ends)
-        census = residents.groupBy("cell").agg(*corners, *figures).toArrow()
-        low, high = np.full_like(self.low, np.inf), np.full_like(self.low, -np.inf)
-        if len(census):
-            leaves = np.flatnonzero(self.first_child < 0)[census["cell"].to_numpy()]
-            low[leaves], high[leaves] = to_matrix(census["min"]), to_matrix(census["max"])
-        for parents in reversed(self.inner_levels()):
-            first = self.first_child[parents]
-            low[parents] = np.minimum(low[first], low[first + 1])
-            high[parents] = np.maximum(high[first], high[first + 1])
-        return replace(self, fitted=(low, high)), census
-
-    def inner_levels(self) -> list[np.ndarray]:
-        """The inner nodes by depth, from the root down."""
-        levels, nodes = [], np.array([0])
-        while len(nodes := nodes[self.first_child[nodes] >= 0]):
-            levels.append(nodes)
-            nodes = np.append(self.first_child[nodes], self.first_child[nodes] + 1)
-        return levels
-
-    def fan_out(self, batch: pa.RecordBatch, radii: np.ndarray) -> pa.RecordBatch:
-        """Repeat each row of ``batch`` for every cell within its radius, adding that ``cell``."""
-        rows, leaves = self.reach(to_matrix(batch["profile"]), radii)
-        return batch.take(rows).append_column("cell", pa.array(self.number[leaves]))
-
-    def reach(
-        self, points: np.ndarray, radii: np.ndarray, stops: NodeTest | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a leaf within its radius, or a node above where it ``stops``."""
-        low, high = self.fitted or (self.low, self.high)
-
-        def within(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            at = points[rows]
-            gaps = at - at.clip(low[nodes], high[nodes])
-            return np.einsum("ij,ij->i", gaps, gaps) <= radii[rows] ** 2
-
-        return self._descend(len(points), within, stops)
-
-    def _cuts(self, profiles: DataFrame, sizes: np.ndarray, cell_size: int) -> pa.Table:
-        """How to divide each cell whose entry in ``sizes`` is not 0."""
-        per_cell = min(cell_size, _SAMPLE_PER_CELL)
-        shares = np.minimum(sizes / cell_size, _CELLS_PER_CUT) * per_cell / sizes.clip(min=1)
-
-        def draw(batches: Batches) -> Batches:
-            for batch in batches:
-                yield batch.filter(batch["draw"].to_numpy() < shares[batch["cell"].to_numpy()])
+            return top.homes(vectors)
+
+        return self.descend(
+            profiles.withColumn("cell", home("profile")),
+            lambda tree, rows: rows.append_column("cell", tree.homes(rows["profile"])),
+        )
 
+    def descend(
+        self, rows: DataFrame, step: Callable[[Tree, pa.RecordBatch], pa.RecordBatch]
+    ) -> DataFrame:
+        """Take rows whose last column, ``cell``, is a leaf of the top on to the true cells.
+
+        ``step`` gets a region's tree and rows without that column, and adds it anew.
+        """
+        if self.subtrees is None:
+            return rows
+        first_cells, columns = self.first_cells, rows.columns[:-1]
+
+        def visit(nodes: pa.RecordBatch, visitors: Batches) -> Batches:
+            tree = Tree.from_rows(nodes, first_cells[nodes["cell"][0].as_py()])
+            return (step(tree, batch.select(columns)) for batch in visitors)
+
+        nodes = self.subtrees.withColumnRenamed("region", "cell")
+        return visit_busy_cells(nodes, rows, len(self.top.leaves), visit, rows.schema)
+
+    def map_subtrees(
+        self, rows: DataFrame, change: Callable[[int, Tree, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``change`` makes of each ``region``, its tree and the ``rows`` about its cells."""
+        first_cells = self.first_cells
+
+        def apply(nodes: pa.Table, own: pa.Table) -> pa.Table:
+            region = nodes["region"][0].as_py()
+            changed = change(region, Tree.from_rows(nodes, first_cells[region]), own)
+            return changed.append_column("region", pa.repeat(nodes["region"][0], len(changed)))
+
+        by_region = rows.withColumn("region", self.region()).groupBy("region")
+        both = self.subtrees.groupBy("region").cogroup(by_region)
+        return materialize(both.applyInArrow(apply, f"{schema}, region int"))
+
+    def _refined(self, profiles: DataFrame, sizes: DataFrame, size: int) -> tuple[Cells, DataFrame]:
+        """Given the cells' ``sizes``: the cells cut down to about ``size``, and their sizes."""
+        cells, oversized = self, sizes.where(F.col("size") > size)
+        while (grown := cells._grown(cells._cuts(profiles, oversized, size))).count > cells.count:
+            census = census_of(grown.settle(profiles), grown, F.count("*").alias("size"))
+            sizes = with_known_size(census)
+            cells, oversized = grown._fitted(sizes), sizes.where(F.col("size") > 2 * size)
+            if oversized.isEmpty():
+                break
+        return cells, sizes
+
+    def _cuts(self, profiles: DataFrame, oversized: DataFrame, size: int) -> DataFrame:
+        per_cell = min(size, _SAMPLE_PER_CELL)
+        share = f"least(size / {size}, {_CELLS_PER_CUT}) * {per_cell} / size as share"
         chance = F.shiftrightunsigned(F.xxhash64("user_id"), 11) / 2**53
         settled = self.settle(profiles.select("profile", chance.alias("draw")))
-        samples = settled.mapInArrow(draw, settled.schema).groupBy("cell")
-        return samples.applyInArrow(lambda sample: _divide(sample, per_cell), _CUTS).toArrow()
-
-    def _grown(self, cuts: pa.Table) -> Cells:
-        """The tree with two more nodes for each row of ``_divide``."""
-        added = ((0, 2 * len(cuts)), (0, 0))
-        low, high = np.pad(self.low, added), np.pad(self.high, added)
-        first_child = np.pad(self.first_child, added[0], constant_values=-1)
-        leaves, subtrees = np.flatnonzero(self.first_child < 0), {}
-        ordered = cuts.sort_by([("cell", "ascending"), ("parent", "ascending")]).to_pydict()
-        new_pairs = range(len(self.low), len(low), 2)
-        for left, cell, parent, axis, cut in zip(new_pairs, *ordered.values()):
-            nodes = subtrees.setdefault(cell, [leaves[cell]])
-            first_child[nodes[parent]] = left
-            low[left : left + 2], high[left : left + 2] = low[nodes[parent]], high[nodes[parent]]
-            high[left, axis] = low[left + 1, axis] = cut
-            nodes += [left, left + 1]
-        return Cells(low, high, first_child)
-
-    def _descend(
-        self, count: int, enters: NodeTest, stops: NodeTest | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Walk ``count`` rows down the tree together, into each child that ``enters`` admits."""
-        rows, nodes, arrived = np.arange(count), np.zeros(count, dtype=int), []
-        while len(rows):
-            children = self.first_child[nodes]
-            done = (children < 0) | stops(rows, nodes) if stops else children < 0
-            arrived.append((rows[done], nodes[done]))
-            rows, nodes = np.tile(rows[~done], 2), np.append(children[~done], children[~done] + 1)
-            admitted = enters(rows, nodes)
-            rows, nodes = rows[admitted], nodes[admitted]
-        return tuple(map(np.concatenate, zip(*arrived)))
+        samples = settled.join(oversized.selectExpr("cell", share), "cell").where("draw < share")
+        return samples.groupBy("cell").applyInArrow(lambda sample: divide(sample, per_cell), CUTS)
+
+    def _grown(self, cuts: DataFrame) -> Cells:
+        if self.subtrees is None:
+            return Cells(self.top.grown(cuts.toArrow()))
+        subtrees = self.map_subtrees(cuts, lambda _, tree, own: tree.grown(own).to_rows(), NODES)
+        leaves = subtrees.where("first_child < 0").groupBy("region").count().toArrow()
+        return Cells(self.top, subtrees, np.append(0, np.cumsum(leaves.sort_by("region")["count"])))
+
+    def _fitted(self, census: DataFrame) -> Cells:
+        if self.subtrees is None:
+            return Cells(self.top.fitted(census.toArrow()))
+        fitted = self.map_subtrees(census, lambda _, tree, own: tree.fitted(own).to_rows(), NODES)
+        return replace(self, subtrees=fitted)
+
+
+def census_of(residents: DataFrame, cells: Cells, *figures: Column) -> DataFrame:
+    """For each ``cell``, the corners ``min`` and ``max`` around its residents, and ``figures``."""
+    width = cells.top.low.shape[1]
+    corners = (elementwise(end + "(profile[{i}])", width).alias(end) for end in ("min", "max"))
+    return residents.groupBy("cell").agg(*corners, *figures)
 
 
 def visit_cells(
@@ -227,23 +218,22 @@ def visit_busy_cells(
     A cell with more than ``task_visitors`` is copied, and its visitors are dealt to the copies.
     """
     visitors = materialize(visitors)
-    counts = visitors.groupBy("cell").count().where(F.col("count") > task_visitors).toArrow()
-    if not len(counts):
+    counts = visitors.groupBy("cell").count().where(F.col("count") > task_visitors)
+    busy = counts.selectExpr("cell", f"count div {task_visitors:d} + 1 as copies")
+    copies = busy.agg(F.sum("copies")).first()[0]
+    if not copies:
         return visit_cells(residents, visitors, cells, visit, schema)
-    copies = counts["count"].to_numpy() // task_visitors + 1
-    numbers = {"cell": counts["cell"], "copies": copies, "first": cells + copies.cumsum() - copies}
-    # This has fewer rows than the tree that every task already holds.
-    busy = F.broadcast(residents.sparkSession.createDataFrame(pa.table(numbers)))
+    busy = with_known_size(with_running_total(busy, "earlier", "copies", "cell"))
 
     def moved(rows: DataFrame, copy: Column) -> DataFrame:
         copied = rows.join(busy, "cell", "left").withColumn("copy", copy)
-        cell = F.expr("int(coalesce(first + copy, cell))")
+        cell = F.expr(f"int(coalesce({cells:d} + earlier + copy, cell))")
         return copied.withColumn("cell", cell).select(rows.columns)
 
     return visit_cells(
         moved(residents, F.expr("explode_outer(sequence(0, copies - 1))")),
         moved(visitors, F.expr("pmod(xxhash64(profile), copies)")),
-        cells + int(copies.sum()),
+        cells + copies,
         visit,
         schema,
     )
@@ -260,33 +250,6 @@ def to_every_cell(visitors: DataFrame, cells: int) -> DataFrame:
     return visitors.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
 
 
-def _divide(sample: pa.Table, per_cell: int) -> pa.Table:
-    """Cut one cell's sample into parts of ``per_cell``. Part 0 is the cell, and a cut adds two."""
-    points, cell = to_matrix(sample["profile"]), sample["cell"][0].as_py()
-    parts, cuts = [np.arange(len(points))], []
-    for parent, members in enumerate(parts):
-        if len(members) > per_cell and (split := _best_split(points[members])):
-            below = points[members, split[0]] <= split[1]
-            parts += [members[below], members[~below]]
-            cuts.append({"cell": cell, "parent": parent, "axis": split[0], "cut": split[1]})
-    types = {"cell": pa.int32(), "parent": pa.int64(), "axis": pa.int64(), "cut": pa.float64()}
-    return pa.Table.from_pylist(cuts, pa.schema(types))
-
-
-def _best_split(points: np.ndarray) -> tuple[int, float] | None:
-    """The axis and position of the cut that removes the most variance (Otsu, 1979).
-
-    Unlike a median it falls between groups rather than through them, which halves the visits.
-    """
-    values, below = np.sort(points, axis=0), np.arange(1, len(points))[:, None]
-    surplus = np.cumsum(values - values.mean(axis=0), axis=0)[:-1]
-    gains = surplus**2 / (below * (len(points) - below)) * (np.diff(values, axis=0) > 1e-12)
-    if not gains.any():
-        return None
-    gap, axis = np.unravel_index(gains.argmax(), gains.shape)
-    return axis, (values[gap, axis] + values[gap + 1, axis]) / 2
-
-
 def _merged(batches: Batches, rows: int = 8192) -> Batches:
     """Join small batches, since handing one to the JVM has a fixed cost."""
     waiting, size = [], 0

@@ -7,7 +7,6 @@ one step, which keeps the work for such a group linear in its size rather than q
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,74 +15,123 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.vectors import pieces, to_matrix
-from marketloom.operators.clustering.cells import Batches, Cells
+from marketloom.operators.clustering.cells import Batches, Cells, census_of, visit_busy_cells
+from marketloom.operators.clustering.kd_tree import NODES, Tree
 
 # Profiles are sent in pieces sized for this many visits each. They may make any number.
 _EXPECTED_VISITS = 512
 
+_FIGURES = "users double, lowest_user string"
+
 
 @dataclass(frozen=True)
 class Reach:
-    """A cell tree whose boxes fit their residents, with each node's ``users`` and lowest user."""
+    """The trees of some ``cells``, with each node's users and whether it is a clump.
+
+    As with the cells, only the ``top`` goes to every task, and the ``subtrees`` stay a table.
+    """
 
     cells: Cells
-    users: np.ndarray
-    lowest_user: pa.Array
-    is_clump: np.ndarray
-    radius: float
+    top: _SummedTree
+    subtrees: DataFrame | None
 
     @classmethod
     def among(cls, residents: DataFrame, cells: Cells, radius: float) -> Reach:
-        """Summarize weighted, settled ``residents`` in one row per cell, and sum up the tree."""
+        """Summarize weighted, settled ``residents`` in one row per cell, and sum up the trees."""
         figures = F.sum("weight").alias("users"), F.min("user_id").alias("lowest")
-        cells, census = cells.fitted_to(residents, *figures)
-        low, high = cells.fitted
-        users, lowest = np.zeros(len(low)), np.full(len(low), None)
-        is_leaf = cells.first_child < 0
-        leaves = np.flatnonzero(is_leaf)[census["cell"].to_numpy()]
-        users[leaves], lowest[leaves] = census["users"].to_numpy(), census["lowest"].to_numpy()
-        for node in np.flatnonzero(~is_leaf)[::-1]:
-            both = slice(cells.first_child[node], cells.first_child[node] + 2)
-            users[node] = users[both].sum()
-            lowest[node] = min((user for user in lowest[both] if user is not None), default=None)
-        is_clump = ~is_leaf & (np.linalg.norm(high - low, axis=1) <= radius)
-        # A clump within a clump goes by the outer one's name.
-        for node in np.flatnonzero(is_clump):
-            lowest[cells.first_child[node]] = lowest[cells.first_child[node] + 1] = lowest[node]
-        return cls(cells, users, pa.array(lowest, pa.string()), is_clump, radius)
+        by_region = residents.withColumn("cell", cells.region())
+        top = _SummedTree.of(cells.top, census_of(by_region, cells, *figures).toArrow(), radius)
+        if cells.subtrees is None:
+            return cls(cells, top, None)
 
-    def visits(self, profiles: DataFrame) -> DataFrame:
-        """One row per profile and ``cell`` in its reach, apart from those of its ``clumps``."""
+        def sum_up(region: int, tree: Tree, census: pa.Table) -> pa.Table:
+            name = top.lowest_user[top.tree.leaves[region]].as_py()
+            return _SummedTree.of(tree, census, radius, name).to_rows()
 
-        def to_cells(batches: Batches) -> Batches:
-            for rows, nodes in self._arrivals(batches, at_clumps=False):
-                yield rows.append_column("cell", pa.array(self.cells.number[nodes]))
+        schema = f"{NODES}, {_FIGURES}, is_clump boolean"
+        census = census_of(residents, cells, *figures)
+        return cls(cells, top, cells.map_subtrees(census, sum_up, schema))
 
-        return profiles.mapInArrow(to_cells, f"{profiles.schema.toDDL()}, cell int")
+    def visits(self, profiles: DataFrame) -> DataFrame:
+        """One row per profile and ``cell`` in its reach, apart from those of its ``clumps``."""
+        return self._arrivals(profiles).where("cell is not null").drop("users", "lowest_user")
 
     def clumps(self, profiles: DataFrame) -> DataFrame:
         """One row per profile and clump wholly in its reach, with ``users`` and ``lowest_user``."""
+        below = self.subtrees is not None and not self.subtrees.where("is_clump").isEmpty()
+        seekers = profiles if below or self.top.is_clump.any() else profiles.limit(0)
+        return self._arrivals(seekers).where("cell is null").drop("cell")
+
+    def _arrivals(self, profiles: DataFrame) -> DataFrame:
+        top, first_cells, columns = self.top, self.cells.first_cells, profiles.columns
+        schema = f"{profiles.schema.toDDL()}, cell int, {_FIGURES}"
+        arrived = profiles.mapInArrow(top.walk, schema)
+        if self.subtrees is None:
+            return arrived
 
-        def to_clumps(batches: Batches) -> Batches:
-            for rows, nodes in self._arrivals(batches, at_clumps=True):
-                rows = rows.append_column("users", pa.array(self.users[nodes]))
-                yield rows.append_column("lowest_user", self.lowest_user.take(nodes))
+        def walk_on(nodes: pa.RecordBatch, visitors: Batches) -> Batches:
+            tree = _SummedTree.from_rows(nodes, first_cells[nodes["cell"][0].as_py()], top.radius)
+            return tree.walk(batch.select(columns) for batch in visitors)
 
-        schema = f"{profiles.schema.toDDL()}, users double, lowest_user string"
-        found = profiles.mapInArrow(to_clumps, schema)
-        return found if self.is_clump.any() else found.limit(0)
+        nodes = self.subtrees.withColumnRenamed("region", "cell")
+        entering = arrived.where("cell is not null")
+        deeper = visit_busy_cells(nodes, entering, len(top.tree.leaves), walk_on, schema)
+        return deeper.union(arrived.where("cell is null"))
 
-    def _arrivals(
-        self, batches: Batches, at_clumps: bool
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        for batch in batches:
-            for piece in pieces(batch, min(self.cells.count, _EXPECTED_VISITS)):
-                rows, nodes = self._descend(to_matrix(piece["profile"]))
-                wanted = self.is_clump[nodes] == at_clumps
-                yield piece.take(rows[wanted]), nodes[wanted]
+
+@dataclass(frozen=True)
+class _SummedTree:
+    """A tree whose boxes fit their residents, with each node's ``users`` and lowest user."""
+
+    tree: Tree
+    users: np.ndarray
+    lowest_user: pa.Array
+    is_clump: np.ndarray
+    radius: float
+
+    @classmethod
+    def of(
+        cls, tree: Tree, census: pa.Table, radius: float, root_name: str | None = None
+    ) -> _SummedTree:
+        tree, is_inner = tree.fitted(census), tree.first_child >= 0
+        users, lowest = np.zeros(len(is_inner)), np.full(len(is_inner), None)
+        leaves = tree.nodes_of(census)
+        users[leaves], lowest[leaves] = census["users"].to_numpy(), census["lowest"].to_numpy()
+        for node in np.flatnonzero(is_inner)[::-1]:
+            both = slice(tree.first_child[node], tree.first_child[node] + 2)
+            users[node] = users[both].sum()
+            lowest[node] = min((user for user in lowest[both] if user is not None), default=None)
+        is_clump = is_inner & (np.linalg.norm(tree.fitted_high - tree.fitted_low, axis=1) <= radius)
+        # A clump within a clump goes by the outer one's name, which may come from the tree above.
+        if root_name is not None:
+            lowest[0] = root_name
+        for node in np.flatnonzero(is_clump):
+            lowest[tree.first_child[node]] = lowest[tree.first_child[node] + 1] = lowest[node]
+        return cls(tree, users, pa.array(lowest, pa.string()), is_clump, radius)
+
+    @classmethod
+    def from_rows(cls, nodes: pa.RecordBatch, first_cell: int, radius: float) -> _SummedTree:
+        nodes = nodes.sort_by("node")
+        users, is_clump = (np.asarray(nodes[name]) for name in ("users", "is_clump"))
+        return cls(Tree.from_rows(nodes, first_cell), users, nodes["lowest_user"], is_clump, radius)
+
+    def to_rows(self) -> pa.Table:
+        rows = self.tree.to_rows().append_column("users", [self.users])
+        rows = rows.append_column("lowest_user", self.lowest_user)
+        return rows.append_column("is_clump", [self.is_clump])
+
+    def walk(self, batches: Batches) -> Batches:
+        """A row per profile and node that it ends at. For a clump, ``cell`` is null."""
+        visits = min(len(self.tree.leaves), _EXPECTED_VISITS)
+        for piece in (piece for batch in batches for piece in pieces(batch, visits)):
+            rows, nodes = self._descend(to_matrix(piece["profile"]))
+            cells = pa.array(self.tree.number[nodes], mask=self.is_clump[nodes])
+            arrived = piece.take(rows).append_column("cell", cells)
+            arrived = arrived.append_column("users", pa.array(self.users[nodes]))
+            yield arrived.append_column("lowest_user", self.lowest_user.take(nodes))
 
     def _descend(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low, high = self.cells.fitted
+        low, high = self.tree.fitted_low, self.tree.fitted_high
 
         def covers_clump(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             covers, clumps = np.zeros(len(rows), bool), self.is_clump[nodes]
@@ -92,4 +140,4 @@ class Reach:
             covers[clumps] = np.linalg.norm(to_far_corner, axis=1) <= self.radius
             return covers
 
-        return self.cells.reach(points, np.full(len(points), self.radius), stops=covers_clump)
+        return self.tree.reach(points, np.full(len(points), self.radius), stops=covers_clump)

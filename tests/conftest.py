@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from marketloom.operators.clustering import cells
 from marketloom.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import ODD_TABLES
@@ -47,6 +48,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
+@pytest.fixture
+def few_regions(monkeypatch):
+    """The top of a cell tree ends after a few cuts, so that a small table has subtrees too."""
+    monkeypatch.setattr(cells, "REGIONS", 4)
+
+
 @pytest.fixture
 def session_settings(spark):
     """A function that changes SQL settings for the length of one test."""

@@ -36,6 +36,16 @@ def test_clumps_of_near_copies_with_users_right_at_the_edge_of_reach(spark, min_
     assert_matches_brute_force(spark, points, min_samples, eps=1.0, cell_size=8)
 
 
+def test_clumps_above_and_within_subtrees_match_brute_force(spark, few_regions):
+    random = np.random.default_rng(6)
+    clumps = random.normal(np.repeat([[0, 0], [5, 5]], [300, 60], axis=0), 0.004)
+    angles = random.random(8) * 2 * np.pi
+    ring = np.column_stack([np.cos(angles), np.sin(angles)]) * random.normal(1, 0.004, (8, 1))
+    points = random.permutation(np.vstack([clumps, ring, ring + 5, random.random((150, 2)) * 20]))
+    _, roles = assert_matches_brute_force(spark, points, min_samples=4, eps=1.0, cell_size=8)
+    assert set(roles) == {"core", "border", "noise"}
+
+
 def test_a_border_user_who_reaches_only_part_of_a_clump_joins_its_segment(spark):
     line = np.concatenate([np.linspace(0, 0.01, 40), np.linspace(0.5, 0.51, 20), [1.3]])[:, None]
     segments, roles = assert_matches_brute_force(spark, line, min_samples=30, eps=1.0, cell_size=4)
