@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.clustering import maps, neighbors
 from marketloom.operators.clustering.cells import Cells, visit_busy_cells
+from marketloom.operators.clustering.forces import CellMap
 from marketloom.operators.clustering.reach import Reach
 from marketloom.operators.clustering.vector_table import VectorTable
 from tests import brute_force
@@ -86,6 +89,21 @@ def test_cells_are_cut_again_until_none_is_oversized(spark):
     assert len(sizes) == cells.count and sizes.max() <= 2 * 40
 
 
+def test_neighbours_are_exact_across_subtrees(spark, few_regions):
+    points = brute_force.odd_points(500, seed=3, width=4)
+    _, lengths = search(spark, points, cell_size=10)
+    assert lengths == pytest.approx(shortest_distances(points, 3), abs=1e-9)
+
+
+def test_more_users_make_more_cells_but_no_larger_top(spark, few_regions):
+    for users in (2000, 20_000):
+        profiles = VectorTable.of(vectors(spark, brute_force.blobs(users, seed=8, groups=9)[0]))
+        cells = Cells.covering(profiles, cell_size=40)
+        sizes = np.bincount(by_user(cells.settle(profiles.rows), "cell"))
+        assert len(sizes) == cells.count >= users // 80 and sizes.max() <= 2 * 40
+        assert len(pickle.dumps((cells.top, cells.first_cells))) < 10_000
+
+
 def test_the_visitors_of_a_busy_cell_are_shared_among_tasks(spark):
     def visit(held, visitors):
         yield pa.record_batch({"residents": [len(held)], "visitors": [sum(map(len, visitors))]})
@@ -122,6 +140,20 @@ def test_the_principal_map_puts_centres_amid_their_users(spark):
     assert [row[2] for row in rows_of(layout)] == [0, 1, *labels, *[None] * 50]
 
 
+def test_the_push_summed_on_the_grid_is_close_to_that_of_all_pairs(spark):
+    points = np.random.default_rng(4).normal(0, 12, (3000, 2))
+    layout = vectors(spark, points, "place").withColumn("cell", F.lit(0))
+    held = layout.where("user_id < 'u00300'").toArrow().combine_chunks().to_batches()[0]
+    idle = {"neighbor_id": held["user_id"][:1], "strength": [0.0], "chosen": [False]}
+    link = pa.record_batch(held.select(["user_id", "place"])[:1].to_pydict() | idle)
+    cell = CellMap(held, link, maps._crowd(layout, 256))
+    cell.relax(pushes=[1.0], paces=[1.0])
+    away = points[:300, None] - points
+    exact = 0.12 * (away / (1 + (away**2).sum(axis=2, keepdims=True)) ** 2).sum(axis=1)
+    moves = np.array(cell.rows()["place"].to_pylist()) - points[:300]
+    assert np.linalg.norm(moves - exact) < 0.03 * np.linalg.norm(exact)
+
+
 def test_the_neighbour_map_keeps_more_neighbours_than_the_principal_map(spark):
     points, labels = brute_force.blobs(800, seed=6, groups=8, spread=0.12)
     settings = maps.MapSettings(cell_size=200)
@@ -129,7 +161,7 @@ def test_the_neighbour_map_keeps_more_neighbours_than_the_principal_map(spark):
     layout = maps.neighbor_map(profiles, assignments(spark, labels), settings).toArrow()
     users, centers = places_of(layout, "user"), places_of(layout, "center")
     baseline = brute_force.neighbors_kept(points, brute_force.principal_coordinates(points, 2))
-    assert brute_force.neighbors_kept(points, users) >= max(0.45, 1.5 * baseline)
+    assert brute_force.neighbors_kept(points, users) >= max(0.55, 1.5 * baseline)
     assert np.array_equal(labels[brute_force.distances(centers, users).argmin(axis=1)], range(8))
 
 
