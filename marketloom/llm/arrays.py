@@ -58,6 +58,18 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of 64-bit ``keys``, and the place of each key among them."""
+    shift = len(keys).bit_length()
+    if int(keys.view(np.uint64).max(initial=0)) >> (63 - shift):
+        return np.unique(keys, return_inverse=True)
+    # Keys that leave room for their position sort with it, several times faster than by argsort.
+    tagged = np.sort((keys << shift) | np.arange(len(keys)))
+    bounds, places = run_bounds(tagged >> shift), np.empty_like(keys)
+    places[tagged & ((1 << shift) - 1)] = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+    return tagged[bounds[:-1]] >> shift, places
+
+
 def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key, in ascending order, with the positions that hold it."""
     order = np.argsort(keys, kind="stable")

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketloom.functions.hashing import scramble
-from marketloom.llm.arrays import batches_by_size, offsets, run_bounds, values
+from marketloom.llm.arrays import batches_by_size, distinct, offsets, run_bounds, values
 from marketloom.llm.discounts import Discounts
 from marketloom.llm.packets import PACKETS, find_rows, pack, sort_keys, unpack
 from marketloom.llm.scratch import stored
@@ -36,6 +36,9 @@ _COUNTED = """
                        covered: long>>"""
 _REQUEST_BYTES = 4 << 20
 
+# 2^64 over the golden ratio, as a signed number.
+_GOLDEN = 0x9E3779B97F4A7C15 - (1 << 64)
+
 
 @dataclass(frozen=True)
 class Dealing:
@@ -45,14 +48,14 @@ class Dealing:
     part_tokens: int
 
     def home(self, history: Sequence[np.ndarray]) -> np.ndarray:
-        hashed = reduce(lambda so_far, ids: scramble(so_far + ids.view(np.uint64)), history, 0)
-        return (hashed % self.shards).view(np.int64)
+        hashed = scramble(reduce(lambda so_far, ids: so_far * _GOLDEN + ids, history))
+        return (hashed >> 32).view(np.int64) * self.shards >> 32
 
     def spread(self, history_counts: np.ndarray) -> np.ndarray:
         return np.minimum(history_counts // self.part_tokens + 1, self.shards)
 
     def shard(self, keys: Sequence[np.ndarray], history_counts: np.ndarray) -> np.ndarray:
-        part = (scramble(keys[-1]) >> 32).view(np.int64) * self.spread(history_counts) >> 32
+        part = ((keys[-1] * _GOLDEN >> 32) & 0xFFFFFFFF) * self.spread(history_counts) >> 32
         return ((self.home(keys[:-1]) + part) % self.shards).astype(np.min_scalar_type(self.shards))
 
 
@@ -146,7 +149,7 @@ def _count_shard(
 ) -> dict:
     width, shard = max(length, 2), received["shard"][0].as_py()
     rows, cuts = _unpack_all(values(received["payload"]), width + 3)
-    gram = np.unique(sort_keys(rows[:width]), return_inverse=True)[1]
+    gram = distinct(sort_keys(rows[:width]))[1]
     counts = np.bincount(gram, rows[width]).astype(np.int64)
     one_row = np.empty_like(counts)
     one_row[gram] = np.arange(len(gram))
@@ -197,15 +200,16 @@ class _Shard:
         histories[0] = np.cumsum(histories[0])
         self._histories, (sizes, covered) = histories[:-2], histories[-2:]
         self._sums = np.stack([np.diff(offsets(discounts.freed(counts))[offsets(sizes)]), covered])
-        self._grams = np.vstack([np.repeat(self._histories, sizes, axis=1), words])
+        self._grams = np.stack([np.arange(len(sizes)).repeat(sizes) + 1, words])
         self._entries = _entries(length, counts, number, dealing)
         totals = sorted([*row["history"], row["freed"], row["covered"]] for row in rows)
         self._spread = np.array(totals, np.int64).reshape(-1, self._width + 1).T
 
     def answer(self, requests: list[dict]) -> list[dict]:
         asked, cuts = _unpack_all([row["payload"] for row in requests], self._width)
-        entries = _columns_at(self._entries, find_rows(self._grams, asked))
-        here = _columns_at(self._sums, find_rows(self._histories, asked[:-1]))
+        history = find_rows(self._histories, asked[:-1])
+        gram = find_rows(self._grams, np.stack([history + 1, asked[-1]]))
+        entries, here = _columns_at(self._entries, gram), _columns_at(self._sums, history)
         overall = _columns_at(self._spread[-2:], find_rows(self._spread[:-2], asked[:-1]))
         answers = np.split(np.vstack([entries, np.maximum(here, overall)]), cuts, axis=1)
         return [row | {"payload": pack(answer)} for row, answer in zip(requests, answers)]

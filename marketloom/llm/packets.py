@@ -12,6 +12,8 @@ from collections.abc import Sequence
 import numpy as np
 import zstandard
 
+from marketloom.llm.arrays import distinct
+
 PACKETS = "shard long, sender long, payload binary"
 
 # From this many rows on, each byte of each column is worth an entropy code of its own.
@@ -47,14 +49,14 @@ def unpack(payload: bytes, width: int) -> np.ndarray:
 
 
 def sort_keys(columns: np.ndarray) -> np.ndarray:
-    """One integer per row that compares and sorts as the whole row does."""
+    """One integer per row that compares and sorts as the whole row does, and is quick to sort."""
     keys = np.zeros(columns.shape[1], np.int64)
     for column in columns:
         if column.view(np.uint64).max(initial=0) >> 31:
-            column = np.unique(column, return_inverse=True)[1]
+            column = distinct(column)[1]
         radix = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * radix >> 63:
-            keys = np.unique(keys, return_inverse=True)[1]
+        if (int(keys.max(initial=0)) + 1) * radix >> (63 - len(keys).bit_length()):
+            keys = distinct(keys)[1]
         keys = keys * radix + column
     return keys
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import offsets, split_words, text_blocks, values
+from marketloom.llm.arrays import distinct, offsets, split_words, text_blocks, values
 from marketloom.llm.corpus import utf8
 from marketloom.llm.packets import pack, unpack
 from marketloom.llm.scratch import bucketed
@@ -98,8 +98,8 @@ class TokenBlock:
         """The n-grams that are one token longer than ``shorter``."""
         history = np.roll(shorter.at_token, 1) + 1
         history[self.starts] = 0
-        distinct, at_token = np.unique(history * len(self.words) + self.codes, return_inverse=True)
-        return Grams(*np.divmod(distinct, len(self.words)), at_token)
+        grams, at_token = distinct(history * len(self.words) + self.codes)
+        return Grams(*np.divmod(grams, len(self.words)), at_token)
 
     def sum_per_text(self, per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token, self.starts)
