@@ -83,7 +83,7 @@ class VectorStore:
         if own.isEmpty() and run > self.last_run:
             self.files.upsert(self.unread(listed).withColumn("read_in", F.lit(run)))
             own = self.files.read().where(F.col("read_in") == run)
-        return own.select("path").toArrow()["path"].to_pylist()
+        return own.join(listed, "path", "left_semi").toArrow()["path"].to_pylist()
 
     def unread(self, listed: DataFrame) -> DataFrame:
         return listed.join(self.files.read(), list(FILE_IDENTITY), "left_anti")
@@ -93,8 +93,7 @@ class VectorStore:
         distinct = materialize(queries.select("query").distinct())
         wanted = KeyBatch(distinct, "query")
         unseen = distinct.join(self.queries.rows_with(wanted), "query", "left_anti")
-        encoded = self.encoder.encode(unseen.repartitionByRange("query"))
-        self.queries.upsert(encoded.withColumn("encoded_in", F.lit(run)))
+        self.queries.upsert(self.encoder.encode(unseen).withColumn("encoded_in", F.lit(run)))
         return self.queries.rows_with(wanted)
 
     def refresh(self, sessions: DataFrame, run: int) -> None:
@@ -105,10 +104,9 @@ class VectorStore:
         earlier = self.searches.matching(typed).where(F.col("added_in") < run)
         gained = materialize(typed.join(earlier, _SEARCH_KEY, "left_anti"))
         vectors = materialize(self.encode_new_queries(gained, run))
-        noted = gained.withColumn("added_in", F.lit(run)).repartitionByRange(*_SEARCH_KEY)
         run_together(
             self.spark,
-            lambda: self.searches.upsert(noted),
+            lambda: self.searches.upsert(gained.withColumn("added_in", F.lit(run))),
             lambda: self.users.upsert(self._users_with(gained, vectors, run)),
         )
         self._finish(run)
@@ -132,7 +130,7 @@ class VectorStore:
         encoder = StoredEncoder(self.encoder.name, vectors, self.encoder.width)
         added = user_embeddings(gained, encoder).toDF("user_id", "gain", "gain_mean")
         blended = "(old * query_count + new * gain) / (query_count + gain)"
-        updated = (
+        return (
             added.join(fresh_counts, "user_id", "left")
             .join(self.users.matching(gained), "user_id", "left")
             .where(f"updated_in is null or updated_in < {run:d}")
@@ -146,7 +144,6 @@ class VectorStore:
                 f"{run:d} as updated_in",
             )
         )
-        return updated.repartitionByRange("user_id")
 
     def _finish(self, run: int) -> None:
         values = [self.encoder.name, self.encoder.width, run]

@@ -62,10 +62,14 @@ class KeyBatch:
 
 
 def _one_of(column: str, keys: Sequence[object]) -> Column:
-    if isinstance(keys[0], int):
-        # As text, the list reaches the JVM in one call instead of one for each key.
-        return F.expr(f"`{column}` in ({', '.join(f'{key}L' for key in keys)})")
-    return F.col(column).isin(*keys)
+    """As SQL text, a list of numbers or strings reaches the JVM in one call and not in many."""
+    if isinstance(keys[0], str):
+        literals = (f"string(x'{key.encode().hex()}')" for key in keys)
+    elif type(keys[0]) is int:
+        literals = (f"{key}L" for key in keys)
+    else:
+        return F.col(column).isin(*keys)
+    return F.expr(f"`{column}` in ({', '.join(literals)})")
 
 
 def _any_of(conditions: list[Column]) -> Column:

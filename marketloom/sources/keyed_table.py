@@ -17,7 +17,7 @@ _SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "changes-since-"
 _IN_SNAPSHOT = f"-{_SNAPSHOT}/[^/]*$"
 
 # A folder of more files than this lists their key ranges, so that a lookup need not open them all.
-_UNLISTED_FILES = 32
+_FEW_FILES = 32
 _KEY_RANGES = "_lookup/key_ranges"
 
 _WRITE_OPTIONS = {
@@ -40,8 +40,8 @@ class KeyedTable:
     writes its own rows rather than the whole table. The rows that a write holds for a key
     replace all earlier rows of that key. Keys must not be null, and there is one writer at a time.
 
-    A snapshot is partitioned by key range, and all files are sorted and cut into small pages. A
-    ``KeyBatch`` thus reads about one page for each of its keys, however large the table is.
+    Snapshots and large batches are partitioned by key range, and all files are sorted and cut into
+    small pages. A ``KeyBatch`` thus reads about a page per key, however large the table is.
 
     After ``max_changes`` writes the latest folders are merged, which keeps reads cheap. Nothing is
     ever deleted: ``obsolete_folders`` lists what a retention policy may expire.
@@ -101,7 +101,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Finding the key ranges runs their last stage twice."""
-        self._write(conform(rows, self.schema).repartitionByRange(*self.key), _SNAPSHOT)
+        self._write_by_range(conform(rows, self.schema), _SNAPSHOT)
 
     def clear(self) -> bool:
         """Empty the table. Returns whether there was one."""
@@ -123,7 +123,10 @@ class KeyedTable:
         if removed is not None:
             marks = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes, _CHANGES if folders else _SNAPSHOT)
+        written = self._write(changes, _CHANGES if folders else _SNAPSHOT)
+        if self._has_many_files(written):
+            # Each of them could hold any key, so a lookup would have to read a page of them all.
+            self._rewrite([written], is_whole=not folders)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
@@ -151,11 +154,14 @@ class KeyedTable:
         sizes = [size_of(self.spark, folder) for folder in folders]
         later = [sum(sizes) - so_far for so_far in accumulate(sizes)]
         first = next((at for at, size in enumerate(sizes) if size <= later[at]), len(sizes) - 2)
-        rows = self._latest([[folder] for folder in folders[first:]])
-        if first == 0:
+        self._rewrite(folders[first:], is_whole=first == 0)
+
+    def _rewrite(self, folders: list[str], is_whole: bool) -> None:
+        rows = self._latest([[folder] for folder in folders])
+        if is_whole:
             self.replace(rows.where("_removed is null"))
         else:
-            self._write(rows.repartitionByRange(*self.key), f"{_MERGED}{_number(folders[first])}")
+            self._write_by_range(rows, f"{_MERGED}{_number(folders[0])}")
 
     def _all_folders(self) -> list[str]:
         return list_paths(self.spark, self.path, "[0-9]*-*")
@@ -199,19 +205,26 @@ class KeyedTable:
         schema = f"{self.schema}, _removed boolean, _write int"
         return self.spark.read.schema(schema).parquet(*chain.from_iterable(writes))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _has_many_files(self, folder: str) -> bool:
+        return count_paths(self.spark, folder, "*.parquet") > _FEW_FILES
+
+    def _write_by_range(self, rows: DataFrame, kind: str) -> None:
+        folder = self._write(rows.repartitionByRange(*self.key), kind)
+        if self._has_many_files(folder):
+            ends = F.min(self.key[0]).alias("lowest"), F.max(self.key[0]).alias("highest")
+            ranges = self._scan([[folder]]).groupBy("_metadata.file_name").agg(*ends)
+            ranges.write.parquet(f"{folder}/{_KEY_RANGES}")
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
         number = max(map(_number, self._all_folders()), default=0) + 1
-        folder, leading = f"{self.path}/{number:09d}-{kind}", self.key[0]
         if "_removed" not in rows.columns:
             rows = rows.withColumn("_removed", F.expr("boolean(null)"))
         writer = rows.withColumn("_write", F.lit(number)).sortWithinPartitions(self.key).write
         for option, value in _KEY_OPTIONS.items():
-            writer = writer.option(f"{option}#{leading}", value)
+            writer = writer.option(f"{option}#{self.key[0]}", value)
+        folder = f"{self.path}/{number:09d}-{kind}"
         writer.options(**_WRITE_OPTIONS).parquet(folder)
-        if count_paths(self.spark, folder, "*.parquet") > _UNLISTED_FILES:
-            files = self._scan([[folder]]).groupBy("_metadata.file_name")
-            ranges = files.agg(F.min(leading).alias("lowest"), F.max(leading).alias("highest"))
-            ranges.write.parquet(f"{folder}/{_KEY_RANGES}")
+        return folder
 
 
 def _number(folder: str) -> int:

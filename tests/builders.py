@@ -123,7 +123,7 @@ def failing_write(table_name: str):
     def write_or_fail(self, rows, kind):
         if self.path.endswith(f"/{table_name}"):
             raise RuntimeError("stopped on purpose")
-        write(self, rows, kind)
+        return write(self, rows, kind)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(KeyedTable, "_write", write_or_fail)

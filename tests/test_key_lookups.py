@@ -60,6 +60,15 @@ def test_keys_are_still_named_if_the_session_allows_only_short_lists(
     assert rows_scanned(spark, numbered[SIZES[1]].matching(keys).toArrow) <= 96 * PAGE_ROWS
 
 
+def test_text_keys_are_named_to_the_scan_too(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id string", ["id"])
+    stored.replace(spark.range(100_000).selectExpr(r"format_string('é\\%05d\'', id) as id"))
+    keys = [f"é\\{number:05d}'" for number in range(0, 100_000, 5000)]
+    found = stored.matching(keys_of(spark, keys))
+    assert rows_scanned(spark, found.toArrow) <= 20 * PAGE_ROWS
+    assert rows_of(found) == [*zip(keys)]
+
+
 def test_of_many_files_only_those_with_a_key_are_opened(spark, tmp_path, session_settings):
     session_settings({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"})
     stored = KeyedTable(spark, str(tmp_path), "id string", ["id"])
@@ -71,6 +80,11 @@ def test_of_many_files_only_those_with_a_key_are_opened(spark, tmp_path, session
     assert rows_of(stored.matching(keys_of(spark, ["new"]))) == [("new",)]
     assert stored.matching(keys_of(spark, ["é0007"])).isEmpty()
 
+    shuffled = spark.range(4000).selectExpr("format_string('z%04d', id) as id").repartition(40)
+    stored.upsert(shuffled, removed=keys_of(spark, ["é3500"]))
+    assert len(stored.matching(keys_of(spark, ["z2000"])).inputFiles()) <= 4
+    assert stored.read().count() == 7999
+
 
 @pytest.mark.parametrize(("named", "held"), [(100, 100), (2, 100), (2, 2)])
 def test_a_batch_of_any_size_finds_the_same_rows(spark, monkeypatch, named, held):
