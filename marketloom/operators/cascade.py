@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.integrity import REFERENCES
-from marketloom.sources.files import write_parquet
+from marketloom.sources.files import complete_parquet
 from marketloom.sources.schemas import SHOP_TABLES
 from marketloom.sources.tables import Shop
 from marketloom.workspace import materialize, run_together
@@ -67,8 +67,8 @@ def _store(rows: DataFrame, table: str, parents: dict[str, DataFrame], folder: s
     is_kept = F.col("outcome") == "kept"
     kept, removed = run_together(
         rows.sparkSession,
-        lambda: write_parquet(judged.where(is_kept).drop(*VERDICT), folder, f"{table}.parquet"),
-        lambda: write_parquet(judged.where(~is_kept), f"{folder}/quarantine", table),
+        lambda: complete_parquet(judged.where(is_kept).drop(*VERDICT), folder, f"{table}.parquet"),
+        lambda: complete_parquet(judged.where(~is_kept), f"{folder}/quarantine", table),
     )
     marked = kept.selectExpr("id", f"struct({_KEPT}) as verdict").select("id", "verdict.*")
     return marked.union(removed.select("id", *VERDICT))

@@ -22,7 +22,7 @@ from marketloom.operators.orders.monthly_table import MonthlySalesTable
 from marketloom.operators.orders.reconciliation import Reconciliation
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.plans.defaults import BACKFILL_TIME, REPAIR_TIME, RUN_TIME
-from marketloom.sources.files import write_parquet
+from marketloom.sources.files import add_run, write_parquet
 from marketloom.sources.layout import open_shop
 from marketloom.sources.stored_shop import StoredShop, current_shop
 from marketloom.sources.tables import Shop, read_shop, read_table
@@ -86,8 +86,8 @@ def order_service_job(
     """Keep synced and newly accepted orders in one document table, and answer all reads from it.
 
     The first run in a folder syncs the shop's orders, and every run merges the requests. It then
-    writes ``search_hits``, ``lookups``, ``order_kpis`` and ``order_facets``. A lookup without a
-    document falls back to the merged orders. Returns the documents with their ``request_id``.
+    adds a run to ``search_hits``, ``lookups``, ``order_kpis`` and ``order_facets``. A lookup
+    without a document falls back to the merged orders. Returns the documents with ``request_id``.
     """
     shop = current_shop(spark, data_dir, shop_dir)
     folder = output_folder(spark, out_dir, "order-service")
@@ -105,7 +105,7 @@ def order_service_job(
     }
 
     def write(name: str) -> None:
-        write_parquet(answers[name](), folder, name)
+        add_run(answers[name](), folder, name)
 
     run_together(spark, *(partial(write, name) for name in answers))
     return book.documents.read_with_requests()
@@ -126,7 +126,7 @@ def order_reconciliation_job(
     folder = output_folder(spark, out_dir, "order-reconciliation")
     shop = StoredShop(spark, folder).over(current_shop(spark, data_dir, shop_dir))
     reconciliation = Reconciliation(DocumentTable(spark, folder), shop, synced_at)
-    findings = write_parquet(reconciliation.findings(), folder, "findings")
+    findings = add_run(reconciliation.findings(), folder, "findings")
     reconciliation.repair()
     return findings
 

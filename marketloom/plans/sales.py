@@ -18,7 +18,7 @@ from marketloom.operators.sales import REPORTING_START
 from marketloom.operators.sales_views import VIEWS, SavedViews, over_tables, typed_rows
 from marketloom.plans.defaults import RUN_TIME
 from marketloom.session import configure
-from marketloom.sources.files import qualified, write_parquet
+from marketloom.sources.files import add_run, qualified, write_parquet
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.layout import open_shop, table_paths, write_layouts
 from marketloom.sources.stored_shop import CATALOG_TABLES
@@ -170,7 +170,7 @@ def shop_optimization_job(
             "avg_price",
         ),
     )
-    return write_parquet(reports.withColumnRenamed("section", "report"), folder, "standard_reports")
+    return add_run(reports.withColumnRenamed("section", "report"), folder, "standard_reports")
 
 
 def stored_views_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

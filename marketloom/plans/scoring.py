@@ -22,7 +22,7 @@ from marketloom.operators.segments.labels import current_labels
 from marketloom.operators.segments.model import SegmentModel
 from marketloom.plans.defaults import AS_OF, FIT_AS_OF
 from marketloom.plans.embeddings import default_encoder
-from marketloom.sources.files import write_parquet
+from marketloom.sources.files import add_run
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.session_table import open_sessions
 from marketloom.sources.tables import read_table
@@ -76,7 +76,7 @@ def segment_scoring_job(
 ) -> DataFrame:
     """Give the recent users the nearest segment of a stored model, reading no labels.
 
-    Replaces ``scored_users`` and writes their ``segment_drift``. Without a ``model_dir``,
+    Replaces ``scored_users`` and adds a run to ``segment_drift``. Without a ``model_dir``,
     ``segment_fit_job`` first fits a model into ``out_dir`` with its own default window.
     """
     folder = output_folder(spark, out_dir, "segment-scores")
@@ -87,7 +87,7 @@ def segment_scoring_job(
     features, queries = _window(spark, data_dir, layout_dir, as_of, days_back)
     table = KeyedTable(spark, f"{folder}/scored_users", SCORED_USER, ["user_id"])
     table.replace(model.score(features, model.embed(queries, encoder)))
-    write_parquet(model.drift(table.read()), folder, "segment_drift")
+    add_run(model.drift(table.read()), folder, "segment_drift")
     return table.read()
 
 

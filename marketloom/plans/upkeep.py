@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import month_label
 from marketloom.operators import cascade, integrity, table_statistics
 from marketloom.sources import layout, loader
-from marketloom.sources.files import qualified, write_parquet
+from marketloom.sources.files import add_run, qualified
 from marketloom.sources.session_table import SessionTable
 from marketloom.sources.stored_shop import StoredShop
 from marketloom.sources.tables import read_shop, read_table
@@ -65,13 +65,14 @@ def shop_cascade_cleanup_job(
     """Write shop tables in which every reference holds, and quarantine the rows that must go.
 
     ``out_dir`` can then serve as the ``data_dir`` of other shop jobs, and ``cleanup_summary`` in it
-    counts the rows. Returns what became of each row.
+    counts the rows. A rerun completes the folder; other input needs a new one. Returns what became
+    of each row.
     """
     folder = output_folder(spark, out_dir, "clean-shop")
     if qualified(spark, folder) == qualified(spark, data_dir):
-        raise ValueError(f"The clean tables would replace those in {data_dir}; name another folder")
+        raise ValueError(f"The clean tables need another folder than {data_dir}")
     outcomes = cascade.clean_shop(spark, read_shop(spark, data_dir), folder)
-    write_parquet(cascade.cleanup_summary(outcomes), folder, "cleanup_summary")
+    add_run(cascade.cleanup_summary(outcomes), folder, "cleanup_summary")
     return outcomes
 
 

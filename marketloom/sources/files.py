@@ -1,7 +1,8 @@
 """Writing job outputs as Parquet, CSV and JSON, and listing files on any Hadoop file system.
 
-Writers put a named dataset into the caller's folder, replace an earlier dataset of that name
-and return what they stored. Nothing else in the folder is touched.
+Writers put a named dataset into the caller's folder and return what they stored. All but
+``add_run`` and ``complete_parquet`` replace an earlier dataset of that name. Nothing else in the
+folder is touched.
 """
 
 from __future__ import annotations
@@ -32,6 +33,35 @@ def write_parquet(frame: DataFrame, folder: str, name: str, *partition_by: str)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def add_run(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write Parquet into a dataset's next folder ``run=N``. The earlier runs stay as history."""
+    spark = frame.sparkSession
+    number = max(map(_run_number, list_paths(spark, f"{folder}/{name}", "run=*")), default=0) + 1
+    path = f"{folder}/{name}/run={number}"
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def read_last_run(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What the last finished ``add_run`` wrote."""
+    finished = list_paths(spark, f"{folder}/{name}", "run=*/_SUCCESS")
+    if not finished:
+        raise FileNotFoundError(f"No run has written {name} in {folder}")
+    return spark.read.parquet(f"{folder}/{name}/run={max(map(_run_number, finished))}")
+
+
+def complete_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Add to a dataset the rows of ``frame`` that it lacks, refusing one that has any others."""
+    spark, path, missing = frame.sparkSession, f"{folder}/{name}", frame
+    reader = spark.read.schema(frame.schema)
+    if list_paths(spark, folder, name):
+        if not reader.parquet(path).exceptAll(frame).isEmpty():
+            raise FileExistsError(f"{path} holds the rows of other input; use a new folder")
+        missing = frame.exceptAll(reader.parquet(path))
+    missing.write.mode("append").parquet(path)
+    return reader.parquet(path)
+
+
 def write_bucketed(
     frame: DataFrame,
     folder: str,
@@ -104,6 +134,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def _run_number(path: str) -> int:
+    return int(path.removesuffix("/_SUCCESS").rsplit("=", 1)[1])
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     file_system, glob = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
     return file_system.globStatus(glob) or []

@@ -1,12 +1,16 @@
 import pytest
 
 from marketloom.plans import upkeep
+from marketloom.sources.files import read_last_run
 from marketloom.sources.schemas import SHOP_TABLES
 from marketloom.sources.tables import read_table
+from tests.builders import write_tables
 from tests.comparison import assert_same_rows, rows_of
 
 
 def test_every_row_is_stored_once_and_the_kept_ones_are_a_sound_shop(spark, odd_dir, tmp_path):
+    half_written = read_table(spark, odd_dir, "stores").where("id < 3")
+    half_written.write.parquet(f"{tmp_path}/stores.parquet")
     for _ in range(2):
         outcomes = upkeep.shop_cascade_cleanup_job(spark, odd_dir, str(tmp_path))
     assert rows_of(outcomes.where("table_name = 'order_items' and outcome != 'kept'")) == [
@@ -23,12 +27,16 @@ def test_every_row_is_stored_once_and_the_kept_ones_are_a_sound_shop(spark, odd_
         removed = spark.read.parquet(f"{tmp_path}/quarantine/{name}").select(kept.columns)
         assert_same_rows(kept.union(removed), read_table(spark, odd_dir, name))
         counts.append((name, kept.count(), removed.count()))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/cleanup_summary")) == counts
+    assert rows_of(read_last_run(spark, tmp_path, "cleanup_summary")) == counts
     assert upkeep.integrity_violations(spark, str(tmp_path)).where("rule like 'unknown%'").isEmpty()
     again = upkeep.shop_cascade_cleanup_job(spark, str(tmp_path))
     assert_same_rows(again, outcomes.where("outcome = 'kept'"))
 
 
-def test_the_given_tables_are_never_replaced(spark, odd_dir):
+def test_neither_the_given_nor_any_other_tables_are_replaced(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="another folder"):
         upkeep.shop_cascade_cleanup_job(spark, odd_dir, f"file:{odd_dir}/")
+    other_dir = write_tables(tmp_path, countries=[(77, "Elsewhere", "2023-01-01")])
+    with pytest.raises(FileExistsError):
+        upkeep.shop_cascade_cleanup_job(spark, odd_dir, other_dir)
+    assert read_table(spark, other_dir, "countries").count() == 1

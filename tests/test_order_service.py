@@ -5,6 +5,7 @@ from marketloom.operators.orders.book import OrderBook
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.plans import orders, orders_sql
 from marketloom.plans.defaults import REPAIR_TIME, RUN_TIME
+from marketloom.sources.files import read_last_run
 from marketloom.streaming.orders_sql import SERVED_DOCUMENTS
 from tests.builders import failing_write, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -27,7 +28,7 @@ def assert_served(spark, data_dir, folder):
     synced = documents.where("request_id is null").select("synced_at").distinct()
     assert set(rows_of(synced)) <= {(RUN_TIME,)}
     for name, statement in ANSWERS.items():
-        assert_same_rows(spark.read.parquet(f"{folder}/{name}"), run_sql(data_dir, statement))
+        assert_same_rows(read_last_run(spark, folder, name), run_sql(data_dir, statement))
 
 
 def test_synced_and_accepted_orders_are_answered_together(spark, medium_dir, tmp_path):
@@ -91,6 +92,8 @@ def test_reconciliation_repairs_just_what_differs_even_after_a_stop(spark, odd_d
     for order_id, synced_at in rows_of(repaired.select("order_id", "synced_at")):
         assert synced_at == (REPAIR_TIME if order_id in (1, 11, 12, 13) else RUN_TIME)
     assert orders.order_reconciliation_job(spark, data_dir, folder).isEmpty()
+    history = spark.read.parquet(f"{folder}/findings").groupBy("run").count()
+    assert rows_of(history) == [(1, 5), (2, 5)]
 
 
 def test_reconciliation_goes_by_the_orders_that_intake_stored(spark, odd_dir, tmp_path):
