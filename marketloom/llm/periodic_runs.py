@@ -6,9 +6,9 @@ earlier occurrences say which diagonals match; only those are active and have a
 an active diagonal ends with enough matches, its run is emitted at once.
 
 Two exact shortcuts keep the table sparse. An occurrence is looked at only if the words before it
-agree too, as many as the shortest run needs. And the occurrences that merely carry on a diagonal
-are added to its length together, so a word repeated a million times costs a million steps and not
-the square of that.
+agree too, as many as the shortest run needs; lags of over a thousand words need thousands, and get
+a pass of their own. And the occurrences that merely carry on a diagonal are added to its length
+together, so a word repeated a million times costs a million steps and not the square of that.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.hashing import scramble
-from marketloom.llm.arrays import offsets, ranges, run_bounds, spans, word_lists
+from marketloom.llm.arrays import offsets, ranges, spans, word_lists
 from marketloom.llm.corpus import private_name, utf8
 
 _RUN_FIELDS = ("start", "length", "period")
 _FOUND = "runs array<struct<start: long, length: long, period: long>>, collapsed binary"
 
+# Each pass over the words takes lags up to this many times as long as the pass before.
+_LAG_GROWTH = 1024
+
 
 @dataclass(frozen=True)
 class PeriodicRuns:
@@ -72,12 +75,23 @@ class PeriodicRuns:
 
     def scan(self, words: np.ndarray, per_text: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of start, length and period, as the runs end, for texts laid one after another."""
-        context = self._fewest_matches()
-        seen = _Occurrences(words, per_text, context, self.min_repeats)
+        lags, long_runs = range(1, _LAG_GROWTH + 1), set()
+        phrases = _Phrases(words, per_text, self._fewest_matches(lags.start))
+        while len(phrases.places):
+            for runs in self._follow_diagonals(_Occurrences(phrases, lags, self.min_repeats)):
+                if lags.start > 1:
+                    runs = runs[[tuple(span) not in long_runs for span in runs[:, :2].tolist()]]
+                long_runs.update(map(tuple, runs[runs[:, 1] > lags.stop, :2].tolist()))
+                yield runs
+            lags = range(lags.stop, lags.stop * _LAG_GROWTH)
+            phrases.lengthen(self._fewest_matches(lags.start), self.min_repeats * lags.start)
+
+    def _follow_diagonals(self, seen: _Occurrences) -> Iterator[np.ndarray]:
+        context, text_start = seen.phrases.length, seen.phrases.text_start
         diagonals = lengths = np.empty(0, np.int64)
-        read, stride = 0, len(words) + 1
+        read, stride = 0, len(text_start) + 1
         for step in spans(seen.opening.counts + seen.ending.counts, self.step_matches):
-            before, read = read, seen.places[step.stop - 1] + 1
+            before, read = read, seen.phrases.places[step.stop - 1] + 1
             opened, opened_at = seen.matches(seen.opening, step)
             diagonals = np.append(diagonals, opened)
             lengths = np.append(lengths + (read - before), context + (read - 1 - opened_at))
@@ -88,12 +102,12 @@ class PeriodicRuns:
             order = np.argsort(openings)
             closed = order[np.searchsorted(openings[order], ended * stride + ended_at, "right") - 1]
             matches = lengths[closed] - (read - 1 - ended_at)
-            yield self._long_enough(ended - seen.text_start[ended_at], matches, ended_at + 1)
+            yield self._long_enough(ended - text_start[ended_at], matches, ended_at + 1)
             diagonals, lengths = np.delete(diagonals, closed), np.delete(lengths, closed)
 
-    def _fewest_matches(self) -> int:
-        lags = np.arange(1, max(self.min_words, 1) + 1)
-        return int((np.maximum(self.min_words, self.min_repeats * lags) - lags).min())
+    def _fewest_matches(self, shortest_lag: int) -> int:
+        lags = range(shortest_lag, shortest_lag + self.min_words + 1)
+        return min(max(self.min_words, self.min_repeats * lag) - lag for lag in lags)
 
     def _long_enough(self, lags: np.ndarray, matches: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The runs among ended diagonals. Multiples of a period span the same words, and go."""
@@ -126,71 +140,94 @@ def longest_run(runs: Column | str = "runs") -> Column:
     return F.get(runs, (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
 
 
-class _Occurrences:
-    """The ``places`` of the words that recur in their text with the same words before them.
+class _Phrases:
+    """The ``places`` that end a phrase of ``length`` words which may recur in its text.
 
-    A diagonal opens between two such places if the words before those differ, and ends there if
-    the words after them do.
+    Two of them have the same entry in ``numbers`` exactly if text and phrase are the same.
     """
 
-    def __init__(self, words: np.ndarray, per_text: np.ndarray, context: int, repeats: int) -> None:
-        self.text_start = np.repeat(offsets(per_text)[:-1], per_text)
-        self.places, phrases = _recurring_phrases(words, self.text_start, context)
-        first, size = self.text_start[self.places], np.repeat(per_text, per_text)[self.places]
-        self._longest_lag = size // repeats
+    def __init__(self, words: np.ndarray, per_text: np.ndarray, length: int) -> None:
+        self.words, self.length = words, length
+        self.text_start, self.text_size = np.repeat([offsets(per_text)[:-1], per_text], per_text, 1)
+        hashes = self.text_start.astype(np.uint64)
+        for back in range(length):
+            hashes = scramble(hashes) + np.roll(words, back).astype(np.uint64)
+        places = np.flatnonzero(np.arange(len(words)) - self.text_start >= length - 1)
+        self.places = places[_repeated(hashes[places])]
+        self.numbers = self.text_start[self.places]
+        for back in range(length):
+            self.numbers = _numbered(self.numbers, words[self.places - back])
+
+    def lengthen(self, length: int, shortest_text: int) -> None:
+        """Go on to longer phrases, by doubling, in the texts that are long enough."""
+        self._keep(self.text_size[self.places] >= shortest_text)
+        while self.length < length and len(self.places):
+            back, by_place = min(self.length, length - self.length), np.full(len(self.words), -1)
+            by_place[self.places], earlier = self.numbers, self.places - back
+            self._keep((earlier >= self.text_start[self.places]) & (by_place[earlier] >= 0))
+            self.numbers = _numbered(self.numbers, by_place[self.places - back])
+            self._keep(_repeated(self.numbers))
+            self.length += back
+
+    def neighbours(self, offset: int) -> np.ndarray:
+        """The word at ``offset`` from each place, counted from 1. Outside the text it is 0."""
+        within = self.places + offset - self.text_start[self.places]
+        inside = (within >= 0) & (within < self.text_size[self.places])
+        return np.where(inside, self.words.take(self.places + offset, mode="clip") + 1, 0)
+
+    def _keep(self, wanted: np.ndarray) -> None:
+        self.places, self.numbers = self.places[wanted], self.numbers[wanted]
 
-        def word_at(places: np.ndarray) -> np.ndarray:
-            inside = (places >= first) & (places < first + size)
-            return np.where(inside, words.take(places, mode="clip") + 1, 0)
 
-        self.opening = _Unlike(phrases, word_at(self.places - context))
-        self.ending = _Unlike(phrases, word_at(self.places + 1))
+class _Occurrences:
+    """The earlier occurrences of ``phrases``, at some ``lags``, with which a diagonal changes.
+
+    It opens between two occurrences if the words before them differ, and ends there if the words
+    after them do.
+    """
+
+    def __init__(self, phrases: _Phrases, lags: range, repeats: int) -> None:
+        self.phrases, self._shortest_lag = phrases, lags.start
+        self._longest_lag = np.minimum(phrases.text_size[phrases.places] // repeats, lags[-1])
+        # An occurrence that is near enough lies in the same window of words, or in the one before.
+        windows = phrases.places // lags[-1]
+        own, previous = _numbered(phrases.numbers, windows + [[1], [0]])
+        self.opening = _Unlike(own, previous, phrases.neighbours(-phrases.length))
+        self.ending = _Unlike(own, previous, phrases.neighbours(1))
 
     def matches(self, kind: _Unlike, step: slice) -> tuple[np.ndarray, np.ndarray]:
         """Diagonal and place of each match of one ``kind`` between ``step`` and earlier words.
 
         A diagonal is its lag plus the start of its text, so no two texts share one.
         """
-        own, other = kind.pairs(step)
-        lags = self.places[own] - self.places[other]
-        possible = (lags > 0) & (lags <= self._longest_lag[own])
-        places = self.places[own[possible]]
-        return self.text_start[places] + lags[possible], places
+        (own, other), places = kind.pairs(step), self.phrases.places
+        lags = places[own] - places[other]
+        possible = (lags >= self._shortest_lag) & (lags <= self._longest_lag[own])
+        at = places[own[possible]]
+        return self.phrases.text_start[at] + lags[possible], at
 
 
 class _Unlike:
-    """For each occurrence, those of the same phrase that have a different neighbour."""
-
-    def __init__(self, phrases: np.ndarray, neighbours: np.ndarray) -> None:
-        both = (phrases << 32) + neighbours
-        self._order = np.argsort(both)
-        (low, high), (own_low, own_high) = self._extents(phrases), self._extents(both)
-        self._starts = np.column_stack([low, own_high])
-        self._lengths = np.column_stack([own_low - low, high - own_high])
+    """For each occurrence, those of its ``own`` or ``previous`` group with another neighbour."""
+
+    def __init__(self, own: np.ndarray, previous: np.ndarray, neighbours: np.ndarray) -> None:
+        keys, groups = (own << 32) + neighbours, np.column_stack([own, previous]) << 32
+        self._order, alike = np.argsort(keys), groups + neighbours[:, None]
+        first_from = keys[self._order].searchsorted
+        self._starts = first_from(np.hstack([groups, alike + 1]))
+        self._lengths = first_from(np.hstack([alike, groups + (1 << 32)])) - self._starts
         self.counts = self._lengths.sum(axis=1)
 
     def pairs(self, step: slice) -> tuple[np.ndarray, np.ndarray]:
         others = self._order[ranges(self._starts[step].ravel(), self._lengths[step].ravel())]
         return np.repeat(np.arange(step.start, step.stop), self.counts[step]), others
 
-    def _extents(self, keys: np.ndarray) -> np.ndarray:
-        """Where the entries with each one's key begin and end in the sorted order."""
-        bounds = run_bounds(keys[self._order])
-        extents = np.empty((2, len(keys)), np.int64)
-        extents[:, self._order] = np.repeat([bounds[:-1], bounds[1:]], np.diff(bounds), axis=1)
-        return extents
-
-
-def _recurring_phrases(
-    words: np.ndarray, text_start: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The last places of phrases that may recur in their text, and an exact number for each."""
-    places = np.flatnonzero(np.arange(len(words)) - text_start >= length - 1)
-    hashes = text_start.astype(np.uint64)
-    for back in range(length):
-        hashes = scramble(hashes) + np.roll(words, back).astype(np.uint64)
-    places = places[pd.Series(hashes[places]).duplicated(keep=False).to_numpy()]
-    phrases = text_start[places]
-    for back in range(length):
-        phrases = pd.factorize((phrases << 32) + words[places - back])[0]
-    return places, phrases
+
+def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A small number for each distinct pair."""
+    pairs = (first << 32) + second
+    return pd.factorize(pairs.ravel())[0].reshape(pairs.shape)
+
+
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    return pd.Series(keys).duplicated(keep=False).to_numpy()

@@ -1,11 +1,12 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketloom.llm import queries
+from marketloom.llm import periodic_runs, queries
 from marketloom.llm.periodic_runs import PeriodicRuns
 from tests.comparison import physical_plan, rows_of
 from tests.llm.by_definition import collapsed, run_summary, runs_of, words_of
@@ -33,7 +34,9 @@ def test_nested_loops_match_the_definition(texts, min_words, min_repeats, step_m
         expected += [(at + offset, *rest) for at, *rest in runs_of(text, min_words, min_repeats)]
         offset += len(text)
     finder = PeriodicRuns(min_words, min_repeats, step_matches=step_matches)
-    assert sorted(scanned(finder, *texts)) == sorted(expected)
+    for growth in (2, 1024):
+        with patch.object(periodic_runs, "_LAG_GROWTH", growth):
+            assert sorted(scanned(finder, *texts)) == sorted(expected)
 
 
 def test_a_run_is_emitted_before_later_words_are_matched():
@@ -49,6 +52,14 @@ def test_a_million_equal_words_are_not_compared_in_pairs():
     assert sorted(found) == sorted([*inner, (0, 1_000_000, 250_000)])
 
 
+def test_the_steps_for_a_text_of_two_words_grow_with_its_length_and_not_its_square():
+    words = np.random.default_rng(0).integers(0, 2, 100_000, np.int32)
+    finder = PeriodicRuns(step_matches=100_000)
+    short, long = (len(list(finder.scan(words[:n], np.array([n])))) for n in (10_000, 100_000))
+    assert long <= 12 * short
+    assert sorted(scanned(finder, words[:10_000])) == sorted(runs_of(words[:10_000]))
+
+
 def test_overlapping_runs_collapse_and_tie_by_start(spark):
     draw = random.Random(5)
     texts = ["a b " * 4 + "b " * 7 + "x " + "c " * 8, "A a " * 4, "go " * 5, "1 2 3 " * 3 + "1 2"]
