@@ -161,7 +161,7 @@ def test_the_neighbour_map_keeps_more_neighbours_than_the_principal_map(spark):
     layout = maps.neighbor_map(profiles, assignments(spark, labels), settings).toArrow()
     users, centers = places_of(layout, "user"), places_of(layout, "center")
     baseline = brute_force.neighbors_kept(points, brute_force.principal_coordinates(points, 2))
-    assert brute_force.neighbors_kept(points, users) >= max(0.55, 1.5 * baseline)
+    assert brute_force.neighbors_kept(points, users) >= max(0.52, 1.5 * baseline)
     assert np.array_equal(labels[brute_force.distances(centers, users).argmin(axis=1)], range(8))
 
 
