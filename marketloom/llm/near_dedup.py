@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,8 @@ class NearDuplicates:
     Every link is verified exactly. A signature of up to ``slots`` is cut into bands such that a
     pair right at the threshold is overlooked with a probability of at most ``max_miss``. The
     defaults give 32 bands of 6, which overlook a pair at 0.9 less than once in ten billion.
-    ``block_nodes`` and ``block_bytes`` size the work of a task, and a bucket with more than
-    ``crowd`` nodes outside its largest family is filtered first. None of the three changes a class.
+    ``block_nodes`` and ``block_bytes`` size the work of a task, and more than ``crowd`` nodes
+    outside a bucket's largest family can make it crowded. None of the three changes a class.
     """
 
     threshold: float = 0.8
@@ -96,13 +97,13 @@ class NearDuplicates:
         """
         members, links = self._classified(docs)
         ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-        names = stored(members.groupBy("node").agg(F.min("doc_id").alias("copy_of")))
-        counted = names.join(ends.groupBy("node").count(), "node", "left")
+        counted = members.join(stored(ends.groupBy("node").count()), "node", "left")
+        names = members.where("row_no = node").select("node", "copy_of")
         for end in "ab":
-            named = links.join(names.toDF(end, "copy_of"), end)
-            links = named.withColumn(end, F.col("copy_of")).select(links.columns)
-        figures = "copy_of", F.coalesce("count", F.lit(0)).alias("n_links")
-        return lookup_join(members, counted, "node").select(*_CLASS, *figures), links
+            named = links.join(names.toDF(end, "name"), end)
+            links = named.withColumn(end, F.col("name")).select(links.columns)
+        n_links = F.coalesce("count", F.lit(0)).alias("n_links")
+        return counted.select(*_CLASS, "copy_of", n_links), links
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The rows that ``classes`` keeps, with all their columns."""
@@ -115,7 +116,8 @@ class NearDuplicates:
         texts = docs.select(*_identity(), utf8().alias("text"))
         sketched = texts.mapInArrow(self._sketch, _SKETCH)
         rows = stored(sketched.withColumn("row_no", F.monotonically_increasing_id()))
-        nodes = stored(rows.groupBy("bag").agg(F.min("row_no").alias("node")))
+        named = F.min("row_no").alias("node"), F.min("doc_id").alias("copy_of")
+        nodes = stored(rows.groupBy("bag").agg(*named))
         sketches = rows.withColumnRenamed("row_no", "node").join(nodes, "node", "semi")
         entries = _shared_buckets(sketches)
         profiles = _with_texts(sketches.join(entries.select("node").distinct(), "node"), texts)
@@ -123,7 +125,7 @@ class NearDuplicates:
         central = stored(self._central_links(entries, profiles))
         families = stored(connected_components(central))
         entries = stored(_labelled(entries, "node", families, "family"))
-        remaining = stored(self._remaining_links(self._thinned(entries, profiles), profiles))
+        remaining = stored(self._remaining_links(self._pools(entries, profiles), profiles))
         bridges = _labelled(_labelled(remaining, "a", families, "from"), "b", families, "to")
         merged = stored(connected_components(bridges.select("from", "to").toDF("a", "b")))
 
@@ -181,60 +183,63 @@ class NearDuplicates:
         with_both = with_own.join(profiles.selectExpr("node as a", "text as central_text"), "a")
         return with_both.mapInArrow(verify, _LINK)
 
-    def _thinned(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The entries of buckets with several families, each in a ``bucket`` of its own band.
+    def _pools(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The nodes of each ``pool`` to search, with the bands that they ``entered_by``.
 
-        A crowded bucket is split by neighbourhood, and loses the nodes that have none.
+        Buckets with several families and the same least node mostly hold the same nodes, and make
+        one pool. Crowded ones are split by neighbourhood, and lose the nodes that have none. That
+        is no gain if one family holds most of a bucket and the rest fits a block.
         """
-        parts = entries.groupBy("band", "family").count()
-        outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
-        buckets = stored(parts.groupBy("band").agg(outsiders).where("outsiders > 0"))
-        is_crowded = F.col("outsiders") > self.crowd
-        roomy = entries.join(buckets.where(~is_crowded), "band", "semi")
-        thinned = roomy.withColumn("bucket", F.col("band"))
+        parts = entries.groupBy("band", "family").agg(F.expr("count(*) n"), F.expr("min(node) low"))
+        figures = "sum(n) - max(n) as outsiders", "max(n) as largest", "min(low) as pool"
+        buckets = stored(parts.groupBy("band").agg(*map(F.expr, figures)).where("outsiders > 0"))
+        room = F.greatest(F.lit(self.crowd), F.least("largest", F.lit(self.block_nodes)))
+        is_crowded = F.col("outsiders") > room
+        pooled = entries.join(buckets.where(~is_crowded), "band")
         if not buckets.where(is_crowded).isEmpty():
-            crowded = entries.join(buckets.where(is_crowded), "band", "semi")
-            texts = profiles.join(stored(crowded.select("node", "family").distinct()), "node")
+            crowded = entries.join(buckets.where(is_crowded), "band")
+            part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / self.block_nodes))
+            in_largest = F.xxhash64(F.max(F.struct("size", "band", part))).alias("block")
+            texts = crowded.groupBy("node", "family").agg(in_largest).join(profiles, "node")
             options = self.threshold - 2 * _ROUNDING, self.shingle_words, self.block_bytes
-            near = crowded.join(neighbourhoods(texts, *options), "node")
-            split = near.withColumn("bucket", F.xxhash64("band", "neighbourhood"))
-            thinned = thinned.union(split.select(thinned.columns))
-        return stored(thinned)
+            near = crowded.join(stored(neighbourhoods(texts, *options)), "node")
+            split = near.withColumn("pool", F.xxhash64("pool", "neighbourhood"))
+            pooled = pooled.union(split.select(pooled.columns))
+        bands = F.collect_list("band").alias("entered_by")
+        return stored(pooled.groupBy("pool", "node", "family").agg(bands))
 
-    def _remaining_links(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
-        """Links between the families that share a bucket.
+    def _remaining_links(self, members: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Links between the families that share a pool.
 
-        A bucket's largest family and the rest of it are each cut into blocks. Every block of the
-        rest makes a tile with every later block, so the largest family never meets itself.
+        A pool's largest family and the rest of it are each cut into blocks. Every block of the rest
+        makes a tile with every later block, so the largest family never meets itself.
         """
-        sized = entries.join(profiles.select("node", "bytes"), "node")
+        sized = members.join(profiles.select("node", "bytes"), "node")
         load = F.sum(F.greatest(F.lit(1 / self.block_nodes), F.col("bytes") / self.block_bytes))
-        lowest = F.min("node").alias("node")
-        parts = sized.groupBy("bucket", "family").agg(load.alias("load"), lowest)
+        parts = sized.groupBy("pool", "family").agg(load.alias("load"))
         largest = F.max(F.struct("load", "family"))
-        buckets = parts.groupBy("bucket").agg(
+        blocks = parts.groupBy("pool").agg(
             F.count("*").alias("families"),
-            F.min("node").alias("anchor"),
             largest["family"].alias("main"),
             F.ceil(largest["load"]).alias("inner"),
             F.ceil(F.sum("load") - largest["load"]).alias("outer"),
             F.sum("load").alias("load"),
         )
-        mixed = stored(buckets.where("families > 1"))
-        placed = entries.join(mixed, "bucket").selectExpr(
+        pools = stored(blocks.where("families > 1"))
+        placed = members.join(pools, "pool").selectExpr(
             "*",
             "if(family = main, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
             " as own",
             "explode(sequence(0, if(family = main, outer, outer + inner) - 1)) as other",
         )
-        # Most tiles are tiny, so they are handed out in bundles of about one block. Buckets with
-        # the same least node have many nodes in common, whose texts a bundle gets only once.
-        work = mixed.agg(F.sum(F.col("load") * F.col("outer"))).first()[0] or 0
-        bundles = max(math.ceil(work), shuffle_partitions(entries.sparkSession))
-        blocks = F.least("own", "other"), F.greatest("own", "other")
-        bundle = F.pmod(F.xxhash64("anchor", *blocks), F.lit(bundles)).cast("int").alias("bundle")
-        tiles = F.collect_list(F.struct("band", F.xxhash64("bucket", *blocks))).alias("tiles")
-        tiled = placed.where("own != other").groupBy(bundle, "node", "family").agg(tiles)
+        # Most tiles are tiny, so they are handed out in bundles of about one block.
+        work = pools.agg(F.sum(F.col("load") * F.col("outer"))).first()[0] or 0
+        bundles = max(math.ceil(work), shuffle_partitions(members.sparkSession))
+        tile = F.xxhash64("pool", F.least("own", "other"), F.greatest("own", "other"))
+        bundle = F.pmod(tile, F.lit(bundles)).cast("int").alias("bundle")
+        tiled = placed.where("own != other").select(
+            "node", "family", "entered_by", tile.alias("tile"), bundle
+        )
         loaded = tiled.join(profiles, "node").repartitionById(bundles, "bundle")
         return loaded.groupBy("bundle").applyInArrow(lambda rows: self._search_bundle(rows), _LINK)
 
@@ -242,18 +247,20 @@ class NearDuplicates:
         bags = ShingleBags.of(rows["text"].combine_chunks(), self.shingle_words)
         marks = np.frombuffer(b"".join(values(rows["marks"])), np.uint8).reshape(len(rows), -1)
         bands = values(rows["bands"].combine_chunks().flatten()).reshape(len(rows), -1)
-        tiles = rows["tiles"].combine_chunks()
-        row_of = values(tiles.value_parent_indices())
-        band_of, tile_of = map(values, tiles.flatten().flatten())
-        node, label, links = values(rows["node"]), values(rows["family"]).copy(), []
-        for _, entries in groups(tile_of):
-            tile, band = row_of[entries], band_of[entries[0]]
-            for position, row in enumerate(tile[1:], 1):
+        node, entered_by = values(rows["node"]), values(rows["entered_by"])
+        label, links = values(rows["family"]).copy(), []
+        for _, tile in groups(values(rows["tile"])):
+            # With the largest family first, only the others have anyone to look back at.
+            _, family, sizes = np.unique(label[tile], return_inverse=True, return_counts=True)
+            tile = tile[np.lexsort([family, -sizes[family]])]
+            for position, row in islice(enumerate(tile), sizes.max(), None):
                 others = tile[:position][label[tile[:position]] != label[row]]
                 agreeing = (marks[others] == marks[row]).sum(axis=1)
                 others = others[agreeing >= self._least_agreement()]
                 # A pair that shares several buckets is looked at only in the first of them.
-                others = others[bands[row, (bands[others] == bands[row]).argmax(axis=1)] == band]
+                shared = bands[others] == bands[row]
+                first_is_here = np.isin(bands[row], entered_by[row])[shared.argmax(axis=1)]
+                others = others[shared.any(axis=1) & first_is_here]
                 if not len(others):
                     continue
                 for other in others[bags.ceilings(row, others) >= self.threshold - _ROUNDING]:

@@ -5,55 +5,89 @@ near copies. Put each text's shingles in order from the rarest. If the first one
 share leaves them the shares p and q of their weights, their probability Jaccard is at most
 1 / (1 / p + 1 / q - 1). This is the positional prefix filter (Xiao et al., 2008) with weights, and
 it rules out no pair that reaches the threshold.
+
+Texts come in blocks of alike ones, and a shingle is one row per block with its postings there. The
+shingles of a template are thus no hot keys, however many pages it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import text_blocks, values
+from marketloom.llm.arrays import offsets, run_bounds, text_blocks, values
 from marketloom.llm.probminhash import ShingleBags
 from marketloom.llm.scratch import stored
 from marketloom.operators.clustering.components import connected_components
 
+_POSTINGS = "block long, shingle long, postings array<struct<node long, family long, share double>>"
+_PREFIXES = "block long, shingle long, postings array<struct<slack double, node long, family long>>"
+
 
 def neighbourhoods(
     texts: DataFrame, threshold: float, shingle_words: int, block_bytes: int
 ) -> DataFrame:
-    """For rows of ``node``, ``family`` and ``text``: ``node`` and ``neighbourhood``.
+    """For rows of ``block``, ``node``, ``family`` and ``text``: ``node`` and ``neighbourhood``.
 
     Two nodes of different families that reach ``threshold`` are in the same neighbourhood. A node
-    that can reach it with no other family is left out.
+    that can reach it with no other family is left out. The blocks change neither.
     """
+    # Two texts can reach the threshold only if their slacks add up to no more than this.
+    allowance = 1 / threshold - 1
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            bags = ShingleBags.of(block["text"], shingle_words)
-            sizes = np.diff(bags.bounds)
-            columns = {name: values(block[name]).repeat(sizes) for name in ("node", "family")}
-            share = bags.weights / np.add.reduceat(bags.weights, bags.bounds[:-1]).repeat(sizes)
-            yield pa.record_batch({**columns, "shingle": bags.shingles.view("i8"), "share": share})
+    def invert(block: pa.Table) -> pa.Table:
+        parts = text_blocks(block.to_batches(), block_bytes)
+        return pa.concat_tables(_postings(part, shingle_words) for part in parts)
 
-    shingles = texts.mapInArrow(list_shingles, "node long, family long, shingle long, share double")
-    across_families = (F.min("family") != F.max("family")).alias("across")
-    counted = shingles.groupBy("shingle").agg(F.count("*").alias("nodes"), across_families)
-    shared = shingles.join(stored(counted.where("across").drop("across")), "shingle")
+    blocks = texts.select("block", "node", "family", "text").groupBy("block")
+    shingles = stored(blocks.applyInArrow(invert, _POSTINGS))
+    across = F.min(F.array_min("postings.family")) != F.max(F.array_max("postings.family"))
+    counted = shingles.groupBy("shingle").agg(F.when(across, F.sum(F.size("postings"))).alias("n"))
+    shared = shingles.join(stored(counted.dropna()), "shingle").groupBy("block")
+    prefixes = stored(shared.applyInArrow(lambda block: _prefixes(block, allowance), _PREFIXES))
 
-    # Two texts can reach the threshold only if their slacks add up to no more than this.
-    allowance = 1 / threshold - 1
-    from_commonest = Window.partitionBy("node").orderBy(F.desc("nodes"), "shingle")
-    slack = 1 / F.sum("share").over(from_commonest) - 1
-    prefixes = shared.select("node", "family", "shingle", slack.alias("slack"))
-    prefixes = stored(prefixes.where(F.col("slack") <= allowance))
-    least = stored(prefixes.groupBy("shingle").agg(F.min("slack").alias("least")))
-    possible = prefixes.join(least, "shingle").where(F.col("slack") + F.col("least") <= allowance)
-
-    hubs = possible.groupBy("shingle").agg(F.min("node").alias("hub"), across_families)
-    spokes = possible.join(stored(hubs.where("across")), "shingle").where("node != hub")
-    edges = spokes.select("node", "hub").distinct().toDF("a", "b")
-    return connected_components(edges).toDF("node", "neighbourhood")
+    # Whoever can reach the threshold through a shingle can do so with its text of least slack.
+    hubs = stored(prefixes.groupBy("shingle").agg(F.min(F.array_min("postings")).alias("hub")))
+    possible = F.filter("postings", lambda text: text["slack"] + F.col("hub.slack") <= allowance)
+    spokes = F.flatten(F.collect_set(F.transform(possible, lambda text: text.dropFields("slack"))))
+    by_hub = prefixes.join(hubs, "shingle").groupBy("block", F.col("hub.family").alias("b"))
+    merged = by_hub.agg(F.array_distinct(spokes).alias("spokes"))
+    bridges = stored(merged.select("b", F.inline("spokes")).withColumnRenamed("family", "a"))
+    of_families = connected_components(bridges).toDF("a", "neighbourhood")
+    return bridges.join(of_families, "a").select("node", "neighbourhood").distinct()
+
+
+def _postings(texts: pa.RecordBatch, shingle_words: int) -> pa.Table:
+    bags = ShingleBags.of(texts["text"], shingle_words)
+    text = np.arange(len(bags)).repeat(np.diff(bags.bounds))
+    share = bags.weights / np.bincount(text, bags.weights)[text]
+    order = np.argsort(bags.shingles)
+    bounds = run_bounds(bags.shingles[order])
+    fields = [texts["node"].take(text[order]), texts["family"].take(text[order]), share[order]]
+    postings = pa.StructArray.from_arrays(fields, ["node", "family", "share"])
+    columns = {
+        "block": pa.repeat(texts["block"][0], len(bounds) - 1),
+        "shingle": bags.shingles[order[bounds[:-1]]].view(np.int64),
+        "postings": pa.ListArray.from_arrays(bounds, postings),
+    }
+    return pa.table(columns)
+
+
+def _prefixes(shared: pa.Table, allowance: float) -> pa.Table:
+    """The postings whose slack is within ``allowance``, given the ``n`` texts of each shingle.
+
+    If a shingle and all commoner ones carry the share p of a text, its slack there is 1 / p - 1.
+    """
+    shared = shared.sort_by([("n", "descending"), ("shingle", "ascending")])
+    lists = shared["postings"].combine_chunks()
+    node, family, share = map(values, lists.flatten().flatten())
+    slack = 1 / pd.Series(share).groupby(node).cumsum().to_numpy() - 1
+    within = slack <= allowance
+    postings = pa.StructArray.from_arrays([slack, node, family], ["slack", "node", "family"])
+    bounds = offsets(within)[values(lists.offsets)]
+    kept = pa.ListArray.from_arrays(bounds, postings.filter(within))
+    rows = shared.select(["block", "shingle"]).append_column("postings", kept)
+    return rows.filter(np.diff(bounds) > 0)
