@@ -65,9 +65,10 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(keys, return_inverse=True)
     # Keys that leave room for their position sort with it, several times faster than by argsort.
     tagged = np.sort((keys << shift) | np.arange(len(keys)))
-    bounds, places = run_bounds(tagged >> shift), np.empty_like(keys)
-    places[tagged & ((1 << shift) - 1)] = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
-    return tagged[bounds[:-1]] >> shift, places
+    ordered, is_new, places = tagged >> shift, np.ones(len(keys), bool), np.empty_like(keys)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[tagged & ((1 << shift) - 1)] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
 
 
 def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

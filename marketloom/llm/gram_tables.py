@@ -54,9 +54,10 @@ class Dealing:
     def spread(self, history_counts: np.ndarray) -> np.ndarray:
         return np.minimum(history_counts // self.part_tokens + 1, self.shards)
 
-    def shard(self, keys: Sequence[np.ndarray], history_counts: np.ndarray) -> np.ndarray:
-        part = ((keys[-1] * _GOLDEN >> 32) & 0xFFFFFFFF) * self.spread(history_counts) >> 32
-        return ((self.home(keys[:-1]) + part) % self.shards).astype(np.min_scalar_type(self.shards))
+    def shard(self, home: np.ndarray, spread: np.ndarray, last_word: np.ndarray) -> np.ndarray:
+        shard = home + (((last_word * _GOLDEN >> 32) & 0xFFFFFFFF) * spread >> 32)
+        shard[shard >= self.shards] -= self.shards
+        return shard.astype(np.min_scalar_type(self.shards))
 
 
 @dataclass(frozen=True)
@@ -149,11 +150,11 @@ def _count_shard(
 ) -> dict:
     width, shard = max(length, 2), received["shard"][0].as_py()
     rows, cuts = _unpack_all(values(received["payload"]), width + 3)
-    gram = distinct(sort_keys(rows[:width]))[1]
+    gram = distinct(sort_keys(rows[:width], spare_bits=rows.shape[1].bit_length()))[1]
     counts = np.bincount(gram, rows[width]).astype(np.int64)
     one_row = np.empty_like(counts)
     one_row[gram] = np.arange(len(gram))
-    rows = rows[:, one_row]
+    rows = rows.take(one_row, axis=1)
 
     bounds = run_bounds(sort_keys(rows[: width - 1]))
     histories, spread = rows[: width - 1, bounds[:-1]], rows[-1, bounds[:-1]]

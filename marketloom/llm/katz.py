@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import groups, values
+from marketloom.llm.arrays import distinct, groups, values
 from marketloom.llm.discounts import UNIT, Discounts
 from marketloom.llm.gram_tables import START, Dealing, GramTable, reply_columns
 from marketloom.llm.packets import PACKETS, pack, unpack
@@ -200,13 +200,16 @@ class _Block(TokenBlock):
     ) -> None:
         super().__init__(row)
         self._dealing, self._tokens, self._texts, self._replies = dealing, tokens, texts, replies
-        self._grams, self._known = [self.unigrams()], {}
+        self._grams, self._known, self._keys_of = [self.unigrams()], {}, {}
         if replies is not None:
             # With its words in the order of their ids, a block lists its n-grams in sorted order.
-            order = np.argsort(self.known(1)["word_id"], kind="stable")
-            self._known[1] = {name: column[order] for name, column in self._known[1].items()}
-            self.words, self.codes = self._known[1]["word_id"], np.argsort(order)[self.codes]
-            self._grams = [self.unigrams()]
+            by_code = self.known(1)
+            self.words, places = distinct(by_code["word_id"])
+            one_code = np.empty_like(self.words)
+            one_code[places] = np.arange(len(places))
+            self._known[1] = {name: column[one_code] for name, column in by_code.items()}
+            self.codes = places[self.codes]
+            self._grams, self._keys_of = [self.unigrams()], {}
 
     def grams(self, length: int) -> Grams:
         while len(self._grams) < length:
@@ -220,16 +223,13 @@ class _Block(TokenBlock):
             names = reply_columns(length) + ["freed", "covered"] * replies["backoffs"][0].as_py()
             payloads = values(replies.sort_by("shard")["payload"])
             answers = np.hstack([unpack(payload, len(names)) for payload in payloads])
-            shards = self._dealing.shard(self._keys(length), self.history_counts(length))
-            answers[:, np.argsort(shards, kind="stable")] = answers.copy()
+            answers[:, np.argsort(self._shards(length), kind="stable")] = answers.copy()
             self._known[length] = dict(zip(names, answers))
         return self._known[length]
 
     def history_counts(self, length: int) -> np.ndarray:
         """How often the history of each of ``grams`` was followed by a token in training."""
-        if length == 1:
-            return np.full(len(self.words), self._tokens)
-        return np.append(self._texts, self.known(length - 1)["count"])[self.grams(length).histories]
+        return self._counts_by_history(length)[self.grams(length).histories]
 
     def counts(self, length: int, shards: range) -> pa.Table:
         """The packets that ``GramTable.count`` takes."""
@@ -239,8 +239,7 @@ class _Block(TokenBlock):
         if length > 1:
             suffix = self.grams(length - 1).at_token
             suffix_counts[at_token] = self.known(length - 1)["count"][suffix]
-        spread = self._dealing.spread(self.history_counts(length))
-        return self._packets(length, shards, counts, suffix_counts, spread)
+        return self._packets(length, shards, counts, suffix_counts, self._spread(length))
 
     def requests(self, length: int) -> pa.Table:
         return self._packets(length, range(self._dealing.shards))
@@ -248,15 +247,36 @@ class _Block(TokenBlock):
     def _keys(self, length: int) -> list[np.ndarray]:
         if length == 1:
             return [np.full(len(self.words), START), self.words]
-        grams, earlier = self.grams(length), self._keys(length - 1)[1 - length :]
-        history = [np.append(START, ids)[grams.histories] for ids in earlier]
-        return [*history, self.words[grams.words]]
+        if length not in self._keys_of:
+            grams = self.grams(length)
+            history = [ids[grams.histories] for ids in self._histories(length)]
+            self._keys_of[length] = [*history, self.words[grams.words]]
+        return self._keys_of[length]
+
+    def _histories(self, length: int) -> list[np.ndarray]:
+        """The word ids of each distinct history."""
+        if length == 1:
+            return [np.array([START])]
+        return [np.append(START, ids) for ids in self._keys(length - 1)[1 - length :]]
+
+    def _counts_by_history(self, length: int) -> np.ndarray:
+        if length == 1:
+            return np.array([self._tokens])
+        return np.append(self._texts, self.known(length - 1)["count"])
+
+    def _spread(self, length: int) -> np.ndarray:
+        return self._dealing.spread(self._counts_by_history(length))[self.grams(length).histories]
+
+    def _shards(self, length: int) -> np.ndarray:
+        grams = self.grams(length)
+        home = self._dealing.home(self._histories(length))[grams.histories]
+        return self._dealing.shard(home, self._spread(length), self.words[grams.words])
 
     def _packets(self, length: int, shards: range, *figures: np.ndarray) -> pa.Table:
-        keys = self._keys(length)
+        columns = (*self._keys(length), *figures)
         dealt = {
-            shard: pack([column[rows] for column in (*keys, *figures)])
-            for shard, rows in groups(self._dealing.shard(keys, self.history_counts(length)))
+            shard: pack([column[rows] for column in columns])
+            for shard, rows in groups(self._shards(length))
             if shard in shards
         }
         schema = pa.schema({"shard": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})

@@ -26,7 +26,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     for column in columns:
         bits = np.ascontiguousarray(column, "<i8").view("<u8")
         widths.append(max(1, (int(bits.max(initial=0)).bit_length() + 7) // 8))
-        planes += [plane.tobytes() for plane in bits.view(np.uint8).reshape(-1, 8).T[: widths[-1]]]
+        planes.extend(np.ascontiguousarray(bits.view(np.uint8).reshape(-1, 8).T[: widths[-1]]))
     stream = zstandard.ZstdCompressor(1).compressobj(sum(map(len, planes)))
     parts = [bytes(widths)]
     for plane in planes:
@@ -48,14 +48,14 @@ def unpack(payload: bytes, width: int) -> np.ndarray:
     return columns.view("<i8")[..., 0]
 
 
-def sort_keys(columns: np.ndarray) -> np.ndarray:
-    """One integer per row that compares and sorts as the whole row does, and is quick to sort."""
+def sort_keys(columns: np.ndarray, spare_bits: int = 0) -> np.ndarray:
+    """One integer per row that sorts as the whole row does, with ``spare_bits`` if possible."""
     keys = np.zeros(columns.shape[1], np.int64)
     for column in columns:
         if column.view(np.uint64).max(initial=0) >> 31:
             column = distinct(column)[1]
         radix = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * radix >> (63 - len(keys).bit_length()):
+        if (int(keys.max(initial=0)) + 1) * radix >> (63 - spare_bits):
             keys = distinct(keys)[1]
         keys = keys * radix + column
     return keys
