@@ -79,6 +79,8 @@ class VectorStore:
 
         They are settled when the run first starts, so that it reads the same ones after a stop.
         """
+        if run > self.last_run + 1:
+            raise ValueError(f"Run {run} cannot follow run {self.last_run}")
         own = self.files.read().where(F.col("read_in") == run)
         if own.isEmpty() and run > self.last_run:
             self.files.upsert(self.unread(listed).withColumn("read_in", F.lit(run)))

@@ -17,19 +17,27 @@ from marketloom.session import IN_LIST_SETTING, PREFERRED_SETTINGS, configure
 HELD_KEYS = 100_000
 NAMED_KEYS = 4096
 
+# Keys that are text must also fit in this many bytes together.
+HELD_BYTES = 16 << 20
+
 
 class KeyBatch:
     """The distinct values that ``rows`` have in some ``columns``. Null is no key.
 
     A small batch becomes a filter that Parquet evaluates for each row group and page, so a table
     that is sorted by the first of the columns is read only where it holds one of the keys. A batch
-    of over ``HELD_KEYS`` is joined like any table.
+    beyond ``HELD_KEYS`` or ``HELD_BYTES`` is joined like any table.
     """
 
     def __init__(self, rows: DataFrame, *columns: str) -> None:
         self.spark, self.columns = configure(rows.sparkSession), list(columns)
         self._keys = rows.select(*columns).dropna().distinct()
-        held = self._keys.limit(HELD_KEYS + 1).toArrow()
+        self.is_small = self.is_empty = False
+        first = self._keys.limit(HELD_KEYS + 1)
+        texts = [F.octet_length(name) for name, kind in first.dtypes if kind == "string"]
+        if texts and (first.agg(F.sum(sum(texts))).first()[0] or 0) > HELD_BYTES:
+            return
+        held = first.toArrow()
         self.is_small, self.is_empty = len(held) <= HELD_KEYS, not len(held)
         if self.is_small:
             self._keys = F.broadcast(self.spark.createDataFrame(held, self._keys.schema))

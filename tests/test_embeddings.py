@@ -107,6 +107,8 @@ def test_the_refresh_completes_after_a_stop(spark, odd_dir, tmp_path):
     assert_same_rows(users, run_sql(odd_dir, embeddings_sql.REFRESHED_USER_EMBEDDINGS))
     later = embeddings.user_embeddings_refresh(spark, odd_dir, str(tmp_path), run=2)
     assert rows_of(later.select("status", "fresh_queries").distinct()) == [("unchanged", 0)]
+    with pytest.raises(ValueError, match="cannot follow"):
+        embeddings.user_embeddings_refresh(spark, odd_dir, str(tmp_path), run=4)
 
 
 def test_a_refresh_reads_only_new_files_and_adds_them_once_across_a_stop(

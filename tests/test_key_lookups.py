@@ -95,6 +95,12 @@ def test_a_batch_of_any_size_finds_the_same_rows(spark, monkeypatch, named, held
         assert rows_of(batch.restrict(keys_of(spark, [*values, None]))) == [*zip(values[::2])]
 
 
+def test_a_few_very_long_keys_are_not_held(spark):
+    long_keys = spark.range(20).selectExpr("repeat(string(id + 10), 500000) as id")
+    batch = KeyBatch(long_keys, "id")
+    assert not batch.is_small and batch.restrict(long_keys.limit(2)).count() == 2
+
+
 def test_a_batch_is_judged_alike_by_the_part_of_the_catalogue_that_it_names(spark, small_dir):
     shop, requests = read_shop(spark, small_dir), read_table(spark, small_dir, "order_requests")
     assert_same_rows(judge_batch(requests, shop), judge_requests(requests, shop))
