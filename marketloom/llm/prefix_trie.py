@@ -5,7 +5,8 @@ with very many copies is spread over many tasks. Each shard encodes its own trie
 parentheses and reads the figures of all its subtrees from them. Only the nodes on a shard's first
 and last path, its spines, can lie in other shards too. Those are merged afterwards.
 
-Texts are not shuffled: a turn is known by 128 bits of the SHA-256 of its role and text.
+A very long conversation comes in pieces, so a shard may hold several trees. Each tree hangs from a
+node at the lower edge of another, and its figures are added to that node and all above it.
 """
 
 from __future__ import annotations
@@ -22,19 +23,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import offsets, ranges, spans, values
-from marketloom.llm.corpus import digest, utf8
+from marketloom.llm.corpus import utf8
+from marketloom.llm.outlines import DIGEST_BYTES, PIECE, outline
 from marketloom.llm.parentheses import Parentheses
+from marketloom.llm.prefix_sums import with_sums_before
 from marketloom.llm.scratch import stored
 
 NODE = ("conv_id", "depth")
 FIGURES = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 
-_DIGEST_BYTES = 16
+_BELOW = ("children_below", "leaves_below", "saved_below")
 _PARENT = ["shard", "parent_spine"]
 _SHARD_NODES = """
     shard long, spine binary, parent_spine binary, conv_id long, depth long, parent_conv_id long,
     tokens long, n_convs long, n_children long, n_leaves long, saved_tokens long,
-    ending array<long>"""
+    is_leaf boolean, ending array<long>"""
 
 
 @dataclass(frozen=True)
@@ -60,47 +63,28 @@ class PrefixTrie:
         *,
         tokens: Column | None = None,
         shard_turns: int = 1 << 18,
+        piece_turns: int = 1 << 14,
     ) -> PrefixTrie:
         """Index rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
         ``conv_ids`` may name further conversations, which have no turns and end at the root.
         ``tokens`` measures a turn from its role and text, by default as the text's UTF-8 bytes.
-        ``shard_turns`` sets the memory of a task but never a result.
+        ``shard_turns`` bounds a task and ``piece_turns`` a row; neither changes a result.
 
         Turns are ordered by ``turn``, null first, and ties by role and then text. A null role or
         text is empty, a repeated row is a turn each time, and rows without a ``conv_id`` are left
-        out. Texts may be of any length; a conversation takes about 100 bytes of one task for each
-        of its turns. Other columns are ignored. Without conversations there is not even a root.
+        out. Texts and conversations may be of any length. Other columns are ignored. Without
+        conversations there is not even a root.
         """
-        outlines = _outlines(turns, conv_ids, F.length(utf8()) if tokens is None else tokens)
-        in_order = outlines.repartitionByRange("path", "conv_id")
-        numbered = in_order.sortWithinPartitions("path", "conv_id").withColumn(
-            "position", F.monotonically_increasing_id()
-        )
-
-        def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard in spans(values(pc.list_value_length(batch["tokens"])), shard_turns):
-                    yield _index_shard(batch[shard])
-
-        parts = stored(numbered.mapInArrow(index_shards, _SHARD_NODES))
-        inner, on_spine = parts.where("spine is null"), parts.where("spine is not null")
-        merged = stored(_merge_spines(on_spine.drop("ending")))
-
-        # Each shard gets its own copy of the names on its spines, so the root is no hot key.
-        names = on_spine.select("shard", "spine").join(merged.select("spine", "conv_id"), "spine")
-        names = stored(names.select("shard", "spine", "conv_id"))
-        attached = (
-            inner.where("parent_spine is not null")
-            .select(merged.columns)
-            .union(merged)
-            .join(names.toDF("shard", "parent_spine", "parent_conv_id"), _PARENT, "left")
-        )
-        columns, listed = [*NODE, "parent_conv_id", *FIGURES, "tokens"], [*NODE, "shard", "ending"]
-        nodes = inner.where("parent_spine is null").select(columns).union(attached.select(columns))
-        renamed = on_spine.drop("conv_id").join(names, ["shard", "spine"])
-        endings = inner.select(listed).union(renamed.select(listed))
-        return cls(nodes, endings.where(F.size("ending") > 0))
+        tokens = F.length(utf8()) if tokens is None else tokens
+        whole, cut = outline(turns, conv_ids, tokens, piece_turns)
+        pieces = _with_nothing_below(whole)
+        if cut is not None:
+            deeper = _with_nothing_below(cut.where("top_depth > 0"))
+            tops = _index(deeper, shard_turns, piece_turns)[0].where("parent_conv_id is null")
+            pieces = pieces.unionByName(_with_trees_below(cut, tops, piece_turns))
+        nodes, endings = _index(pieces, shard_turns, piece_turns)
+        return cls(nodes.where("depth = 0 or parent_conv_id is not null"), endings)
 
     def ending_digests(self) -> DataFrame:
         """``ends_sha256`` of each node's ``endings``, as decimal ids joined by commas.
@@ -121,51 +105,88 @@ class PrefixTrie:
         return in_order.select(*NODE, ids.alias("ids")).mapInArrow(hash_in_turn, schema)
 
 
-def _outlines(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> DataFrame:
-    """Per conversation, the digests of the root and its turns as one ``path``, and their tokens."""
-    rows = turns.where("conv_id is not null").select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.struct("turn").alias("place"),
-        utf8("role").alias("role"),
-        utf8().alias("text"),
-        F.coalesce(tokens.cast("long"), F.lit(0)).alias("tokens"),
+def _with_nothing_below(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumns(dict.fromkeys(_BELOW, F.expr("0L")))
+
+
+def _with_trees_below(pieces: DataFrame, tops: DataFrame, piece_turns: int) -> DataFrame:
+    """Credit each deeper tree, given by its top node, to the earlier pieces of its least member.
+
+    Every node above the tree has that member, and so counts the tree exactly once. The node that it
+    hangs from is no leaf any more, which takes one from its leaves.
+    """
+    hanging = tops.selectExpr(
+        "conv_id",
+        f"depth - {piece_turns:d} as top_depth",
+        "n_children as children_below",
+        "n_leaves - 1 as leaves",
+        "saved_tokens as saved",
+    )
+    credited = pieces.join(stored(hanging), PIECE, "left").fillna(0)
+    terms = {"deeper_leaves": F.col("leaves"), "deeper_saved": F.col("saved")}
+    return with_sums_before(credited, F.col("conv_id"), [F.desc("top_depth")], **terms).selectExpr(
+        *pieces.columns,
+        "children_below",
+        "leaves + deeper_leaves as leaves_below",
+        "saved + deeper_saved as saved_below",
     )
-    # Only turns that tie take their text along, to be ordered by it.
-    ties = stored(rows.groupBy("conv_id", "place").count().where("count > 1"))
-    content = F.concat(F.format_string("%d:", F.length("role")).cast("binary"), "role", "text")
-    tie_break = F.when(F.col("count") > 1, F.struct("role", "text")).alias("tie_break")
-    step = F.struct("place", tie_break, digest(content).alias("digest"), "tokens").alias("step")
-    steps = rows.join(ties, ["conv_id", "place"], "left").select("conv_id", step)
-    if conv_ids is not None:
-        named = conv_ids.selectExpr("bigint(conv_id) as conv_id").dropna()
-        steps = steps.unionByName(named, allowMissingColumns=True)
-    ordered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    digests = F.array_prepend("steps.digest", bytes(_DIGEST_BYTES))
-    path = F.unhex(F.array_join(F.transform(digests, lambda one: F.hex(one)), ""))
-    return ordered.select(
-        "conv_id", path.alias("path"), F.array_prepend("steps.tokens", 0).alias("tokens")
+
+
+def _index(pieces: DataFrame, shard_turns: int, piece_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes and endings of the trees that ``pieces`` form. A tree's top has no parent."""
+    in_order = pieces.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    numbered = in_order.withColumn("position", F.monotonically_increasing_id())
+
+    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in spans(values(pc.list_value_length(batch["tokens"])), shard_turns):
+                yield _index_shard(batch[shard], piece_turns)
+
+    parts = stored(numbered.mapInArrow(index_shards, _SHARD_NODES))
+    inner, on_spine = parts.where("spine is null"), parts.where("spine is not null")
+    merged = stored(_merge_spines(on_spine.drop("ending")))
+
+    # Each shard gets its own copy of the names on its spines, so the root is no hot key.
+    names = on_spine.select("shard", "spine").join(merged.select("spine", "conv_id"), "spine")
+    names = stored(names.select("shard", "spine", "conv_id"))
+    attached = (
+        inner.where("parent_spine is not null")
+        .select(merged.columns)
+        .union(merged)
+        .join(names.toDF("shard", "parent_spine", "parent_conv_id"), _PARENT, "left")
     )
+    columns, listed = [*NODE, "parent_conv_id", *FIGURES, "tokens"], [*NODE, "shard", "ending"]
+    nodes = inner.where("parent_spine is null").select(columns).union(attached.select(columns))
+    renamed = on_spine.drop("conv_id").join(names, ["shard", "spine"])
+    endings = inner.select(listed).union(renamed.select(listed))
+    return nodes, endings.where(F.size("ending") > 0)
 
 
-def _index_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
-    """The nodes of sorted conversations, in preorder, with figures over these alone."""
+def _index_shard(shard: pa.RecordBatch, piece_turns: int) -> pa.RecordBatch:
+    """The nodes of sorted pieces, in preorder, with figures over these and what hangs from them."""
     ids, paths = values(shard["conv_id"]), shard["path"].to_pylist()
     lengths = values(pc.list_value_length(shard["tokens"])).astype(np.int64)
     shared = _shared_with_previous(paths, lengths)
 
-    # A conversation opens the nodes that the one before lacks, and closes those the next lacks.
+    # A piece opens the nodes that the one before lacks, and closes those the next lacks.
     opens, closes = lengths - shared, lengths - np.append(shared[1:], 0)
     tree = Parentheses(np.tile([True, False], len(ids)).repeat(np.ravel([opens, closes], "F")))
     closing = tree.find_close(tree.nodes)
     first, beyond = tree.rank(tree.nodes), tree.rank(closing)
-    parent = pa.array(np.append(0, tree.rank(tree.enclose(tree.nodes[1:]))), mask=first == 0)
+    depth, above = tree.depth(tree.nodes), np.zeros_like(first)
+    above[depth > 0] = tree.rank(tree.enclose(tree.nodes[depth > 0]))
+    parent = pa.array(above, mask=depth == 0)
+    n_children = np.bincount(above[depth > 0], minlength=len(first))
 
     ended = offsets(np.bincount(np.cumsum(opens) - 1, minlength=len(first)))
     members = np.column_stack([ended[first], ended[beyond]])
     n_convs = members[:, 1] - members[:, 0]
     least = np.minimum.reduceat(np.append(ids, 0), members.ravel())[::2]
     tokens = values(shard["tokens"].flatten())[ranges(offsets(lengths)[:-1] + shared, opens)]
-    saved = offsets((n_convs - 1) * tokens)
+    more_children, more_leaves, more_saved = (offsets(values(shard[n]))[ended] for n in _BELOW)
+    saved = offsets((n_convs - 1) * tokens) + more_saved
+    leaf_pairs = tree.leaf_rank(closing) - tree.leaf_rank(tree.nodes)
+    is_last = lengths <= piece_turns
 
     spine = np.full(len(first), None)
     spine[members[:, 0] == 0] = _prefix_digests(paths[0])
@@ -176,21 +197,22 @@ def _index_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
         "spine": spine,
         "parent_spine": spine.take(parent),
         "conv_id": least,
-        "depth": tree.depth(tree.nodes).astype(np.int64),
+        "depth": depth + values(shard["top_depth"])[members[:, 0]],
         "parent_conv_id": pa.array(least).take(parent),
         "tokens": tokens,
         "n_convs": n_convs,
-        "n_children": np.bincount(values(parent[1:]), minlength=len(first)),
-        "n_leaves": tree.leaf_rank(closing) - tree.leaf_rank(tree.nodes),
+        "n_children": n_children + np.diff(more_children),
+        "n_leaves": leaf_pairs + more_leaves[beyond] - more_leaves[first],
         "saved_tokens": saved[beyond] - saved[first],
-        "ending": pa.ListArray.from_arrays(ended, ids),
+        "is_leaf": n_children == 0,
+        "ending": pa.ListArray.from_arrays(offsets(is_last)[ended], ids[is_last]),
     }
     return pa.record_batch(columns)
 
 
 def _shared_with_previous(paths: list[bytes], lengths: np.ndarray) -> np.ndarray:
     """How many steps each path begins with that the path before it has too."""
-    steps, starts = np.frombuffer(b"".join(paths), f"V{_DIGEST_BYTES}"), offsets(lengths)[:-1]
+    steps, starts = np.frombuffer(b"".join(paths), f"V{DIGEST_BYTES}"), offsets(lengths)[:-1]
     previous = np.append(0, lengths[:-1])
     level_with = np.arange(len(steps)) - np.repeat(previous, lengths)
     departures = np.append(np.flatnonzero(steps != steps[level_with]), len(steps))
@@ -200,10 +222,10 @@ def _shared_with_previous(paths: list[bytes], lengths: np.ndarray) -> np.ndarray
 
 def _prefix_digests(path: bytes) -> np.ndarray:
     """A name for each node along a path, which is the same in every shard."""
-    so_far, names = hashlib.sha256(), np.full(len(path) // _DIGEST_BYTES, None)
+    so_far, names = hashlib.sha256(), np.full(len(path) // DIGEST_BYTES, None)
     for depth in range(len(names)):
-        so_far.update(path[depth * _DIGEST_BYTES : (depth + 1) * _DIGEST_BYTES])
-        names[depth] = so_far.digest()[:_DIGEST_BYTES]
+        so_far.update(path[depth * DIGEST_BYTES : (depth + 1) * DIGEST_BYTES])
+        names[depth] = so_far.digest()[:DIGEST_BYTES]
     return names
 
 
@@ -223,7 +245,7 @@ def _merge_spines(parts: DataFrame) -> DataFrame:
 
     settled = {
         "n_children": F.col("n_children") - (going_on(F.lit(1)) > 1).cast("long"),
-        "n_leaves": F.col("n_leaves") - going_on(F.col("n_children") == 0),
+        "n_leaves": F.col("n_leaves") - going_on(F.col("is_leaf")),
         "saved_tokens": F.col("saved_tokens") + going_on(F.col("tokens")),
     }
     return (

@@ -172,9 +172,11 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
-def describe_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+def describe_prefixes(
+    turns: DataFrame, conv_ids: DataFrame | None = None, **sizes: int
+) -> DataFrame:
     """The nodes of a ``PrefixTrie``, each with a digest of the conversations that end there."""
-    trie = PrefixTrie.build(turns, conv_ids)
+    trie = PrefixTrie.build(turns, conv_ids, **sizes)
     ends_sha256 = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
     described = trie.nodes.join(trie.ending_digests(), list(NODE), "left")
     return described.select(*NODE, "parent_conv_id", *FIGURES, ends_sha256)

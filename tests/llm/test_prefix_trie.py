@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm import queries
 from marketloom.llm.corpus import TABLES
+from marketloom.llm.outlines import outline
 from marketloom.llm.parentheses import Parentheses
 from marketloom.llm.prefix_trie import PrefixTrie
 from tests.comparison import rows_of
@@ -93,6 +94,27 @@ def test_very_long_conversations_share_a_spine(spark):
     assert rows_of(nodes.where("depth = 0")) == [(0, 0, None, 2, 1, 2, 4 * 19_999, 0)]
 
 
+@pytest.mark.parametrize("piece_turns, shard_turns", [(1, 1000), (3, 10)])
+def test_any_cut_into_pieces_gives_the_trie_by_definition(spark, piece_turns, shard_turns):
+    draw, rows = random.Random(piece_turns), []
+    for conv_id in draw.sample(range(-50, 5000), 150):
+        texts = draw.choices(["hi", "né", None], [12, 1, 1], k=draw.randrange(1, 14))
+        rows += [(conv_id, at // 2 or None, "user", text) for at, text in enumerate(texts)]
+    draw.shuffle(rows)
+    ids = frame(spark, [(9000,), rows[0][:1]], "conv_id long")
+    sizes = {"piece_turns": piece_turns, "shard_turns": shard_turns}
+    found = queries.describe_prefixes(turns(spark, rows), ids, **sizes)
+    assert rows_of(found) == trie_of(conversations_of(rows) | {9000: []})
+
+
+def test_no_row_holds_a_conversation_with_a_third_of_all_turns(spark):
+    columns = "if(id % 3 = 0, -1, id div 6) conv_id", "id turn", "'user' role", "'same' text"
+    whole, cut = outline(spark.range(30_000).selectExpr(*columns), None, F.lit(1), piece_turns=100)
+    assert whole.count() == 5000
+    lengths = rows_of(cut.select("top_depth", F.size("tokens") - 1))
+    assert lengths == [*((depth, 100) for depth in range(0, 10_000, 100)), (10_000, 0)]
+
+
 def test_the_conversations_match_the_definition(spark, medium_dir):
     rows = table_rows(medium_dir, "conversations", "conv_id", "turn", "role", "text")
     assert rows_of(queries.shared_prefixes(spark, medium_dir)) == trie_of(conversations_of(rows))
