@@ -17,9 +17,10 @@ from marketloom.operators.orders.documents import documents_for, with_search_fie
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import ORDER_DOCUMENT, conform
 from marketloom.sources.stored_shop import current_shop
-from marketloom.sources.tables import stream_table
+from marketloom.sources.tables import read_shop, stream_table
 from marketloom.streaming.live_intake import LiveIntake
 from marketloom.streaming.runner import run_stream, wait_for
+from marketloom.streaming.sales_summaries import SUMMARIES, SalesSummaries
 from marketloom.streaming.totals import RunningTotals
 from marketloom.workspace import broadcast_if_few, materialize, output_folder, run_together
 
@@ -103,6 +104,29 @@ def stream_order_analytics(
     return search.with_average_order_value(totals.read().where("total_orders > 0"))
 
 
+def stream_sales_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+    summary: str = "store_performance",
+) -> DataFrame:
+    """Keep the sales of countries, stores and months current as requests add and replace orders.
+
+    The first start stores the shop and sums it once. Returns the named ``summary``:
+    country_summary, store_performance or monthly_trends.
+    """
+    if summary not in SUMMARIES:
+        raise ValueError(f"The summary must be one of {', '.join(SUMMARIES)}")
+    folder = output_folder(spark, out_dir, "sales-summaries")
+    summaries = SalesSummaries(spark, folder)
+    summaries.open_with(read_shop(spark, data_dir))
+    requests = stream_table(spark, data_dir, "order_requests", files_per_batch)
+    run_stream(requests, folder, summaries.take_in, poll_seconds)
+    return SUMMARIES[summary](summaries)
+
+
 def stream_intake_monitor(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from marketloom.plans.orders_sql import (
     SYNC_CALLS,
     document_columns,
 )
+from marketloom.plans.sales_sql import COUNTRY_SUMMARY, MONTHLY_TRENDS, STORE_PERFORMANCE
 
 # The documents without ``synced_at``, which is the time of writing.
 REQUEST_DOCUMENTS = f"""
@@ -52,3 +53,25 @@ from order_requests r join judged using (request_id) group by 1, 2"""
 CALLED_DOCUMENTS = f"""
 select d.* replace (last_call as synced_at), sync_calls
 from ({ORDER_DOCUMENTS}) d join ({SYNC_CALLS}) c on c.order_id = d.order_id"""
+
+
+def _after_intake(report: str) -> str:
+    """SQL for a sales ``report`` on the shop with all accepted requests merged into it."""
+    return f"""
+    with {JUDGED_REQUESTS},
+    later_orders as (
+        select order_id as id, created_at, store_id from winners
+        union all
+        select id, created_at, store_id from shop_orders
+        where id not in (select order_id from winners)),
+    later_items as (
+        select w.order_id, product_id, quantity from winners w join checked_items using (request_id)
+        union all
+        select order_id, product_id, quantity from order_items anti join winners using (order_id))
+    from (with shop_orders as (from later_orders), order_items as (from later_items)
+          from ({report}))"""
+
+
+COUNTRIES_AFTER_INTAKE = _after_intake(COUNTRY_SUMMARY)
+STORES_AFTER_INTAKE = _after_intake(STORE_PERFORMANCE)
+MONTHS_AFTER_INTAKE = _after_intake(MONTHLY_TRENDS)

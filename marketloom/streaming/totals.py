@@ -15,19 +15,28 @@ class RunningTotals:
     Each row remembers the last batch added to it, so a repeated batch is not added twice. A job
     that derives its changes from another stored table must add them *before* updating that table:
     a repeat then finds either the same changes or none.
+
+    Sums with many keys should be looked up ``by_key``; otherwise each batch reads all of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, measures: str) -> None:
-        self.keys = StructType.fromDDL(keys).names
+    def __init__(
+        self, spark: SparkSession, path: str, keys: str, measures: str, by_key: bool = False
+    ) -> None:
+        self.keys, self.by_key = StructType.fromDDL(keys).names, by_key
         self.measures = StructType.fromDDL(measures).names
         self.table = KeyedTable(spark, path, f"{keys}, {measures}, last_batch bigint", self.keys)
 
+    def start_from(self, sums: DataFrame) -> None:
+        """Store one opening row per key, unless there are sums already."""
+        self.table.create_if_absent(sums.withColumn("last_batch", F.lit(-1)))
+
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add the rows of ``changes``, which may be negative and may repeat keys."""
         net = (F.sum(name).alias(f"{name}_change") for name in self.measures)
         sums = changes.groupBy(self.keys).agg(*net)
+        stored = self.table.matching(sums) if self.by_key else self.table.read()
         self.table.upsert(
-            sums.join(self.table.read(), self.keys, "left")
+            sums.join(stored, self.keys, "left")
             .where(f"last_batch is null or last_batch < {batch_id:d}")
             .selectExpr(
                 *self.keys,
