@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.behavior.features import MinMaxScaler
-from marketloom.operators.clustering.centers import nearest_segments
+from marketloom.operators.clustering.centers import cluster_centers, nearest_segments
+from marketloom.operators.clustering.kmeans import warm_start
 from marketloom.operators.clustering.pca import Projection
+from marketloom.operators.clustering.vector_table import VectorTable
 from marketloom.operators.embeddings.encoders import Encoder
 from marketloom.operators.embeddings.profiles import Profiler
 from marketloom.operators.embeddings.users import user_embeddings
@@ -20,6 +22,8 @@ from marketloom.workspace import materialize, run_together
 PARAMETERS = """
     encoder string, bounds map<string, array<double>>, mean array<double>,
     axes array<array<double>>, behavior_weight double, embedding_weight double"""
+SCORED_USER = """
+    user_id string, profile array<double>, segment_id bigint, distance double, is_new boolean"""
 
 
 @dataclass(frozen=True)
@@ -27,13 +31,15 @@ class SegmentModel:
     """How users become profiles, the segments' ``centers``, and the ``users`` it was fitted on.
 
     The profiler's few parameters go to every task. Centres and users stay tables, as they may be of
-    any size. ``encoder`` names the text encoder for whose vectors the axes were fitted.
+    any size. ``encoder`` names the text encoder for whose vectors the axes were fitted. A model
+    that was loaded has the ``path`` of its version.
     """
 
     encoder: str
     profiler: Profiler
     centers: DataFrame
     users: DataFrame
+    path: str | None = None
 
     def save(self, folder: str) -> int:
         """Store the model as the next version in ``folder``, and return that number.
@@ -64,10 +70,15 @@ class SegmentModel:
         writer.parquet(f"{path}/parameters")
         return version
 
+    @staticmethod
+    def versions(spark: SparkSession, folder: str) -> list[int]:
+        """The versions in ``folder`` that were saved to the end."""
+        return sorted(map(_version, list_paths(spark, folder, "version-*/parameters/_SUCCESS")))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SegmentModel:
         """The given ``version`` in ``folder``, or else the latest."""
-        finished = list(map(_version, list_paths(spark, folder, "version-*/parameters/_SUCCESS")))
+        finished = cls.versions(spark, folder)
         version = max(finished, default=1) if version is None else version
         if version not in finished:
             raise FileNotFoundError(f"{folder} holds no version {version} of a segment model")
@@ -80,12 +91,16 @@ class SegmentModel:
             stored.embedding_weight,
         )
         centers, users = (spark.read.parquet(f"{path}/{name}") for name in ("centers", "users"))
-        return cls(stored.encoder, profiler, centers, users)
+        return cls(stored.encoder, profiler, centers, users, path)
 
-    def embed(self, queries: DataFrame, encoder: Encoder) -> DataFrame:
-        """``user_embeddings``, after checking that the model's axes are meant for them."""
+    def require(self, encoder: Encoder) -> None:
+        """Refuse an encoder whose vectors the model's axes are not meant for."""
         if (encoder.name, encoder.width) != (self.encoder, len(self.profiler.project.mean)):
             raise ValueError(f"The model was fitted with {self.encoder!r}, not {encoder.name!r}")
+
+    def embed(self, queries: DataFrame, encoder: Encoder) -> DataFrame:
+        """``user_embeddings`` by the encoder that the model was fitted with."""
+        self.require(encoder)
         return user_embeddings(queries, encoder)
 
     def score(self, features: DataFrame, embeddings: DataFrame) -> DataFrame:
@@ -100,6 +115,24 @@ class SegmentModel:
             .selectExpr("user_id", "profile", "segment_id", "distance", "known is null as is_new")
         )
 
+    def refit(self, features: DataFrame, embeddings: DataFrame, scores: DataFrame) -> SegmentModel:
+        """A model fitted on later users, whose segments carry on those of their ``scores``.
+
+        New scales and axes make the old centres meaningless. K-means therefore starts from where
+        each segment's users lie now, so ids keep their meaning. A segment without users ends.
+        """
+        profiler, rows = Profiler.fit_transform(
+            features,
+            embeddings,
+            scaled=list(self.profiler.scaler.bounds),
+            behavior_weight=self.profiler.behavior_weight,
+            embedding_weight=self.profiler.embedding_weight,
+        )
+        profiles = VectorTable.of(rows)
+        assignments = warm_start(profiles, cluster_centers(profiles.rows, scores))
+        centers = cluster_centers(profiles.rows, assignments)
+        return SegmentModel(self.encoder, profiler, centers, profiles.rows.select("user_id"))
+
     def drift(self, scores: DataFrame) -> DataFrame:
         """Each segment's share of users and radius, when fitted and among ``scores``.
 

@@ -149,3 +149,35 @@ select id as product_id, store_id, coalesce(clicks, 0) as clicks,
        coalesce(users, 0) as clicking_users, coalesce(units, 0) as units_sold,
        (coalesce(units, 0) * price)::decimal(38,2) as gmv
 from products left join sales using (id) left join clicks on token = 'p_' || id"""
+
+
+def _feature_values(first_day: str, last_day: str) -> str:
+    window = f"(from {SESSIONS} where searched_at::date between '{first_day}' and '{last_day}')"
+    return f"""
+    select unnest({list(SCALED_FEATURES)}) as feature,
+           round_even(unnest([{", ".join(SCALED_FEATURES)}]) * 1e6, 0) / 1e6 as value
+    from (select *, 0.4 * click_through_rate + 0.6 * conversion_rate as engagement_score,
+                 search_frequency * avg_session_duration / 100 as activity_intensity
+          from ({_metrics_of(window)}))"""
+
+
+FEATURE_DRIFT = f"""
+with users as (
+    select *, 1 as earlier from ({_feature_values("2024-10-01", "2024-11-30")})
+    union all select *, 0 from ({_feature_values("2024-11-01", "2024-12-31")})),
+ranked as (
+    select *, sum(earlier) over everyone as n, sum(1 - earlier) over everyone as m,
+           2 * sum(earlier) over (partition by feature order by value nulls first)
+           - sum(earlier) over (partition by feature, value) as twice_the_rank
+    from users window everyone as (partition by feature)),
+bins as (
+    select feature, greatest(sum(earlier)::double, 0.5) / nullif(n, 0) as p,
+           greatest(sum(1 - earlier)::double, 0.5) / nullif(m, 0) as q
+    from ranked
+    group by feature, n, m, if(value is null, -1, least(10 * twice_the_rank // (2 * n), 9))),
+indexes as (select feature, sum((q - p) * ln(q / p)) as psi from bins group by 1)
+select feature, avg(value) filter (earlier = 1) as earlier_mean,
+       avg(value) filter (earlier = 0) as later_mean, psi,
+       case when psi >= 0.25 then 'major' when psi >= 0.1 then 'moderate'
+            when psi >= 0 then 'stable' else 'unknown' end as drift
+from users join indexes using (feature) group by feature, psi"""

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.operators.behavior import drift
 from marketloom.operators.behavior.features import SCALED_FEATURES, unscaled_features
 from marketloom.operators.behavior.metrics import user_behavior
 from marketloom.operators.behavior.sessions import in_window, query_spellings
@@ -19,17 +20,14 @@ from marketloom.operators.embeddings.encoders import Encoder
 from marketloom.operators.embeddings.profiles import Profiler
 from marketloom.operators.embeddings.users import user_embeddings
 from marketloom.operators.segments.labels import current_labels
-from marketloom.operators.segments.model import SegmentModel
+from marketloom.operators.segments.model import SCORED_USER, SegmentModel
 from marketloom.plans.defaults import AS_OF, FIT_AS_OF
 from marketloom.plans.embeddings import default_encoder
 from marketloom.sources.files import add_run
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.session_table import open_sessions
 from marketloom.sources.tables import read_table
-from marketloom.workspace import output_folder
-
-SCORED_USER = """
-    user_id string, profile array<double>, segment_id bigint, distance double, is_new boolean"""
+from marketloom.workspace import materialize, output_folder
 
 
 def segment_fit_job(
@@ -91,6 +89,49 @@ def segment_scoring_job(
     return table.read()
 
 
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    fitted_as_of: date = FIT_AS_OF,
+    as_of: date = AS_OF,
+    days_back: int = 60,
+    bins: int = 10,
+    layout_dir: str | None = None,
+) -> DataFrame:
+    """How far each feature has shifted since a model's window, to tell when to fit it again."""
+    earlier, later = (
+        _window(spark, data_dir, layout_dir, day, days_back)[0] for day in (fitted_as_of, as_of)
+    )
+    return drift.feature_drift(earlier, later, bins=bins)
+
+
+def segment_refit_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    days_back: int = 60,
+    layout_dir: str | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Fit the model in ``out_dir`` again on recent sessions, keeping its segments' ids.
+
+    Stores the next version, and returns each user's segment under the old and the new one. Labels
+    are read only if the folder has no model yet, so that ``segment_fit_job`` must make the first.
+    """
+    folder = output_folder(spark, out_dir, "segment-model")
+    encoder = encoder or default_encoder(spark, data_dir)
+    if not SegmentModel.versions(spark, folder):
+        segment_fit_job(spark, data_dir, folder, layout_dir=layout_dir, encoder=encoder)
+    old = SegmentModel.load(spark, folder)
+    features, queries = _window(spark, data_dir, layout_dir, as_of, days_back)
+    users = materialize(features), materialize(old.embed(queries, encoder))
+    before = materialize(old.score(*users).select("user_id", "segment_id"))
+    new = SegmentModel.load(spark, folder, old.refit(*users, before).save(folder))
+    moves = new.score(*users).join(before.toDF("user_id", "previous_segment_id"), "user_id")
+    return add_run(moves.drop("is_new"), folder, "refitted_users")
+
+
 def _window(
     spark: SparkSession, data_dir: str, layout_dir: str | None, as_of: date, days_back: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from marketloom.plans import (
     orders_sql,
     sales,
     sales_sql,
+    scoring,
     segments,
     segments_sql,
     upkeep,
@@ -90,6 +91,7 @@ STATEMENTS = {
     behavior.search_query_performance: behavior_sql.SEARCH_QUERY_PERFORMANCE,
     behavior.product_clicks_vs_sales: behavior_sql.PRODUCT_CLICKS_VS_SALES,
     behavior.behavior_extraction_job: behavior_sql.EXPORTED_METRICS,
+    scoring.feature_drift: behavior_sql.FEATURE_DRIFT,
     embeddings.query_embeddings: embeddings_sql.QUERY_EMBEDDINGS,
     embeddings.user_embeddings: embeddings_sql.USER_EMBEDDINGS,
     embeddings.user_embeddings_refresh: embeddings_sql.REFRESHED_USER_EMBEDDINGS,

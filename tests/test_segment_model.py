@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from marketloom.operators.behavior.drift import feature_drift
 from marketloom.operators.embeddings.encoders import WordVectorEncoder
 from marketloom.operators.embeddings.profiles import PROFILE_INDICATORS, PROFILE_MEASURES
 from marketloom.operators.segments.model import SegmentModel
@@ -128,3 +129,37 @@ def test_a_fit_without_centres_fails_and_leaves_the_last_model(spark, twins_dir)
 def test_a_model_can_be_fitted_without_any_labels(spark, small_dir, tmp_path):
     centers = scoring.segment_fit_job(spark, without_labels(small_dir, tmp_path / "in"), k=3)
     assert rows_of(centers.select("segment_id")) == [(0,), (1,), (2,)]
+
+
+def test_a_refit_takes_new_scales_without_labels_and_keeps_the_ids(spark, medium_dir, tmp_path):
+    model_dir = f"{tmp_path}/model"
+    first = scoring.segment_fit_job(spark, medium_dir, model_dir, k=4)
+    later_dir = without_labels(medium_dir, tmp_path / "later", "2024-11-01", "2025-01-01")
+    moves = scoring.segment_refit_job(spark, later_dir, model_dir)
+    later = users_by_sql(later_dir)
+    profiles = profiler_by_numpy(*later)(*later)
+    assert by_user(moves, "profile") == pytest.approx(profiles, abs=1e-8)
+
+    before = settled = by_user(moves, "previous_segment_id")
+    for _ in range(50):
+        settled = brute_force.distances(profiles, brute_force.means(profiles, settled)).argmin(1)
+    assert by_user(moves, "segment_id").tolist() == settled.tolist()
+    assert (settled == before).mean() > 0.8
+    assert SegmentModel.versions(spark, model_dir) == [1, 2]
+    assert rows_of(SegmentModel.load(spark, model_dir, 1).centers) == rows_of(first)
+
+
+def test_drift_shows_shifts_and_new_nulls_but_not_growth(spark):
+    names = ["same", "shifted", "constant", "lost"]
+    earlier = spark.range(100).selectExpr("id", "id", "1", "id").toDF(*names)
+    later = spark.range(200).selectExpr("id % 100", "id % 100 + 25", "0", "double(null)")
+    found = feature_drift(earlier, later.toDF(*names), names, bins=2)
+    only_later = 0.995 * np.log(200)
+    assert rows_of(found) == [
+        ("constant", 1, 0, pytest.approx(only_later + 0.9975 * np.log(400)), "major"),
+        ("lost", 49.5, None, pytest.approx(only_later + 2 * 0.4975 * np.log(200)), "major"),
+        ("same", 49.5, 49.5, 0, "stable"),
+        ("shifted", 49.5, 74.5, pytest.approx(0.25 * np.log(3)), "major"),
+    ]
+    alone = feature_drift(earlier.limit(0), earlier, ["same"])
+    assert rows_of(alone) == [("same", None, 49.5, None, "unknown")]
