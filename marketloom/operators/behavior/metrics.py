@@ -95,16 +95,21 @@ def preferred_categories(sessions: DataFrame) -> DataFrame:
     return _most_frequent(sessions, F.explode("viewed_categories"), "preferred_categories")
 
 
+def leading_values(counts: DataFrame, name: str, size: int = 3) -> DataFrame:
+    """Per user, the list of each ``value`` with a top ``count``. Ties go to the lesser value."""
+    leaders = top_per_group(counts, ["user_id"], size, F.desc("count"), "value")
+    in_order = F.expr("sort_array(collect_list(struct(rank_no, value))).value")
+    return leaders.groupBy("user_id").agg(in_order.alias(name))
+
+
 def _peak_hours(sessions: DataFrame) -> DataFrame:
     return _most_frequent(sessions, F.hour("searched_at"), "peak_activity_hours")
 
 
-def _most_frequent(sessions: DataFrame, value: Column, name: str, size: int = 3) -> DataFrame:
+def _most_frequent(sessions: DataFrame, value: Column, name: str) -> DataFrame:
     values = identified(sessions).select("user_id", value.alias("value"))
     counts = values.where("value is not null").groupBy("user_id", "value").count()
-    leaders = top_per_group(counts, ["user_id"], size, F.desc("count"), "value")
-    in_order = F.expr("sort_array(collect_list(struct(rank_no, value))).value")
-    return leaders.groupBy("user_id").agg(in_order.alias(name))
+    return leading_values(counts, name)
 
 
 def _with_list(users: DataFrame, lists: DataFrame) -> DataFrame:

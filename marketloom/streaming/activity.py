@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import instant, week_start
 from marketloom.operators.behavior.metrics import METRIC_PLACES, metric_columns, session_tallies
 from marketloom.operators.behavior.sessions import identified
+from marketloom.operators.embeddings.encoders import Encoder
 from marketloom.operators.retention import with_cohort_week
 from marketloom.operators.sales import REPORTING_START
+from marketloom.operators.segments.model import SegmentModel
+from marketloom.plans.embeddings import default_encoder
+from marketloom.plans.scoring import segment_fit_job
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.session_table import SessionTable
 from marketloom.sources.tables import read_shop, stream_table
+from marketloom.streaming.live_scoring import LiveScores, user_tallies
 from marketloom.streaming.runner import run_stream, start_stream, wait_for
 from marketloom.streaming.totals import RunningTotals
 from marketloom.workspace import materialize, output_folder
@@ -99,6 +106,35 @@ def stream_user_metrics(
     return table.read()
 
 
+def stream_segment_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+    model_dir: str | None = None,
+    version: int | None = None,
+    since: date | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Keep each user's nearest segment of a stored model current as search sessions arrive.
+
+    All sessions count, or those from ``since`` on; none expires. A start with another model version
+    scores everyone again. Without a ``model_dir``, the first start fits a model into ``out_dir``.
+    """
+    folder = output_folder(spark, out_dir, "live-scores")
+    encoder = encoder or default_encoder(spark, data_dir)
+    if not model_dir and not SegmentModel.versions(spark, folder):
+        segment_fit_job(spark, data_dir, folder, encoder=encoder)
+    model = SegmentModel.load(spark, model_dir or folder, version)
+    live = LiveScores(spark, folder, model, encoder)
+    live.adopt_model()
+    sessions = stream_table(spark, data_dir, "user_sessions", files_per_batch)
+    counted = sessions.where(F.col("searched_at") >= instant(since)) if since else sessions
+    run_stream(user_tallies(counted), folder, live.store_batch, poll_seconds)
+    return live.scores.read()
+
+
 def stream_segment_counts(
     spark: SparkSession,
     data_dir: str,
