@@ -13,6 +13,7 @@ together, so a word repeated a million times costs a million steps and not the s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,6 +74,23 @@ class PeriodicRuns:
         added = {"runs": found["runs"], "collapsed": found["collapsed"].cast("string")}
         return searched.withColumns(added).drop(name)
 
+    def without_loops(self, docs: DataFrame) -> DataFrame:
+        """Cut from each ``text`` the words that ``detect`` drops, each with the space before it.
+
+        Unlike collapsing, this keeps all other white space, so lines and paragraphs survive. A text
+        without runs, a null one too, is unchanged, and so are all rows and other columns.
+        """
+
+        def trim(texts: pa.Array) -> pa.Array:
+            blocks = spans(pc.binary_length(texts).to_numpy(), self.block_bytes)
+            runs = pa.concat_arrays([self._search_block(texts[at]).field("runs") for at in blocks])
+            looping = pc.greater(pc.list_value_length(runs), 0)
+            cut = map(_cut, texts.filter(looping).to_pylist(), runs.filter(looping).to_pylist())
+            return pc.replace_with_mask(texts, looping, pa.array(cut, texts.type))
+
+        trimmed = F.arrow_udf(trim, "binary")(utf8()).cast("string")
+        return docs.withColumn("text", F.when(F.col("text").isNotNull(), trimmed))
+
     def scan(self, words: np.ndarray, per_text: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of start, length and period, as the runs end, for texts laid one after another."""
         lags, long_runs = range(1, _LAG_GROWTH + 1), set()
@@ -223,6 +241,14 @@ class _Unlike:
         return np.repeat(np.arange(step.start, step.stop), self.counts[step]), others
 
 
+def _cut(text: bytes, runs: list[dict[str, int]]) -> bytes:
+    word_ends, kept, read = [0, *(word.end() for word in re.finditer(rb"\S+", text))], [], 0
+    for run in sorted(runs, key=lambda run: run["start"] + run["period"]):
+        kept.append(text[read : word_ends[run["start"] + run["period"]]])
+        read = max(read, word_ends[run["start"] + run["length"]])
+    return b"".join([*kept, text[read:]])
+
+
 def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A small number for each distinct pair."""
     pairs = (first << 32) + second

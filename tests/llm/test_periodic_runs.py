@@ -84,6 +84,22 @@ def test_odd_rows_and_clashing_columns_are_kept(spark):
     assert queries.describe_runs(documents(spark, [])).isEmpty()
 
 
+def test_cutting_loops_keeps_the_layout_and_leaves_other_texts_alone(spark):
+    draw, marks = random.Random(6), ["a ", "é\n", "a\t\x0b"]
+    random_texts = ["".join(draw.choices(marks, k=draw.randrange(200))) for _ in range(50)]
+    texts = [*ODD_TEXTS[:-1], " Title\n\n" + "buy  now\n" * 5 + "\nThe end.\n", *random_texts]
+    docs = with_clashing(documents(spark, enumerate(texts)), "runs collapsed")
+    trimmed = PeriodicRuns(block_bytes=900).without_loops(docs)
+    assert rows_of(trimmed.drop("text")) == rows_of(docs.drop("text"))
+    found = [row[1] for row in rows_of(trimmed)]
+    assert found[:7] == [*ODD_TEXTS[:-1], " Title\n\nbuy  now\n\nThe end.\n"]
+    for words, kept in zip(map(words_of, texts), map(words_of, found)):
+        assert " ".join(kept) == collapsed(words, runs_of(words))
+    endless = documents(spark, [(1, "so\n" + "on and\n" * 300_000)])
+    assert rows_of(PeriodicRuns().without_loops(endless)) == [(1, "so\non and\n")]
+    assert PeriodicRuns().without_loops(documents(spark, [])).isEmpty()
+
+
 def test_a_long_period_is_found_at_the_end_of_a_very_long_text(spark):
     unit = f"again {prose(1, 29_999)} "
     (row,) = PeriodicRuns().detect(documents(spark, [(1, f"{LONG_TEXT} . {unit * 4}")])).collect()
