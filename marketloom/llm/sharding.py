@@ -8,10 +8,10 @@ few numbers per document take part; the texts stay where they are until the shar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -23,6 +23,9 @@ from marketloom.llm.scratch import stored
 # What is never cut: a group of equal texts, or one member of a group that is too large.
 _UNIT = ["text_digest", "member"]
 
+# Spark's readers of the shards skip a folder whose name begins with an underscore.
+_MANIFEST = "_manifest/shards"
+
 
 @dataclass(frozen=True)
 class KdSharding:
@@ -67,9 +70,25 @@ class KdSharding:
         return lookup_join(places, distinct, key).drop(key)
 
     def write(self, docs: DataFrame, folder: str) -> None:
-        """Store ``assign`` in a new ``folder``, with a subfolder per shard and in slot order."""
-        in_order = stored(self.assign(docs)).orderBy("shard", "slot")
-        in_order.write.partitionBy("shard").parquet(folder)
+        """Store ``assign`` in a new ``folder``, with a subfolder per shard and in slot order.
+
+        What ``read_manifest`` gives is written last, so only a finished folder has it.
+        """
+        point = private_name()
+        assigned = stored(self.assign(docs.withColumn(point, self._point())))
+        assigned.drop(point).orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+        axes = assigned.schema[point].dataType.names
+        least, greatest = (
+            F.struct(*(end(F.col(point)[axis]).alias(axis) for axis in axes))
+            for end in (F.min, F.max)
+        )
+        manifest = assigned.groupBy("shard").agg(
+            F.count("*").alias("n_docs"),
+            F.sum(F.length(utf8()).cast("long") + 1).alias("size"),
+            least.alias("least"),
+            greatest.alias("greatest"),
+        )
+        manifest.write.parquet(f"{folder}/{_MANIFEST}")
 
     def _place(self, docs: DataFrame, identity: Column) -> DataFrame:
         rows = stored(self._measure(docs, identity))
@@ -88,19 +107,37 @@ class KdSharding:
         slotted = with_sums_before(placed, F.col("shard"), line, slot=F.lit(1))
         return slotted.select("doc_id", "size", "text_crc32", "shard", "slot", "identity")
 
-    def _measure(self, docs: DataFrame, identity: Column) -> DataFrame:
+    def _point(self) -> Column:
         axes = (F.col(axis) if isinstance(axis, str) else axis for axis in self.dimensions)
+        return F.struct(*(axis.alias(f"axis_{no}") for no, axis in enumerate(axes)))
+
+    def _measure(self, docs: DataFrame, identity: Column) -> DataFrame:
         return docs.select(
             "doc_id",
             (F.length(utf8()).cast("long") + 1).alias("size"),
             F.crc32(utf8()).alias("text_crc32"),
             digest(utf8()).alias("text_digest"),
-            F.struct(*(axis.alias(f"axis_{no}") for no, axis in enumerate(axes))).alias("point"),
+            self._point().alias("point"),
             identity.alias("identity"),
             F.monotonically_increasing_id().alias("row_no"),
         )
 
 
+def read_manifest(
+    spark: SparkSession, folder: str, ranges: Mapping[int, tuple[object, object]] | None = None
+) -> DataFrame:
+    """Each written shard's ``n_docs``, ``size``, and ``least`` and ``greatest`` coordinates.
+
+    ``ranges`` gives a lowest and a highest value for some dimensions, by their position. Only the
+    shards that can hold such a document are then listed. A null lies in no range.
+    """
+    shards = spark.read.parquet(f"{folder}/{_MANIFEST}")
+    for no, (lowest, highest) in (ranges or {}).items():
+        least, greatest = (F.col(end)[f"axis_{no}"] for end in ("least", "greatest"))
+        shards = shards.where((least <= highest) & (greatest >= lowest))
+    return shards
+
+
 def _with_members(rows: DataFrame, group_bytes: int) -> DataFrame:
     """Number the rows of each group of over ``group_bytes`` as its ``member``. Others have 0."""
     sizes = rows.groupBy("text_digest").agg(F.sum("size").alias("size"))

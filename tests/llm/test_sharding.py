@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from marketloom.llm import queries
-from marketloom.llm.sharding import KdSharding
+from marketloom.llm.sharding import KdSharding, read_manifest
 from tests.comparison import rows_of
 from tests.llm.samples import ODD_TEXTS, frame, table_rows, with_clashing
 
@@ -85,6 +85,19 @@ def test_odd_rows_are_written_whole_with_their_own_columns(spark, tmp_path):
     places = rows_of(written.select("shard", "slot"))
     counts = Counter(shard for shard, _ in places)
     assert places == [(shard, slot) for shard in (0, 1) for slot in range(counts[shard])]
+    manifest = read_manifest(spark, f"{tmp_path}/shards")
+    assert dict(rows_of(manifest.select("shard", "n_docs"))) == counts
+    assert sum(row.size for row in manifest.collect()) == sum(map(size_of, rows))
+
+
+def test_the_manifest_names_the_few_shards_that_a_range_touches(spark, tmp_path):
+    rows = [(n, f"text {n:03d}", "ab"[n % 2], float(n // 2)) for n in range(400)]
+    folder = f"{tmp_path}/shards"
+    KdSharding(["source", "score"], shards=4).write(frame(spark, rows, SCHEMA), folder)
+    listed = read_manifest(spark, folder, {0: ("b", "b"), 1: (150, 1e9)})
+    assert rows_of(listed) == [(3, 100, 900, ("b", 100), ("b", 199))]
+    wanted = spark.read.parquet(folder).where("source = 'b' and score >= 150")
+    assert rows_of(wanted.groupBy("shard").count()) == [(3, 50)]
 
 
 def test_no_rows_give_no_rows_and_one_row_one(spark):
