@@ -30,9 +30,11 @@ class SessionTable:
         self.spark, self.folder, self.path = configure(spark), folder, f"{folder}/{DATASET}"
 
     def replace(self, sessions: DataFrame) -> None:
+        """Write the table whole. Files are sorted by user, so a user's history skips most pages."""
         if self._is_streamed():
             raise FileExistsError(f"A stream keeps the sessions in {self.path}")
-        write_parquet(_by_day(sessions), self.folder, DATASET, "day")
+        by_user = _by_day(sessions).sortWithinPartitions("day", "user_id")
+        write_parquet(by_user, self.folder, DATASET, "day")
 
     def appender(self, sessions: DataFrame) -> DataStreamWriter:
         """A writer that creates the table if need be, and adds each row of a stream exactly once.

@@ -15,7 +15,7 @@ from marketloom.plans import behavior, orders, sales, segments, upkeep
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.layout import open_shop
 from marketloom.sources.loader import read_export
-from marketloom.sources.session_table import open_sessions
+from marketloom.sources.session_table import SessionTable, open_sessions
 from marketloom.sources.tables import Shop, read_shop
 from marketloom.workspace import materialize, with_known_size
 from tests.builders import table
@@ -183,3 +183,11 @@ def test_unused_behaviour_is_not_computed(spark, small_dir):
 )
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, query):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(query(spark, small_dir)))
+
+
+def test_the_history_of_one_user_skips_most_of_a_stored_day(spark, tmp_path):
+    columns = "string(id % 100000) as user_id", "timestamp '2024-12-20' as searched_at"
+    SessionTable(spark, str(tmp_path)).replace(spark.range(0, 400_000, 1, 1).selectExpr(*columns))
+    own = open_sessions(spark, "", str(tmp_path), date(2024, 12, 31), 30).where("user_id = '5'")
+    assert own.count() == 4
+    assert rows_scanned(spark, own.collect) <= 40_000
