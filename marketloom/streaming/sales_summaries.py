@@ -33,9 +33,9 @@ _SALE = ("order_id", "store_id", "created_at", "product_id", "seller_id", "quant
 class SalesSummaries:
     """A stored shop in ``folder``, with its sales summed by each of the ``GRAINS``.
 
-    A request replaces its order whole, so even distinct orders can be added and taken back. Distinct
-    stores and products are the rows of a finer grain that still have lines. No view reads an order
-    or a line, and a batch reads only the orders, products and sums that it names.
+    A request replaces its order whole, so even distinct orders can be added and taken back.
+    Distinct stores and products are the rows of a finer grain that still have lines. No view reads
+    an order or a line, and a batch reads only the orders, products and sums that it names.
 
     Prices are those of the catalogue that the folder was opened with, which must not be replaced.
     """
@@ -122,7 +122,7 @@ class SalesSummaries:
         return self.sums[grain].read().where("line_count > 0")
 
     def _changes(self, pending: DataFrame) -> DataFrame:
-        """The sales of the ``pending`` orders, and with a ``sign`` of -1 those that they replace."""
+        """The sales of the ``pending`` orders, and with a ``sign`` of -1 those they replace."""
         shop = self._shop()
         earlier = shop.only_orders(KeyBatch(pending, "order_id"))
         old = earlier.order_lines(earlier.orders()).selectExpr(*_SALE, "-1 as sign")

@@ -40,8 +40,8 @@ def test_batches_a_crash_and_a_new_model_encode_no_search_again(spark, odd_dir,
     encoder = RecordingEncoder(table(spark, "word_vectors", ODD_TABLES["word_vectors"]))
 
     def run(encoder=encoder):
-        out_dir = f"{tmp_path}/out"
-        return stream_segment_scoring(spark, data_dir, out_dir, model_dir=model_dir, encoder=encoder)
+        folder = f"{tmp_path}/out"
+        return stream_segment_scoring(spark, data_dir, folder, model_dir=model_dir, encoder=encoder)
 
     run()
     write_tables(data_dir, user_sessions=sessions[0::2])

@@ -20,7 +20,7 @@ STATEMENTS = {
 def assert_as_if_recomputed(spark, data_dir, out_dir):
     for name, read in SUMMARIES.items():
         summary = read(SalesSummaries(spark, out_dir))
-        assert not [path for path in summary.inputFiles() if "/orders/" in path or "/lines/" in path]
+        assert not any("/orders/" in path or "/lines/" in path for path in summary.inputFiles())
         assert_same_rows(summary, run_sql(data_dir, STATEMENTS[name]))
 
 
