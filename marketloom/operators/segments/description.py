@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import week_start
-from marketloom.functions.ranking import ranked, top_per_group
+from marketloom.functions.ranking import top_per_group, with_row_number
 from marketloom.functions.rounding import in_units, short_percentage
 from marketloom.functions.rules import all_matches, first_match
 from marketloom.operators.behavior.metrics import METRIC_PLACES, SENSITIVITY_LEVELS
@@ -99,9 +99,14 @@ def segment_statistics(assignments: DataFrame, features: DataFrame) -> DataFrame
 
 
 def with_shares(segments: DataFrame) -> DataFrame:
-    """Add each segment's ``percentage`` of all members and its ``rank_no`` by size."""
-    share = short_percentage("user_count", "sum(user_count) over ()")
-    return ranked(segments.withColumn("percentage", share), F.desc("user_count"), "segment_id")
+    """Add each segment's ``percentage`` of all members and its ``rank_no`` by size.
+
+    Segments by density may be nearly as many as the users, so they are ranked over ranges.
+    """
+    numbered = with_row_number(segments, "place", F.desc("user_count"), "segment_id")
+    everyone = numbered.agg(F.sum("user_count")).first()[0] or 0
+    share = short_percentage("user_count", f"{everyone:d}L").alias("percentage")
+    return numbered.select(*segments.columns, share, F.expr("int(place + 1) as rank_no"))
 
 
 def top_queries(assignments: DataFrame, queries: DataFrame, size: int = 5) -> DataFrame:
@@ -117,6 +122,11 @@ def top_queries(assignments: DataFrame, queries: DataFrame, size: int = 5) -> Da
 
 def describe_segments(assignments: DataFrame, features: DataFrame, queries: DataFrame) -> DataFrame:
     """Everything known about each segment: statistics, share, top queries, name and insights."""
+    return with_shares(name_segments(assignments, features, queries))
+
+
+def name_segments(assignments: DataFrame, features: DataFrame, queries: DataFrame) -> DataFrame:
+    """The part of ``describe_segments`` that depends on a segment's own members alone."""
     in_order = F.expr("sort_array(collect_list(struct(rank_no, query))).query as queries")
     lists = top_queries(assignments, queries).groupBy("segment_id").agg(in_order)
     segments = (
@@ -125,7 +135,7 @@ def describe_segments(assignments: DataFrame, features: DataFrame, queries: Data
         .withColumn("top_search_queries", F.coalesce("queries", F.array()))
         .drop("queries")
     )
-    return with_name_and_insights(with_shares(segments))
+    return with_name_and_insights(segments)
 
 
 def with_name_and_insights(segments: DataFrame) -> DataFrame:
@@ -140,7 +150,7 @@ def with_name_and_insights(segments: DataFrame) -> DataFrame:
 
 
 def insight_rows(segments: DataFrame) -> DataFrame:
-    """The ``insights`` of ``describe_segments``, one row each."""
+    """The ``insights`` of ``name_segments``, one row each."""
     rows = segments.select("segment_id", F.posexplode("insights").alias("index", "insight"))
     return rows.selectExpr("segment_id", "index + 1 as rank_no", "insight")
 

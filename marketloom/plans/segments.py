@@ -34,23 +34,24 @@ def segment_top_queries(spark: SparkSession, data_dir: str, size: int = 5) -> Da
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's share of users, and a score for how alike its members are."""
-    segments = description.with_shares(_statistics(spark, data_dir, _labels(spark, data_dir)))
+    known = _statistics(spark, data_dir, _labels(spark, data_dir))
+    segments = description.with_shares(known.select("segment_id", "user_count", "confidence_score"))
     return segments.select("segment_id", "user_count", "percentage", "confidence_score", "rank_no")
 
 
 def segment_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable name for each segment, from its top queries and behaviour."""
-    return _segments(spark, data_dir).select("segment_id", "segment_name")
+    return _named(spark, data_dir).select("segment_id", "segment_name")
 
 
 def segment_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled user's current segment with its generated name."""
-    return report.named_assignments(_labels(spark, data_dir), _segments(spark, data_dir))
+    return report.named_assignments(_labels(spark, data_dir), _named(spark, data_dir))
 
 
 def segment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three findings about each segment."""
-    return description.insight_rows(_segments(spark, data_dir))
+    return description.insight_rows(_named(spark, data_dir))
 
 
 def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +154,10 @@ def _statistics(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFr
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return description.describe_segments(
+    return description.with_shares(_named(spark, data_dir))
+
+
+def _named(spark: SparkSession, data_dir: str) -> DataFrame:
+    return description.name_segments(
         _labels(spark, data_dir), _features(spark, data_dir), _queries(spark, data_dir)
     )

@@ -2,10 +2,12 @@
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.functions import ranking
 from marketloom.functions.joins import lookup_join, salted_join
 from marketloom.operators import sales as sales_reports
 from marketloom.operators.orders.book import OrderBook
@@ -173,8 +175,10 @@ def test_figures_over_documents_do_not_nest_their_items(spark, small_dir):
     assert "collect_list" not in physical_plan(orders.order_facets(spark, small_dir))
 
 
-def test_unused_behaviour_is_not_computed(spark, small_dir):
-    plan = physical_plan(segments.segment_shares(spark, small_dir))
+def test_unused_behaviour_is_not_computed(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "materialize", stored := Mock(wraps=materialize))
+    shares = segments.segment_shares(spark, small_dir)
+    plan = "".join(map(executed_plan, [shares, *(call.args[0] for call in stored.call_args_list)]))
     assert len(re.findall("FileScan.*searched_at", plan)) == 1 and "search_query" not in plan
 
 

@@ -104,3 +104,12 @@ def test_without_line_numbers_the_last_line_of_the_last_file_wins(spark, odd_dir
 def test_looking_up_one_exact_segment_name(spark, odd_dir):
     found = segments.users_in_segment(spark, odd_dir, name="Browsers")
     assert rows_of(found.select("rank_no", "user_id")) == [(1, "bob"), (2, "nobody")]
+
+
+def test_very_many_segments_are_ranked_by_many_tasks(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = spark.range(5001).selectExpr("id segment_id", "if(id = 5000, 5000L, 1L) user_count")
+    shares = description.with_shares(sizes).selectExpr("*", "spark_partition_id() as task")
+    found = rows_of(shares.select("rank_no", "segment_id", "percentage", "task"))
+    assert [row[:3] for row in found] == [(1, 5000, 50), *((n + 2, n, 0) for n in range(5000))]
+    assert len({row[3] for row in found}) > 4
