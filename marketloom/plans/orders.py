@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import instant
 from marketloom.operators.orders import documents, intake, search, sync
 from marketloom.operators.orders.book import OrderBook
+from marketloom.operators.orders.catalog_sync import CatalogSync
 from marketloom.operators.orders.monthly_table import MonthlySalesTable
 from marketloom.operators.orders.reconciliation import Reconciliation
 from marketloom.operators.orders.sync import DocumentTable
@@ -131,6 +132,25 @@ def order_reconciliation_job(
     return findings
 
 
+def catalog_resync_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    shop_dir: str | None = None,
+    synced_at: datetime = REPAIR_TIME,
+) -> DataFrame:
+    """Rebuild the documents in ``out_dir`` whose products, store or country have changed.
+
+    Unlike a reconciliation, it reads no other order after its first run. It adds a run to
+    ``catalog_findings`` before it changes a document, and leaves those from intake as they are.
+    """
+    stored = StoredShop(spark, output_folder(spark, out_dir, "catalog-resync"))
+    resync = CatalogSync(stored, current_shop(spark, data_dir, shop_dir), synced_at)
+    findings = add_run(resync.findings(), stored.folder, "catalog_findings")
+    resync.repair()
+    return findings
+
+
 def monthly_trends_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -76,6 +76,14 @@ class KeyedTable:
             return self.read()
         return self.rows_with(KeyBatch(rows, *(columns or self.key)))
 
+    def last_write(self) -> int:
+        """The number of the latest finished write, or 0 if there is none."""
+        return max(map(_number, self._live_folders()), default=0)
+
+    def written_after(self, write: int) -> DataFrame:
+        """The current rows that are later than a ``last_write``, or were merged since."""
+        return self._current([[new] for new in self._live_folders() if _number(new) > write])
+
     def as_sql(self) -> str:
         """A query for a view that, unlike ``read``, also shows the writes that are yet to come.
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.keyed_table import KeyedTable
+from marketloom.sources.reverse_index import ReverseIndex
 from marketloom.sources.schemas import INPUT_TABLES, SHOP_TABLES
 from marketloom.sources.tables import Shop, read_shop
-from marketloom.workspace import run_together
+from marketloom.workspace import materialize, run_together
 
 # A stored order also says where it came from, and from which request if any.
 ORDER = f"{INPUT_TABLES['shop_orders']}, origin string, request_id bigint"
@@ -18,6 +19,9 @@ ORDER = f"{INPUT_TABLES['shop_orders']}, origin string, request_id bigint"
 # In the order of replacement: a new store appears only once its country and products are there.
 CATALOG_TABLES = ("countries", "products", "stores")
 
+# What names one row among those of all the catalogue tables.
+CATALOG_KEY = ("table_name", "id")
+
 
 class StoredShop:
     """``tables`` by their names in ``SHOP_TABLES``. Lines are keyed by order, the rest by id."""
@@ -48,6 +52,34 @@ class StoredShop:
         """``shop`` with each table that is stored here in place of its own."""
         return _KeyedShop({name: t for name, t in self.tables.items() if t.exists()}, shop)
 
+    def index_references(self) -> None:
+        """Bring the indexes behind ``orders_naming`` up to date. The first call reads all rows."""
+        run_together(self.spark, self._by_store.catch_up, self._by_product.catch_up)
+
+    def orders_naming(self, rows: DataFrame, catalog: Shop) -> KeyBatch:
+        """The stored orders whose store, country or any product is among the catalogue ``rows``.
+
+        Those are given by ``CATALOG_KEY``. An order that named one before it was replaced may be
+        listed too.
+        """
+        ids = {name: rows.where(rows.table_name == name).select("id") for name in CATALOG_TABLES}
+        located = catalog.stores().join(ids["countries"].toDF("country_id"), "country_id", "semi")
+        stores = ids["stores"].union(located.select("store_id"))
+        taken, sold = run_together(
+            self.spark,
+            lambda: self._by_store.keys_with(KeyBatch(stores, "id")),
+            lambda: self._by_product.keys_with(KeyBatch(ids["products"], "id")),
+        )
+        return KeyBatch(materialize(sold.union(taken).distinct()), "order_id")
+
+    @cached_property
+    def _by_store(self) -> ReverseIndex:
+        return ReverseIndex(self.orders, "store_id", f"{self.folder}/store_index")
+
+    @cached_property
+    def _by_product(self) -> ReverseIndex:
+        return ReverseIndex(self.lines, "product_id", f"{self.folder}/product_index")
+
 
 class _KeyedShop(Shop):
     def __init__(self, stored: dict[str, KeyedTable], others: Shop) -> None:
