@@ -36,12 +36,17 @@ def write_parquet(frame: DataFrame, folder: str, name: str, *partition_by: str)
 def add_run(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write Parquet into a dataset's next folder ``run=N``. The earlier runs stay as history."""
     spark = frame.sparkSession
-    number = max(map(_run_number, list_paths(spark, f"{folder}/{name}", "run=*")), default=0) + 1
-    path = f"{folder}/{name}/run={number}"
+    path = next_run(spark, folder, name)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def next_run(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a dataset's first folder ``run=N`` after all that were begun."""
+    number = max(map(_run_number, list_paths(spark, f"{folder}/{name}", "run=*")), default=0) + 1
+    return f"{folder}/{name}/run={number}"
+
+
 def read_last_run(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """What the last finished ``add_run`` wrote."""
     finished = list_paths(spark, f"{folder}/{name}", "run=*/_SUCCESS")

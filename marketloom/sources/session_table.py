@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketloom.session import configure
-from marketloom.sources.files import list_paths, write_parquet
+from marketloom.sources.files import list_paths, next_run, write_parquet
 from marketloom.sources.schemas import INPUT_TABLES
 from marketloom.sources.tables import read_table
 
@@ -18,6 +19,12 @@ DATASET = "sessions_by_day"
 # Where Spark's streaming file sink lists the files of its finished batches.
 _SINK_LOG = "_spark_metadata"
 
+# Each run of ``compact`` has a folder here, which counts once it lists the files that it replaces.
+MERGED_DATASET = "sessions_merged"
+_REPLACED = "_replaced/files"
+
+_STORED = f"{INPUT_TABLES['user_sessions']}, day date"
+
 
 class SessionTable:
     """The sessions with their UTC ``day``, which is null for those without a time.
@@ -33,8 +40,7 @@ class SessionTable:
         """Write the table whole. Files are sorted by user, so a user's history skips most pages."""
         if self._is_streamed():
             raise FileExistsError(f"A stream keeps the sessions in {self.path}")
-        by_user = _by_day(sessions).sortWithinPartitions("day", "user_id")
-        write_parquet(by_user, self.folder, DATASET, "day")
+        write_parquet(_by_day_and_user(sessions), self.folder, DATASET, "day")
 
     def appender(self, sessions: DataFrame) -> DataStreamWriter:
         """A writer that creates the table if need be, and adds each row of a stream exactly once.
@@ -47,9 +53,38 @@ class SessionTable:
         writer = _by_day(sessions).writeStream.format("parquet").partitionBy("day")
         return writer.option("path", self.path)
 
+    def compact(self) -> int:
+        """Merge the stream's new files into few per day, sorted by user, and return their number.
+
+        Each row is rewritten only once, so a late one does not cost its whole day again. The stream
+        and all readers may go on meanwhile, and a run that stops is never read. Only one compaction
+        may run at a time.
+        """
+        if not self._is_streamed():
+            raise FileNotFoundError(f"No stream has stored sessions in {self.path}")
+        names = self._unmerged_files(self._merged_runs())
+        if names:
+            run = next_run(self.spark, self.folder, MERGED_DATASET)
+            _by_day_and_user(self._scan(self.path, names)).write.partitionBy("day").parquet(run)
+            writer = self.spark.createDataFrame(pa.table({"name": names})).coalesce(1).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{run}/{_REPLACED}")
+        return len(names)
+
+    def obsolete_files(self) -> list[str]:
+        """The stream's files that have been merged. No new ``read`` opens them."""
+        return sorted(f"{self.path}/{name}" for name in self._replaced_files(self._merged_runs()))
+
+    def exists(self) -> bool:
+        return bool(list_paths(self.spark, self.folder, DATASET))
+
     def read(self) -> DataFrame:
-        schema = f"{INPUT_TABLES['user_sessions']}, day date"
-        return self.spark.read.schema(schema).parquet(self.path)
+        runs = self._merged_runs()
+        if not runs:
+            return self.spark.read.schema(_STORED).parquet(self.path)
+        merged = self._scan(f"{self.folder}/{MERGED_DATASET}", runs).drop("run")
+        later = self._unmerged_files(runs)
+        return merged.unionByName(self._scan(self.path, later)) if later else merged
 
     def between(self, first: date, last: date) -> DataFrame:
         return self.read().where(F.col("day").between(first, last)).drop("day")
@@ -71,6 +106,27 @@ class SessionTable:
     def _is_streamed(self) -> bool:
         return bool(list_paths(self.spark, self.path, _SINK_LOG))
 
+    def _merged_runs(self) -> list[str]:
+        finished = f"{MERGED_DATASET}/run=*/{_REPLACED}/_SUCCESS"
+        return [marker.split("/")[-4] for marker in list_paths(self.spark, self.folder, finished)]
+
+    def _replaced_files(self, runs: list[str]) -> set[str]:
+        """One name per file, which is less than Spark holds once it has read the sink's log."""
+        lists = [f"{self.folder}/{MERGED_DATASET}/{run}/{_REPLACED}" for run in runs]
+        if not lists:
+            return set()
+        return set(self.spark.read.schema("name string").parquet(*lists).toArrow()[0].to_pylist())
+
+    def _unmerged_files(self, runs: list[str]) -> list[str]:
+        """The files of finished batches, each with its day's folder, that no run replaces."""
+        logged = self.spark.read.schema(_STORED).parquet(self.path).inputFiles()
+        names = {"/".join(path.split("/")[-2:]) for path in logged}
+        return sorted(names - self._replaced_files(runs))
+
+    def _scan(self, root: str, names: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(_STORED).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in names))
+
 
 def open_sessions(
     spark: SparkSession, data_dir: str, layout_dir: str | None, as_of: date, days_back: int
@@ -84,3 +140,7 @@ def open_sessions(
 def _by_day(sessions: DataFrame) -> DataFrame:
     """Rebalancing gathers a day's stragglers into one file, and splits a day with very many."""
     return sessions.withColumn("day", F.to_date("searched_at")).hint("rebalance", "day")
+
+
+def _by_day_and_user(sessions: DataFrame) -> DataFrame:
+    return _by_day(sessions).sortWithinPartitions("day", "user_id")

@@ -80,6 +80,21 @@ def stream_session_ingest(
     return table.describe_days()
 
 
+def session_compaction_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the small files of ``stream_session_ingest`` into few per day, and describe the days.
+
+    Every batch leaves a file in each day that it touches. This may run beside the stream in
+    ``out_dir``. If there is no table yet, it first takes in the sessions that have arrived.
+    """
+    table = SessionTable(spark, output_folder(spark, out_dir, "sessions"))
+    if not table.exists():
+        stream_session_ingest(spark, data_dir, table.folder)
+    table.compact()
+    return table.describe_days()
+
+
 def stream_user_metrics(
     spark: SparkSession,
     data_dir: str,

@@ -76,3 +76,43 @@ def test_neither_way_of_writing_replaces_the_other(spark, odd_dir, tmp_path):
         first(spark, odd_dir, f"{tmp_path}/{first.__name__}")
         with pytest.raises(FileExistsError):
             second(spark, odd_dir, f"{tmp_path}/{first.__name__}")
+
+
+def test_compaction_leaves_a_sorted_file_a_day_and_the_stream_goes_on(spark, small_dir, tmp_path):
+    data_dir = write_tables(tmp_path, user_sessions=ODD_TABLES["user_sessions"])
+    more, folder = pq.read_table(f"{small_dir}/user_sessions.parquet"), f"{tmp_path}/with space"
+    for part in range(2):
+        pq.write_table(more[part:200:2], f"{data_dir}/user_sessions.parquet/more-{part}.parquet")
+    days = activity.stream_session_ingest(spark, data_dir, folder, files_per_batch=1).count()
+    table = SessionTable(spark, folder)
+    streamed = len(table.read().inputFiles())
+    compacted = activity.session_compaction_job(spark, data_dir, folder)
+    assert_holds_the_source(spark, data_dir, folder, compacted)
+    assert len(table.read().inputFiles()) == days < streamed == len(table.obsolete_files())
+    merged = list(tmp_path.glob("*/sessions_merged/run=1/day=*/*.parquet"))
+    users = [pq.ParquetFile(path).read()["user_id"].drop_null().to_pylist() for path in merged]
+    assert len(users) == days and all(own == sorted(own) for own in users)
+
+    # This stands for a compaction that stopped before it listed the files that it replaces.
+    stopped = tmp_path / "with space/sessions_merged/run=2/day=2019-05-05"
+    stopped.mkdir(parents=True)
+    pq.write_table(more, stopped / "part-left-behind.parquet")
+    write_tables(tmp_path, user_sessions=[session("late", "2019-05-05"), session(None, None)] * 2)
+    activity.stream_session_ingest(spark, data_dir, folder)
+    for unmerged in (2, 0):
+        assert_holds_the_source(spark, data_dir, folder, table.describe_days())
+        assert rows_scanned(spark, table.between(date(2019, 5, 1), date(2019, 5, 9)).toArrow) == 2
+        assert table.compact() == unmerged
+
+
+@pytest.mark.parametrize("rows", [[], [session("undated", None)]])
+def test_a_table_without_any_day_can_be_compacted(spark, tmp_path, rows):
+    data_dir, folder = write_tables(tmp_path, user_sessions=rows), f"{tmp_path}/out"
+    days = activity.session_compaction_job(spark, data_dir, folder)
+    assert_holds_the_source(spark, data_dir, folder, days)
+
+
+def test_a_table_that_was_written_whole_is_not_compacted(spark, odd_dir, tmp_path):
+    upkeep.session_layout_job(spark, odd_dir, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        activity.session_compaction_job(spark, odd_dir, str(tmp_path))
