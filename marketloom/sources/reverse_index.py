@@ -25,7 +25,8 @@ class ReverseIndex:
 
     def keys_with(self, values: KeyBatch) -> DataFrame:
         """The keys whose rows have one of ``values``, or once had. A key may come several times."""
-        self.catch_up()
+        if not values.is_empty:
+            self.catch_up()
         return self._pairs.rows_with(values).select(self.source.key)
 
     def catch_up(self) -> None:

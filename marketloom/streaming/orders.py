@@ -20,7 +20,7 @@ from marketloom.sources.stored_shop import current_shop
 from marketloom.sources.tables import read_shop, stream_table
 from marketloom.streaming.live_intake import LiveIntake
 from marketloom.streaming.runner import run_stream, wait_for
-from marketloom.streaming.sales_summaries import SUMMARIES, SalesSummaries
+from marketloom.streaming.sales_summaries import SalesSummaries, summary_named
 from marketloom.streaming.totals import RunningTotals
 from marketloom.workspace import broadcast_if_few, materialize, output_folder, run_together
 
@@ -117,14 +117,31 @@ def stream_sales_summaries(
     The first start stores the shop and sums it once. Returns the named ``summary``:
     country_summary, store_performance or monthly_trends.
     """
-    if summary not in SUMMARIES:
-        raise ValueError(f"The summary must be one of {', '.join(SUMMARIES)}")
-    folder = output_folder(spark, out_dir, "sales-summaries")
+    report, folder = summary_named(summary), output_folder(spark, out_dir, "sales-summaries")
     summaries = SalesSummaries(spark, folder)
     summaries.open_with(read_shop(spark, data_dir))
     requests = stream_table(spark, data_dir, "order_requests", files_per_batch)
     run_stream(requests, folder, summaries.take_in, poll_seconds)
-    return SUMMARIES[summary](summaries)
+    return report(summaries)
+
+
+def sales_reprice_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    shop_dir: str | None = None,
+    summary: str = "store_performance",
+) -> DataFrame:
+    """Bring the sums of ``stream_sales_summaries`` to the current catalogue, without summing anew.
+
+    Sales are valued at today's prices, so a new price changes past months too. Run this while the
+    stream in ``out_dir`` is stopped; it then judges requests by the new catalogue.
+    """
+    report, shop = summary_named(summary), current_shop(spark, data_dir, shop_dir)
+    summaries = SalesSummaries(spark, output_folder(spark, out_dir, "sales-summaries"))
+    summaries.open_with(shop)
+    summaries.follow(shop)
+    return report(summaries)
 
 
 def stream_intake_monitor(

@@ -1,8 +1,10 @@
-"""The reporting views as stored sums, which follow order intake at the cost of each batch."""
+"""The reporting views as stored sums, which follow orders and prices at the cost of a change."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,10 @@ from marketloom.functions.rounding import MONEY, exact_ratio
 from marketloom.operators.orders.book import OrderBook
 from marketloom.operators.orders.intake import judge_batch
 from marketloom.operators.sales import REPORTING_START
+from marketloom.sources.catalog_change import CHANGED_ROW, CatalogChange
 from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.keyed_table import KeyedTable
+from marketloom.sources.stored_shop import CATALOG_KEY
 from marketloom.sources.tables import Shop
 from marketloom.streaming.totals import RunningTotals
 from marketloom.workspace import materialize, run_together
@@ -28,6 +32,15 @@ GRAINS = {
 MEASURES = f"orders bigint, line_count bigint, units bigint, amount {MONEY}"
 
 _SALE = ("order_id", "store_id", "created_at", "product_id", "seller_id", "quantity", "line_total")
+_STEP = "number bigint, cause string, state string"
+
+
+class _Step(NamedTuple):
+    """One change of the sums. It is ``begun``, ``summed`` and, with its cause stored, ``done``."""
+
+    number: int = -1
+    cause: str = ""
+    state: str = "done"
 
 
 class SalesSummaries:
@@ -37,7 +50,7 @@ class SalesSummaries:
     Distinct stores and products are the rows of a finer grain that still have lines. No view reads
     an order or a line, and a batch reads only the orders, products and sums that it names.
 
-    Prices are those of the catalogue that the folder was opened with, which must not be replaced.
+    Prices are those of the stored catalogue, which only ``follow`` may change.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -46,32 +59,37 @@ class SalesSummaries:
             name: RunningTotals(spark, f"{folder}/sales_of_{name}", keys, MEASURES, by_key=True)
             for name, keys in GRAINS.items()
         }
-        self._summed = KeyedTable(spark, f"{folder}/summed_batch", "batch bigint", ["batch"])
+        self._step = KeyedTable(spark, f"{folder}/last_step", _STEP, ["number"])
+        self._staged = KeyedTable(spark, f"{folder}/catalog_change", CHANGED_ROW, CATALOG_KEY)
 
     def open_with(self, shop: Shop) -> None:
         """Store ``shop`` and sum its sales, as far as that has not been done."""
         self.book.shop.create_if_absent(shop)
         stored = self._shop()
-        sales = stored.order_lines(stored.orders()).selectExpr(*_SALE, "1 as sign")
-        placed = _placed(sales, stored.table("stores"))
+        placed = _placed(_sales_of(stored, 1), stored.table("stores"))
         starts = (partial(one.start_from, _summed(placed, one.keys)) for one in self.sums.values())
         run_together(self.spark, *starts)
 
     def take_in(self, requests: DataFrame, batch_id: int) -> None:
         """Merge a numbered batch of order requests. Repeating the last one changes nothing."""
-        judged = materialize(judge_batch(requests, self._shop()))
-        pending, summed = self.book.pending(judged), self._summed.read().first()
-        # Once the book has begun to change, it no longer shows the sales that are to be taken back.
-        if not summed or summed.batch < batch_id:
-            changes = self._changes(pending)
-
-            def add(totals: RunningTotals) -> None:
-                totals.add(_summed(changes, totals.keys), batch_id)
-
-            run_together(self.spark, *(partial(add, totals) for totals in self.sums.values()))
-            self._summed.replace(self.spark.sql("select ? as batch", args=[batch_id]))
-        answer = partial(self.book.answer, requests, judged)
-        run_together(self.spark, answer, partial(self.book.apply, pending))
+        self._finish_catalog_change()
+        judged = materialize(self._judged(requests))
+        pending = self.book.pending(judged)
+        writes = partial(self.book.answer, requests, judged), partial(self.book.apply, pending)
+        merge = partial(run_together, self.spark, *writes)
+        self._take_step(f"batch {batch_id}", partial(self._changes, pending), merge)
+
+    def follow(self, catalog: Shop) -> None:
+        """Make the stored catalogue that of ``catalog``, and move the sums with it.
+
+        Both catalogues are read whole, but of the orders only those with a product whose price,
+        seller or seller's country has changed. The first such change indexes all lines by product.
+        A batch that stopped midway must be finished first.
+        """
+        self._finish_catalog_change()
+        self._staged.replace(CatalogChange.between(self._shop(), catalog).rows)
+        if not self._staged.read().isEmpty():
+            self._take_staged_change()
 
     def country_summary(self) -> DataFrame:
         """As ``operators.sales.country_summary``."""
@@ -121,11 +139,71 @@ class SalesSummaries:
     def _selling(self, grain: str) -> DataFrame:
         return self.sums[grain].read().where("line_count > 0")
 
+    def _take_step(
+        self, cause: str, changes: Callable[[], DataFrame], store: Callable[[], object]
+    ) -> None:
+        """Add ``changes`` to the sums once, however often this stops, and ``store`` their cause."""
+        step = self._last_step()
+        if step.cause != cause:
+            if step.state != "done":
+                raise RuntimeError(f"The stream stopped in {step.cause}; let it finish that first")
+            step = self._record(_Step(step.number + 1, cause, "begun"))
+        # Once the shop has begun to change, it no longer shows the sales that are to be taken back.
+        if step.state == "begun":
+            sales = changes()
+            adds = (partial(t.add, _summed(sales, t.keys), step.number) for t in self.sums.values())
+            run_together(self.spark, *adds)
+            self._record(step._replace(state="summed"))
+        store()
+        self._record(step._replace(state="done"))
+
+    def _last_step(self) -> _Step:
+        return _Step(*(self._step.read().first() or ()))
+
+    def _record(self, step: _Step) -> _Step:
+        self._step.replace(self.spark.sql("select ? number, ? cause, ? state", args=list(step)))
+        return step
+
+    def _finish_catalog_change(self) -> None:
+        step = self._last_step()
+        if step.state != "done" and step.cause == self._staged_cause():
+            self._take_staged_change()
+
+    def _take_staged_change(self) -> None:
+        change = CatalogChange(self._staged.read())
+        store = partial(change.write_to, self.book.shop)
+        self._take_step(self._staged_cause(), partial(self._repriced, change), store)
+
+    def _staged_cause(self) -> str:
+        return f"catalogue change {self._staged.last_write()}"
+
+    def _judged(self, requests: DataFrame) -> DataFrame:
+        """The verdicts, without the requests that an earlier catalogue has judged the other way."""
+        ids = KeyBatch(requests, "request_id")
+        receipts, rejections = self.book.receipts, self.book.rejections
+        barred = receipts.rows_with(ids).selectExpr("request_id", "false as accepted")
+        barred = barred.union(rejections.rows_with(ids).selectExpr("request_id", "true"))
+        return judge_batch(requests, self._shop()).join(barred, barred.columns, "left_anti")
+
+    def _repriced(self, change: CatalogChange) -> DataFrame:
+        """The sales of the orders that ``change`` concerns: after it, and negated before it."""
+        shop = self._shop()
+        moved = change.ids_changed_in(shop, "stores", "country_id").toDF("store_id")
+        products = change.ids_changed_in(shop, "products", "price", "store_id").union(
+            shop.table("products").join(moved, "store_id", "left_semi").select("id")
+        )
+        named = materialize(products.withColumn("table_name", F.lit("products")))
+        old = shop.only_orders(self.book.shop.orders_naming(named, shop))
+        new = old.replacing(products=change.applied_to("products", old.table("products")))
+        sales = materialize(_sales_of(old, -1).union(_sales_of(new, 1)))
+        stores = shop.rows_with("stores", KeyBatch(sales, "seller_id"))
+        added = _placed(sales.where("sign = 1"), change.applied_to("stores", stores))
+        return materialize(added.union(_placed(sales.where("sign = -1"), stores)))
+
     def _changes(self, pending: DataFrame) -> DataFrame:
         """The sales of the ``pending`` orders, and with a ``sign`` of -1 those they replace."""
         shop = self._shop()
-        earlier = shop.only_orders(KeyBatch(pending, "order_id"))
-        old = earlier.order_lines(earlier.orders()).selectExpr(*_SALE, "-1 as sign")
+        old = _sales_of(shop.only_orders(KeyBatch(pending, "order_id")), -1)
         new = pending.selectExpr(
             "order_id", "store_id", "created_at", "store_id as seller_id", "inline(lines)"
         )
@@ -140,6 +218,16 @@ SUMMARIES = {
 }
 
 
+def summary_named(name: str) -> Callable[[SalesSummaries], DataFrame]:
+    if name not in SUMMARIES:
+        raise ValueError(f"The summary must be one of {', '.join(SUMMARIES)}")
+    return SUMMARIES[name]
+
+
+def _sales_of(shop: Shop, sign: int) -> DataFrame:
+    return shop.order_lines(shop.orders()).select(*_SALE, F.lit(sign).alias("sign"))
+
+
 def _placed(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the order's ``month``, and the ``country_id`` of the seller if that is known."""
     located = sales.join(stores.selectExpr("id as seller_id", "country_id"), "seller_id", "left")

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.sources.schemas import INPUT_TABLES, SHOP_TABLES
+from marketloom.sources.schemas import INPUT_TABLES, SHOP_TABLES, conform
 from marketloom.sources.tables import Shop
 
 _ID, _INT, _TEXT, _TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
@@ -79,6 +80,12 @@ def shop_of(spark: SparkSession, **rows: Sequence[tuple]) -> Shop:
     return Shop.of(**{name: table(spark, name, given.get(name, [])) for name in SHOP_TABLES})
 
 
+def with_values(shop: Shop, name: str, **columns: str) -> Shop:
+    """``shop`` with some columns of one table replaced by SQL expressions."""
+    changed = shop.table(name).withColumns({c: F.expr(value) for c, value in columns.items()})
+    return shop.replacing(**{name: conform(changed, INPUT_TABLES[name])})
+
+
 def session(user: str | None, time: str | None, query: str | None = None, **columns) -> dict:
     return {"user_id": user, "searched_at": time, "search_query": query, **columns}
 

@@ -17,7 +17,7 @@ from marketloom.sources.reverse_index import ReverseIndex
 from marketloom.sources.stored_shop import StoredShop, current_shop
 from marketloom.sources.tables import Shop, read_shop
 from marketloom.workspace import materialize
-from tests.builders import shop_of, table
+from tests.builders import shop_of, table, with_values
 from tests.comparison import assert_same_rows, rows_of, rows_scanned, run_sql
 from tests.odd_tables import body
 
@@ -37,11 +37,6 @@ def resync(spark, folder, shop):
     return rows_of(step.findings().select("order_id", "finding", "changed_fields"))
 
 
-def with_values(shop, name, **columns):
-    changed = shop.table(name).withColumns({c: F.expr(value) for c, value in columns.items()})
-    return shop.replacing(**{name: changed.to(shop.table(name).schema)})
-
-
 def documents_in(spark, folder):
     return DocumentTable(spark, str(folder)).read()
 

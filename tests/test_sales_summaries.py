@@ -2,11 +2,12 @@ from functools import partial
 
 import pytest
 
-from marketloom.sources.tables import Shop
+from marketloom.operators import sales
+from marketloom.sources.tables import Shop, read_shop
 from marketloom.streaming import orders_sql
-from marketloom.streaming.orders import stream_sales_summaries
+from marketloom.streaming.orders import sales_reprice_job, stream_sales_summaries
 from marketloom.streaming.sales_summaries import SUMMARIES, SalesSummaries
-from tests.builders import failing_write, table, write_tables
+from tests.builders import failing_write, shop_of, table, with_values, write_tables
 from tests.comparison import assert_same_rows, rows_of, rows_scanned, run_sql
 from tests.odd_tables import ODD_TABLES, body
 
@@ -74,6 +75,72 @@ def test_a_batch_reads_a_sliver_of_a_large_shop(spark, tmp_path):
     assert rows_of(revenues) == [(24, 144), (199_976, 399_952)]
 
 
+def assert_sums_are_those_of(summaries, shop):
+    for name, read in SUMMARIES.items():
+        assert_same_rows(read(summaries), getattr(sales, name)(shop))
+
+
+def test_the_sums_follow_prices_sellers_and_countries(spark, small_dir, tmp_path):
+    new = read_shop(spark, small_dir)
+    old = with_values(new, "countries", country_name="upper(country_name)")
+    old = with_values(
+        old, "stores", id="if(id % 7 = 0, -id, id)", country_id="if(id % 3 = 0, 1, country_id)"
+    )
+    old = with_values(
+        old,
+        "products",
+        id="if(id % 11 = 0, -id, id)",
+        price="if(id % 5 = 0, 1.23, price)",
+        store_id="if(id % 13 = 0, store_id + 1, store_id)",
+    )
+    summaries = SalesSummaries(spark, str(tmp_path))
+    summaries.open_with(old)
+    sales_reprice_job(spark, small_dir, str(tmp_path))
+    assert_sums_are_those_of(summaries, new)
+    summaries.follow(old)
+    assert_sums_are_those_of(summaries, old)
+
+
+def test_batches_and_catalogue_changes_count_once_wherever_they_stop(spark, tmp_path):
+    lines = {"shop_orders": [(1, 1, "2024-03-01", 1)], "order_items": [(1, 1, 1, 1), (2, 1, 2, 1)]}
+    old = shop_of(spark, products=[(1, "pot", "2.00", 1), (2, "pan", "5.00", 1)], **lines)
+    new = shop_of(spark, products=[(1, "pot", "3.00", 1), (3, "lid", "7.00", 1)], **lines)
+    rows = [(n, 10 + n, "2025-01-01", body(1, (n, 10))) for n in (1, 2, 3)]
+    requests, summaries = table(spark, "order_requests", rows), SalesSummaries(spark, str(tmp_path))
+    summaries.open_with(old)
+    with failing_write("orders"):
+        summaries.take_in(requests, 0)
+    with pytest.raises(RuntimeError, match="stopped in batch 0"):
+        summaries.follow(new)
+    summaries.take_in(requests, 0)
+    for stop in ("sales_of_sellers", "products"):
+        with failing_write(stop):
+            summaries.follow(new)
+
+    # The first three requests come again and keep their answers; only the fourth gets the new lid.
+    later = table(spark, "order_requests", [*rows, (4, 14, "2025-01-02", body(1, (3, 1)))])
+    summaries.take_in(later, 1)
+    assert rows_of(summaries.book.receipts.read().select("request_id")) == [(1,), (2,), (4,)]
+    assert rows_of(summaries.book.rejections.read().select("request_id")) == [(3,)]
+    assert rows_of(summaries.store_performance().select("gmv", "total_orders")) == [(40, 3)]
+    assert_sums_are_those_of(summaries, summaries.book.as_shop(new))
+
+
+def test_a_new_price_reads_only_the_orders_of_its_product(spark, tmp_path):
+    many, time = spark.range(200_000), "timestamp '2024-05-05' as created_at"
+    product = "if(id % 50000 = 0, 1, 2) as product_id"
+    shop = shop_of(spark, products=[(1, "pot", "2.00", 1), (2, "pan", "1.00", 1)]).replacing(
+        shop_orders=many.selectExpr("id", "1 order_type", time, "1 store_id"),
+        order_items=many.selectExpr("id", "id order_id", product, "1 quantity"),
+    )
+    summaries = SalesSummaries(spark, str(tmp_path))
+    summaries.open_with(shop)
+    summaries.book.shop.index_references()
+    dearer = with_values(shop, "products", price="if(id = 1, 11.00, price)")
+    assert rows_scanned(spark, partial(summaries.follow, dearer)) < 10_000
+    assert rows_of(summaries.country_summary().select("gmv")) == [(200_040,)]
+
+
 def test_an_unknown_summary_is_refused_before_any_work(spark, tmp_path):
     with pytest.raises(ValueError, match="monthly_trends"):
         stream_sales_summaries(spark, str(tmp_path), summary="weekly")
