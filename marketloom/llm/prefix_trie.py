@@ -86,6 +86,24 @@ class PrefixTrie:
         nodes, endings = _index(pieces, shard_turns, piece_turns)
         return cls(nodes.where("depth = 0 or parent_conv_id is not null"), endings)
 
+    def repeated_openings(self) -> DataFrame:
+        """Per conversation, its ``n_turns`` and how many of the first are ``n_repeated``.
+
+        Those are the turns that a conversation with a smaller id begins with too. ``shared_with``
+        is the smallest such id, or null if no turn is repeated. A loss mask that skips them learns
+        from each node exactly once, and leaves out the root's ``saved_tokens``.
+        """
+        ends = self.endings.selectExpr("explode(ending) conv_id", "depth n_turns", "conv_id least")
+        # A conversation parts from all smaller ones at most once, at the first node that it names.
+        partings = self.nodes.where("parent_conv_id != conv_id").select(*NODE, "parent_conv_id")
+        repeated = "coalesce(depth - 1, if(least = conv_id, 0, n_turns))"
+        return ends.join(partings, "conv_id", "left").selectExpr(
+            "conv_id",
+            "n_turns",
+            f"{repeated} as n_repeated",
+            f"if({repeated} > 0, coalesce(parent_conv_id, least), null) as shared_with",
+        )
+
     def ending_digests(self) -> DataFrame:
         """``ends_sha256`` of each node's ``endings``, as decimal ids joined by commas.
 

@@ -118,3 +118,27 @@ def test_no_row_holds_a_conversation_with_a_third_of_all_turns(spark):
 def test_the_conversations_match_the_definition(spark, medium_dir):
     rows = table_rows(medium_dir, "conversations", "conv_id", "turn", "role", "text")
     assert rows_of(queries.shared_prefixes(spark, medium_dir)) == trie_of(conversations_of(rows))
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard_turns": 7, "piece_turns": 3}])
+def test_repeated_openings_are_the_longest_shared_with_a_smaller_id(spark, sizes):
+    draw = random.Random(8)
+    rows = [
+        (conv_id, turn, "user", draw.choice(["hi", "hi", "hi", "é", None]))
+        for conv_id in range(1, 80)
+        for turn in range(draw.randrange(9))
+    ]
+    conversations = dict.fromkeys(range(80), []) | conversations_of(rows)
+    first_with, expected, skipped = {}, [], 0
+    for conv_id, own in sorted(conversations.items()):
+        firsts = [first_with.setdefault(tuple(own[: n + 1]), conv_id) for n in range(len(own))]
+        earlier = [first for first in firsts if first != conv_id]
+        expected.append((conv_id, len(own), len(earlier), earlier[-1] if earlier else None))
+        skipped += sum(len(text.encode()) for _, text in own[: len(earlier)])
+    trie = PrefixTrie.build(turns(spark, rows), spark.range(80).toDF("conv_id"), **sizes)
+    assert rows_of(trie.repeated_openings()) == expected
+    assert trie.nodes.where("depth = 0").first().saved_tokens == skipped
+
+
+def test_no_conversations_repeat_no_opening(spark):
+    assert PrefixTrie.build(turns(spark, [])).repeated_openings().isEmpty()
