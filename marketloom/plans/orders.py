@@ -143,6 +143,8 @@ def catalog_resync_job(
 
     Unlike a reconciliation, it reads no other order after its first run. It adds a run to
     ``catalog_findings`` before it changes a document, and leaves those from intake as they are.
+    Like intake, it first copies the shop's orders and lines into a folder that has none, and that
+    copy then counts for all jobs there.
     """
     stored = StoredShop(spark, output_folder(spark, out_dir, "catalog-resync"))
     resync = CatalogSync(stored, current_shop(spark, data_dir, shop_dir), synced_at)

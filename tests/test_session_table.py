@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +106,24 @@ def test_compaction_leaves_a_sorted_file_a_day_and_the_stream_goes_on(spark, sma
         assert table.compact() == unmerged
 
 
+def test_merged_files_may_expire_under_a_running_stream(spark, tmp_path):
+    data_dir = write_tables(tmp_path, user_sessions=[session("first", "2024-12-01")])
+    table = SessionTable(spark, f"{tmp_path}/out")
+    appender = table.appender(stream_table(spark, data_dir, "user_sessions"))
+    later = read_table(spark, data_dir, "user_sessions").withColumn("user_id", F.lit("later"))
+    query = start_stream(appender, table.folder, poll_seconds=0)
+    try:
+        query.processAllAvailable()
+        later.write.mode("append").parquet(f"{data_dir}/user_sessions.parquet")
+        assert table.compact()
+        for path in table.obsolete_files():
+            Path(path).unlink()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_holds_the_source(spark, data_dir, table.folder, table.describe_days())
+
+
 @pytest.mark.parametrize("rows", [[], [session("undated", None)]])
 def test_a_table_without_any_day_can_be_compacted(spark, tmp_path, rows):
     data_dir, folder = write_tables(tmp_path, user_sessions=rows), f"{tmp_path}/out"
