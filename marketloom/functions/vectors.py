@@ -67,7 +67,7 @@ class Targets:
         moved = others - self._origin
         norms = (moved**2).sum(axis=1, keepdims=True)
         squares = np.hstack([moved, norms, np.ones_like(norms)]) @ self._factors
-        rows, columns = positions(squares <= 1e-8 * norms)
+        rows, columns = _at_most(squares, 1e-8 * norms)
         squares[rows, columns] = ((others[rows] - self.points[columns]) ** 2).sum(axis=1)
         return squares
 
@@ -81,3 +81,12 @@ def pieces(batch: pa.RecordBatch, compared_with: int) -> Iterator[pa.RecordBatch
     """Slices of ``batch`` small enough to hold their distances to ``compared_with`` vectors."""
     step = max(16, _MATRIX_ENTRIES // max(compared_with, 1))
     return (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
+def _at_most(matrix: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``positions`` within a column of ``limits``. A row's minimum mostly rules it out."""
+    hopeful = np.flatnonzero(~(matrix.min(axis=1, initial=np.inf) > limits[:, 0]))
+    if 2 * len(hopeful) > len(matrix):
+        return positions(matrix <= limits)
+    rows, columns = positions(matrix[hopeful] <= limits[hopeful])
+    return hopeful[rows], columns

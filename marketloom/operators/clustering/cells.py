@@ -174,13 +174,18 @@ def census_of(residents: DataFrame, cells: Cells, *figures: Column) -> DataFrame
 
 
 def visit_cells(
-    residents: DataFrame, visitors: DataFrame, cells: int, visit: Visit, schema: StructType | str
+    residents: DataFrame,
+    visitors: DataFrame,
+    cells: int,
+    visit: Visit,
+    schema: StructType | str,
+    *order: str,
 ) -> DataFrame:
     """Call ``visit(residents, visitors)`` for each ``cell``, from 0 to ``cells``, that has both.
 
     Unlike in a cogroup only the residents are held in memory, so a cell may have any number of
     visitors. The work is in computing rather than in bytes, so the number of tasks is fixed here
-    and not left to adaptive execution.
+    and not left to adaptive execution. Each side arrives sorted by the columns in ``order``.
     """
 
     def run(batches: Batches) -> Batches:
@@ -200,7 +205,7 @@ def visit_cells(
         residents.withColumn("visiting", F.lit(0))
         .unionByName(visitors.withColumn("visiting", F.lit(1)), allowMissingColumns=True)
         .repartitionById(max(tasks, 1), "cell")
-        .sortWithinPartitions("cell", "visiting")
+        .sortWithinPartitions("cell", "visiting", *order)
         .mapInArrow(lambda batches: _merged(run(batches)), schema)
     )
 

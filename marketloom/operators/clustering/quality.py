@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.joins import salted_join
 from marketloom.functions.ranking import with_row_number
 from marketloom.operators.clustering.cells import (
     Batches,
@@ -26,6 +28,11 @@ from marketloom.operators.segments.labels import members
 
 MAX_BLOCK_SIZE = 16_384
 
+# Up to so many segments in a block, a matrix product for each is the fastest way to sum distances.
+_FEW_SEGMENTS = 32
+
+_PART = "user_id string, segment_id bigint, target bigint, distance double"
+
 
 def user_silhouettes(
     profiles: DataFrame, assignments: DataFrame, max_block_size: int = MAX_BLOCK_SIZE
@@ -33,10 +40,24 @@ def user_silhouettes(
     """The exact Euclidean silhouette (Rousseeuw, 1987) of every member.
 
     By its definition this takes a distance for every two distinct profiles. They are computed in
-    blocks and summed at once, so no pair becomes a row. ``cluster_quality`` takes linear time.
+    blocks and summed at once for both ends, so no pair becomes a row and two blocks meet only once.
+    ``cluster_quality`` takes linear time.
     """
     labeled = VectorTable.of(profiles.join(members(assignments), "user_id"))
-    return _silhouettes(labeled, labeled.rows, max_block_size)
+    points, blocks = _in_blocks(labeled, max_block_size)
+    # On a ring of blocks, each visits the half that follows it. Of two opposite ones, the first.
+    steps = f"({blocks} - if(home < {blocks // 2}, 0, 1)) div 2"
+    cells = F.expr(f"explode(transform(sequence(home, home + {steps}), c -> int(c % {blocks})))")
+    visitors = points.withColumnRenamed("cell", "home").withColumn("cell", cells)
+    parts = visit_cells(points, visitors, blocks, _mutual_distance_parts, _PART, "segment_id")
+    point = F.struct("segment_id", "profile").alias("point")
+    figures = ("own_distance", "other_distance", "silhouette")
+    scores = points.join(_scores(parts), ["user_id", "segment_id"]).select(point, *figures)
+    users = labeled.rows.select("user_id", "segment_id", point)
+    found = salted_join(
+        users, scores, "point", "inner", row_count=labeled.size, spread_by="user_id"
+    )
+    return found.select("user_id", "segment_id", *figures)
 
 
 def cluster_quality(
@@ -81,6 +102,13 @@ def cluster_quality(
 
 def _silhouettes(labeled: VectorTable, users: DataFrame, max_block_size: int) -> DataFrame:
     """Score ``users``, who are some or all of ``labeled``, against blocks of all of ``labeled``."""
+    residents, blocks = _in_blocks(labeled, max_block_size)
+    visitors = to_every_cell(users.select("user_id", "segment_id", "profile"), blocks)
+    return _scores(visit_cells(residents, visitors, blocks, _mean_distance_parts, _PART))
+
+
+def _in_blocks(labeled: VectorTable, max_block_size: int) -> tuple[DataFrame, int]:
+    """The distinct profiles of each segment with their block as ``cell``, and how many blocks."""
     points = with_row_number(labeled.distinct("segment_id"), "position", "segment_id", "user_id")
     count, cores = points.count(), labeled.spark.sparkContext.defaultParallelism
     # Equal blocks in whole waves of tasks keep every core busy to the end.
@@ -88,14 +116,14 @@ def _silhouettes(labeled: VectorTable, users: DataFrame, max_block_size: int) ->
     block_size = min(max_block_size, max(1024, math.ceil(count / (cores * waves))))
     blocks = max(1, math.ceil(count / block_size))
     sizes = labeled.rows.groupBy("segment_id").agg(F.count("*").alias("segment_size"))
-    residents = points.join(sizes, "segment_id").selectExpr(
-        "segment_id", "profile", "weight", "segment_size", f"int(position div {block_size}) as cell"
-    )
-    visitors = to_every_cell(users.select("user_id", "segment_id", "profile"), blocks)
-    schema = "user_id string, segment_id bigint, target bigint, distance double"
+    cell = f"int(position div {block_size}) as cell"
+    columns = ("user_id", "segment_id", "profile", "weight", "segment_size", cell)
+    return points.join(sizes, "segment_id").selectExpr(*columns), blocks
+
+
+def _scores(parts: DataFrame) -> DataFrame:
     return (
-        visit_cells(residents, visitors, blocks, _mean_distance_parts, schema)
-        .groupBy("user_id", "segment_id", "target")
+        parts.groupBy("user_id", "segment_id", "target")
         .agg(F.sum("distance").alias("distance"))
         .groupBy("user_id", "segment_id")
         .agg(
@@ -109,27 +137,82 @@ def _silhouettes(labeled: VectorTable, users: DataFrame, max_block_size: int) ->
     )
 
 
-def _mean_distance_parts(block: pa.RecordBatch, visitors: Batches) -> Batches:
-    """What one block adds to each visitor's mean distance to each ``target`` segment.
+class _Block:
+    """The residents of a block, prepared for summing the distances to them by segment."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.rows = rows = rows.sort_by("segment_id")
+        self.measure, self.weights = measure_against(rows), rows["weight"].to_numpy().astype(float)
+        self.targets, self.starts = np.unique(rows["segment_id"].to_numpy(), return_index=True)
+        self.sizes = rows["segment_size"].to_numpy()[self.starts]
+        self.partial = np.add.reduceat(self.weights, self.starts) < self.sizes
 
-    Blocks follow the order of segments, so all but two of a block's segments lie wholly in it.
-    Of those only the visitor's own and the nearest other can matter, and the rest are not emitted.
+    def distances(self, visitors: pa.RecordBatch) -> np.ndarray:
+        squares = self.measure(visitors)
+        return np.sqrt(squares, out=squares)
+
+    def parts(self, visitors: pa.RecordBatch, distances: np.ndarray) -> pa.RecordBatch:
+        """What this block adds to each visitor's mean distance to each ``target`` segment.
+
+        Blocks follow the order of segments, so all but two of a block's segments lie wholly in it.
+        Of those only the visitor's own and the nearest other can matter, and the rest are left out.
+        """
+        own = visitors["segment_id"].to_numpy()[:, None] == self.targets
+        others = self.sizes - own
+        means = self._sums(distances) / others.clip(min=1)
+        wanted = own | self.partial
+        wanted[np.arange(len(visitors)), np.where(wanted, np.inf, means).argmin(axis=1)] = True
+        rows, columns = np.nonzero(wanted & (others > 0))
+        users = visitors.select(["user_id", "segment_id"]).take(rows)
+        return _as_parts(users, self.targets[columns], means[rows, columns])
+
+    def _sums(self, distances: np.ndarray) -> np.ndarray:
+        if len(self.targets) > _FEW_SEGMENTS:
+            return np.add.reduceat(distances * self.weights, self.starts, axis=1)
+        spans = pairwise([*self.starts, len(self.rows)])
+        return np.column_stack([distances[:, a:b] @ self.weights[a:b] for a, b in spans])
+
+
+def _mean_distance_parts(held: pa.RecordBatch, visitors: Batches) -> Batches:
+    block = _Block(held)
+    return (block.parts(batch, block.distances(batch)) for batch in visitors)
+
+
+def _mutual_distance_parts(held: pa.RecordBatch, visitors: Batches) -> Batches:
+    """The visitors' parts, and those that visitors from other blocks give the residents.
+
+    Visitors come segment by segment, so only one sum per resident is open at a time. Of the
+    segments that visit whole, each resident keeps just the nearest.
     """
-    block = block.sort_by("segment_id")
-    measure, weights = measure_against(block), block["weight"].to_numpy().astype(float)
-    targets, starts = np.unique(block["segment_id"].to_numpy(), return_index=True)
-    sizes = block["segment_size"].to_numpy()[starts]
-    partial = np.add.reduceat(weights, starts) < sizes
+    block = _Block(held)
+    segments = block.rows["segment_id"].to_numpy()
+    least, nearest = np.full(len(held), np.inf), np.zeros(len(held), np.int64)
+    target, size, seen, sums = None, 0, 0, 0.0
+
+    def close() -> Batches:
+        if 0 < seen < size:
+            means = sums / (size - (segments == target))
+            yield _as_parts(block.rows, np.full(len(held), target), means)
+        elif seen:
+            nearest[sums / size < least] = target
+            np.minimum(least, sums / size, out=least)
+
     for batch in visitors:
-        distances = measure(batch)
-        np.sqrt(distances, out=distances)
-        distances *= weights
-        own = batch["segment_id"].to_numpy()[:, None] == targets
-        others = sizes - own
-        means = np.add.reduceat(distances, starts, axis=1) / others.clip(min=1)
-        wanted = own | partial
-        wanted[np.arange(len(batch)), np.where(wanted, np.inf, means).argmin(axis=1)] = True
-        rows, columns = np.nonzero(wanted & (others > 0))
-        found = batch.select(["user_id", "segment_id"]).take(rows)
-        found = found.append_column("target", pa.array(targets[columns]))
-        yield found.append_column("distance", pa.array(means[rows, columns]))
+        distances = block.distances(batch)
+        yield block.parts(batch, distances)
+        is_guest = batch["home"].to_numpy() != batch["cell"].to_numpy()
+        weights = batch["weight"].to_numpy() * is_guest.astype(float)
+        arriving, starts = np.unique(batch["segment_id"].to_numpy(), return_index=True)
+        for segment, (a, b) in zip(arriving, pairwise([*starts, len(batch)])):
+            if segment != target:
+                yield from close()
+                target, size, seen, sums = segment, batch["segment_size"][a].as_py(), 0, 0.0
+            if users := weights[a:b].sum():
+                seen, sums = seen + users, sums + weights[a:b] @ distances[a:b]
+    yield from close()
+    yield _as_parts(block.rows, nearest, least).filter(least < np.inf)
+
+
+def _as_parts(users: pa.RecordBatch, targets: np.ndarray, means: np.ndarray) -> pa.RecordBatch:
+    found = users.select(["user_id", "segment_id"]).append_column("target", pa.array(targets))
+    return found.append_column("distance", pa.array(means))

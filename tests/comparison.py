@@ -48,6 +48,17 @@ def physical_plan(frame: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of ``action`` read from files, according to Spark's event log."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object], unit: str = "Bytes") -> int:
+    """How many ``Bytes`` or ``Records`` the tasks of ``action`` write to shuffles."""
+    writes = (task["Shuffle Write Metrics"] for task in task_metrics(spark, action))
+    return sum(write[f"Shuffle {unit} Written"] for write in writes)
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """What Spark's event log records of each task of ``action``."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -65,8 +76,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
         context.removeSparkListener(log)
         log.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def _plain(value):
