@@ -11,6 +11,13 @@ from marketloom.functions.joins import lookup_join
 from marketloom.operators.orders.documents import ORDER_TYPES
 from marketloom.sources.schemas import SHOP_TABLES
 from marketloom.sources.tables import Shop
+from marketloom.workspace import materialize
+
+# A task holds about so many keys while it counts them.
+TASK_KEYS = 500_000
+
+# A key that could fill a task comes about so often in the sample that looks for such keys.
+_SAMPLED_PER_TASK = 20
 
 # Table, rule and the columns that must be unique together, besides each table's id.
 UNIQUE_KEYS = (
@@ -63,7 +70,8 @@ def _row_findings(shop: Shop) -> list[DataFrame]:
 def _parent_keys(parent: DataFrame, name: str) -> DataFrame:
     """Ids that are repeated by mistake are merged here, so that they do not multiply their rows."""
     owner = [f"store_id as {name}_store"] if "store_id" in parent.columns else []
-    return parent.selectExpr(f"id as {name}_id", f"true as has_{name}", *owner).distinct()
+    keys = _distinct_keys(parent.selectExpr(f"id as {name}_id", *owner), parent.count())
+    return keys.drop("is_repeated").withColumn(f"has_{name}", F.lit(True))
 
 
 def _duplicate_findings(shop: Shop) -> list[DataFrame]:
@@ -71,8 +79,27 @@ def _duplicate_findings(shop: Shop) -> list[DataFrame]:
     findings = []
     for table, rule, key in (*((t, "duplicate_id", ["id"]) for t in SHOP_TABLES), *UNIQUE_KEYS):
         rows = shop.table(table).dropna(subset=key)
-        repeated = rows.groupBy(*key).count().where("count > 1")
+        repeated = _distinct_keys(rows.select(key), shop.table(table).count()).where("is_repeated")
         offenders = repeated if key == ["id"] else rows.join(repeated, key, "left_semi")
         columns = (f"'{table}' as table_name", "id as row_id", f"'{rule}' as rule")
         findings.append(offenders.selectExpr(*columns))
     return findings
+
+
+def _distinct_keys(keys: DataFrame, row_count: int) -> DataFrame:
+    """The distinct ones among up to ``row_count`` rows, and whether each ``is_repeated``.
+
+    Spark sizes tasks by compressed bytes, of which an id takes so few that a task would hold over
+    ten million. These tasks are sized by rows instead. A key that a sample has twice needs no
+    counting, which keeps the very frequent ones out of them.
+    """
+    names, tasks = keys.columns, row_count // TASK_KEYS + 1
+    is_repeated = (F.count("*") > 1).alias("is_repeated")
+    if tasks == 1:
+        return keys.groupBy(names).agg(is_repeated)
+    sample = keys.sample(_SAMPLED_PER_TASK / TASK_KEYS, seed=0)
+    frequent = materialize(sample.groupBy(names).agg(is_repeated).where("is_repeated"))
+    known = F.broadcast(frequent.selectExpr(*(f"{name} as known_{name}" for name in names)))
+    is_known = F.expr(" and ".join(f"{name} <=> known_{name}" for name in names))
+    others = keys.join(known, is_known, "left_anti").repartition(tasks, *names)
+    return others.groupBy(names).agg(is_repeated).union(frequent)
