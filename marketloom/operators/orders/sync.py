@@ -49,7 +49,7 @@ class DocumentTable:
         return conform(self.table.read(), REQUEST_DOCUMENT)
 
     def fetch(self, ids: KeyBatch) -> DataFrame:
-        return conform(self.table.rows_with(ids), ORDER_DOCUMENT)
+        return conform(self.table.rows_with(ids, wide=True), ORDER_DOCUMENT)
 
     def rebuild(self, documents: DataFrame) -> None:
         """Replace all documents. Readers see the old ones until the new are complete."""

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.sieve import Sieve
 from marketloom.session import IN_LIST_SETTING, PREFERRED_SETTINGS, configure
 
 # A batch's keys are held and broadcast up to the first number, and named to scans up to the second.
@@ -49,6 +50,14 @@ class KeyBatch:
         possible = table.where(self.condition(on[0]))
         return possible.join(self._keys.toDF(*on), on, "left_semi").select(table.columns)
 
+    def sift(self, table: DataFrame, *columns: str) -> DataFrame:
+        """Like ``restrict``, for wide rows: even a large batch shuffles few of the others."""
+        on = list(columns) or self.columns
+        if not self.is_small:
+            typed = (F.col(name).cast(table.schema[name].dataType).alias(name) for name in on)
+            table = Sieve(self._keys.toDF(*on).select(*typed)).possible(table)
+        return self.restrict(table, *on)
+
     def condition(self, column: str) -> Column:
         """A test of the first key column that all rows with one of the keys pass."""
         if self.is_empty or not self.is_small:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketloom.functions.sieve import Sieve
 from marketloom.sources.files import count_paths, glob_literal, list_paths, qualified, size_of
 from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.schemas import conform, empty_table
@@ -20,6 +21,11 @@ _IN_SNAPSHOT = f"-{_SNAPSHOT}/[^/]*$"
 _FEW_FILES = 32
 _KEY_RANGES = "_lookup/key_ranges"
 
+# The keys of changes beyond this many bytes may be too many to broadcast.
+_FEW_CHANGED_BYTES = 4 << 20
+
+_Restriction = Callable[[DataFrame], DataFrame]
+
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -65,10 +71,17 @@ class KeyedTable:
         """The rows as they are now; later writes do not change the returned DataFrame."""
         return self._current([[folder] for folder in self._live_folders()])
 
-    def rows_with(self, keys: KeyBatch) -> DataFrame:
-        """The stored rows that have one of ``keys`` as their key, or as its first columns."""
+    def rows_with(self, keys: KeyBatch, wide: bool = False) -> DataFrame:
+        """The stored rows that have one of ``keys`` as their key, or as its first columns.
+
+        ``wide`` rows are sifted first, since shuffling them costs more than reading the keys again.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return (keys.sift if wide else keys.restrict)(rows, *self.key[: len(keys.columns)])
+
         writes = [self._paths_with(keys, folder) for folder in self._live_folders()]
-        return keys.restrict(self._current(writes), *self.key[: len(keys.columns)])
+        return self._current(writes, wanted)
 
     def matching(self, rows: DataFrame, *columns: str) -> DataFrame:
         """``rows_with`` the keys that ``rows`` have in the key columns, or in other ``columns``."""
@@ -193,19 +206,28 @@ class KeyedTable:
         ranges = self.spark.read.parquet(f"{folder}/{_KEY_RANGES}").toArrow().to_pydict().values()
         return [f"{folder}/{name}" for name, *ends in zip(*ranges) if keys.any_between(*ends)]
 
-    def _current(self, writes: list[list[str]]) -> DataFrame:
+    def _current(self, writes: list[list[str]], wanted: _Restriction | None = None) -> DataFrame:
         if not any(writes):
             return empty_table(self.spark, self.schema)
-        rows = self._latest(list(filter(None, writes)))
+        rows = self._latest(list(filter(None, writes)), wanted)
         return conform(rows.where("_removed is null"), self.schema)
 
-    def _latest(self, writes: list[list[str]]) -> DataFrame:
+    def _latest(self, writes: list[list[str]], wanted: _Restriction | None = None) -> DataFrame:
         """Given the paths of some writes, each key's rows or mark of removal from its last one."""
-        rows = self._scan(writes)
         if len(writes) == 1:
-            return rows
-        # Only changed keys are aggregated, so while they are few the snapshot is not shuffled.
-        latest = self._scan(writes[1:]).groupBy(*self.key).agg(F.max("_write").alias("_last"))
+            return wanted(self._scan(writes)) if wanted else self._scan(writes)
+        changed = self._scan(writes[1:])
+        if wanted:
+            return self._unless_replaced(wanted(self._scan(writes)), wanted(changed))
+        if sum(size_of(self.spark, path) for path in chain(*writes[1:])) <= _FEW_CHANGED_BYTES:
+            return self._unless_replaced(self._scan(writes), changed)
+        sieve, earlier = Sieve(changed.select(self.key)), self._scan(writes[:-1])
+        checked = self._unless_replaced(sieve.possible(earlier), changed)
+        return checked.unionByName(sieve.ruled_out(earlier)).unionByName(self._scan(writes[-1:]))
+
+    def _unless_replaced(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        # Only changed keys are aggregated, so while they are few the rows are not shuffled.
+        latest = changed.groupBy(*self.key).agg(F.max("_write").alias("_last"))
         current = rows.join(latest, self.key, "left").where("_write = coalesce(_last, _write)")
         return current.drop("_last")
 
