@@ -29,6 +29,28 @@ def order_documents(shop: Shop, synced_at: datetime) -> DataFrame:
     return conform(documents, ORDER_DOCUMENT)
 
 
+def whole_documents(shop: Shop, synced_at: datetime, in_ranges: bool = False) -> DataFrame:
+    """The ``order_documents`` for a job that needs all their columns, from a single shuffle.
+
+    Orders and lines are brought together while they are flat, and are nested where they land. That
+    is by a hash of the order id, as a join wants them, or ``in_ranges`` of it, as a table does.
+    """
+    header = F.struct("store_id", "store_name", "country", "order_type", "created_at")
+    headers = shop.with_store(shop.orders()).select("order_id", header.alias("header"))
+    lines = shop.priced_lines().select("order_id", F.struct(*ITEM_FIELDS).alias("item"))
+    rows = headers.unionByName(lines, allowMissingColumns=True).where("order_id is not null")
+    rows = rows.repartitionByRange("order_id") if in_ranges else rows.repartition("order_id")
+    orders = rows.groupBy("order_id").agg(
+        F.collect_list("header").alias("headers"),
+        F.sum("item.line_total").cast(MONEY).alias("total_amount"),
+        F.sum("item.quantity").alias("total_items"),
+        F.sort_array(F.collect_list("item")).alias("items"),
+    )
+    stamp = instant(synced_at).alias("synced_at")
+    documents = orders.where("size(items) > 0").select("*", F.inline("headers"), stamp)
+    return conform(with_search_fields(documents), ORDER_DOCUMENT)
+
+
 def documents_for(shop: Shop, wanted: DataFrame) -> DataFrame:
     """The documents of the orders in ``wanted``, reading only the rows that they are made of.
 

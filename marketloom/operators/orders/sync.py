@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from marketloom.functions.dates import whole_seconds
 from marketloom.functions.joins import lookup_join
 from marketloom.functions.rounding import short_percentage
 from marketloom.functions.rules import first_match
-from marketloom.operators.orders.documents import documents_for
+from marketloom.operators.orders.documents import documents_for, whole_documents
 from marketloom.sources.key_batch import KeyBatch
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import ORDER_DOCUMENT, conform
@@ -51,9 +52,13 @@ class DocumentTable:
     def fetch(self, ids: KeyBatch) -> DataFrame:
         return conform(self.table.rows_with(ids, wide=True), ORDER_DOCUMENT)
 
-    def rebuild(self, documents: DataFrame) -> None:
+    def rebuild(self, documents: DataFrame, in_ranges: bool = False) -> None:
         """Replace all documents. Readers see the old ones until the new are complete."""
-        self.table.replace(_as_synced(documents))
+        self.table.replace(_as_synced(documents), in_ranges)
+
+    def sync(self, shop: Shop, synced_at: datetime) -> None:
+        """``rebuild`` from the shop tables, nesting each document in the task that stores it."""
+        self.rebuild(whole_documents(shop, synced_at, in_ranges=True), in_ranges=True)
 
     def repair(self, documents: DataFrame, removed: DataFrame) -> None:
         """Insert or replace ``documents``, and take out those of the ``removed`` orders."""

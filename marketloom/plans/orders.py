@@ -41,7 +41,7 @@ def order_full_sync(
     shop = open_shop(spark, data_dir, layout_dir)
     folder = output_folder(spark, out_dir, "order-sync")
     table = DocumentTable(spark, folder)
-    table.rebuild(documents.order_documents(shop, synced_at))
+    table.sync(shop, synced_at)
     stored = table.read()
     write_parquet(sync.sync_status(shop, stored), folder, "sync_status")
     return stored
@@ -63,8 +63,7 @@ def order_resync_upsert(
     table = DocumentTable(spark, folder)
     if not table.exists():
         earlier = shop.table("shop_orders").where(F.col("created_at") < instant(backfill_before))
-        backfill = documents.order_documents(shop.replacing(shop_orders=earlier), backfill_before)
-        table.rebuild(backfill)
+        table.sync(shop.replacing(shop_orders=earlier), backfill_before)
     unsynced = table.resync(shop, read_table(spark, data_dir, "order_calls"))
     write_parquet(unsynced, folder, "unsynced_ids")
     return table.read()

@@ -120,9 +120,13 @@ class KeyedTable:
                        where _file not rlike '{_IN_SNAPSHOT}' group by {key}) using ({key})
             where _write >= coalesce(_last, 0) and _removed is null"""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Finding the key ranges runs their last stage twice."""
-        self._write_by_range(conform(rows, self.schema), _SNAPSHOT)
+    def replace(self, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Make ``rows`` the whole table.
+
+        Unless they are partitioned ``in_ranges`` of the key already, finding those runs their last
+        stage twice and shuffles them.
+        """
+        self._write_by_range(conform(rows, self.schema), _SNAPSHOT, in_ranges)
 
     def clear(self) -> bool:
         """Empty the table. Returns whether there was one."""
@@ -238,8 +242,8 @@ class KeyedTable:
     def _has_many_files(self, folder: str) -> bool:
         return count_paths(self.spark, folder, "*.parquet") > _FEW_FILES
 
-    def _write_by_range(self, rows: DataFrame, kind: str) -> None:
-        folder = self._write(rows.repartitionByRange(*self.key), kind)
+    def _write_by_range(self, rows: DataFrame, kind: str, in_ranges: bool = False) -> None:
+        folder = self._write(rows if in_ranges else rows.repartitionByRange(*self.key), kind)
         if self._has_many_files(folder):
             ends = F.min(self.key[0]).alias("lowest"), F.max(self.key[0]).alias("highest")
             ranges = self._scan([[folder]]).groupBy("_metadata.file_name").agg(*ends)
