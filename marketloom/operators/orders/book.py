@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.ranking import with_row_number
 from marketloom.operators.orders import intake
-from marketloom.operators.orders.documents import order_documents
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.operators.sales import with_order_totals
 from marketloom.sources.key_batch import KeyBatch
@@ -45,7 +44,7 @@ class OrderBook:
         run_together(
             self.spark,
             lambda: self.shop.create_if_absent(shop, "shop_orders", "order_items"),
-            lambda: self.documents.create_if_absent(order_documents(shop, synced_at)),
+            lambda: self.documents.sync_if_absent(shop, synced_at),
         )
 
     def take_in(self, requests: DataFrame, judged: DataFrame) -> None:

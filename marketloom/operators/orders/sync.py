@@ -68,6 +68,10 @@ class DocumentTable:
         if not self.exists():
             self.rebuild(documents)
 
+    def sync_if_absent(self, shop: Shop, synced_at: datetime) -> None:
+        if not self.exists():
+            self.sync(shop, synced_at)
+
     def take_in(self, documents: DataFrame) -> None:
         """Insert or replace the documents of accepted requests."""
         self.table.upsert(documents.withColumn("last_called_at", F.expr("timestamp(null)")))

@@ -27,10 +27,13 @@ _PRICED_LINES = f"""
     using (product_id)"""
 
 COUNTRY_VIEW = f"""
-    select c.id as country_id, country_name, cast(sum(line_total) as {MONEY}) as gmv,
+    select c.id as country_id, country_name, cast(sum(amount) as {MONEY}) as gmv,
            count(distinct seller_id) as stores_count, count(distinct order_id) as orders_count
-    from priced_lines
-    join shop_orders o on o.id = order_id
+    from (
+        select order_id, seller_id, sum(line_total) as amount
+        from priced_lines join shop_orders o on o.id = order_id
+        group by order_id, seller_id
+    )
     join stores s on s.id = seller_id
     join countries c on c.id = s.country_id
     group by c.id, country_name"""
