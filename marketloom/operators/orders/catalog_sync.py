@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.orders.documents import order_documents
+from marketloom.operators.orders.documents import whole_documents
 from marketloom.operators.orders.reconciliation import differences
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.sources.keyed_table import KeyedTable
@@ -50,7 +50,9 @@ class CatalogSync:
         else:
             stored.index_references()
             held = self.documents.table.read()
-        found = differences(conform(held, ORDER_DOCUMENT), order_documents(shop, synced_at))
+        # With nothing stored there is no join, and the documents stay in their ranges.
+        expected = whole_documents(shop, synced_at, in_ranges=not self.documents.exists())
+        found = differences(conform(held, ORDER_DOCUMENT), expected)
         accepted = held.where("request_id is not null")
         self._differences = materialize(found.join(accepted, "order_id", "left_anti"))
 
@@ -69,7 +71,10 @@ class CatalogSync:
                 return
             self._shown.upsert(self._changes.withColumn("shown", F.expr("string(null)")))
         rebuilt = self._differences.where("expected is not null").select("expected.*")
-        self.documents.repair(rebuilt, removed=self._differences.where("expected is null"))
+        if self.documents.exists():
+            self.documents.repair(rebuilt, removed=self._differences.where("expected is null"))
+        else:
+            self.documents.rebuild(rebuilt, in_ranges=True)
         gone = F.isnull("shown")
         self._shown.upsert(self._changes.where(~gone), removed=self._changes.where(gone))
 

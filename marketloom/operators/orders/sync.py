@@ -61,8 +61,8 @@ class DocumentTable:
         self.rebuild(whole_documents(shop, synced_at, in_ranges=True), in_ranges=True)
 
     def repair(self, documents: DataFrame, removed: DataFrame) -> None:
-        """Insert or replace ``documents``, and take out those of the ``removed`` orders."""
-        self.table.upsert(_as_synced(documents), removed)
+        """Insert or replace materialized ``documents``, and take out the ``removed`` orders."""
+        self.table.upsert(_as_synced(documents), removed, materialized=True)
 
     def create_if_absent(self, documents: DataFrame) -> None:
         if not self.exists():

@@ -139,8 +139,14 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace by key, and in the same write take out the keys in ``removed``."""
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, materialized: bool = False
+    ) -> None:
+        """Insert or replace by key, and in the same write take out the keys in ``removed``.
+
+        A batch that turns out to be large is written a second time, by range. Of ``materialized``
+        rows that is known in advance, and they are written once.
+        """
         folders = self._live_folders()
         if len(folders) > self.max_changes:
             self._merge(folders)
@@ -148,8 +154,10 @@ class KeyedTable:
         if removed is not None:
             marks = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        written = self._write(changes, _CHANGES if folders else _SNAPSHOT)
-        if self._has_many_files(written):
+        kind = _CHANGES if folders else _SNAPSHOT
+        if materialized and rows.rdd.getNumPartitions() > _FEW_FILES:
+            self._write_by_range(changes, kind)
+        elif self._has_many_files(written := self._write(changes, kind)):
             # Each of them could hold any key, so a lookup would have to read a page of them all.
             self._rewrite([written], is_whole=not folders)
 
