@@ -20,7 +20,7 @@ from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.stored_shop import CATALOG_KEY
 from marketloom.sources.tables import Shop
 from marketloom.streaming.totals import RunningTotals
-from marketloom.workspace import materialize, run_together
+from marketloom.workspace import materialize, run_together, with_known_size
 
 # What sales are summed by. The seller is a product's store; ``store_id`` took the order.
 GRAINS = {
@@ -65,8 +65,10 @@ class SalesSummaries:
     def open_with(self, shop: Shop) -> None:
         """Store ``shop`` and sum its sales, as far as that has not been done."""
         self.book.shop.create_if_absent(shop)
+        if all(one.table.exists() for one in self.sums.values()):
+            return
         stored = self._shop()
-        placed = _placed(_sales_of(stored, 1), stored.table("stores"))
+        placed = with_known_size(_placed(_sales_of(stored, 1), stored.table("stores")))
         starts = (partial(one.start_from, _summed(placed, one.keys)) for one in self.sums.values())
         run_together(self.spark, *starts)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.sources.keyed_table import KeyedTable
+from marketloom.workspace import materialize
 
 
 class RunningTotals:
@@ -34,6 +35,8 @@ class RunningTotals:
         """Add the rows of ``changes``, which may be negative and may repeat keys."""
         net = (F.sum(name).alias(f"{name}_change") for name in self.measures)
         sums = changes.groupBy(self.keys).agg(*net)
+        if self.by_key:
+            sums = materialize(sums)
         stored = self.table.matching(sums) if self.by_key else self.table.read()
         self.table.upsert(
             sums.join(stored, self.keys, "left")
