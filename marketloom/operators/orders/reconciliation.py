@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.rules import all_matches, first_match
-from marketloom.operators.orders.documents import order_documents
+from marketloom.operators.orders.documents import whole_documents
 from marketloom.operators.orders.sync import DocumentTable
 from marketloom.sources.tables import Shop
 from marketloom.workspace import materialize
@@ -24,7 +24,7 @@ class Reconciliation:
     """
 
     def __init__(self, stored: DocumentTable, shop: Shop, synced_at: datetime) -> None:
-        self.stored, expected = stored, order_documents(shop, synced_at)
+        self.stored, expected = stored, whole_documents(shop, synced_at)
         self._differences = materialize(differences(stored.read(), expected))
 
     def findings(self) -> DataFrame:
