@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.hashing import scramble
 from marketloom.functions.joins import lookup_join
+from marketloom.functions.sieve import Sieve
 from marketloom.llm.arrays import groups, text_blocks, values
 from marketloom.llm.corpus import digest, pick_rows, utf8
 from marketloom.llm.prefix_filter import neighbourhoods
@@ -117,10 +118,11 @@ class NearDuplicates:
         sketched = texts.mapInArrow(self._sketch, _SKETCH)
         rows = stored(sketched.withColumn("row_no", F.monotonically_increasing_id()))
         named = F.min("row_no").alias("node"), F.min("doc_id").alias("copy_of")
-        nodes = stored(rows.groupBy("bag").agg(*named))
-        sketches = rows.withColumnRenamed("row_no", "node").join(nodes, "node", "semi")
-        entries = _shared_buckets(sketches)
-        profiles = _with_texts(sketches.join(entries.select("node").distinct(), "node"), texts)
+        nodes = stored(rows.groupBy("bag").agg(*named, F.expr("count(*) > 1 as is_copied")))
+        sketches = rows.withColumnRenamed("row_no", "node")
+        entries = _shared_buckets(_without_copies(sketches, nodes))
+        candidates = stored(entries.select("node").distinct())
+        profiles = _with_texts(stored(_among(sketches, candidates)), texts)
 
         central = stored(self._central_links(entries, profiles))
         families = stored(connected_components(central))
@@ -131,7 +133,7 @@ class NearDuplicates:
 
         members = rows.select("doc_id", "text_key", "row_no", "bag").join(nodes, "bag")
         members = _labelled(members, "node", families, "family")
-        members = stored(_labelled(members, "family", merged, "class").drop("bag"))
+        members = stored(_labelled(members, "family", merged, "class").drop("bag", "is_copied"))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key", "row_no"))
         heads = members.groupBy("class").agg(
             first["doc_id"].alias("class_id"),
@@ -285,15 +287,30 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), digest(utf8()).alias("text_key")]
 
 
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the stored ``keys``. Few of the others are shuffled."""
+    return Sieve(keys).possible(rows).join(keys, keys.columns, "semi")
+
+
+def _without_copies(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sketches that stand for their node. Few of those without a copy are shuffled."""
+    copied = nodes.where("is_copied").selectExpr("bag", "node as first")
+    sieve = Sieve(copied.select("bag"))
+    checked = sieve.possible(sketches).join(copied, "bag", "left")
+    firsts = checked.where("node = coalesce(first, node)").drop("first")
+    return sieve.ruled_out(sketches).unionByName(firsts)
+
+
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``band``, ``node`` and the bucket's ``size``, for the buckets with more than one node."""
     banded = sketches.select("node", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
-    return stored(banded.join(shared, "band"))
+    return stored(Sieve(shared.select("band")).possible(banded).join(shared, "band"))
 
 
 def _with_texts(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    distinct = texts.select("text_key", "text").dropDuplicates(["text_key"])
+    wanted = Sieve(sketches.select("text_key")).possible(texts.select("text_key", "text"))
+    distinct = wanted.dropDuplicates(["text_key"])
     joined = sketches.join(distinct, "text_key")
     return stored(joined.select("node", "bands", "marks", "text", F.length("text").alias("bytes")))
 
